@@ -1,17 +1,22 @@
 """The results of jobs, stated a second time as plain DuckDB SQL over the input tables.
 
 Each ``NAME.sql`` lies beside the job of that name. The statements favour plainness over speed: they
-document what a job returns, and the tests compare the two. A line ``-- uses: a, b`` lets a statement
-select from others as if they were tables.
+document what a job returns, and the tests compare the two. They build on each other through two
+kinds of comment line::
+
+    -- uses: a, b        the statements a and b can be selected from like tables
+    -- taking: c as d    wherever those use the statement d, they get c instead
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_TAKING = re.compile(r"^-- taking: (\w+) as (\w+)$", re.MULTILINE)
 
 
 @cache
@@ -20,9 +25,15 @@ def _statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def _with_prerequisites(name: str) -> list[str]:
-    used = [other for line in _USES.findall(_statements()[name]) for other in line.split(", ")]
-    return [*(needed for other in used for needed in _with_prerequisites(other)), name]
+def _parts(name: str, stand_ins: Mapping[str, str]) -> dict[str, str]:
+    """The statement of this name, after all that it uses."""
+    if name in stand_ins:
+        return {name: load(stand_ins[name])}
+    statement, parts = _statements()[name], {}
+    for line in _USES.findall(statement):
+        for used in line.split(", "):
+            parts |= _parts(used, stand_ins)
+    return parts | {name: statement}
 
 
 def exists(name: str) -> bool:
@@ -32,5 +43,6 @@ def exists(name: str) -> bool:
 
 def load(name: str) -> str:
     """One self-contained SELECT, with the statements it uses as common table expressions."""
-    parts = (f"{part} AS (\n{_statements()[part]})" for part in dict.fromkeys(_with_prerequisites(name)))
+    stand_ins = {replaced: other for other, replaced in _TAKING.findall(_statements()[name])}
+    parts = (f"{part} AS (\n{text}\n)" for part, text in _parts(name, stand_ins).items())
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
