@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.periods import day_of
+from hazardlake.jobs.loading import BY_RUN_DATE
+from hazardlake.operators.keyed import absent_from, present_in
 from hazardlake.plans import floods
-from hazardlake.plans.floods import ALERT_KEY
+from hazardlake.plans.floods import ALERT_KEY, NOTICE_KEY
 from hazardlake.runs import ALL_RUNS, RunRange
 from hazardlake.session import in_parallel
 from hazardlake.sources import json_feeds
@@ -17,7 +19,7 @@ from hazardlake.sources.tables import Source
 from hazardlake.storage import Folder, Table, Warehouse, by_day
 
 FEED = "flood_notices"
-SIGHTINGS = Table("state/flood_first_sightings")
+SIGHTINGS = Table("state/flood_first_sightings", BY_RUN_DATE)
 ARCHIVED_DAYS = Table("state/flood_archived_days")
 ARCHIVE = Table(
     "export/flood_notices",
@@ -25,7 +27,9 @@ ARCHIVE = Table(
     csv_separator=",",
 )
 OUTBOX = Table("outbox/flood_alerts", by_day("run_date", "sent_at"))
-LEDGER = Table("state/flood_alert_ledger", (Folder("month", "ancdt", "regexp_extract({}, '^[0-9]{{6}}', 0)"),))
+LEDGER = Table(
+    "state/flood_alert_ledger", (Folder("month", "ancdt", "regexp_extract({}, '^[0-9]{{6}}', 0)"),)
+)
 
 
 def _resume_from(warehouse: Warehouse, polled_days: DataFrame) -> RunRange:
@@ -55,16 +59,16 @@ def flood_notice_archive(
         redone = runs.covers("run_at")
         notices = json_feeds.flood_notices(source.responses(runs).accepted(FEED))
         before = warehouse.read_or(SIGHTINGS, notices.limit(0))
-        firsts = floods.first_sightings(before.where(~redone).unionByName(notices))
-        written, _ = in_parallel(
+        firsts = absent_from(floods.first_sightings(notices), before.where(~redone), NOTICE_KEY)
+        in_parallel(
             spark,
-            lambda: warehouse.replace(SIGHTINGS, firsts),
+            lambda: warehouse.replace_keys(SIGHTINGS, firsts, before.where(redone).select("run_at")),
             lambda: warehouse.replace(ARCHIVED_DAYS, polled_days),
         )
-        after = written.read()
+        after = warehouse.read(SIGHTINGS)
         archive = floods.archive_rows(after)
         touched = floods.archive_rows(before.unionByName(after).where(redone)).select(*files)
-        warehouse.replace_keys(ARCHIVE, archive.join(touched.distinct(), files), touched)
+        warehouse.replace_keys(ARCHIVE, present_in(archive, touched, files), touched)
     return archive
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hazardlake.jobs.gauges.collection import collect_gauges, run_day_of
 from hazardlake.jobs.gauges.readings import RAINFALL
 from hazardlake.plans import provinces, rainfall, spatial
-from hazardlake.sources.tables import Source
+from hazardlake.sources.csv_files import read_csv
+from hazardlake.sources.tables import SCHEMAS, Source
 from hazardlake.storage import Table, Warehouse
 
 PROVINCE_ALIASES = Table("raw/province_aliases")
@@ -68,11 +69,21 @@ def rainfall_collection_run(
 
 
 def province_mapping_refresh(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    sheet_csv: str | None = None,
 ) -> DataFrame:
-    """Replace the province aliases from their sheet, and show how address spellings resolve."""
+    """Replace the province aliases from their sheet, and show how address spellings resolve.
+
+    ``sheet_csv`` names a CSV export of the sheets to take in place of ``region_mappings``.
+    """
     source = Source(spark, source_dir)
-    mappings = source.table("region_mappings")
+    if sheet_csv is None:
+        mappings = source.table("region_mappings")
+    else:
+        mappings = read_csv(spark, sheet_csv, SCHEMAS["region_mappings"])
     with Warehouse(spark, warehouse_dir) as warehouse:
         aliases = warehouse.replace(PROVINCE_ALIASES, provinces.aliases(mappings)).read()
     return provinces.spelling_report(source.gauges("rain"), aliases, provinces.map_codes(mappings))

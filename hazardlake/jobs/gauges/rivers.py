@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.jobs.gauges.collection import collect_gauges
 from hazardlake.jobs.gauges.readings import RAINFALL, WATER_LEVEL
+from hazardlake.models.catchments import level_days
 from hazardlake.models.gauge_faults import judge_levels
 from hazardlake.models.next_day_level import predict_levels
 from hazardlake.models.rating_curves import fit_rating_curves
 from hazardlake.plans import rainfall, rivers, spatial
-from hazardlake.plans.readings import current_readings
 from hazardlake.session import in_parallel
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse
@@ -26,6 +26,10 @@ def _levels_and_gauges(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
     return WATER_LEVEL.stored(source), source.gauges("level")
 
 
+def _level_days(source: Source) -> DataFrame:
+    return level_days(WATER_LEVEL.stored(source), RAINFALL.stored(source), source.table("gauges"))
+
+
 def water_level_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -101,12 +105,10 @@ def next_day_level_model(
     spark: SparkSession, source_dir: str, *, first_day: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Predict river levels one day ahead from ``first_day`` on, learning from the days before."""
-    source = Source(spark, source_dir)
-    current = current_readings(source.table("gauge_readings"))
-    return predict_levels(current, source.table("gauges"), first_day)
+    return predict_levels(_level_days(Source(spark, source_dir)), first_day)
 
 
 def gauge_fault_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell sensor spikes from floods by how each gauge follows the rain and its neighbours."""
     source = Source(spark, source_dir)
-    return judge_levels(current_readings(source.table("gauge_readings")), source.table("gauges"))
+    return judge_levels(_level_days(source), source.gauges("level"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hazardlake.jobs.loading import BY_RUN_DATE
 from hazardlake.plans import intake
 from hazardlake.runs import ALL_RUNS, RunRange
-from hazardlake.session import cached, in_parallel
-from hazardlake.sources.responses import REQUEST, response_fault, with_verdicts
+from hazardlake.sources.responses import FEEDS, REQUEST
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Folder, Table, Warehouse
 
@@ -30,20 +29,12 @@ def response_validation(
     off or malformed), 'wrong_hour', 'superseded' (by a later good retry) and 'accepted'. Returns
     the verdicts of the given runs.
     """
-    responses = Source(spark, source_dir).responses(runs).rows
-    judged = responses.select("response_id", "feed", "run_at")
-    is_accepted = F.col("verdict") == "accepted"
-    with (
-        Warehouse(spark, warehouse_dir) as warehouse,
-        cached(responses.withColumn("fault", response_fault())) as checked,
-    ):
-        verdicts = with_verdicts(checked)
-        accepted, rejected = in_parallel(
-            spark,
-            lambda: warehouse.replace_keys(ACCEPTED, verdicts.where(is_accepted), judged),
-            lambda: warehouse.replace_keys(QUARANTINE, verdicts.where(~is_accepted), judged),
-        )
-    filed = accepted.read().unionByName(rejected.read())
+    responses = Source(spark, source_dir).responses(runs)
+    judged = responses.rows.select("response_id", "feed", "run_at")
+    with Warehouse(spark, warehouse_dir) as warehouse:
+        accepted = warehouse.replace_keys(ACCEPTED, responses.accepted(*FEEDS), judged).read()
+        rejected = warehouse.replace_keys(QUARANTINE, responses.set_aside(accepted), judged).read()
+    filed = accepted.withColumn("verdict", F.lit("accepted")).unionByName(rejected)
     return filed.select("response_id", "feed", *REQUEST, "verdict")
 
 

@@ -14,7 +14,7 @@ from hazardlake.functions.geo import has_position
 TILE_DEGREES = 0.5
 
 
-def level_days(readings: DataFrame, gauges: DataFrame) -> DataFrame:
+def level_days(levels: DataFrame, rainfall: DataFrame, gauges: DataFrame) -> DataFrame:
     """One row per river gauge and day with a level, and what was known the evening before.
 
     ``previous_level`` is that of the calendar day before, or null. ``earlier_level`` is the reading
@@ -23,9 +23,9 @@ def level_days(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     """
     row, column = (F.floor(F.col(name) / TILE_DEGREES) for name in ("lat", "lon"))
     tile = F.when(has_position(), row * int(720 / TILE_DEGREES) + column)
-    placed = readings.join(gauges.select("obs_id", "kind", tile.alias("tile")), "obs_id")
+    tiles = gauges.select("obs_id", tile.alias("tile"))
     rain = (
-        placed.where(F.col("kind") == "rain")
+        rainfall.join(tiles, "obs_id")
         .groupBy("tile", F.date_add("obs_date", 1).alias("obs_date"))
         .agg(F.avg("rainfall").alias("rain_before"))
     )
@@ -34,7 +34,8 @@ def level_days(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     last, second_last = (F.lag("water_level", back).over(history) for back in (1, 2))
     so_far = history.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        placed.where((F.col("kind") == "level") & F.col("water_level").isNotNull())
+        levels.dropna(subset=["water_level"])
+        .join(tiles, "obs_id")
         .select(
             "obs_id",
             "obs_date",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlake.models.catchments import level_days
 from hazardlake.plans.registers import THRESHOLDS
 from hazardlake.session import checkpointed
 
@@ -49,7 +48,7 @@ def _with_residual(days: DataFrame) -> DataFrame:
     ).select(*days.columns, (rise - fitted).alias("residual"))
 
 
-def judge_levels(readings: DataFrame, gauges: DataFrame) -> DataFrame:
+def judge_levels(level_days: DataFrame, gauges: DataFrame) -> DataFrame:
     """A ``verdict`` on every level that reaches a threshold or jumps without a cause.
 
     Each gauge learns how its daily rise follows the rain nearby and the rise of its neighbours. A
@@ -59,7 +58,7 @@ def judge_levels(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     danger level.
     """
     level, rise, residual = F.col("water_level"), F.col("rise"), F.col("residual")
-    days = level_days(readings, gauges).withColumn("rise", level - F.col("previous_level"))
+    days = level_days.withColumn("rise", level - F.col("previous_level"))
     days = checkpointed(days.select("obs_id", "obs_date", "tile", level, "rain_before", rise))
 
     history = Window.partitionBy("obs_id").orderBy("obs_date")

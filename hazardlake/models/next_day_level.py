@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.parsing import finite
-from hazardlake.models.catchments import level_days
 from hazardlake.session import checkpointed
 
 
@@ -22,7 +21,7 @@ def _least_squares(rows: DataFrame, features: list[Column], target: Column) -> l
     return np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=None)[0].tolist()
 
 
-def predict_levels(readings: DataFrame, gauges: DataFrame, first_day: date) -> DataFrame:
+def predict_levels(level_days: DataFrame, first_day: date) -> DataFrame:
     """Each level from ``first_day`` on, predicted the day before by a model of the earlier days.
 
     The day's change is linear in the last change, the distance from the gauge's usual level and the
@@ -35,7 +34,7 @@ def predict_levels(readings: DataFrame, gauges: DataFrame, first_day: date) -> D
         previous - F.col("usual_level"),
         F.col("rain_before"),
     ]
-    cases = checkpointed(level_days(readings, gauges).where(previous.isNotNull()).drop("tile"))
+    cases = checkpointed(level_days.where(previous.isNotNull()).drop("tile"))
     training = cases.where(F.col("obs_date") < first_day)
     weights = _least_squares(training, features, F.col("water_level") - previous)
     predicted = sum((weight * feature for weight, feature in zip(weights, features)), previous)

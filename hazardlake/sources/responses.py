@@ -115,25 +115,6 @@ def response_fault(feeds: Iterable[str] = FEEDS) -> Column:
     return fault
 
 
-def with_verdicts(checked: DataFrame) -> DataFrame:
-    """Turn the ``fault`` column into a ``verdict``: the fault, 'superseded' or 'accepted'.
-
-    Of the faultless deliveries of a request the last to arrive is accepted. The winners are found
-    by aggregation and joined back on the unique id, so a storm of retries is no hot key.
-    """
-    winners = (
-        checked.where(F.col("fault").isNull())
-        .groupBy("feed", *REQUEST)
-        .agg(F.max("response_id").alias("response_id"))
-        .select("response_id", F.lit("accepted").alias("verdict"))
-    )
-    return (
-        checked.join(winners, "response_id", "left")
-        .withColumn("verdict", F.coalesce("fault", "verdict", F.lit("superseded")))
-        .drop("fault")
-    )
-
-
 def last_records(records: DataFrame, keys: Iterable[str]) -> DataFrame:
     """The last parsed record of each key."""
     return first_per_key(records, list(keys), [F.desc(column) for column in RECORD_ORDER])
@@ -160,6 +141,14 @@ class Responses:
         """The last faultless delivery of each request."""
         return first_per_key(self.usable(*feeds), ["feed", *REQUEST], [F.desc("response_id")])
 
+    def set_aside(self, accepted: DataFrame) -> DataFrame:
+        """All other responses than the ``accepted`` ones, each with the reason as its ``verdict``.
+
+        The join is on the unique id, so a storm of retries of one request is no hot key.
+        """
+        others = self.rows.join(accepted.select("response_id"), "response_id", "left_anti")
+        return others.withColumn("verdict", F.coalesce(response_fault(), F.lit("superseded")))
+
     def latest(self, feed: str, keys: Iterable[str] = ("office_id",)) -> DataFrame:
         """The latest accepted response of each office, or of other request columns."""
         return latest_responses(self.usable(feed), keys)

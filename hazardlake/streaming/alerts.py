@@ -12,7 +12,7 @@ from hazardlake.sources import json_feeds
 from hazardlake.sources.responses import ARRIVAL_ORDER, Responses
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_day
-from hazardlake.streaming.runner import CATCH_UP, Pace, follow
+from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
 
 MESSAGE_OUTBOX = Table("outbox/emergency_messages", by_day("run_date", "first_seen_at"))
 REFRESH_REQUESTS = Table("outbox/earthquake_refresh_requests")
@@ -27,9 +27,8 @@ def stream_flood_alerts(
         notices = json_feeds.flood_notices(Responses(batch).usable(flood_jobs.FEED))
         flood_jobs.raise_alerts(warehouse, floods.alerts(notices, ARRIVAL_ORDER))
 
-    source, outbox = Source(spark, source_dir), flood_jobs.OUTBOX
-    warehouse = follow(source, "feed_responses", warehouse_dir, outbox.name, step, pace)
-    return warehouse.read(outbox).drop("sent_at")
+    stream = Stream("feed_responses", flood_jobs.OUTBOX, step)
+    return stream.run(Source(spark, source_dir), warehouse_dir, pace).drop("sent_at")
 
 
 def stream_emergency_alerts(
@@ -48,6 +47,5 @@ def stream_emergency_alerts(
         requested_at = F.col("first_seen_at").alias("requested_at")
         warehouse.append(REFRESH_REQUESTS, quakes.select(*emergencies.MESSAGE_KEY, requested_at))
 
-    source = Source(spark, source_dir)
-    warehouse = follow(source, "feed_responses", warehouse_dir, MESSAGE_OUTBOX.name, step, pace)
-    return warehouse.read(MESSAGE_OUTBOX)
+    stream = Stream("feed_responses", MESSAGE_OUTBOX, step)
+    return stream.run(Source(spark, source_dir), warehouse_dir, pace)

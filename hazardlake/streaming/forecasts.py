@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardlake.plans.short_range import newest_forecasts
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_day
-from hazardlake.streaming.runner import CATCH_UP, Pace, follow
+from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
 
 NEWEST = Table("live/short_forecasts", by_day("valid_date", "tm_ef"))
 
@@ -20,5 +20,5 @@ def stream_latest_short_forecast(
     def step(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.reduce_into(NEWEST, batch, newest_forecasts)
 
-    source = Source(spark, source_dir)
-    return follow(source, "short_forecasts", warehouse_dir, NEWEST.name, step, pace).serve(NEWEST)
+    stream = Stream("short_forecasts", NEWEST, step)
+    return stream.run(Source(spark, source_dir), warehouse_dir, pace)

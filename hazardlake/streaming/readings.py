@@ -12,7 +12,7 @@ from hazardlake.plans import rivers
 from hazardlake.plans.readings import READING_KEY, current_readings
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_month, by_time
-from hazardlake.streaming.runner import CATCH_UP, Pace, follow
+from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
 
 READINGS = Table("live/gauge_readings", by_month("obs_date"))
 COUNTED_LEVELS = Table("state/counted_levels", by_month("obs_date"))
@@ -31,8 +31,8 @@ def stream_readings_upsert(
         deliveries = batch.withColumn("first_data_key", F.col("data_key"))
         warehouse.reduce_into(READINGS, deliveries, current)
 
-    source = Source(spark, source_dir)
-    return follow(source, "gauge_readings", warehouse_dir, READINGS.name, step, pace).serve(READINGS)
+    stream = Stream("gauge_readings", READINGS, step)
+    return stream.run(Source(spark, source_dir), warehouse_dir, pace)
 
 
 def stream_basin_level_counts(
@@ -54,6 +54,5 @@ def stream_basin_level_counts(
         recounted = rivers.level_summary(levels.read().join(days, "obs_date", "left_semi"), gauges)
         warehouse.replace_keys(LEVEL_COUNTS, recounted, days)
 
-    source = Source(spark, source_dir)
-    warehouse = follow(source, "gauge_readings", warehouse_dir, LEVEL_COUNTS.name, step, pace)
-    return warehouse.serve(LEVEL_COUNTS)
+    stream = Stream("gauge_readings", LEVEL_COUNTS, step)
+    return stream.run(Source(spark, source_dir), warehouse_dir, pace)

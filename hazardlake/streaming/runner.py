@@ -9,9 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Warehouse
-
-BatchStep = Callable[[Warehouse, DataFrame], None]
+from hazardlake.storage import Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -25,40 +23,51 @@ class Pace:
     files_per_batch: int | None = None
     interval: timedelta | None = None
 
+    def trigger(self) -> dict[str, bool | str]:
+        """The arguments of ``DataStreamWriter.trigger``."""
+        if self.interval is None:
+            return {"availableNow": True}
+        return {"processingTime": f"{self.interval.total_seconds()} seconds"}
+
 
 CATCH_UP = Pace()
 
 
-def follow(
-    source: Source, table: str, warehouse_dir: str | None, name: str, step: BatchStep, pace: Pace
-) -> Warehouse:
-    """Apply ``step`` to each micro-batch of a source table, and return the warehouse afterwards.
+@dataclass(frozen=True)
+class Stream:
+    """A ``step`` that is applied to each micro-batch of an input table to keep ``output`` current.
 
     No row may be dropped for being late, so there can be no watermark, and Spark's state store
     would grow for ever on the executors. The state is in partitioned tables instead, of which a
     batch reads only the folders that it touches.
 
-    A batch's tables are published together, and then Spark saves the stream's progress under
-    ``name`` in the warehouse. A stop in between replays the batch, which every step absorbs.
+    A batch's tables are published together, and then Spark saves the stream's progress beside them.
+    A stop in between replays the batch, which every step absorbs.
     """
-    root = Warehouse(source.spark, warehouse_dir).root
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        with Warehouse(batch.sparkSession, root) as warehouse:
-            step(warehouse, batch)
-
-    writer = (
-        source.stream(table, pace.files_per_batch)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/_streams/{name}")
-    )
-    if pace.interval is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{pace.interval.total_seconds()} seconds")
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return Warehouse(source.spark, root)
+
+    input_name: str
+    output: Table
+    step: Callable[[Warehouse, DataFrame], None]
+
+    def run(self, source: Source, warehouse_dir: str | None, pace: Pace) -> DataFrame:
+        """Follow the input until the stream ends, and return the output table."""
+        root = Warehouse(source.spark, warehouse_dir).root
+
+        def apply(batch: DataFrame, _batch_id: int | None = None) -> None:
+            with Warehouse(batch.sparkSession, root) as warehouse:
+                self.step(warehouse, batch)
+
+        query = (
+            source.stream(self.input_name, pace.files_per_batch)
+            .writeStream.foreachBatch(apply)
+            .option("checkpointLocation", f"{root}/_streams/{self.output.name}")
+            .trigger(**pace.trigger())
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not Warehouse(source.spark, root).exists(self.output):
+            apply(source.table(self.input_name).limit(0))
+        return Warehouse(source.spark, root).serve(self.output)

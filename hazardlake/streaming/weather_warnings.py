@@ -14,7 +14,7 @@ from hazardlake.session import cached
 from hazardlake.sources.responses import RESPONSE_ORDER, Responses
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_month
-from hazardlake.streaming.runner import CATCH_UP, Pace, follow
+from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
 
 CHANGES = Table("live/warning_changes", BY_RUN_DATE)
 IN_FORCE = Table("live/current_warnings")
@@ -36,8 +36,8 @@ def stream_warning_changes(
             in_time = without_stale(snapshots, OFFICE, "run_at", "response_id")
             append_changes(warehouse, CHANGES, in_time)
 
-    source = Source(spark, source_dir)
-    return follow(source, "feed_responses", warehouse_dir, CHANGES.name, step, pace).serve(CHANGES)
+    stream = Stream("feed_responses", CHANGES, step)
+    return stream.run(Source(spark, source_dir), warehouse_dir, pace)
 
 
 def stream_current_warnings(
@@ -55,9 +55,8 @@ def stream_current_warnings(
             lambda stored, polled: replace_snapshots(stored, polled, OFFICE, RESPONSE_ORDER),
         )
 
-    source = Source(spark, source_dir)
-    warehouse = follow(source, "feed_responses", warehouse_dir, IN_FORCE.name, step, pace)
-    return warehouse.serve(IN_FORCE).drop(*RESPONSE_ORDER)
+    stream = Stream("feed_responses", IN_FORCE, step)
+    return stream.run(Source(spark, source_dir), warehouse_dir, pace).drop(*RESPONSE_ORDER)
 
 
 def stream_seasonal_warnings(
@@ -71,6 +70,5 @@ def stream_seasonal_warnings(
         counts = warning_history.bulletin_counts(warehouse.append(COUNTED_BULLETINS, unseen).read())
         warehouse.merge(MONTHLY_COUNTS, counts, warning_history.summed_counts)
 
-    source = Source(spark, source_dir)
-    warehouse = follow(source, "warning_history", warehouse_dir, MONTHLY_COUNTS.name, step, pace)
-    return warehouse.serve(MONTHLY_COUNTS)
+    stream = Stream("warning_history", MONTHLY_COUNTS, step)
+    return stream.run(Source(spark, source_dir), warehouse_dir, pace)
