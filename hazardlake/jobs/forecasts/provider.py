@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.jobs.loading import BY_RUN_DATE, counted, without_lineage
+from hazardlake.jobs.loading import BY_RUN_DATE, without_lineage
 from hazardlake.plans import medium_range
 from hazardlake.runs import ALL_RUNS, RunRange
 from hazardlake.sources import json_feeds
 from hazardlake.sources.responses import REQUEST
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse
+from hazardlake.storage import Folder, Table, Warehouse, Written
 
 PROVIDER_FORECASTS = Table("raw/provider_forecasts", BY_RUN_DATE)
 COMPARISON = Table("mart/provider_comparison", (Folder("month", "tm_ef", "left({}, 6)"),))
 
 
+def _load(warehouse: Warehouse, source: Source, runs: RunRange) -> Written:
+    responses = source.responses(runs).accepted("provider_forecast")
+    rows = json_feeds.provider_forecasts(responses)
+    return warehouse.replace_keys(PROVIDER_FORECASTS, rows, responses.select(*REQUEST))
+
+
 def provider_forecast_load(
     spark: SparkSession,
     source_dir: str,
@@ -27,11 +33,8 @@ def provider_forecast_load(
 
     Fails if no row was read.
     """
-    responses = Source(spark, source_dir).responses(runs).accepted("provider_forecast")
-    rows = json_feeds.provider_forecasts(responses)
     with Warehouse(spark, warehouse_dir) as warehouse:
-        loaded = warehouse.replace_keys(PROVIDER_FORECASTS, rows, responses.select(*REQUEST))
-        return without_lineage(loaded.required().read())
+        return without_lineage(_load(warehouse, Source(spark, source_dir), runs).required().read())
 
 
 def provider_comparison_mart(
@@ -43,18 +46,18 @@ def provider_comparison_mart(
 ) -> DataFrame:
     """Keep both providers' newest forecast for every compared region and day in one mart.
 
-    The newer issue wins a merge, so repeating an old run does not bring old forecasts back. Fails
-    if there is nothing to merge. Returns the whole mart.
+    The second provider's runs are loaded first, and set against the agency's issues from the first
+    run's day on. The newer issue wins a merge, so repeating an old run does not bring old forecasts
+    back. Fails if there is nothing to merge. Returns the whole mart.
     """
     source = Source(spark, source_dir)
-    forecasts, rows_read = counted(
-        medium_range.compared_forecasts(
-            json_feeds.provider_forecasts(source.responses(runs).accepted("provider_forecast")),
-            source.table("medium_temps").where(runs.from_midnight().covers("tm_fc")),
-            source.table("medium_weather"),
-        )
-    )
+    temps = source.table("medium_temps").where(runs.from_midnight().covers("tm_fc"))
     with Warehouse(spark, warehouse_dir) as warehouse:
+        loaded = _load(warehouse, source, runs)
+        covered = warehouse.read(PROVIDER_FORECASTS).select("reg_id").distinct()
+        forecasts = medium_range.compared_forecasts(
+            loaded.read(), temps.join(covered, "reg_id", "left_semi"), source.table("medium_weather")
+        )
         warehouse.reduce_into(COMPARISON, forecasts, medium_range.newest_compared).required()
-        warehouse.report(COMPARISON.name, rows_read=rows_read())
+        warehouse.report(COMPARISON.name, rows_read=loaded.count + temps.count())
     return warehouse.serve(COMPARISON)

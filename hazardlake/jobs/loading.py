@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from hazardlake.runs import RunRange
 from hazardlake.session import cached, in_parallel
 from hazardlake.sources.responses import LINEAGE, REQUEST, Responses
 from hazardlake.sources.text_feeds import rejected_lines, valid_lines
@@ -26,12 +26,6 @@ def without_lineage(rows: DataFrame) -> DataFrame:
     return rows.drop(*LINEAGE)
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """``rows``, and a function that tells their number after an action has read them."""
-    counter = Observation()
-    return rows.observe(counter, F.count(F.lit(1)).alias("rows")), lambda: counter.get["rows"]
-
-
 @contextmanager
 def validated(warehouse: Warehouse, responses: Responses, *feeds: str) -> Iterator[Responses]:
     """Check all responses of some feeds now, once, for the steps inside the block."""
@@ -62,6 +56,11 @@ def load_lines(
     return loaded
 
 
+def loaded_since(warehouse: Warehouse, table: Table, runs: RunRange) -> DataFrame:
+    """The rows of ``runs`` and of all later runs, so that repeating an old run undoes no newer."""
+    return warehouse.read(table).where(RunRange(since=runs.since).covers("run_at"))
+
+
 def merge_into_stored(
     warehouse: Warehouse,
     table: Table,
@@ -77,6 +76,7 @@ def merge_into_stored(
     if warehouse.exists(table):
         warehouse.merge(table, combine(stored.limit(0), rows), combine)
     else:
-        rows, merged = counted(rows)
-        warehouse.replace(table, combine(stored, rows))
-        warehouse.report(table.name, rows_merged=merged())
+        merged, _ = in_parallel(
+            warehouse.spark, rows.count, lambda: warehouse.replace(table, combine(stored, rows))
+        )
+        warehouse.report(table.name, rows_merged=merged)

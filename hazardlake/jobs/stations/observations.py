@@ -7,7 +7,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.jobs.loading import BY_RUN_DATE, load_lines, merge_into_stored, without_lineage
+from hazardlake.jobs.loading import (
+    BY_RUN_DATE,
+    load_lines,
+    loaded_since,
+    merge_into_stored,
+    without_lineage,
+)
 from hazardlake.models.climate_groups import station_climates, with_climate_group
 from hazardlake.operators.keyed import upsert
 from hazardlake.plans import observations
@@ -57,12 +63,12 @@ def weather_stations_merge(
     source = Source(spark, source_dir)
     lists = source.responses(runs).accepted("station_list")
     with Warehouse(spark, warehouse_dir) as warehouse:
-        entries = load_lines(warehouse, STATION_LISTS, lists, text_feeds.stations).required()
+        load_lines(warehouse, STATION_LISTS, lists, text_feeds.stations).required()
         merge_into_stored(
             warehouse,
             STATIONS,
             source.table("weather_stations"),
-            observations.landed_stations(entries.read()),
+            observations.landed_stations(loaded_since(warehouse, STATION_LISTS, runs)),
             lambda stored, landed: upsert(stored, landed, ["stn_id"], keep=["created_at"]),
         )
     return warehouse.read(STATIONS)

@@ -39,7 +39,7 @@ def warning_history_load(
     with Warehouse(spark, warehouse_dir) as warehouse:
         if warehouse.exists(HISTORY):
             stored = warehouse.read(HISTORY, near=fetches)
-            fetches = newer_than(fetches, stored, _OFFICE_DAY, RESPONSE_ORDER)
+            fetches = newer_than(fetches, stored, _OFFICE_DAY, RESPONSE_ORDER, or_equal=True)
         parsed = load_lines(
             warehouse, PARSED_BULLETINS, fetches, text_feeds.warning_bulletins, _OFFICE_DAY
         )

@@ -35,11 +35,29 @@ def _distance_to_cell(side_km: float, level: int) -> Column:
     return arc_km(reduce(F.hypot, gaps) * (side_km / parts)) - _TOLERANCE_KM
 
 
+def _measure(visits: DataFrame, seeker: list[str], side_km: float, level: int) -> DataFrame:
+    """Each seeker's ``best`` match so far, and the visited cells that are still ``open`` to it."""
+    least, best = _distance_to_cell(side_km, level), F.col("best")
+    in_reach = least <= F.least(best["distance_km"] + _STEP_KM, F.lit(side_km))
+    sampled = F.transform("sample", lambda site: _match(distance_km(F.col("place"), site), site))
+    # The sample holds a cell's least ids, so any other site there ranks behind this bound.
+    bound = _match(least, F.try_element_at("sample", F.lit(-1)))
+    unexplored = F.when(in_reach & F.col("crowded"), F.struct("cell", bound.alias("bound")))
+    return (
+        visits.groupBy(*seeker)
+        .agg(
+            F.min(F.least(F.when(in_reach, F.array_min(sampled)), best)).alias("best"),
+            F.collect_list(unexplored).alias("open"),
+        )
+        .withColumn("open", F.filter("open", lambda cell: cell["bound"] < best)["cell"])
+    )
+
+
 def nearest_within(seekers: DataFrame, sites: DataFrame, key: str, radius_km: float) -> DataFrame:
     """For each seeker with a site in reach: its ``key``, ``nearest_id`` and ``distance_km``.
 
-    Both sides have a unique ``key`` and a position on the globe in ``lat`` and ``lon``. Of equally
-    near sites the one with the least key is taken.
+    Both sides have a unique bigint ``key`` and a position on the globe in ``lat`` and ``lon``. Of
+    equally near sites the one with the least key is taken.
 
     A seeker measures the samples of the cells around it. It goes down into a crowded cell only
     while an unsampled site there could still beat its best match, so a dense area costs a few more
@@ -47,52 +65,33 @@ def nearest_within(seekers: DataFrame, sites: DataFrame, key: str, radius_km: fl
     """
     side_km = radius_km + _STEP_KM
     position = F.array(*(axis / side_km for axis in cartesian_km())).alias("position")
-    axes = grid.axes_of("position", 3)
+    axes, seeker = grid.axes_of("position", 3), [key, "place", "position"]
     spots = (
         sites.groupBy("lat", "lon")
         .agg(F.min(key).alias("id"))
         .select(position, F.struct("id", "lat", "lon").alias("point"))
     )
-    seeker = [key, "place", "position"]
-    starting = seekers.select(key, F.struct("lat", "lon").alias("place"), position).withColumns(
-        {"best": F.lit(None), "limit_km": F.lit(radius_km)}
-    )
-    around = [(F.floor(axis) - 1, F.floor(axis) + 1) for axis in axes]
-    visits = grid.with_each_cell(starting, "cell", around).join(
-        grid.sample_cells(spots.withColumn("cell", grid.cell_at(axes, 0)), ["cell"]), "cell"
-    )
+    unmatched = F.lit(None).cast("struct<distance_km: double, nearest_id: bigint>").alias("best")
+    visits = grid.with_each_cell(
+        seekers.select(key, F.struct("lat", "lon").alias("place"), position, unmatched),
+        "cell",
+        [(F.floor(axis) - 1, F.floor(axis) + 1) for axis in axes],
+    ).join(grid.sample_cells(spots.withColumn("cell", grid.cell_at(axes, 0)), ["cell"]), "cell")
 
-    sampled = F.transform("sample", lambda site: _match(distance_km(F.col("place"), site), site))
-    found = []
+    settled = []
     for level in range(grid.LAST_LEVEL + 1):
-        least = _distance_to_cell(side_km, level)
-        # The sample holds a cell's least ids, so any other site there ranks behind this bound.
-        bound = _match(least, F.try_element_at("sample", F.lit(-1)))
-        unexplored = F.when(F.col("crowded"), F.struct("cell", bound.alias("bound")))
-        progress = checkpointed(
-            visits.where(least <= F.col("limit_km") + _STEP_KM)
-            .groupBy(*seeker)
-            .agg(
-                F.min(F.least(F.array_min(sampled), F.col("best"))).alias("best"),
-                F.collect_list(unexplored).alias("open"),
-            )
-            .withColumn("open", F.filter("open", lambda cell: cell["bound"] < F.col("best")))
-        )
-        found.append(progress.where((F.size("open") == 0) | F.lit(level == grid.LAST_LEVEL)))
-        deeper = progress.select(
-            *seeker,
-            "best",
-            F.least("best.distance_km", F.lit(radius_km)).alias("limit_km"),
-            F.explode("open.cell").alias("parent"),
-        )
-        if deeper.isEmpty():
+        progress = checkpointed(_measure(visits, seeker, side_km, level))
+        deeper = progress.select(*seeker, "best", F.explode("open").alias("parent"))
+        if level == grid.LAST_LEVEL or deeper.isEmpty():
+            settled.append(progress)
             break
+        settled.append(progress.where(F.size("open") == 0))
         inside = spots.withColumns(
             {"parent": grid.cell_at(axes, level), "cell": grid.cell_at(axes, level + 1)}
         ).join(deeper.select("parent").distinct(), "parent", "left_semi")
         visits = deeper.join(grid.sample_cells(inside, ["parent", "cell"]), "parent")
     return (
-        reduce(DataFrame.union, found)
+        reduce(DataFrame.union, settled)
         .select(key, "best.nearest_id", "best.distance_km")
         .where(F.col("distance_km") <= radius_km)
     )
