@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.audit import audit_times, issue_hour
 from hazardlake.functions.codes import WARNING_PROVINCE_NAMES, renamed
-from hazardlake.functions.parsing import empty_to_null, strip, to_decimal, to_int, to_long, to_time
+from hazardlake.functions.parsing import strip, to_decimal, to_int, to_long, to_text, to_time
 from hazardlake.sources.responses import LINEAGE, ORIGIN
 
 # The fields of a line from left to right, each with its reader; None skips a field.
@@ -28,35 +28,33 @@ NO_CONFIDENCE = "없음"
 # The effect classes of a typhoon that reached the area.
 TYPHOON_EFFECTS = ("1", "2")
 
-_text = empty_to_null
-
-REGION_FIELDS: Layout = {"reg_id": _text, "tm_st": to_time, "tm_ed": to_time, "reg_sp": _text}
+REGION_FIELDS: Layout = {"reg_id": to_text, "tm_st": to_time, "tm_ed": to_time, "reg_sp": to_text}
 SHORT_FORECAST_FIELDS: Layout = {
-    "reg_id": _text,
+    "reg_id": to_text,
     "tm_fc": to_time,
     "tm_ef": to_time,
-    "mode_key": _text,
+    "mode_key": to_text,
     "step_no": to_int,
     "issuing_office": None,
     "issue_count": None,
     "forecaster_id": None,
     "forecaster_name": None,
-    "wind_from": _text,
-    "wind_trend": _text,
-    "wind_to": _text,
+    "wind_from": to_text,
+    "wind_trend": to_text,
+    "wind_to": to_text,
     "ta": to_int,
     "rn_st": to_int,
-    "wf_sky_cd": _text,
-    "wf_pre_cd": _text,
-    "wf_info": _text,
+    "wf_sky_cd": to_text,
+    "wf_pre_cd": to_text,
+    "wf_info": to_text,
 }
 MEDIUM_TEMPERATURE_FIELDS: Layout = {
-    "reg_id": _text,
+    "reg_id": to_text,
     "tm_fc": to_time,
     "tm_ef": to_time,
-    "mode_key": _text,
-    "stn_id": _text,
-    "cnt_cd": _text,
+    "mode_key": to_text,
+    "stn_id": to_text,
+    "cnt_cd": to_text,
     "min_ta": to_int,
     "max_ta": to_int,
     "min_l_ta": to_int,
@@ -65,30 +63,30 @@ MEDIUM_TEMPERATURE_FIELDS: Layout = {
     "max_h_ta": to_int,
 }
 MEDIUM_WEATHER_FIELDS: Layout = {
-    "reg_id": _text,
+    "reg_id": to_text,
     "tm_st": to_time,
     "tm_ed": to_time,
-    "mode_key": _text,
-    "stn_id": _text,
-    "cnt_cd": _text,
-    "wf_sky_cd": _text,
-    "wf_pre_cd": _text,
-    "conf_lv": _text,
-    "wf_info": _text,
+    "mode_key": to_text,
+    "stn_id": to_text,
+    "cnt_cd": to_text,
+    "wf_sky_cd": to_text,
+    "wf_pre_cd": to_text,
+    "conf_lv": to_text,
+    "wf_info": to_text,
     "rn_st": to_int,
 }
 STATION_FIELDS: Layout = {
-    "stn_id": _text,
+    "stn_id": to_text,
     "lon": partial(to_decimal, precision=10, scale=7),
     "lat": partial(to_decimal, precision=10, scale=7),
-    "stn_sp": _text,
+    "stn_sp": to_text,
     "ht_m": partial(to_decimal, precision=5, scale=2),
     "ht_pa": partial(to_decimal, precision=5, scale=2),
     "ht_ta": partial(to_decimal, precision=3, scale=2),
     "ht_wd": partial(to_decimal, precision=4, scale=2),
     "ht_rn": partial(to_decimal, precision=3, scale=2),
-    "stn_ad": _text,
-    "stn_ko": _text,
+    "stn_ad": to_text,
+    "stn_ko": to_text,
 }
 STATION_CLOSING_FIELDS = ("fct_id", "law_id", "basin_cd")
 # The measurements of a daily observation, which follow its date and its station.
@@ -104,25 +102,25 @@ BULLETIN_FIELDS: Layout = {
     "tm_ef": to_time,
     "tm_in": to_time,
     "stn_id": to_long,
-    "reg_id": _text,
-    "wrn_id": _text,
-    "wrn_lvl": _text,
-    "wrn_cmd": _text,
+    "reg_id": to_text,
+    "wrn_id": to_text,
+    "wrn_lvl": to_text,
+    "wrn_cmd": to_text,
     "wrn_grd": to_int,
     "cnt": to_int,
     "rpt": to_int,
 }
 CURRENT_WARNING_FIELDS: Layout = {
-    "reg_up": _text,
-    "reg_up_ko": lambda name: renamed(_text(name), WARNING_PROVINCE_NAMES),
-    "reg_id": _text,
-    "reg_ko": _text,
+    "reg_up": to_text,
+    "reg_up_ko": lambda name: renamed(to_text(name), WARNING_PROVINCE_NAMES),
+    "reg_id": to_text,
+    "reg_ko": to_text,
     "tm_fc": to_time,
     "tm_ef": to_time,
-    "wrn_id": _text,
-    "wrn_lvl": _text,
-    "wrn_cmd": _text,
-    "ed_tm": _text,
+    "wrn_id": to_text,
+    "wrn_lvl": to_text,
+    "wrn_cmd": to_text,
+    "ed_tm": to_text,
 }
 
 
@@ -149,7 +147,7 @@ def _words(line: Column) -> Column:
 
 
 def _cells(line: Column) -> Column:
-    return F.split(strip(line), r"\s*,\s*")
+    return F.split(line, ",")
 
 
 def _without_line_end(fields: Column) -> Column:
@@ -159,13 +157,13 @@ def _without_line_end(fields: Column) -> Column:
 
 def _filled_cells(line: Column) -> Column:
     """Comma-separated fields without the blank ones, so that later fields move left."""
-    return _without_line_end(F.array_remove(_cells(line), ""))
+    return _without_line_end(F.array_remove(F.transform(_cells(line), strip), ""))
 
 
 def _read_lines(
     responses: DataFrame, split: Callable[[Column], Column], layout: Layout
 ) -> DataFrame:
-    """One row per data line with its trimmed ``fields``, read from the left by ``layout``."""
+    """One row per data line with its ``fields``, read from the left by ``layout``."""
     line, fields = F.col("line"), F.col("fields")
     typed = [
         read(F.get(fields, index)).alias(name)
@@ -257,7 +255,7 @@ def daily_observations(responses: DataFrame) -> DataFrame:
     count, day = len(DAILY_MEASUREMENTS), to_time(F.col("tm_id"), "yyyyMMdd")
     numbers = F.transform(F.slice("fields", 3, count), lambda text: to_decimal(text, 9, 4))
     lines = (
-        _read_lines(responses, _words, {"tm_id": _text, "stn_id": _text})
+        _read_lines(responses, _words, {"tm_id": to_text, "stn_id": to_text})
         .withColumn("numbers", numbers)
         .selectExpr("*", *(f"get(numbers, {n}) AS {m}" for n, m in enumerate(DAILY_MEASUREMENTS)))
         .drop("numbers")

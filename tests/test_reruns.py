@@ -62,7 +62,7 @@ LOADS = [
 @pytest.fixture(scope="module")
 def rough_dir(spark, samples, tmp_path_factory) -> str:
     lake = Lake(spark, tmp_path_factory.mktemp("rough"))
-    return fill_roughly(lake, samples / "sf0.001", seed=11).source_dir
+    return fill_roughly(lake, samples / "sf0.01", seed=11).source_dir
 
 
 def table_sizes(warehouse: Warehouse) -> dict[str, int]:

@@ -26,7 +26,8 @@ NEED_ROWS = {
 
 @pytest.fixture(scope="module")
 def rough_dir(spark, samples, tmp_path_factory) -> str:
-    return fill_roughly(Lake(spark, tmp_path_factory.mktemp("rough")), samples / "sf0.001").source_dir
+    lake = Lake(spark, tmp_path_factory.mktemp("rough"))
+    return fill_roughly(lake, samples / "sf0.01").source_dir
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
