@@ -17,7 +17,8 @@ def from_element(page: Column, element_id: str) -> Column:
     """The page from the opening tag of the element with this id onward; empty without one."""
     name = re.escape(element_id)
     has_id = rf"""\s(?i:id)\s*=\s*(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
-    return F.regexp_extract(F.regexp_replace(page, _NOT_CONTENT, ""), rf"(?s)<\w[^<>]*{has_id}.*", 0)
+    content = F.regexp_replace(page, _NOT_CONTENT, "")
+    return F.regexp_extract(content, rf"(?s)<\w[^<>]*{has_id}.*", 0)
 
 
 def leading_element(markup: Column) -> Column:

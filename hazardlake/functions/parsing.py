@@ -24,7 +24,7 @@ def strip(text: Column) -> Column:
 
 def empty_to_null(text: Column) -> Column:
     """The text as it is, or null if it is empty."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def to_text(text: Column) -> Column:
@@ -81,14 +81,17 @@ def to_degrees(text: Column) -> Column:
 def to_time(text: Column, layout: str = "yyyyMMddHHmm") -> Column:
     """A real wall-clock time in exactly ``layout``, whose parts run from the year downwards.
 
-    The digits are rearranged and cast rather than given to ``try_to_timestamp``, which would move
+    The time is put together from its parts rather than by ``try_to_timestamp``, which would move
     times that the session's zone skips for daylight saving.
     """
-    digits, count = _TIME_PART.subn(lambda part: rf"(\d{{{len(part[0])}}})", layout)
-    pattern = rf"^\s*{digits}\s*\z"
-    iso = "{}-{}-{} {}:{}:{}".format(*(f"${n}" if n <= count else "00" for n in range(1, 7)))
-    rearranged = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso))
-    return rearranged.try_cast("timestamp_ntz")
+    shape = re.sub("[yMdHms]", r"\\d", layout.replace("ss", "[0-5]s"))
+    written = F.ltrim(text, F.lit(ASCII_SPACE))
+    parts = [
+        written.substr(part.start() + 1, len(part[0])).try_cast("int")
+        for part in _TIME_PART.finditer(layout)
+    ]
+    parts += [F.lit(0)] * (6 - len(parts))
+    return F.when(text.rlike(rf"^\s*{shape}\s*\z"), F.try_make_timestamp_ntz(*parts))
 
 
 def to_date(text: Column, layout: str = "yyyyMMdd") -> Column:

@@ -96,12 +96,10 @@ def _neighbour_pairs(cells: DataFrame, closeness: Closeness) -> DataFrame:
     spans = [(block(axis - reach), block(axis + reach)) for axis in (x, y, z)]
     visiting = grid.with_each_cell(cells, "block", spans + [(t - 1, t + 1) for t in time])
     resident = cells.withColumn("block", F.array(*map(block, (x, y, z)), *time))
-    return (
-        _as_side(visiting, "a")
-        .withColumnRenamed("node", "source")
-        .join(_as_side(resident, "b").withColumnRenamed("node", "target"), [*closeness.same, "block"])
-        .where(F.col("source") < F.col("target"))
+    pairs = _as_side(visiting.withColumnRenamed("node", "source"), "a").join(
+        _as_side(resident.withColumnRenamed("node", "target"), "b"), [*closeness.same, "block"]
     )
+    return pairs.where(F.col("source") < F.col("target"))
 
 
 def _subdivided_pairs(
@@ -162,10 +160,8 @@ def with_clusters(rows: DataFrame, closeness: Closeness) -> DataFrame:
         grid.sample_cells(points, key).withColumn("node", F.monotonically_increasing_id())
     )
     components = connected_components(_cell_links(cells, points, closeness))
+    lone_cell = F.when(F.isnull("component"), F.col("node")).alias("lone_cell")
     labels = cells.join(components, "node", "left").select(
-        *key,
-        F.struct("component", F.when(F.isnull("component"), F.col("node")).alias("lone_cell")).alias(
-            "cluster"
-        ),
+        *key, F.struct("component", lone_cell).alias("cluster")
     )
     return points.join(labels, key).select(*rows.columns, "cluster")

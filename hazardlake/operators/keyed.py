@@ -41,12 +41,10 @@ def current_versions(
     That condition lets every column be picked on its own, which keeps the work in a code-generated
     hash aggregate without any sort. Columns named in ``least`` take their minimum instead.
     """
-    picks = [
-        (F.min(name) if name in least else F.max_by(name, version)).alias(name)
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
+    picks = {name: F.max_by(name, version) for name in rows.columns if name not in keys}
+    picks |= {version: F.max(version)} | {name: F.min(name) for name in least}
+    chosen = rows.groupBy(*keys).agg(*(pick.alias(name) for name, pick in picks.items()))
+    return chosen.select(*rows.columns)
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

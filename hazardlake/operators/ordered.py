@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from hazardlake.functions.periods import day_of
 
 
+def run_of_days(keys: Sequence[str], day: str) -> Column:
+    """A value that is equal for rows of a key exactly if no calendar day is missing between them.
+
+    Within such a run the date and the number of rows so far advance in step. A key has at most one
+    row per day, so the calendar bounds the window.
+    """
+    return F.date_sub(day, F.row_number().over(Window.partitionBy(*keys).orderBy(day)))
+
+
 def with_least_later(
     rows: DataFrame,
     keys: Sequence[str],

@@ -15,14 +15,24 @@ from hazardlake.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results depend on none of these. Adaptive execution is what splits hot join keys, sizes output
-# files and broadcasts a side only once it has been measured as small.
+# Results depend on none of these.
 RECOMMENDED_SETTINGS = {
+    # Adaptive execution splits hot join keys and sizes tasks and output files by measurement.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Responses and readings compress tenfold and more, so few bytes can be much work or memory.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job is many short queries. These cut the time that each takes to plan and to compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -46,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise JobError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hazardlake-")
     if context.getCheckpointDir() is None:

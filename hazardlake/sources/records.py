@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,22 @@ def typed_values(record: Column, fields: Fields) -> list[Column]:
     return [read(record[field]).alias(name) for name, (field, read) in fields.items()]
 
 
+def parsed_once(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The same rows, where later filters use the values of ``columns`` instead of parsing again.
+
+    Spark pushes a filter below a projection by repeating the projected expressions in it, once for
+    every mention. It cannot do so through a generator.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
 def typed_records(responses: DataFrame, records: Column, fields: Fields) -> DataFrame:
     """One typed row per non-null element of ``records``, with its origin and position."""
     record = F.col("record")
-    return (
+    typed = (
         responses.select(*ORIGIN, F.posexplode(records).alias("pos", "record"))
         .where(record.isNotNull())
         .select(*LINEAGE, *typed_values(record, fields))
     )
+    return parsed_once(typed, fields)

@@ -76,14 +76,17 @@ def xml_document(body: Column) -> Column:
     return F.ltrim(body, F.lit("\ufeff"))
 
 
+def _with_closing_tag(body: Column) -> Column:
+    """An XML body whose last tag, if it is ``<a/>``, is spelled out as ``<a></a>``."""
+    ends_empty = rf"(?s)^(.*<([^\s<>/]++)[^<>]*)/>{_XML_EPILOGUE}"
+    return F.regexp_replace(body, ends_empty, "$1></$2>")
+
+
 def _is_whole_xml(body: Column) -> Column:
     """Spark stops at the end of the root, so an end mark before the last tag must lie inside it."""
-    ends_empty = rf"(?s)<([^\s<>/]++)([^<>]*+)(?<=/)>{_XML_EPILOGUE}"
-    spelled_out = F.regexp_replace(
-        F.regexp_replace(xml_document(body), ends_empty, "<$1$2\x00</$1>"), "/\x00", ">"
-    )
-    marked = F.regexp_replace(spelled_out, rf"(?s)(</[^<>]++>){_XML_EPILOGUE}", f"<{_END}/>$1")
-    parsed = F.from_xml(marked, f"{_END} string, _corrupt_record string")
+    closed = F.when(body.contains("/>"), _with_closing_tag(body)).otherwise(body)
+    marked = F.regexp_replace(closed, rf"(?s)^.*(?=</[^<>]++>{_XML_EPILOGUE})", f"$0<{_END}/>")
+    parsed = F.from_xml(xml_document(marked), f"{_END} string, _corrupt_record string")
     return parsed.eqNullSafe(F.struct(F.lit(""), F.lit(None).cast("string")))
 
 
