@@ -36,7 +36,7 @@ _RANGE = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
 # One option per job parameter. A job offers those that its signature names.
 OPTIONS: dict[str, dict[str, Any]] = {
     "source_dir": {"required": True, "help": "the folder of the input tables"},
-    "warehouse_dir": {"required": True, "help": "the folder of the tables that jobs keep"},
+    "warehouse_dir": {"help": "the folder of the tables that jobs keep (default: a new one)"},
     "since": {**_TIME, "help": "the first run to take"},
     "until": {**_TIME, "help": "the last run to take"},
     "run_at": {**_TIME, "help": "the time of this run"},
@@ -51,7 +51,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "existing_csv": {"help": "CSV files that a new archive starts with"},
     "encoding": {"help": "the encoding of those files"},
     "files_per_batch": {"type": int, "help": "the most files to read in one micro-batch"},
-    "interval": {"type": _seconds, "help": "keep running, and look for files every so many seconds"},
+    "interval": {"type": _seconds, "help": "keep running; look for files every so many seconds"},
 }
 # Parameters that take one option for each of their fields.
 COMPOSITES = {"runs": RunRange, "pace": Pace}
@@ -75,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             argument_default=argparse.SUPPRESS,
         )
-        command.add_argument("--output-dir", help="also write the result to this new Parquet folder")
+        command.add_argument("--output-dir", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters)[1:]:
             for option in _option_names(parameter):
                 command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])

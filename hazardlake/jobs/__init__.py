@@ -1,8 +1,8 @@
 """Batch jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
-A job that keeps tables also takes ``warehouse_dir``. Given the same folder again it continues from
-what is there; given none, it starts a new warehouse in the cluster's shared folder. All tables that
-a job writes are published together, so a job that was stopped is simply run again.
+Most also take ``warehouse_dir``. Jobs that are given the same folder build on each other's tables;
+given none, a job starts a new warehouse in the cluster's shared folder. All tables that a job
+writes are published together, so a job that was stopped is simply run again.
 """
 
 from hazardlake.jobs.alerts.emergencies import (
@@ -10,7 +10,7 @@ from hazardlake.jobs.alerts.emergencies import (
     emergency_message_archive,
     emergency_type_classifier,
 )
-from hazardlake.jobs.alerts.floods import flood_alerts, flood_notice_archive
+from hazardlake.jobs.alerts.floods import flood_alerts, flood_notice_archive, flood_notice_check
 from hazardlake.jobs.alerts.task_logs import task_load_report, task_log_alerts
 from hazardlake.jobs.forecasts.medium_range import (
     medium_forecast_mart,
@@ -33,6 +33,7 @@ from hazardlake.jobs.forecasts.verification import (
     forecast_bias_correction,
     medium_forecast_verification,
     provider_accuracy,
+    rain_chance_reliability,
     short_forecast_revisions,
 )
 from hazardlake.jobs.gauges.rainfall import (
@@ -85,12 +86,18 @@ from hazardlake.jobs.hazards.scorecard import (
     forest_fire_count,
     typhoon_count,
 )
-from hazardlake.jobs.intake.validation import latest_landed_response, response_validation
+from hazardlake.jobs.intake.validation import (
+    feed_outages,
+    latest_landed_response,
+    response_validation,
+)
 from hazardlake.jobs.stations.observations import (
     daily_observations_load,
+    observation_collection_run,
     same_day_anomaly,
     same_day_history_mart,
     station_climate_groups,
+    temperature_spells,
     weather_stations_merge,
 )
 from hazardlake.jobs.weather_warnings.current import (
@@ -102,7 +109,9 @@ from hazardlake.jobs.weather_warnings.current import (
 )
 from hazardlake.jobs.weather_warnings.history import (
     approx_warned_regions,
+    heat_warning_verification,
     seasonal_warning_summary,
+    warning_collection_run,
     warning_episodes,
     warning_history_load,
     warnings_in_force_daily,
@@ -126,16 +135,19 @@ __all__ = [
     "emergency_alerts",
     "emergency_message_archive",
     "emergency_type_classifier",
+    "feed_outages",
     "fire_risk_index_load",
     "flood_alerts",
     "flood_drought_running_totals",
     "flood_notice_archive",
+    "flood_notice_check",
     "forecast_bias_correction",
     "forecast_region_province",
     "forest_fire_count",
     "gauge_csv_round_trip",
     "gauge_delivery_quality",
     "gauge_fault_detection",
+    "heat_warning_verification",
     "heavy_rain_clusters",
     "high_water_episodes",
     "latest_landed_response",
@@ -147,12 +159,14 @@ __all__ = [
     "medium_temperature_load",
     "medium_weather_load",
     "next_day_level_model",
+    "observation_collection_run",
     "provider_accuracy",
     "provider_comparison_mart",
     "provider_forecast_load",
     "province_hazard_board",
     "province_mapping_refresh",
     "rain_before_high_water",
+    "rain_chance_reliability",
     "rain_gauge_refresh",
     "rainfall_collection_run",
     "rainfall_day_over_day",
@@ -176,9 +190,11 @@ __all__ = [
     "station_climate_groups",
     "task_load_report",
     "task_log_alerts",
+    "temperature_spells",
     "typhoon_count",
     "warning_alert_digests",
     "warning_changes",
+    "warning_collection_run",
     "warning_episodes",
     "warning_history_load",
     "warnings_in_force_daily",

@@ -1 +1 @@
-"""Alert jobs. They append rendered messages to outbox tables; delivering those is not their work."""
+"""Alert jobs. They append rendered messages to outbox tables, and send nothing themselves."""

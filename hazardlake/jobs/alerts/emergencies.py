@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.jobs.loading import BY_RUN_DATE
+from hazardlake.jobs.raw_layer import BY_RUN_DATE
 from hazardlake.models.message_types import suggest_types
 from hazardlake.operators.snapshots import replace_snapshots
 from hazardlake.plans import emergencies
+from hazardlake.plans.emergencies import OFFICE_DAY
 from hazardlake.runs import ALL_RUNS, COLLECTION_DAY, RunRange
 from hazardlake.session import cached, in_parallel
 from hazardlake.sources.responses import RESPONSE_ORDER, Responses
@@ -39,6 +40,7 @@ def emergency_message_archive(
     message reaches the latest copy alone. Returns both copies as read back from the files.
     """
     responses = Source(spark, source_dir).responses(runs.from_midnight()).accepted(FEED)
+    polls = emergencies.polls(responses)
 
     def renew(kind: str, table: Table, copies: DataFrame, *keys: str) -> DataFrame:
         warehouse.merge(
@@ -46,10 +48,10 @@ def emergency_message_archive(
         )
         return warehouse.read(table).select(F.lit(kind).alias("copy_kind"), "*")
 
-    with Warehouse(spark, warehouse_dir) as warehouse, cached(emergencies.polls(responses)) as polls:
+    with Warehouse(spark, warehouse_dir) as warehouse, cached(polls):
         dated, latest = in_parallel(
             spark,
-            lambda: renew("dated", DATED_COPIES, emergencies.dated_copies(polls), "office_id", "day"),
+            lambda: renew("dated", DATED_COPIES, emergencies.dated_copies(polls), *OFFICE_DAY),
             lambda: renew("latest", LATEST_COPY, emergencies.latest_copies(polls), "office_id"),
         )
     return dated.unionByName(latest).drop(*RESPONSE_ORDER)
@@ -87,6 +89,6 @@ def emergency_alerts(
 def emergency_type_classifier(
     spark: SparkSession, source_dir: str, *, first_day: date = COLLECTION_DAY
 ) -> DataFrame:
-    """Suggest a disaster type for untyped messages and those from ``first_day`` on, by their text."""
+    """Suggest a type, by their text, for untyped messages and those from ``first_day`` on."""
     messages = emergencies.first_arrivals(Source(spark, source_dir).responses().usable(FEED))
     return suggest_types(messages, first_day)

@@ -1,4 +1,4 @@
-"""Flood notices: the archive and the alerts."""
+"""Flood notices: the archive, the alerts, and a check against the gauges."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.periods import day_of
-from hazardlake.jobs.loading import BY_RUN_DATE
+from hazardlake.jobs.raw_layer import BY_RUN_DATE, WATER_LEVEL, RawLayer
 from hazardlake.operators.keyed import absent_from, present_in
 from hazardlake.plans import floods
 from hazardlake.plans.floods import ALERT_KEY, NOTICE_KEY
@@ -60,9 +60,10 @@ def flood_notice_archive(
         notices = json_feeds.flood_notices(source.responses(runs).accepted(FEED))
         before = warehouse.read_or(SIGHTINGS, notices.limit(0))
         firsts = absent_from(floods.first_sightings(notices), before.where(~redone), NOTICE_KEY)
+        redone_polls = before.where(redone).select("run_at")
         in_parallel(
             spark,
-            lambda: warehouse.replace_keys(SIGHTINGS, firsts, before.where(redone).select("run_at")),
+            lambda: warehouse.replace_keys(SIGHTINGS, firsts, redone_polls),
             lambda: warehouse.replace(ARCHIVED_DAYS, polled_days),
         )
         after = warehouse.read(SIGHTINGS)
@@ -98,3 +99,12 @@ def flood_alerts(
     with Warehouse(spark, warehouse_dir) as warehouse:
         raise_alerts(warehouse, warehouse.unseen(SIGHTINGS, alerts, ALERT_KEY))
     return warehouse.read(OUTBOX).drop("response_id")
+
+
+def flood_notice_check(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check each flood notice against its gauge's recorded level, to find gaps in either."""
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    notices = json_feeds.flood_notices(raw.source.responses().accepted(FEED))
+    return floods.checked_notices(notices, raw.readings(WATER_LEVEL), raw.gauges(WATER_LEVEL))

@@ -23,7 +23,8 @@ def task_log_alerts(
 
     ``runs`` selects attempts by the time they ended. Returns the outbox.
     """
-    alerts = task_logs.alerts(Source(spark, source_dir).table("task_logs").where(runs.covers("ended_at")))
+    attempts = Source(spark, source_dir).table("task_logs").where(runs.covers("ended_at"))
+    alerts = task_logs.alerts(attempts)
     with Warehouse(spark, warehouse_dir) as warehouse:
         warehouse.append(OUTBOX, warehouse.unseen(OUTBOX, alerts, ["log_id", "ended_at"]))
     return warehouse.read(OUTBOX)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.jobs.loading import BY_RUN_DATE, without_lineage
+from hazardlake.jobs.loading import without_lineage
+from hazardlake.jobs.raw_layer import BY_RUN_DATE, RawLayer
 from hazardlake.plans import medium_range
 from hazardlake.runs import ALL_RUNS, RunRange
+from hazardlake.session import in_parallel
 from hazardlake.sources import json_feeds
 from hazardlake.sources.responses import REQUEST
 from hazardlake.sources.tables import Source
@@ -50,14 +52,14 @@ def provider_comparison_mart(
     run's day on. The newer issue wins a merge, so repeating an old run does not bring old forecasts
     back. Fails if there is nothing to merge. Returns the whole mart.
     """
-    source = Source(spark, source_dir)
-    temps = source.table("medium_temps").where(runs.from_midnight().covers("tm_fc"))
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        loaded = _load(warehouse, source, runs)
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    temps = raw.medium_temps().where(runs.from_midnight().covers("tm_fc"))
+    with raw.warehouse as warehouse:
+        loaded, issued = in_parallel(spark, lambda: _load(warehouse, raw.source, runs), temps.count)
         covered = warehouse.read(PROVIDER_FORECASTS).select("reg_id").distinct()
         forecasts = medium_range.compared_forecasts(
-            loaded.read(), temps.join(covered, "reg_id", "left_semi"), source.table("medium_weather")
+            loaded.read(), temps.join(covered, "reg_id", "left_semi"), raw.medium_weather()
         )
         warehouse.reduce_into(COMPARISON, forecasts, medium_range.newest_compared).required()
-        warehouse.report(COMPARISON.name, rows_read=loaded.count + temps.count())
+        warehouse.report(COMPARISON.name, rows_read=loaded.count + issued)
     return warehouse.serve(COMPARISON)

@@ -6,36 +6,54 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazardlake.jobs.raw_layer import RawLayer
 from hazardlake.models.forecast_bias import corrected_forecasts
 from hazardlake.plans import verification
 from hazardlake.sources import json_feeds
-from hazardlake.sources.tables import Source
 
 
-def _pairs(source: Source) -> DataFrame:
-    tables = ("medium_temps", "daily_observations", "weather_stations")
-    return verification.forecast_pairs(*map(source.table, tables))
+def _pairs(raw: RawLayer) -> DataFrame:
+    return verification.forecast_pairs(raw.medium_temps(), raw.observations(), raw.stations())
 
 
-def medium_forecast_verification(spark: SparkSession, source_dir: str) -> DataFrame:
+def medium_forecast_verification(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Score medium-range maximum temperatures against observations, per region and lead time."""
-    return verification.forecast_scores(_pairs(Source(spark, source_dir)))
+    return verification.forecast_scores(_pairs(RawLayer.open(spark, source_dir, warehouse_dir)))
 
 
-def provider_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+def provider_accuracy(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Tell which provider forecasts the daily maximum better at each lead time."""
-    source = Source(spark, source_dir)
-    provider = json_feeds.provider_forecasts(source.responses().accepted("provider_forecast"))
-    return verification.provider_scores(_pairs(source), provider)
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    provider = json_feeds.provider_forecasts(raw.source.responses().accepted("provider_forecast"))
+    return verification.provider_scores(_pairs(raw), provider)
+
+
+def rain_chance_reliability(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Tell how often it did rain for each forecast chance of rain and lead time."""
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return verification.rain_reliability(raw.short_forecasts(), raw.observations(), raw.stations())
 
 
-def short_forecast_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+def short_forecast_revisions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how the temperature for each region and valid time changed from issue to issue."""
-    return verification.forecast_revisions(Source(spark, source_dir).table("short_forecasts"))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return verification.forecast_revisions(raw.short_forecasts())
 
 
 def forecast_bias_correction(
-    spark: SparkSession, source_dir: str, *, first_day: date = date(2024, 8, 8)
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    first_day: date = date(2024, 8, 8),
 ) -> DataFrame:
-    """Correct the maximum temperatures valid from ``first_day`` on by each station's past errors."""
-    return corrected_forecasts(_pairs(Source(spark, source_dir)), first_day)
+    """Correct the maxima that are valid from ``first_day`` on by each station's past errors."""
+    return corrected_forecasts(_pairs(RawLayer.open(spark, source_dir, warehouse_dir)), first_day)

@@ -2,49 +2,37 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame
-
-from hazardlake.jobs.gauges.readings import Series, upsert_readings
-from hazardlake.jobs.gauges.registers import LEVEL_GAUGES, RAIN_GAUGES, replace_register
+from hazardlake.jobs.gauges.readings import landed_readings, upsert_readings
+from hazardlake.jobs.gauges.registers import replace_register
 from hazardlake.jobs.loading import validated
+from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL, RawLayer, Series
 from hazardlake.plans import registers
-from hazardlake.runs import COLLECTION_DAY, RunRange, backfill_days
+from hazardlake.runs import RunRange, backfill_days, run_day_of
 from hazardlake.session import in_parallel
-from hazardlake.sources.tables import Source
-from hazardlake.storage import Warehouse
 
-# Per kind of gauge: its register, the plan that builds it and the feeds which that plan reads.
+# Per kind of gauge: the plan that builds its register, and the feeds which that plan reads.
 _REGISTERS = {
-    "rain": (RAIN_GAUGES, registers.rain_register, ("rain_gauges", "rain_gauge_detail")),
-    "level": (LEVEL_GAUGES, registers.level_register, ("level_gauges", "level_gauge_detail")),
+    RAINFALL: (registers.rain_register, ("rain_gauges", "rain_gauge_detail")),
+    WATER_LEVEL: (registers.level_register, ("level_gauges", "level_gauge_detail")),
 }
 
 
-def run_day_of(run_at: datetime | None) -> date:
-    """The day that a collection run reports on."""
-    return COLLECTION_DAY if run_at is None else run_at.date()
-
-
 def collect_gauges(
-    warehouse: Warehouse,
-    source: Source,
-    series: Series,
-    run_at: datetime | None,
-    years: tuple[int, int] | None,
-) -> list[DataFrame]:
-    """Validate the responses, replace the register and upsert the readings; return both tables.
+    raw: RawLayer, series: Series, run_at: datetime | None, years: tuple[int, int] | None
+) -> None:
+    """Validate the responses, replace the register and upsert the readings.
 
     A run sees the responses up to ``run_at``, or all of them. It loads each response's month so
     far, unless ``years`` (first and last) asks for whole years instead.
     """
-    table, build_register, feeds = _REGISTERS[series.kind]
+    build_register, feeds = _REGISTERS[series]
     days = None if years is None else backfill_days(*years, run_day_of(run_at))
-    landed = source.responses(RunRange(until=run_at))
-    with validated(warehouse, landed, *feeds, series.feed) as responses:
-        return in_parallel(
-            warehouse.spark,
-            lambda: replace_register(warehouse, table, build_register(responses)),
-            lambda: upsert_readings(warehouse, source, series, series.landed(responses, days)),
+    landed = raw.source.responses(RunRange(until=run_at))
+    with validated(raw.warehouse, landed, *feeds, series.feed) as responses:
+        in_parallel(
+            raw.source.spark,
+            lambda: replace_register(raw.warehouse, series.register, build_register(responses)),
+            lambda: upsert_readings(raw, series, landed_readings(responses, series, days)),
         )

@@ -7,30 +7,32 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.jobs.gauges.collection import collect_gauges, run_day_of
-from hazardlake.jobs.gauges.readings import RAINFALL
+from hazardlake.jobs.gauges.collection import collect_gauges
+from hazardlake.jobs.raw_layer import RAINFALL, RawLayer
 from hazardlake.plans import provinces, rainfall, spatial
+from hazardlake.runs import run_day_of
 from hazardlake.sources.csv_files import read_csv
-from hazardlake.sources.tables import SCHEMAS, Source
-from hazardlake.storage import Table, Warehouse
+from hazardlake.sources.tables import SCHEMAS
+from hazardlake.storage import Table
 
 PROVINCE_ALIASES = Table("raw/province_aliases")
 LOCAL_SUMMARY = Table("mart/rainfall_local_summary")
 DAY_OVER_DAY = Table("mart/rainfall_day_over_day")
 
 
-def _stored_summary(source: Source) -> DataFrame:
-    mappings = source.table("region_mappings")
-    aliases, codes = provinces.aliases(mappings), provinces.map_codes(mappings)
-    return rainfall.local_summary(RAINFALL.stored(source), source.gauges("rain"), aliases, codes)
+def _local_summary(raw: RawLayer) -> DataFrame:
+    aliases = raw.warehouse.read_or(PROVINCE_ALIASES, provinces.aliases(raw.mappings()))
+    codes = provinces.map_codes(raw.mappings())
+    return rainfall.local_summary(raw.readings(RAINFALL), raw.gauges(RAINFALL), aliases, codes)
 
 
 def rainfall_local_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Average daily rainfall per basin and province, without a large basin's thinly gauged parts."""
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        warehouse.replace(LOCAL_SUMMARY, _stored_summary(Source(spark, source_dir)))
+    """Average daily rainfall per basin and province, less a large basin's thinly gauged parts."""
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        warehouse.replace(LOCAL_SUMMARY, _local_summary(raw))
     return warehouse.serve(LOCAL_SUMMARY)
 
 
@@ -38,9 +40,9 @@ def rainfall_day_over_day(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Show each basin and province's average rainfall beside its previous value and the change."""
-    changes = rainfall.day_over_day(_stored_summary(Source(spark, source_dir)))
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        warehouse.replace(DAY_OVER_DAY, changes)
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        warehouse.replace(DAY_OVER_DAY, rainfall.day_over_day(_local_summary(raw)))
     return warehouse.serve(DAY_OVER_DAY).drop("iso_code")
 
 
@@ -54,15 +56,14 @@ def rainfall_collection_run(
 ) -> DataFrame:
     """Run the whole rainfall job: register, readings, aliases and both marts, published together.
 
-    Returns the run day's regional rainfall. See ``collect_gauges`` for ``run_at`` and ``years``.
+    The run sees the responses up to ``run_at``, and loads their month so far or else whole
+    ``years``. Returns the run day's regional rainfall.
     """
-    source = Source(spark, source_dir)
-    mappings = source.table("region_mappings")
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        gauges, readings = collect_gauges(warehouse, source, RAINFALL, run_at, years)
-        aliases = warehouse.replace(PROVINCE_ALIASES, provinces.aliases(mappings)).read()
-        summary = rainfall.local_summary(readings, gauges, aliases, provinces.map_codes(mappings))
-        summary = warehouse.replace(LOCAL_SUMMARY, summary).read()
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        collect_gauges(raw, RAINFALL, run_at, years)
+        warehouse.replace(PROVINCE_ALIASES, provinces.aliases(raw.mappings()))
+        summary = warehouse.replace(LOCAL_SUMMARY, _local_summary(raw)).read()
         warehouse.replace(DAY_OVER_DAY, rainfall.day_over_day(summary))
     warehouse.serve(LOCAL_SUMMARY)
     return warehouse.serve(DAY_OVER_DAY).where(F.col("obs_date") == run_day_of(run_at))
@@ -79,22 +80,27 @@ def province_mapping_refresh(
 
     ``sheet_csv`` names a CSV export of the sheets to take in place of ``region_mappings``.
     """
-    source = Source(spark, source_dir)
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
     if sheet_csv is None:
-        mappings = source.table("region_mappings")
+        mappings = raw.mappings()
     else:
         mappings = read_csv(spark, sheet_csv, SCHEMAS["region_mappings"])
-    with Warehouse(spark, warehouse_dir) as warehouse:
+    with raw.warehouse as warehouse:
         aliases = warehouse.replace(PROVINCE_ALIASES, provinces.aliases(mappings)).read()
-    return provinces.spelling_report(source.gauges("rain"), aliases, provinces.map_codes(mappings))
+    return provinces.spelling_report(raw.gauges(RAINFALL), aliases, provinces.map_codes(mappings))
 
 
-def rainfall_rolling_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def rainfall_rolling_totals(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each rain gauge's rainfall over the last 3, 7 and 90 days, for flood and drought watch."""
-    return rainfall.rolling_totals(RAINFALL.stored(Source(spark, source_dir)))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return rainfall.rolling_totals(raw.readings(RAINFALL))
 
 
-def heavy_rain_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def heavy_rain_clusters(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Group each day's gauges with 80 mm or more into storm areas, by chains of 15 km steps."""
-    source = Source(spark, source_dir)
-    return spatial.storm_areas(RAINFALL.stored(source), source.gauges("rain"))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return spatial.storm_areas(raw.readings(RAINFALL), raw.gauges(RAINFALL))

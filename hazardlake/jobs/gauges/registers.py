@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL
 from hazardlake.plans import registers
 from hazardlake.session import in_parallel
 from hazardlake.sources.csv_files import with_trimmed_text
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse
 
-RAIN_GAUGES = Table("raw/rain_gauges")
-LEVEL_GAUGES = Table("raw/level_gauges")
 GAUGES = Table("raw/gauges")
 GAUGES_CSV = Table("export/gauges", csv_separator=",")
 
@@ -40,7 +39,7 @@ def rain_gauge_refresh(
     """Rebuild the rain gauge register from each office's newest list and the gauges' details."""
     register = registers.rain_register(Source(spark, source_dir).responses())
     with Warehouse(spark, warehouse_dir) as warehouse:
-        return replace_register(warehouse, RAIN_GAUGES, register)
+        return replace_register(warehouse, RAINFALL.register, register)
 
 
 def level_gauge_refresh(
@@ -49,7 +48,7 @@ def level_gauge_refresh(
     """Rebuild the river gauge register, with alert thresholds, from the lists and the details."""
     register = registers.level_register(Source(spark, source_dir).responses())
     with Warehouse(spark, warehouse_dir) as warehouse:
-        return replace_register(warehouse, LEVEL_GAUGES, register)
+        return replace_register(warehouse, WATER_LEVEL.register, register)
 
 
 def gauge_csv_round_trip(

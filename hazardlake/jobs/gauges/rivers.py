@@ -7,35 +7,34 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.jobs.gauges.collection import collect_gauges
-from hazardlake.jobs.gauges.readings import RAINFALL, WATER_LEVEL
+from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL, RawLayer
 from hazardlake.models.catchments import level_days
 from hazardlake.models.gauge_faults import judge_levels
 from hazardlake.models.next_day_level import predict_levels
 from hazardlake.models.rating_curves import fit_rating_curves
 from hazardlake.plans import rainfall, rivers, spatial
-from hazardlake.session import in_parallel
-from hazardlake.sources.tables import Source
-from hazardlake.storage import Table, Warehouse
+from hazardlake.session import checkpointed, in_parallel
+from hazardlake.storage import Table
 
 LEVEL_SUMMARY = Table("mart/water_level_summary")
 LEVEL_DETAIL = Table("mart/water_level_detail")
 
 
-def _levels_and_gauges(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    source = Source(spark, source_dir)
-    return WATER_LEVEL.stored(source), source.gauges("level")
+def _levels_and_gauges(raw: RawLayer) -> tuple[DataFrame, DataFrame]:
+    return raw.readings(WATER_LEVEL), raw.gauges(WATER_LEVEL)
 
 
-def _level_days(source: Source) -> DataFrame:
-    return level_days(WATER_LEVEL.stored(source), RAINFALL.stored(source), source.table("gauges"))
+def _level_days(raw: RawLayer) -> DataFrame:
+    return level_days(*_levels_and_gauges(raw), raw.readings(RAINFALL), raw.gauges(RAINFALL))
 
 
 def water_level_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count, per day and basin, the river gauges at attention, warning and danger level."""
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        warehouse.replace(LEVEL_SUMMARY, rivers.level_summary(*_levels_and_gauges(spark, source_dir)))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        warehouse.replace(LEVEL_SUMMARY, rivers.level_summary(*_levels_and_gauges(raw)))
     return warehouse.serve(LEVEL_SUMMARY)
 
 
@@ -43,8 +42,9 @@ def water_level_detail(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give every daily river level a severity relative to its gauge's thresholds, for the map."""
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        warehouse.replace(LEVEL_DETAIL, rivers.level_detail(*_levels_and_gauges(spark, source_dir)))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        warehouse.replace(LEVEL_DETAIL, rivers.level_detail(*_levels_and_gauges(raw)))
     return warehouse.serve(LEVEL_DETAIL)
 
 
@@ -58,13 +58,14 @@ def water_level_collection_run(
 ) -> DataFrame:
     """Run the whole river job: register, readings, summary and detail, published together.
 
-    The new register's thresholds apply to the whole history. Returns the summary with each row's
-    greatest severity. See ``collect_gauges`` for ``run_at`` and ``years``.
+    The run sees the responses up to ``run_at``, and loads their month so far or else whole
+    ``years``. The new register's thresholds apply to the whole history. Returns the summary with
+    each row's greatest severity.
     """
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        gauges, levels = collect_gauges(
-            warehouse, Source(spark, source_dir), WATER_LEVEL, run_at, years
-        )
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        collect_gauges(raw, WATER_LEVEL, run_at, years)
+        levels, gauges = _levels_and_gauges(raw)
         in_parallel(
             spark,
             lambda: warehouse.replace(LEVEL_SUMMARY, rivers.level_summary(levels, gauges)),
@@ -73,42 +74,66 @@ def water_level_collection_run(
     return rivers.with_peak_ratio(warehouse.serve(LEVEL_SUMMARY), warehouse.serve(LEVEL_DETAIL))
 
 
-def high_water_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+def high_water_episodes(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every spell of consecutive days that a river gauge spent at or above attention level."""
-    return rivers.high_water_episodes(*_levels_and_gauges(spark, source_dir))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return rivers.high_water_episodes(*_levels_and_gauges(raw))
 
 
-def basin_worst_gauges(spark: SparkSession, source_dir: str) -> DataFrame:
+def basin_worst_gauges(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The three river gauges with the highest severity in each basin and month."""
-    return rivers.worst_gauges(rivers.level_detail(*_levels_and_gauges(spark, source_dir)))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return rivers.worst_gauges(rivers.level_detail(*_levels_and_gauges(raw)))
 
 
-def approx_level_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_level_percentiles(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate the usual and the extreme severity of each basin in each calendar month."""
-    return rivers.severity_quantiles(rivers.level_detail(*_levels_and_gauges(spark, source_dir)))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return rivers.severity_quantiles(rivers.level_detail(*_levels_and_gauges(raw)))
 
 
-def rain_before_high_water(spark: SparkSession, source_dir: str) -> DataFrame:
+def rain_before_high_water(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each high-water episode with the last three days' rain at the nearest rain gauge."""
-    source = Source(spark, source_dir)
-    neighbours = spatial.nearest_rain_gauges(source.gauges("level"), source.gauges("rain"))
-    episodes = high_water_episodes(spark, source_dir)
-    return rainfall.with_rain_before(episodes, neighbours, RAINFALL.stored(source))
-
-
-def rating_curve_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    levels, gauges = _levels_and_gauges(raw)
+    # The episodes are few and used twice; the checkpoint saves a second pass over all levels.
+    episodes, neighbours = in_parallel(
+        spark,
+        lambda: checkpointed(rivers.high_water_episodes(levels, gauges)),
+        lambda: spatial.nearest_rain_gauges(gauges, raw.gauges(RAINFALL)),
+    )
+    return rainfall.with_rain_before(episodes, neighbours, raw.readings(RAINFALL))
+
+
+def rating_curve_fit(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fit each river gauge's curve from level to flow, and estimate its flow at danger level."""
-    return fit_rating_curves(*_levels_and_gauges(spark, source_dir))
+    return fit_rating_curves(*_levels_and_gauges(RawLayer.open(spark, source_dir, warehouse_dir)))
 
 
 def next_day_level_model(
-    spark: SparkSession, source_dir: str, *, first_day: date = date(2024, 1, 1)
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    first_day: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Predict river levels one day ahead from ``first_day`` on, learning from the days before."""
-    return predict_levels(_level_days(Source(spark, source_dir)), first_day)
+    return predict_levels(_level_days(RawLayer.open(spark, source_dir, warehouse_dir)), first_day)
 
 
-def gauge_fault_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+def gauge_fault_detection(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Tell sensor spikes from floods by how each gauge follows the rain and its neighbours."""
-    source = Source(spark, source_dir)
-    return judge_levels(_level_days(source), source.gauges("level"))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return judge_levels(_level_days(raw), raw.gauges(WATER_LEVEL))

@@ -7,7 +7,8 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.jobs.gauges.readings import RAINFALL
+from hazardlake.jobs.gauges.readings import landed_readings
+from hazardlake.jobs.raw_layer import RAINFALL, RawLayer
 from hazardlake.plans import (
     current_warnings,
     emergencies,
@@ -18,28 +19,32 @@ from hazardlake.plans import (
     registers,
 )
 from hazardlake.runs import COLLECTION_DAY, RunRange
+from hazardlake.session import checkpointed
 from hazardlake.sources import xml_feeds
-from hazardlake.sources.tables import Source
 
 
 def province_hazard_board(
-    spark: SparkSession, source_dir: str, *, run_day: date = COLLECTION_DAY
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_day: date = COLLECTION_DAY,
 ) -> DataFrame:
     """The warnings in force, and the day's fire risk, rainfall and emergency messages, by province.
 
     It works straight from the landed responses, and reads only that day's stored readings.
     """
-    source = Source(spark, source_dir)
-    responses, mappings = source.responses(), source.table("region_mappings")
-    from_that_day = source.responses(RunRange(since=datetime.combine(run_day, time.min)))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    responses, mappings = raw.source.responses(), raw.mappings()
+    from_that_day = raw.source.responses(RunRange(since=datetime.combine(run_day, time.min)))
     codes, on_that_day = provinces.map_codes(mappings), F.col("obs_date") == run_day
     rain = readings.upserted(
-        RAINFALL.stored(source).where(on_that_day),
-        readings.last_landed(RAINFALL.landed(from_that_day).where(on_that_day)),
-    )
-    summary = rainfall.local_summary(
-        rain, registers.rain_register(responses), provinces.aliases(mappings), codes
+        raw.readings(RAINFALL).where(on_that_day),
+        readings.last_landed(landed_readings(from_that_day, RAINFALL).where(on_that_day)),
     )
+    # The summary reads the register three times, so it is parsed ahead.
+    gauges = checkpointed(registers.rain_register(responses))
+    summary = rainfall.local_summary(rain, gauges, provinces.aliases(mappings), codes)
     snapshots = current_warnings.snapshot_rows(responses.accepted("current_warnings"))
     return hazards.province_board(
         codes,

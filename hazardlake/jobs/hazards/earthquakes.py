@@ -89,6 +89,6 @@ def earthquake_triggered_refresh(
 
 
 def earthquake_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chain earthquakes within 20 km and a week of each other, so aftershocks count as one event."""
+    """Chain earthquakes within 20 km and a week of each other, so aftershocks count as one."""
     lists = Source(spark, source_dir).responses().latest_per_year(FEED)
     return spatial.quake_sequences(hazards.earthquake_catalog(lists))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.jobs.hazards.scorecard import INDEX_FEED
-from hazardlake.jobs.loading import BY_RUN_DATE, without_lineage
+from hazardlake.jobs.loading import without_lineage
+from hazardlake.jobs.raw_layer import BY_RUN_DATE
 from hazardlake.plans import hazards
 from hazardlake.runs import ALL_RUNS, RunRange
 from hazardlake.sources.csv_files import read_csv, regional_encodings

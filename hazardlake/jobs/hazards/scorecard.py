@@ -27,7 +27,7 @@ COUNTED_RUNS = Table("state/counted_index_runs")
 
 # The feeds whose latest response sets a counter, each with the plan of that update.
 COUNTED_FEEDS = {
-    "earthquakes": lambda landed: scorecard.earthquake_counts(landed.latest_per_year("earthquakes")),
+    "earthquakes": scorecard.latest_earthquake_counts,
     "typhoons": scorecard.typhoon_counts,
     "dust_page": scorecard.dust_counts,
     "fire_page": scorecard.fire_counts,
@@ -116,7 +116,7 @@ def flood_drought_running_totals(
     *,
     runs: RunRange = ALL_RUNS,
 ) -> DataFrame:
-    """Add each weekly run's floods and droughts to the scorecard; return the totals after each run."""
+    """Add each weekly run's floods and droughts to the scorecard; return the totals run by run."""
     with Warehouse(spark, warehouse_dir) as warehouse:
         increments = count_index_runs(warehouse, Source(spark, source_dir).responses(runs))
         update_scorecard(warehouse, increments=increments)
@@ -153,4 +153,4 @@ def disaster_scorecard(
         update_scorecard(warehouse, *filter(None, updates), increments=increments)
     if failed := [feed for feed, outcome in zip(feeds, outcomes) if outcome is None]:
         raise SourceFailedError(f"the scorecard keeps its earlier counts from {', '.join(failed)}")
-    return warehouse.serve(SCORECARD)
+    return warehouse.serve(SCORECARD).drop(*scorecard.COUNTER_TIMES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.jobs.loading import BY_RUN_DATE
+from hazardlake.jobs.raw_layer import BY_RUN_DATE
 from hazardlake.plans import intake
 from hazardlake.runs import ALL_RUNS, RunRange
 from hazardlake.sources.responses import FEEDS, REQUEST
@@ -39,5 +39,10 @@ def response_validation(
 
 
 def latest_landed_response(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each feed's and office's newest usable landing, its folder, and the runs that failed since."""
+    """Each feed's and office's newest usable landing, its folder, and the failed runs since."""
     return intake.latest_landings(Source(spark, source_dir).table("feed_responses"))
+
+
+def feed_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spell in which a feed gave an office nothing usable, and so what to fetch again."""
+    return intake.outages(Source(spark, source_dir).table("feed_responses"))

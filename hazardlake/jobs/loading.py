@@ -7,13 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from hazardlake.jobs.raw_layer import BY_RUN_DATE
 from hazardlake.runs import RunRange
 from hazardlake.session import cached, in_parallel
 from hazardlake.sources.responses import LINEAGE, REQUEST, Responses
 from hazardlake.sources.text_feeds import rejected_lines, valid_lines
-from hazardlake.storage import Table, Warehouse, Written, by_day
-
-BY_RUN_DATE = by_day("run_date", "run_at")
+from hazardlake.storage import Table, Warehouse, Written
 
 
 def rejects_of(table: Table) -> Table:

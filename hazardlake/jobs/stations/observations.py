@@ -7,24 +7,17 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.jobs.loading import (
-    BY_RUN_DATE,
-    load_lines,
-    loaded_since,
-    merge_into_stored,
-    without_lineage,
-)
+from hazardlake.jobs.loading import load_lines, loaded_since, merge_into_stored, without_lineage
+from hazardlake.jobs.raw_layer import BY_RUN_DATE, OBSERVATIONS, STATIONS, RawLayer
 from hazardlake.models.climate_groups import station_climates, with_climate_group
 from hazardlake.operators.keyed import upsert
 from hazardlake.plans import observations
-from hazardlake.runs import ALL_RUNS, STORED_DAY, RunRange, days_through
+from hazardlake.runs import ALL_RUNS, STORED_DAY, RunRange, days_through, run_day_of
+from hazardlake.session import in_parallel
 from hazardlake.sources import text_feeds
-from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse
+from hazardlake.storage import Folder, Table, Written
 
-OBSERVATIONS = Table("raw/daily_observations", (Folder("obs_date", "tm_id"), *BY_RUN_DATE))
 STATION_LISTS = Table("raw/station_lists", BY_RUN_DATE)
-STATIONS = Table("raw/weather_stations")
 SAME_DAY_HISTORY = Table(
     "mart/same_day_history", (Folder("calendar_day", "tm_id", "substring({}, 5, 4)"),)
 )
@@ -32,6 +25,31 @@ SAME_DAY_HISTORY = Table(
 LAST_STORED_WEEK = tuple(days_through(STORED_DAY - timedelta(days=6), STORED_DAY))
 
 
+def _load_observations(raw: RawLayer, runs: RunRange) -> Written:
+    responses = raw.source.responses(runs).accepted("daily_obs")
+    loaded = load_lines(raw.warehouse, OBSERVATIONS, responses, text_feeds.daily_observations)
+    return loaded.required()
+
+
+def _merge_stations(raw: RawLayer, runs: RunRange) -> None:
+    lists = raw.source.responses(runs).accepted("station_list")
+    load_lines(raw.warehouse, STATION_LISTS, lists, text_feeds.stations).required()
+    merge_into_stored(
+        raw.warehouse,
+        STATIONS,
+        raw.stations(),
+        observations.landed_stations(loaded_since(raw.warehouse, STATION_LISTS, runs)),
+        lambda stored, landed: upsert(stored, landed, ["stn_id"], keep=["created_at"]),
+    )
+
+
+def _merge_same_days(raw: RawLayer, run_days: Sequence[date]) -> None:
+    rows = observations.same_day_history(raw.observations(), raw.stations(), run_days)
+    raw.warehouse.merge(
+        SAME_DAY_HISTORY, rows, lambda old, new: upsert(old, new, observations.LOAD_KEY)
+    ).required()
+
+
 def daily_observations_load(
     spark: SparkSession,
     source_dir: str,
@@ -43,10 +61,9 @@ def daily_observations_load(
 
     Fails if no valid line was read.
     """
-    responses = Source(spark, source_dir).responses(runs).accepted("daily_obs")
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        loaded = load_lines(warehouse, OBSERVATIONS, responses, text_feeds.daily_observations)
-        return without_lineage(loaded.required().read())
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse:
+        return without_lineage(_load_observations(raw, runs).read())
 
 
 def weather_stations_merge(
@@ -60,18 +77,10 @@ def weather_stations_merge(
 
     Fails if no valid line was read. Returns the whole table.
     """
-    source = Source(spark, source_dir)
-    lists = source.responses(runs).accepted("station_list")
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        load_lines(warehouse, STATION_LISTS, lists, text_feeds.stations).required()
-        merge_into_stored(
-            warehouse,
-            STATIONS,
-            source.table("weather_stations"),
-            observations.landed_stations(loaded_since(warehouse, STATION_LISTS, runs)),
-            lambda stored, landed: upsert(stored, landed, ["stn_id"], keep=["created_at"]),
-        )
-    return warehouse.read(STATIONS)
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse:
+        _merge_stations(raw, runs)
+    return raw.stations()
 
 
 def same_day_history_mart(
@@ -86,23 +95,52 @@ def same_day_history_mart(
     Stations are told apart by id, so nameless and namesake stations merge like any other. Fails if
     there is nothing to merge. Returns the whole mart.
     """
-    source = Source(spark, source_dir)
-    rows = observations.same_day_history(
-        source.table("daily_observations"), source.table("weather_stations"), run_days
-    )
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        warehouse.merge(
-            SAME_DAY_HISTORY, rows, lambda old, new: upsert(old, new, observations.LOAD_KEY)
-        ).required()
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        _merge_same_days(raw, run_days)
     return warehouse.serve(SAME_DAY_HISTORY)
 
 
-def same_day_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+def observation_collection_run(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    runs: RunRange = ALL_RUNS,
+) -> DataFrame:
+    """Run the whole station job: stations, observations and same-day mart, published together.
+
+    The mart gets the day on which ``runs`` ends, so that the day just loaded stands beside its
+    earlier years under the newest station names. Fails if a step has no rows. Returns the mart.
+    """
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        in_parallel(
+            spark, lambda: _merge_stations(raw, runs), lambda: _load_observations(raw, runs)
+        )
+        _merge_same_days(raw, [run_day_of(runs.until)])
+    return warehouse.serve(SAME_DAY_HISTORY)
+
+
+def same_day_anomaly(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Compare each station's day with the same day of earlier years, and flag record heat."""
-    return observations.same_day_anomalies(Source(spark, source_dir).table("daily_observations"))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return observations.same_day_anomalies(raw.observations())
+
+
+def temperature_spells(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Every heat wave, run of tropical nights and cold wave that a station has observed."""
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return observations.temperature_spells(raw.observations())
 
 
-def station_climate_groups(spark: SparkSession, source_dir: str, *, groups: int = 5) -> DataFrame:
+def station_climate_groups(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, groups: int = 5
+) -> DataFrame:
     """Group the stations by warmth and daily temperature range, to compare like with like."""
-    climates = station_climates(Source(spark, source_dir).table("daily_observations"))
-    return with_climate_group(climates, groups)
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return with_climate_group(station_climates(raw.observations()), groups)

@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.jobs.loading import BY_RUN_DATE
+from hazardlake.jobs.raw_layer import BY_RUN_DATE
 from hazardlake.operators.snapshots import newer_than, replace_snapshots
 from hazardlake.plans import current_warnings
 from hazardlake.plans.current_warnings import OFFICE, POLL, WARNING
 from hazardlake.plans.provinces import ISO_SHEET, WARNING_SHEET
 from hazardlake.runs import ALL_RUNS, RunRange
-from hazardlake.session import cached, in_parallel
+from hazardlake.session import checkpointed, in_parallel
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse
 
@@ -45,12 +45,12 @@ def append_changes(
     state = Table(f"state/{table.name.replace('/', '_')}")
     snapshots = snapshots.select(*POLL, *WARNING, "ed_tm")
     last = warehouse.read_or(state, snapshots.limit(0))
-    with cached(newer_than(snapshots, last, OFFICE, ["run_at"])) as pending:
-        in_parallel(
-            warehouse.spark,
-            lambda: warehouse.append(table, shape(current_warnings.changes(pending, last))),
-            lambda: warehouse.replace(state, current_warnings.in_force(last.unionByName(pending))),
-        )
+    pending = checkpointed(newer_than(snapshots, last, OFFICE, ["run_at"]))
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(table, shape(current_warnings.changes(pending, last))),
+        lambda: warehouse.replace(state, current_warnings.in_force(last.unionByName(pending))),
+    )
 
 
 def current_warnings_load(
@@ -102,20 +102,16 @@ def current_warnings_on_change(
     written. Returns the mart, whose ``data_key`` is the time of the last change.
     """
     source = Source(spark, source_dir)
-    polled = _snapshots(source, runs)
+    polled, mappings = _snapshots(source, runs), source.table("region_mappings")
     with Warehouse(spark, warehouse_dir) as warehouse:
         stored = warehouse.read_or(LAST_CHANGED, polled.limit(0))
-        with cached(newer_than(polled, stored, OFFICE, ["run_at"])) as pending:
-            changes = current_warnings.changes(pending, stored)
-            last_changes = changes.groupBy(*OFFICE).agg(F.max("run_at").alias("run_at"))
-            if not warehouse.exists(LAST_CHANGED) or not changes.isEmpty():
-                changed = pending.join(last_changes, list(POLL), "left_semi")
-                raw = warehouse.replace(
-                    LAST_CHANGED, replace_snapshots(stored, changed, OFFICE, ["run_at"])
-                )
-                shown = raw.read().select(*OFFICE, *WARNING, "ed_tm", F.col("run_at").alias("data_key"))
-                coded = current_warnings.with_code(shown, source.table("region_mappings"), ISO_SHEET)
-                warehouse.replace(LAST_CHANGED_MART, coded)
+        pending = checkpointed(newer_than(polled, stored, OFFICE, ["run_at"]))
+        changed = current_warnings.last_changed(pending, stored)
+        if not warehouse.exists(LAST_CHANGED) or not changed.isEmpty():
+            warehouse.replace(LAST_CHANGED, replace_snapshots(stored, changed, OFFICE, ["run_at"]))
+            shown = warehouse.read(LAST_CHANGED).withColumn("data_key", F.col("run_at"))
+            coded = current_warnings.with_code(shown.drop("run_at"), mappings, ISO_SHEET)
+            warehouse.replace(LAST_CHANGED_MART, coded)
     return warehouse.serve(LAST_CHANGED_MART)
 
 

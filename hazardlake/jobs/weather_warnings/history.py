@@ -7,22 +7,37 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.jobs.loading import load_lines, without_lineage
+from hazardlake.jobs.raw_layer import WARNING_HISTORY, RawLayer
 from hazardlake.operators.snapshots import newer_than
-from hazardlake.plans import warning_history
+from hazardlake.plans import verification, warning_history
 from hazardlake.runs import ALL_RUNS, STORED_DAY, RunRange
 from hazardlake.sources import text_feeds
 from hazardlake.sources.responses import RESPONSE_ORDER
-from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse
+from hazardlake.storage import Table, Written
 
-BY_REQUESTED_DAY = (Folder("requested_day", "subject"),)
-PARSED_BULLETINS = Table("raw/warning_bulletins", BY_REQUESTED_DAY)
-HISTORY = Table("raw/warning_history", BY_REQUESTED_DAY)
+PARSED_BULLETINS = Table("raw/warning_bulletins", WARNING_HISTORY.folders)
 SEASONAL_SUMMARY = Table("mart/seasonal_warning_summary")
 
 _OFFICE_DAY = ("office_id", "subject")
 
 
+def _load_bulletins(raw: RawLayer, runs: RunRange) -> Written:
+    warehouse = raw.warehouse
+    fetches = raw.source.responses(runs).latest("warning_log", _OFFICE_DAY)
+    if warehouse.exists(WARNING_HISTORY):
+        stored = warehouse.read(WARNING_HISTORY, near=fetches)
+        fetches = newer_than(fetches, stored, _OFFICE_DAY, RESPONSE_ORDER, or_equal=True)
+    parsed = load_lines(
+        warehouse, PARSED_BULLETINS, fetches, text_feeds.warning_bulletins, _OFFICE_DAY
+    )
+    labelled = warning_history.labelled_bulletins(parsed.read())
+    return warehouse.replace_keys(WARNING_HISTORY, labelled, fetches.select(*_OFFICE_DAY))
+
+
+def _rebuild_summary(raw: RawLayer) -> None:
+    raw.warehouse.replace(SEASONAL_SUMMARY, warning_history.seasonal_summary(raw.warning_history()))
+
+
 def warning_history_load(
     spark: SparkSession,
     source_dir: str,
@@ -35,42 +50,76 @@ def warning_history_load(
     A day is fetched more than once. Its latest fetch replaces the earlier ones, so that counts are
     not inflated, and is never replaced by an older one. Returns the loaded rows.
     """
-    fetches = Source(spark, source_dir).responses(runs).latest("warning_log", _OFFICE_DAY)
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        if warehouse.exists(HISTORY):
-            stored = warehouse.read(HISTORY, near=fetches)
-            fetches = newer_than(fetches, stored, _OFFICE_DAY, RESPONSE_ORDER, or_equal=True)
-        parsed = load_lines(
-            warehouse, PARSED_BULLETINS, fetches, text_feeds.warning_bulletins, _OFFICE_DAY
-        )
-        labelled = warning_history.labelled_bulletins(parsed.read())
-        loaded = warehouse.replace_keys(HISTORY, labelled, fetches.select(*_OFFICE_DAY))
-    return without_lineage(loaded.read())
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse:
+        return without_lineage(_load_bulletins(raw, runs).read())
 
 
 def seasonal_warning_summary(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the count of warning bulletins per year, month, season and warning type."""
-    history = Source(spark, source_dir).table("warning_history")
-    with Warehouse(spark, warehouse_dir) as warehouse:
-        warehouse.replace(SEASONAL_SUMMARY, warning_history.seasonal_summary(history))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        _rebuild_summary(raw)
+    return warehouse.serve(SEASONAL_SUMMARY)
+
+
+def warning_collection_run(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    runs: RunRange = ALL_RUNS,
+) -> DataFrame:
+    """Run the whole bulletin job: the history and its seasonal summary, published together.
+
+    Returns the summary of the stored and the newly loaded bulletins.
+    """
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    with raw.warehouse as warehouse:
+        _load_bulletins(raw, runs)
+        _rebuild_summary(raw)
     return warehouse.serve(SEASONAL_SUMMARY)
 
 
-def warning_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+def warning_episodes(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Turn bulletins into episodes from issue to lift, with their duration and highest level."""
-    return warning_history.episodes(Source(spark, source_dir).table("warning_history"))
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return warning_history.episodes(raw.warning_history())
 
 
 def warnings_in_force_daily(
-    spark: SparkSession, source_dir: str, *, run_day: date = STORED_DAY
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_day: date = STORED_DAY,
 ) -> DataFrame:
     """How many regions were under each type of warning on every day through ``run_day``."""
-    return warning_history.in_force_daily(warning_episodes(spark, source_dir), run_day)
+    episodes = warning_episodes(spark, source_dir, warehouse_dir)
+    return warning_history.in_force_daily(episodes, run_day)
 
 
-def approx_warned_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+def heat_warning_verification(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_day: date = STORED_DAY,
+) -> DataFrame:
+    """Count, per province and month, hot days with and without a warning and warnings in vain."""
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return verification.heat_warning_scores(
+        raw.warning_history(), raw.observations(), raw.stations(), run_day
+    )
+
+
+def approx_warned_regions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Estimate how many regions each warning type reached per month, per year and overall."""
-    history = Source(spark, source_dir).table("warning_history")
-    return warning_history.warned_region_estimates(history)
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return warning_history.warned_region_estimates(raw.warning_history())

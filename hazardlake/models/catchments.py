@@ -14,18 +14,23 @@ from hazardlake.functions.geo import has_position
 TILE_DEGREES = 0.5
 
 
-def level_days(levels: DataFrame, rainfall: DataFrame, gauges: DataFrame) -> DataFrame:
+def _tiles(gauges: DataFrame) -> DataFrame:
+    row, column = (F.floor(F.col(name) / TILE_DEGREES) for name in ("lat", "lon"))
+    tile = F.when(has_position(), row * int(720 / TILE_DEGREES) + column)
+    return gauges.select("obs_id", tile.alias("tile"))
+
+
+def level_days(
+    levels: DataFrame, river_gauges: DataFrame, rainfall: DataFrame, rain_gauges: DataFrame
+) -> DataFrame:
     """One row per river gauge and day with a level, and what was known the evening before.
 
     ``previous_level`` is that of the calendar day before, or null. ``earlier_level`` is the reading
     before that, ``usual_level`` the mean of all earlier ones, and ``rain_before`` the tile's mean
     rainfall of the day before. ``tile`` is null for a gauge without a position.
     """
-    row, column = (F.floor(F.col(name) / TILE_DEGREES) for name in ("lat", "lon"))
-    tile = F.when(has_position(), row * int(720 / TILE_DEGREES) + column)
-    tiles = gauges.select("obs_id", tile.alias("tile"))
     rain = (
-        rainfall.join(tiles, "obs_id")
+        rainfall.join(_tiles(rain_gauges), "obs_id")
         .groupBy("tile", F.date_add("obs_date", 1).alias("obs_date"))
         .agg(F.avg("rainfall").alias("rain_before"))
     )
@@ -35,7 +40,7 @@ def level_days(levels: DataFrame, rainfall: DataFrame, gauges: DataFrame) -> Dat
     so_far = history.rowsBetween(Window.unboundedPreceding, -1)
     return (
         levels.dropna(subset=["water_level"])
-        .join(tiles, "obs_id")
+        .join(_tiles(river_gauges), "obs_id")
         .select(
             "obs_id",
             "obs_date",

@@ -27,9 +27,9 @@ def suggest_types(messages: DataFrame, first_day: date) -> DataFrame:
     """Add ``predicted_type`` to all but the labelled messages before ``first_day``, which teach it.
 
     The model is naive Bayes over words. It stays a table of the word and type pairs that were seen
-    and is applied by a join, so neither the vocabulary nor the list of types has to fit one machine.
-    Each distinct text is scored once, among the types that it shares a word with; a text without a
-    known word gets the most frequent type.
+    and is applied by a join, so neither the vocabulary nor the list of types has to fit one
+    machine. Each distinct text is scored once, among the types that it shares a word with; a text
+    without a known word gets the most frequent type.
     """
     label = F.col("disaster_type")
     teaches = ((label != MISCELLANEOUS) & (day_of("first_seen_at") < first_day)).eqNullSafe(True)
@@ -64,6 +64,8 @@ def suggest_types(messages: DataFrame, first_day: date) -> DataFrame:
         .agg(F.max_by("type", F.struct("score", "type")).alias("type"))
     )
     most_frequent = frequencies.select(F.max_by("type", F.struct("messages", "type"))).scalar()
-    return unknown.join(predictions, "content", "left").select(
-        "office_id", "sn", "disaster_type", F.coalesce("type", most_frequent).alias("predicted_type")
+    return (
+        unknown.join(predictions, "content", "left")
+        .withColumn("predicted_type", F.coalesce("type", most_frequent))
+        .select("office_id", "sn", "disaster_type", "predicted_type")
     )

@@ -31,5 +31,6 @@ def fit_rating_curves(readings: DataFrame, gauges: DataFrame) -> DataFrame:
         )
         .where(F.col("determined") & (F.col("point_count") >= MIN_POINTS))
         .join(gauges, "obs_id")
-        .select("obs_id", "point_count", "coefficient", "exponent", danger_flow.alias("danger_flow"))
+        .withColumn("danger_flow", danger_flow)
+        .select("obs_id", "point_count", "coefficient", "exponent", "danger_flow")
     )

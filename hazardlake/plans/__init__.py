@@ -1,6 +1,6 @@
 """The rules of each mart and report, as functions from DataFrames to a DataFrame.
 
 Nothing here reads a path or writes a table, so a plan serves stored tables, freshly parsed
-responses and micro-batches alike. Nothing is broadcast on trust: a side is broadcast where Spark,
-or a count, has found it to be small, and is shuffled otherwise.
+responses and micro-batches alike. Nothing is broadcast on trust: a side is broadcast where Spark
+has found it to be below its threshold, and is shuffled otherwise.
 """

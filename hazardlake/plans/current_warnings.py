@@ -51,6 +51,12 @@ def changes(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
     return differences.select(*POLL, change.alias("change"), *WARNING)
 
 
+def last_changed(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Each office's last snapshot that issued or lifted anything."""
+    polls = changes(snapshots, baseline).groupBy(*OFFICE).agg(F.max("run_at").alias("run_at"))
+    return snapshots.join(polls, list(POLL), "left_semi")
+
+
 def digests(warning_changes: DataFrame) -> DataFrame:
     """One message per poll and kind of change. It is at most as long as one response."""
     block = messages.render(messages.WARNING_BLOCK, tm_ef=time_text("tm_ef"))

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.messages import FLOOD_ALERT, render
+from hazardlake.functions.parsing import to_double, to_long, to_time
 from hazardlake.operators.keyed import first_per_key
+from hazardlake.plans.readings import READING_KEY
+from hazardlake.plans.registers import THRESHOLDS
 from hazardlake.sources.json_feeds import FLOOD_NOTICE_FIELDS
 from hazardlake.sources.responses import RECORD_ORDER
 
@@ -40,3 +43,34 @@ def alerts(notices: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame
         F.col("run_at").alias("sent_at"),
         render(FLOOD_ALERT).alias("message"),
     )
+
+
+def checked_notices(notices: DataFrame, readings: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Each dated notice beside the level that its river gauge recorded on the day of issue.
+
+    The ``finding`` is 'confirmed' if that level reaches one of the gauge's thresholds, and else
+    'unconfirmed'; or it names what is lacking: 'unknown_gauge', 'no_threshold' or 'no_reading'.
+    """
+    level, threshold = F.col("water_level"), F.col("lowest_threshold")
+    issued = first_per_key(notices.dropna(subset=["ancdt"]), ALERT_KEY, RECORD_ORDER).select(
+        *ALERT_KEY,
+        "kind",
+        to_double(F.col("sttcurhgt")).alias("reported_level"),
+        to_long(F.col("sttnm")).alias("obs_id"),
+        to_time(F.col("ancdt")).cast("date").alias("obs_date"),
+    )
+    registered = gauges.select(
+        "obs_id", F.lit(True).alias("registered"), F.least(*THRESHOLDS).alias("lowest_threshold")
+    )
+    finding = (
+        F.when(F.isnull("registered"), "unknown_gauge")
+        .when(threshold.isNull(), "no_threshold")
+        .when(level.isNull(), "no_reading")
+        .when(level >= threshold, "confirmed")
+        .otherwise("unconfirmed")
+    )
+    return (
+        issued.join(registered, "obs_id", "left")
+        .join(readings, list(READING_KEY), "left")
+        .select(*ALERT_KEY, "kind", "reported_level", level, threshold, finding.alias("finding"))
+    )

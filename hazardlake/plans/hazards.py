@@ -28,7 +28,8 @@ def earthquake_catalog(lists: DataFrame) -> DataFrame:
     event = ["place", "lat", "lon", "magnitude", "intensity", "eq_time"]
     return (
         xml_feeds.earthquakes(lists)
-        .withColumns({"year": F.col("subject").try_cast("int"), "item_no": F.col("pos") + 1, **audit})
+        .withColumns({"year": F.col("subject").try_cast("int"), "item_no": F.col("pos") + 1})
+        .withColumns(audit)
         .select(*OFFICE_YEAR, "item_no", *event, *audit)
     )
 
@@ -64,7 +65,8 @@ def weekly_indices(responses: DataFrame) -> DataFrame:
     return (
         xml_feeds.drought_indices(responses)
         .where(wanted & in_previous_week(F.col("anldt"), day_of("run_at")))
-        .select("office_id", "anldt", "anlrst", "anlval", "hjdcd", F.col("run_at").alias("data_key"))
+        .withColumnRenamed("run_at", "data_key")
+        .select("office_id", "anldt", "anlrst", "anlval", "hjdcd", "data_key")
     )
 
 

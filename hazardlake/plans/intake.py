@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.functions.periods import day_of
+from hazardlake.operators.ordered import with_least_later
+from hazardlake.session import checkpointed
 from hazardlake.sources.responses import REQUEST, response_fault
 
 
@@ -55,3 +57,33 @@ def _fold_runs(spans: DataFrame, keys: list[str]) -> DataFrame:
             F.sum("failed").alias("failed"),
         )
     )
+
+
+def outages(responses: DataFrame) -> DataFrame:
+    """Each longest series of a feed's and office's runs that brought nothing usable.
+
+    ``last_fault`` is that of the last response. ``recovered_at`` is the next run with a usable
+    response, and null while the outage lasts.
+    """
+    source = ["feed", "office_id"]
+    # The runs are read twice, and the checkpoint saves checking every body twice.
+    runs = checkpointed(
+        responses.withColumn("fault", response_fault())
+        .groupBy(*source, "run_at")
+        .agg(
+            F.bool_or(F.isnull("fault")).alias("usable"),
+            F.max_by("fault", "response_id").alias("fault"),
+        )
+    )
+    good_run = F.when(F.col("usable"), F.col("run_at"))
+    return (
+        with_least_later(runs, source, "run_at", good_run, "recovered_at")
+        .where(~F.col("usable"))
+        .groupBy(*source, "recovered_at")
+        .agg(
+            F.min("run_at").alias("started_at"),
+            F.count("*").alias("failed_runs"),
+            F.max_by("fault", "run_at").alias("last_fault"),
+        )
+        .select(*source, "started_at", "recovered_at", "failed_runs", "last_fault")
+    )

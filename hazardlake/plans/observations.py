@@ -12,8 +12,16 @@ from hazardlake.functions.audit import audit_times
 from hazardlake.functions.codes import has_temperatures, missing_as_null, missing_as_zero
 from hazardlake.functions.parsing import to_date
 from hazardlake.operators.keyed import current_versions
+from hazardlake.operators.ordered import run_of_days
+from hazardlake.sources.records import parsed_once
 from hazardlake.sources.responses import LINEAGE, RECORD_ORDER
 
+# The customary limits in degrees Celsius: of a day's maximum, and of its minimum for the nights.
+HOT_DAY = 33
+TROPICAL_NIGHT = 25
+COLD_NIGHT = -12
+MIN_SPELL_DAYS = 2
+
 TEMPERATURES = ("ta_avg", "ta_min", "ta_max")
 LOAD_KEY = ("stn_id", "tm_id", "data_key")
 
@@ -27,6 +35,13 @@ def current_observations(observations: DataFrame) -> DataFrame:
     return current_versions(observations, ["stn_id", "tm_id"], "data_key")
 
 
+def dated_observations(observations: DataFrame) -> DataFrame:
+    """The ``current_observations`` whose ``tm_id`` is a real day, added as ``obs_date``."""
+    obs_date = F.when(F.length("tm_id") == 8, to_date(F.col("tm_id")))
+    dated = current_observations(observations).withColumn("obs_date", obs_date)
+    return parsed_once(dated, ["obs_date"]).dropna(subset=["obs_date"])
+
+
 def landed_stations(entries: DataFrame) -> DataFrame:
     """Each station as it was last listed, created when it was first listed."""
     values = [name for name in entries.columns if name not in ("stn_id", *LINEAGE)]
@@ -80,10 +95,9 @@ def same_day_anomalies(observations: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        current_observations(observations)
-        .where(has_temperatures(*TEMPERATURES) & (F.length("tm_id") == 8))
-        .withColumns({"obs_date": to_date(F.col("tm_id")), "calendar_day": _calendar_day()})
-        .dropna(subset=["obs_date"])
+        dated_observations(observations)
+        .where(has_temperatures(*TEMPERATURES))
+        .withColumn("calendar_day", _calendar_day())
         .withColumns(
             {
                 "prior_years": F.count("*").over(earlier_years),
@@ -91,6 +105,43 @@ def same_day_anomalies(observations: DataFrame) -> DataFrame:
                 "record_high": F.col("ta_max") > F.max("ta_max").over(earlier_years),
             }
         )
-        .withColumn("anomaly", F.col("ta_avg") - F.col("usual_avg"))
-        .select("stn_id", "obs_date", "ta_avg", "prior_years", "usual_avg", "anomaly", "record_high")
+        .select(
+            "stn_id",
+            "obs_date",
+            "ta_avg",
+            "prior_years",
+            "usual_avg",
+            (F.col("ta_avg") - F.col("usual_avg")).alias("anomaly"),
+            "record_high",
+        )
+    )
+
+
+def temperature_spells(observations: DataFrame) -> DataFrame:
+    """Each station's runs of consecutive hot days, tropical nights and cold nights.
+
+    ``peak`` is the most extreme temperature of the spell. A day without the temperature ends it.
+    """
+    high, low = (F.when(has_temperatures(name), F.col(name)) for name in ("ta_max", "ta_min"))
+    reached = {
+        "heat_wave": F.when(high >= HOT_DAY, high),
+        "tropical_nights": F.when(low >= TROPICAL_NIGHT, low),
+        "cold_wave": F.when(low <= COLD_NIGHT, low),
+    }
+    peak = F.when(F.col("kind") == "cold_wave", F.min("degrees")).otherwise(F.max("degrees"))
+    return (
+        dated_observations(observations)
+        .withColumns(reached)
+        .unpivot(["stn_id", "obs_date"], list(reached), "kind", "degrees")
+        .dropna(subset=["degrees"])
+        .withColumn("run", run_of_days(["stn_id", "kind"], "obs_date"))
+        .groupBy("stn_id", "kind", "run")
+        .agg(
+            F.min("obs_date").alias("start_date"),
+            F.max("obs_date").alias("end_date"),
+            F.count("*").alias("day_count"),
+            peak.alias("peak"),
+        )
+        .where(F.col("day_count") >= MIN_SPELL_DAYS)
+        .drop("run")
     )

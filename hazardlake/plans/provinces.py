@@ -19,8 +19,9 @@ def sheet_entries(mappings: DataFrame, sheet: str) -> DataFrame:
 
 
 def map_codes(mappings: DataFrame, sheet: str = ISO_SHEET, key: str = "region_name") -> DataFrame:
-    """One ``code`` per value of ``key``. Where lines disagree the last wins, even without a code."""
-    return sheet_entries(mappings, sheet).groupBy(key).agg(F.max_by("code", "entry_no").alias("code"))
+    """One ``code`` per value of ``key``. The last of several lines wins, even without a code."""
+    entries = sheet_entries(mappings, sheet)
+    return entries.groupBy(key).agg(F.max_by("code", "entry_no").alias("code"))
 
 
 def with_map_code(rows: DataFrame, name: str, codes: DataFrame, code: str) -> DataFrame:

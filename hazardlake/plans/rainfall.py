@@ -83,13 +83,15 @@ def with_rain_before(
 
     ``neighbours`` gives at most one ``rain_obs_id`` and ``distance_km`` per river gauge.
     """
-    placed = episodes.select("obs_id", "start_date", "peak_level").join(neighbours, "obs_id", "left")
+    starts = episodes.select("obs_id", "start_date", "peak_level")
+    placed = starts.join(neighbours, "obs_id", "left")
+    days_before = F.sequence(F.date_sub("start_date", days - 1), "start_date")
     period, total = ["rain_obs_id", "start_date"], f"rain_{days}d"
     rain = readings.select(F.col("obs_id").alias("rain_obs_id"), "obs_date", "rainfall")
     totals = (
         placed.select(*period)
         .distinct()
-        .withColumn("obs_date", F.explode(F.sequence(F.date_sub("start_date", days - 1), "start_date")))
+        .withColumn("obs_date", F.explode(days_before))
         .join(rain, ["rain_obs_id", "obs_date"])
         .groupBy(*period)
         .agg(F.sum("rainfall").alias(total))

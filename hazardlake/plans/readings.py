@@ -14,8 +14,6 @@ from hazardlake.sources.responses import LINEAGE, last_records
 
 READING_KEY = ("obs_id", "obs_date")
 VALUES = ("rainfall", "water_level", "flow")
-# A hash table of this many bigints takes some tens of megabytes.
-MAX_BROADCAST_IDS = 1_000_000
 
 
 def current_readings(deliveries: DataFrame) -> DataFrame:
@@ -28,15 +26,12 @@ def current_readings(deliveries: DataFrame) -> DataFrame:
 
 
 def current_readings_of(deliveries: DataFrame, gauges: DataFrame) -> DataFrame:
-    """The current readings of some gauges, which are counted now.
+    """The current readings of some gauges.
 
-    If they are few enough to broadcast, the other gauges' rows are dropped before the shuffle.
-    Otherwise the aggregate goes first, so that the join on ``obs_id`` never meets a hot gauge.
+    The aggregate goes first, so that a shuffled join on ``obs_id`` never meets a hot gauge. If the
+    ids are below Spark's broadcast threshold, it moves the join ahead of the aggregate by itself.
     """
-    ids = gauges.select("obs_id")
-    if ids.count() <= MAX_BROADCAST_IDS:
-        return current_readings(deliveries.join(F.broadcast(ids), "obs_id", "left_semi"))
-    return current_readings(deliveries).join(ids, "obs_id", "left_semi")
+    return current_readings(deliveries).join(gauges.select("obs_id"), "obs_id", "left_semi")
 
 
 def in_load_window(days: tuple[date, date] | None = None) -> Column:

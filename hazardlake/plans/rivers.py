@@ -5,10 +5,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.operators.keyed import top_per_key
+from hazardlake.operators.ordered import run_of_days
 from hazardlake.plans.registers import THRESHOLDS
 
 # The quantiles of severity that are reported, and the sketch's rank error of one in this many.
@@ -78,12 +79,10 @@ def with_peak_ratio(summary: DataFrame, detail: DataFrame) -> DataFrame:
 def high_water_episodes(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     """Each longest run of calendar days that a gauge spent at or above its attention level."""
     level = F.col("water_level")
-    # Within a run, the date and the number of high days so far advance in step.
-    high_days_so_far = F.row_number().over(Window.partitionBy("obs_id").orderBy("obs_date"))
     return (
         _levels(readings, gauges)
         .where(level >= F.col("attn_level"))
-        .withColumn("run", F.date_sub("obs_date", high_days_so_far))
+        .withColumn("run", run_of_days(["obs_id"], "obs_date"))
         .groupBy("obs_id", "run")
         .agg(
             F.min("obs_date").alias("start_date"),

@@ -1,6 +1,7 @@
 """The yearly disaster scorecard: one row per office and year, one counter per kind of disaster.
 
-An update holds the key, some of the counters and ``updated_at``.
+An update holds the key, some of the counters and ``updated_at``. The scorecard keeps that time for
+each counter, as ``<counter>_at``.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from hazardlake.plans.hazards import INDEX_HAZARDS, OFFICE_YEAR
 from hazardlake.sources import pages, text_feeds, xml_feeds
+from hazardlake.sources.records import parsed_once
 from hazardlake.sources.responses import Responses, latest_responses
 
 COUNTERS = ("equake", "typhoon", "dust", "frfire", "flood", "drought")
+COUNTER_TIMES = tuple(f"{name}_at" for name in COUNTERS)
 
 
 def _update(responses: DataFrame, counter: str, count: Column) -> DataFrame:
@@ -27,6 +30,11 @@ def earthquake_counts(lists: DataFrame) -> DataFrame:
     return _update(lists, "equake", xml_feeds.earthquake_count())
 
 
+def latest_earthquake_counts(responses: Responses) -> DataFrame:
+    """The earthquakes, by each year's latest list."""
+    return earthquake_counts(responses.latest_per_year("earthquakes"))
+
+
 def typhoon_counts(responses: Responses) -> DataFrame:
     """The typhoons that affected the area, by each year's latest list."""
     lists = responses.latest_per_year("typhoons")
@@ -41,8 +49,8 @@ def dust_counts(responses: Responses, cells: tuple[int, int] = pages.DUST_CELLS)
 def fire_counts(responses: Responses) -> DataFrame:
     """The forest fires, by each year's latest page that shows a total."""
     totals = responses.about_years().usable("fire_page").withColumn("total", pages.fire_total())
-    latest = latest_responses(totals.dropna(subset=["total"]), OFFICE_YEAR)
-    return _update(latest, "frfire", F.col("total"))
+    shown = parsed_once(totals, ["total"]).dropna(subset=["total"])
+    return _update(latest_responses(shown, OFFICE_YEAR), "frfire", F.col("total"))
 
 
 def index_increments(counts: DataFrame, counted_before: DataFrame) -> DataFrame:
@@ -59,8 +67,13 @@ def index_increments(counts: DataFrame, counted_before: DataFrame) -> DataFrame:
 
 def _as_card(update: DataFrame) -> DataFrame:
     """An update in the scorecard's shape, with null for the counters that it does not set."""
-    unset = {name: F.lit(None).cast("bigint") for name in COUNTERS if name not in update.columns}
-    return update.withColumns(unset).select(*OFFICE_YEAR, *COUNTERS, "updated_at")
+    missing = {}
+    for name, time in zip(COUNTERS, COUNTER_TIMES):
+        if name not in update.columns:
+            missing |= {name: F.lit(None).cast("bigint"), time: F.lit(None).cast("timestamp_ntz")}
+        elif time not in update.columns:
+            missing[time] = F.col("updated_at")
+    return update.withColumns(missing)
 
 
 def _fold(cards: Iterable[DataFrame], counter: Callable[[str], Column]) -> DataFrame:
@@ -70,14 +83,14 @@ def _fold(cards: Iterable[DataFrame], counter: Callable[[str], Column]) -> DataF
         .groupBy(*OFFICE_YEAR)
         .agg(
             *(counter(name).alias(name) for name in COUNTERS),
-            F.max("updated_at").alias("updated_at"),
+            *(F.max(time).alias(time) for time in ("updated_at", *COUNTER_TIMES)),
         )
     )
 
 
 def with_counters_set(*cards: DataFrame) -> DataFrame:
-    """Each counter from the last card that sets it; all others stay as they were."""
-    return _fold(cards, lambda name: F.max_by(name, F.when(F.isnotnull(name), F.col("turn"))))
+    """Each counter from its newest source, the last card on ties; so an old run undoes nothing."""
+    return _fold(cards, lambda name: F.max_by(name, F.struct(f"{name}_at", "turn")))
 
 
 def with_counters_added(*cards: DataFrame) -> DataFrame:

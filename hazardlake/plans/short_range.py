@@ -29,6 +29,11 @@ def still_valid(lists: DataFrame) -> DataFrame:
     return lists.where(F.year("tm_ed") == OPEN_END_YEAR)
 
 
+def with_temperature(forecasts: DataFrame) -> DataFrame:
+    """The forecasts whose temperature is neither null nor marked as missing."""
+    return forecasts.where(has_temperatures("ta"))
+
+
 def town_forecasts(forecasts: DataFrame, lists: DataFrame, mappings: DataFrame) -> DataFrame:
     """The newest run's forecasts for towns with a map code. A null temperature stays."""
     newest = F.col("data_key") == lists.select(F.max("data_key")).scalar()
@@ -56,12 +61,14 @@ def mart_rows(
 
     A forecast pairs with the list of its own ``data_key`` and equal ``within`` columns. Where
     deliveries disagree, the least by name and then by values wins, so the choice is repeatable.
-    A region listed many times is reduced to its least name first, and so multiplies nothing.
+    Each side is reduced to its least row before they meet, so repeats multiply nothing.
     """
-    pairing = ["reg_id", "data_key", *within]
+    pairing, by_values = ["reg_id", "data_key", *within], [*map(F.asc_nulls_last, _FORECAST)]
     names = lists.groupBy(*pairing).agg(F.min("reg_name").alias("reg_name"))
-    candidates = forecasts.where(has_temperatures("ta")).join(names, pairing)
-    chosen = first_per_key(candidates, MART_KEY, [*map(F.asc_nulls_last, ("reg_name", *_FORECAST))])
+    least = first_per_key(with_temperature(forecasts), [*MART_KEY, *within], by_values)
+    chosen = least.join(names, pairing)
+    if within:
+        chosen = first_per_key(chosen, MART_KEY, [F.asc_nulls_last("reg_name"), *by_values])
     town_codes = provinces.map_codes(mappings, key="reg_name")
     return (
         provinces.with_map_code(chosen, "reg_name", town_codes, "code")
@@ -80,9 +87,8 @@ def mart_rows(
 
 
 def newest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """The newest forecast that has a temperature, per region and valid time."""
-    usable = forecasts.where(has_temperatures("ta"))
+    """The newest forecast per region and valid time; ties go to the greatest values."""
     order = [*map(F.desc, ("tm_fc", "data_key", *_FORECAST))]
-    return first_per_key(usable, ["reg_id", "tm_ef"], order).select(
+    return first_per_key(forecasts, ["reg_id", "tm_ef"], order).select(
         "reg_id", "tm_ef", "tm_fc", *_FORECAST, "data_key"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazardlake.functions.geo import has_position
 from hazardlake.operators.clusters import Closeness, with_clusters
 from hazardlake.operators.nearest import nearest_within
+from hazardlake.plans.readings import READING_KEY
 
 HEAVY_RAIN_MM = 80
 SAME_STORM = Closeness(radius_km=15, same=("obs_date",))
@@ -23,7 +24,7 @@ def _sites(gauges: DataFrame) -> DataFrame:
 
 def storm_areas(readings: DataFrame, rain_gauges: DataFrame) -> DataFrame:
     """Each day's connected groups of gauges with heavy rain, named after their least gauge."""
-    wet = readings.select("obs_id", "obs_date", "rainfall").where(F.col("rainfall") >= HEAVY_RAIN_MM)
+    wet = readings.where(F.col("rainfall") >= HEAVY_RAIN_MM).select(*READING_KEY, "rainfall")
     return (
         with_clusters(wet.join(_sites(rain_gauges), "obs_id"), SAME_STORM)
         .groupBy("obs_date", "cluster")

@@ -21,7 +21,8 @@ MAX_COUNTER_DIGITS = 12
 
 def _fragments() -> Column:
     """Of each line, the counter or error that starts last. One pass over the whole log."""
-    kinds = [*(pattern.format(r"\d+") for pattern in COUNTER_PATTERNS.values()), f"{ERROR_PREFIX}.+"]
+    counters = [pattern.format(r"\d+") for pattern in COUNTER_PATTERNS.values()]
+    kinds = [*counters, f"{ERROR_PREFIX}.+"]
     return F.regexp_extract_all("log_text", F.lit(f"(?md)^.*({'|'.join(kinds)})"), 1)
 
 

@@ -1,14 +1,36 @@
-"""How good forecasts turned out to be, and how they changed on the way."""
+"""How good forecasts and warnings turned out to be, and how forecasts changed on the way."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlake.functions.codes import has_temperatures
+from hazardlake.functions.codes import WARNING_TYPES, has_temperatures, region_province
 from hazardlake.functions.periods import compact_day, day_of, is_on_hour
 from hazardlake.plans.medium_range import MORNING_ISSUE_HOUR
-from hazardlake.plans.observations import current_observations
+from hazardlake.plans.observations import HOT_DAY, current_observations, dated_observations
+from hazardlake.plans.warning_history import episodes, warned_days
+
+# The least rain that a station measures, in millimetres.
+WET_DAY_MM = 0.1
+HEAT_WARNING = WARNING_TYPES["H"]
+
+
+def _with_region(observations: DataFrame, stations: DataFrame) -> DataFrame:
+    regions = stations.select("stn_id", F.col("fct_id").alias("reg_id")).dropna()
+    return observations.join(regions, "stn_id")
+
+
+def _observed_for(forecasts: DataFrame, observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """The current observations, with their ``reg_id``, from the first day that was forecast.
+
+    Observations reach back years and forecasts only weeks: the rest is skipped before the shuffle.
+    """
+    first_day = forecasts.select(F.min("tm_ef").alias("first")).select(compact_day("first"))
+    recent = observations.where(F.col("tm_id") >= first_day.scalar())
+    return _with_region(current_observations(recent), stations)
 
 
 def forecast_pairs(temps: DataFrame, observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -22,12 +44,9 @@ def forecast_pairs(temps: DataFrame, observations: DataFrame, stations: DataFram
         .agg(F.max("max_ta").alias("forecast_max"))
         .withColumn("tm_id", compact_day("valid_day"))
     )
-    # Observations reach back years, forecasts only weeks: skip the rest before it is shuffled.
-    first_day = temps.select(F.min("tm_ef").alias("first")).select(compact_day("first")).scalar()
     observed = (
-        current_observations(observations.where(F.col("tm_id") >= first_day))
+        _observed_for(temps, observations, stations)
         .where(has_temperatures("ta_max"))
-        .join(stations.select("stn_id", F.col("fct_id").alias("reg_id")), "stn_id")
         .select("stn_id", "reg_id", "tm_id", F.col("ta_max").alias("observed_max"))
     )
     return forecasts.join(observed, ["reg_id", "tm_id"]).withColumns(
@@ -58,7 +77,8 @@ def provider_scores(pairs: DataFrame, provider: DataFrame) -> DataFrame:
 
     theirs = (
         provider.dropna(subset=["max_temp_c"])
-        .groupBy("reg_id", day_of("data_key").alias("issued"), F.col("forecast_date").alias("tm_id"))
+        .withColumnRenamed("forecast_date", "tm_id")
+        .groupBy("reg_id", day_of("data_key").alias("issued"), "tm_id")
         .agg(F.max("max_temp_c").alias("provider_max"))
     )
     agency_miss, provider_miss = miss("forecast_max"), miss("provider_max")
@@ -77,6 +97,68 @@ def provider_scores(pairs: DataFrame, provider: DataFrame) -> DataFrame:
     )
 
 
+def rain_reliability(
+    forecasts: DataFrame, observations: DataFrame, stations: DataFrame
+) -> DataFrame:
+    """Per lead time and forecast chance of rain: how often it rained, and the Brier score.
+
+    A day's chance is the greatest that an issue gives for any of its halves, and each station of
+    the region is a case. Stations write their missing-value marker for a dry day.
+    """
+    chances = (
+        forecasts.where(F.col("rn_st").between(0, 100))
+        .groupBy("reg_id", "tm_fc", day_of("tm_ef").alias("valid_day"))
+        .agg(F.max("rn_st").alias("rain_chance"))
+        .withColumn("tm_id", compact_day("valid_day"))
+    )
+    outcomes = (
+        _observed_for(forecasts, observations, stations)
+        .dropna(subset=["rn_day"])
+        .groupBy("reg_id", "tm_id")
+        .agg(F.count("*").alias("cases"), F.count_if(F.col("rn_day") >= WET_DAY_MM).alias("wet"))
+    )
+    chance, share = F.col("rain_chance") / 100, F.col("wet_share")
+    return (
+        chances.join(outcomes, ["reg_id", "tm_id"])
+        .groupBy(F.datediff("valid_day", day_of("tm_fc")).alias("lead_days"), "rain_chance")
+        .agg(F.sum("cases").alias("case_count"), F.sum("wet").alias("wet_count"))
+        .withColumn("wet_share", F.col("wet_count") / F.col("case_count"))
+        .withColumn("brier_score", share * (1 - chance) ** 2 + (1 - share) * chance**2)
+    )
+
+
+def heat_warning_scores(
+    history: DataFrame, observations: DataFrame, stations: DataFrame, last_day: date
+) -> DataFrame:
+    """Per province and month with heat or a warning of it: hits, misses and false alarms.
+
+    A case is a region and day with an observation. It is hot if any of the region's stations was,
+    and warned if a heat warning was in force at any time of that day.
+    """
+    cases = (
+        _with_region(dated_observations(observations), stations)
+        .where(has_temperatures("ta_max") & (F.col("obs_date") <= last_day))
+        .groupBy("reg_id", F.col("obs_date").alias("day"))
+        .agg((F.max("ta_max") >= HOT_DAY).alias("hot"))
+    )
+    heat_warnings = episodes(history.where(F.col("wrn_id") == HEAT_WARNING))
+    hot, warned = F.col("hot"), F.col("wrn_id").isNotNull()
+    hits, misses, false_alarms = map(F.count_if, (hot & warned, hot & ~warned, ~hot & warned))
+    return (
+        cases.join(warned_days(heat_warnings, last_day), ["reg_id", "day"], "left")
+        .where(hot | warned)
+        .withColumn("doname", region_province(F.col("reg_id")))
+        .groupBy("doname", F.trunc("day", "month").alias("month"))
+        .agg(
+            hits.alias("hits"),
+            misses.alias("misses"),
+            false_alarms.alias("false_alarms"),
+            F.try_divide(hits, hits + misses).alias("detection_rate"),
+            F.try_divide(false_alarms, hits + false_alarms).alias("false_alarm_ratio"),
+        )
+    )
+
+
 def forecast_revisions(forecasts: DataFrame) -> DataFrame:
     """How the short-range temperature for a region and valid time moved from issue to issue.
 

@@ -54,9 +54,9 @@ def seasonal_summary(history: DataFrame) -> DataFrame:
     return _per_month(history, total_warnings=F.count("*"))
 
 
-def distinct_bulletins(history: DataFrame) -> DataFrame:
-    """Each dated bulletin once, however often it was loaded."""
-    return history.dropna(subset=["tm_ef"]).drop("data_key").distinct()
+def dated_bulletins(history: DataFrame) -> DataFrame:
+    """The bulletins that have a time, without the load that tells their copies apart."""
+    return history.dropna(subset=["tm_ef"]).drop("data_key")
 
 
 def bulletin_counts(bulletins: DataFrame) -> DataFrame:
@@ -167,6 +167,13 @@ def episodes(history: DataFrame) -> DataFrame:
     )
 
 
+def warned_days(warning_episodes: DataFrame, last_day: date) -> DataFrame:
+    """One row per region, type and ``day``, through ``last_day``, that an episode touches."""
+    first, last = day_of("started_at"), F.least(day_of("ended_at"), F.lit(last_day))
+    begun = warning_episodes.where(first <= last_day)
+    return begun.select(*_WARNING, F.explode(F.sequence(first, last)).alias("day")).distinct()
+
+
 def in_force_daily(warning_episodes: DataFrame, last_day: date) -> DataFrame:
     """Per day and warning type: regions under a warning, and episodes that started and ended.
 

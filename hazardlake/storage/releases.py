@@ -29,6 +29,11 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString()[len(self.root) + 1 :] for status in found)
 
+    def last_matching(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match; only that one leaves the JVM."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._path(name))
@@ -71,10 +76,10 @@ class Release:
 
 def latest_release(files: Files) -> Release:
     """The newest release; an empty one for a new warehouse."""
-    published = files.matching("_releases/[0-9]*/release.json")
-    if not published:
+    newest = files.last_matching("_releases/[0-9]*")
+    if newest is None:
         return Release()
-    stored = json.loads(files.read(published[-1]))
+    stored = json.loads(files.read(f"_releases/{newest}/release.json"))
     tables = {name: Content(**content) for name, content in stored["tables"].items()}
     return Release(stored["number"], tables, stored["figures"])
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +24,9 @@ from hazardlake.storage.releases import Content, Files, Release, latest_release,
 
 log = logging.getLogger(__name__)
 
+# A partition that appends have cut into this many folders is rewritten as one.
+MAX_PIECES = 32
+
 # Every write goes to a new folder of this name below its table.
 _WRITE = "write_id"
 # Spark's folder name for a null or empty value.
@@ -72,13 +77,24 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self._files = Files(spark, root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}")
-        self.root = self._files.root
-        self.release = latest_release(self._files)
+        self._given_root = root
+        self.release = latest_release(self._files) if root else Release()
         self._changed: dict[str, Content] = {}
         self._figures: dict[str, dict[str, int]] = {}
 
+    @cached_property
+    def _files(self) -> Files:
+        """Found on first use, so that a job that only reads needs no shared folder."""
+        root = self._given_root or f"{shared_folder(self.spark)}/warehouse-{uuid.uuid4().hex}"
+        return Files(self.spark, root)
+
+    @property
+    def root(self) -> str:
+        """The folder that holds the tables."""
+        return self._files.root
+
     def __enter__(self) -> Warehouse:
+        log.info("writing to %s", self.root)
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
@@ -122,6 +138,17 @@ class Warehouse:
         self._create_view(table.name)
         return self.read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that this release has no use for, as input to a retention policy.
+
+        They are earlier versions and the leavings of failed jobs, but also the work of running
+        ones: only those that are older than the longest job or reader are safe to delete.
+        """
+        tables = self.release.tables.items()
+        used = {f"{name}/{path.split('/')[0]}" for name, table in tables for path in table.paths}
+        written = self._files.matching(f"*/*/{_WRITE}=*")
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+
     def report(self, subject: str, **figures: int) -> None:
         """Log row counts and keep them with the release."""
         log.info("%s: %s", subject, ", ".join(f"{name} {n}" for name, n in figures.items()))
@@ -135,7 +162,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows to the table, creating it if it is missing."""
         written, count = self._write(table, rows)
-        return self._keep(table, self._paths(table), written, rows_written=count)
+        return self._keep(table, self._compacted(table), written, rows_written=count)
 
     def replace_folders(self, table: Table, rows: DataFrame) -> Written:
         """Replace the partitions that ``rows`` fall in and leave all others."""
@@ -148,7 +175,7 @@ class Warehouse:
         """Append ``rows`` in place of the stored rows that match a row of ``keys``."""
         written, count = self._write(table, rows)
         self.delete(table, keys)
-        return self._keep(table, self._paths(table), written, rows_written=count)
+        return self._keep(table, self._compacted(table), written, rows_written=count)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Delete the rows that equal a row of ``keys`` in its columns; null equals null.
@@ -206,6 +233,16 @@ class Warehouse:
     def _paths(self, table: Table) -> list[str]:
         return self._content(table).paths if self.exists(table) else []
 
+    def _compacted(self, table: Table) -> list[str]:
+        """The table's paths, after rewriting the partitions that lie in too many pieces."""
+        paths = self._paths(table)
+        pieces = Counter(map(_partition, paths))
+        scattered = [path for path in paths if pieces[_partition(path)] >= MAX_PIECES]
+        if not scattered:
+            return paths
+        rows = self._load(table.name, replace(self._content(table), paths=scattered))
+        return sorted(set(paths).difference(scattered).union(self._write(table, rows)[0].paths))
+
     def _paths_near(self, table: Table, rows: DataFrame) -> list[str]:
         known = [folder for folder in table.folders if folder.column in rows.columns]
         paths = self._paths(table)
@@ -238,6 +275,8 @@ class Warehouse:
             rows = rows.hint("rebalance", *names)
         counter = Observation()
         writer = rows.observe(counter, F.count(F.lit(1)).alias("rows")).write.partitionBy(*names)
+        # The release says that a folder is complete, so it needs no _SUCCESS file.
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         target = f"{table.name}/{_WRITE}={uuid.uuid4().hex}"
         if table.csv_separator:
             writer.options(**write_options(table.csv_separator)).csv(f"{self.root}/{target}")

@@ -23,11 +23,13 @@ def stream_flood_alerts(
 ) -> DataFrame:
     """Raise each flood notice once, however late it or its repeats arrive; return the outbox."""
 
-    def step(warehouse: Warehouse, batch: DataFrame) -> None:
-        notices = json_feeds.flood_notices(Responses(batch).usable(flood_jobs.FEED))
+    def parse(responses: DataFrame) -> DataFrame:
+        return json_feeds.flood_notices(Responses(responses).usable(flood_jobs.FEED))
+
+    def step(warehouse: Warehouse, notices: DataFrame) -> None:
         flood_jobs.raise_alerts(warehouse, floods.alerts(notices, ARRIVAL_ORDER))
 
-    stream = Stream("feed_responses", flood_jobs.OUTBOX, step)
+    stream = Stream("feed_responses", flood_jobs.OUTBOX, step, parse)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace).drop("sent_at")
 
 
@@ -40,12 +42,15 @@ def stream_emergency_alerts(
     earthquake also leaves a request to refresh its office's catalogue.
     """
 
-    def step(warehouse: Warehouse, batch: DataFrame) -> None:
-        messages = emergencies.first_arrivals(Responses(batch).usable(emergency_jobs.FEED))
+    def usable_polls(responses: DataFrame) -> DataFrame:
+        return Responses(responses).usable(emergency_jobs.FEED)
+
+    def step(warehouse: Warehouse, polls: DataFrame) -> None:
+        messages = emergencies.first_arrivals(polls)
         unseen = warehouse.unseen(MESSAGE_OUTBOX, messages, emergencies.MESSAGE_KEY)
         quakes = warehouse.append(MESSAGE_OUTBOX, unseen).read().where("is_quake")
         requested_at = F.col("first_seen_at").alias("requested_at")
         warehouse.append(REFRESH_REQUESTS, quakes.select(*emergencies.MESSAGE_KEY, requested_at))
 
-    stream = Stream("feed_responses", MESSAGE_OUTBOX, step)
+    stream = Stream("feed_responses", MESSAGE_OUTBOX, step, usable_polls)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)

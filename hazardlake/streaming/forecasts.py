@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.plans.short_range import newest_forecasts
+from hazardlake.plans.short_range import newest_forecasts, with_temperature
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_day
 from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
@@ -20,5 +20,5 @@ def stream_latest_short_forecast(
     def step(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.reduce_into(NEWEST, batch, newest_forecasts)
 
-    stream = Stream("short_forecasts", NEWEST, step)
+    stream = Stream("short_forecasts", NEWEST, step, with_temperature)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.jobs.raw_layer import WATER_LEVEL, RawLayer
 from hazardlake.operators.keyed import current_versions
 from hazardlake.plans import rivers
-from hazardlake.plans.readings import READING_KEY, current_readings
+from hazardlake.plans.readings import READING_KEY, current_readings, current_readings_of
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_month, by_time
 from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
@@ -27,11 +28,13 @@ def stream_readings_upsert(
         current_versions, keys=READING_KEY, version="data_key", least=["first_data_key"]
     )
 
-    def step(warehouse: Warehouse, batch: DataFrame) -> None:
-        deliveries = batch.withColumn("first_data_key", F.col("data_key"))
+    def stamped(deliveries: DataFrame) -> DataFrame:
+        return deliveries.withColumn("first_data_key", F.col("data_key"))
+
+    def step(warehouse: Warehouse, deliveries: DataFrame) -> None:
         warehouse.reduce_into(READINGS, deliveries, current)
 
-    stream = Stream("gauge_readings", READINGS, step)
+    stream = Stream("gauge_readings", READINGS, step, stamped)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)
 
 
@@ -40,19 +43,22 @@ def stream_basin_level_counts(
 ) -> DataFrame:
     """Keep the daily counts of river gauges above their thresholds live.
 
-    The days that a batch touches are counted anew from the current levels, so a correction takes
+    The months that a batch touches are counted anew from the current levels, so a correction takes
     its earlier count back.
     """
 
-    def step(warehouse: Warehouse, batch: DataFrame) -> None:
-        gauges = Source(warehouse.spark, source_dir).gauges("level")
-        deliveries = batch.select(*READING_KEY, "water_level", "data_key")
-        levels = warehouse.reduce_into(
-            COUNTED_LEVELS, deliveries.join(gauges, "obs_id", "left_semi"), current_readings
-        )
-        days = batch.join(gauges, "obs_id", "left_semi").select("obs_date").distinct()
-        recounted = rivers.level_summary(levels.read().join(days, "obs_date", "left_semi"), gauges)
-        warehouse.replace_keys(LEVEL_COUNTS, recounted, days)
-
-    stream = Stream("gauge_readings", LEVEL_COUNTS, step)
+    def levels_only(deliveries: DataFrame) -> DataFrame:
+        return deliveries.select(*READING_KEY, "water_level", "data_key")
+
+    def step(warehouse: Warehouse, deliveries: DataFrame) -> None:
+        gauges = RawLayer(Source(warehouse.spark, source_dir), warehouse).gauges(WATER_LEVEL)
+        touched = warehouse.merge(
+            COUNTED_LEVELS,
+            current_readings_of(deliveries, gauges),
+            lambda stored, arrived: current_readings(stored.unionByName(arrived)),
+        ).read()
+        recounted = rivers.level_summary(touched, gauges)
+        warehouse.replace_keys(LEVEL_COUNTS, recounted, touched.select("obs_date"))
+
+    stream = Stream("gauge_readings", LEVEL_COUNTS, step, levels_only)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)

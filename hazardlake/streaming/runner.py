@@ -37,6 +37,9 @@ CATCH_UP = Pace()
 class Stream:
     """A ``step`` that is applied to each micro-batch of an input table to keep ``output`` current.
 
+    ``prepare`` does the row-by-row work on the stream itself, where its filters and its choice of
+    columns still reach the scan; those inside a step do not.
+
     No row may be dropped for being late, so there can be no watermark, and Spark's state store
     would grow for ever on the executors. The state is in partitioned tables instead, of which a
     batch reads only the folders that it touches.
@@ -48,6 +51,7 @@ class Stream:
     input_name: str
     output: Table
     step: Callable[[Warehouse, DataFrame], None]
+    prepare: Callable[[DataFrame], DataFrame]
 
     def run(self, source: Source, warehouse_dir: str | None, pace: Pace) -> DataFrame:
         """Follow the input until the stream ends, and return the output table."""
@@ -58,7 +62,7 @@ class Stream:
                 self.step(warehouse, batch)
 
         query = (
-            source.stream(self.input_name, pace.files_per_batch)
+            self.prepare(source.stream(self.input_name, pace.files_per_batch))
             .writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{root}/_streams/{self.output.name}")
             .trigger(**pace.trigger())
@@ -69,5 +73,5 @@ class Stream:
         finally:
             query.stop()
         if not Warehouse(source.spark, root).exists(self.output):
-            apply(source.table(self.input_name).limit(0))
+            apply(self.prepare(source.table(self.input_name).limit(0)))
         return Warehouse(source.spark, root).serve(self.output)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.jobs.loading import BY_RUN_DATE
+from hazardlake.jobs.raw_layer import BY_RUN_DATE
 from hazardlake.jobs.weather_warnings.current import append_changes
 from hazardlake.operators.snapshots import newest_snapshots, replace_snapshots, without_stale
 from hazardlake.plans import current_warnings, warning_history
@@ -22,32 +22,32 @@ COUNTED_BULLETINS = Table("state/counted_bulletins", by_month("tm_ef"))
 MONTHLY_COUNTS = Table("live/seasonal_warnings")
 
 
-def _snapshots(batch: DataFrame) -> DataFrame:
-    return current_warnings.snapshot_rows(Responses(batch).usable("current_warnings"))
+def _snapshots(responses: DataFrame) -> DataFrame:
+    return current_warnings.snapshot_rows(Responses(responses).usable("current_warnings"))
 
 
 def stream_warning_changes(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Record the warnings that arriving polls issue and lift; late polls and retries are ignored."""
+    """Record the warnings that arriving polls issue and lift, ignoring late polls and retries."""
 
     def step(warehouse: Warehouse, batch: DataFrame) -> None:
-        with cached(_snapshots(batch)) as snapshots:
+        with cached(batch) as snapshots:
             in_time = without_stale(snapshots, OFFICE, "run_at", "response_id")
             append_changes(warehouse, CHANGES, in_time)
 
-    stream = Stream("feed_responses", CHANGES, step)
+    stream = Stream("feed_responses", CHANGES, step, _snapshots)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)
 
 
 def stream_current_warnings(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each office's warnings in force, with map codes; an older poll never replaces a newer."""
+    """Keep each office's warnings in force, with map codes; a late poll replaces no newer one."""
 
     def step(warehouse: Warehouse, batch: DataFrame) -> None:
         mappings = Source(warehouse.spark, source_dir).table("region_mappings")
-        newest = newest_snapshots(_snapshots(batch), OFFICE, RESPONSE_ORDER)
+        newest = newest_snapshots(batch, OFFICE, RESPONSE_ORDER)
         warnings = newest.select(*OFFICE, *RESPONSE_ORDER, *WARNING).distinct()
         warehouse.merge(
             IN_FORCE,
@@ -55,7 +55,7 @@ def stream_current_warnings(
             lambda stored, polled: replace_snapshots(stored, polled, OFFICE, RESPONSE_ORDER),
         )
 
-    stream = Stream("feed_responses", IN_FORCE, step)
+    stream = Stream("feed_responses", IN_FORCE, step, _snapshots)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace).drop(*RESPONSE_ORDER)
 
 
@@ -65,10 +65,9 @@ def stream_seasonal_warnings(
     """Keep the monthly warning counts live, counting a bulletin once however often it is loaded."""
 
     def step(warehouse: Warehouse, batch: DataFrame) -> None:
-        bulletins = warning_history.distinct_bulletins(batch)
-        unseen = warehouse.unseen(COUNTED_BULLETINS, bulletins, bulletins.columns)
+        unseen = warehouse.unseen(COUNTED_BULLETINS, batch.distinct(), batch.columns)
         counts = warning_history.bulletin_counts(warehouse.append(COUNTED_BULLETINS, unseen).read())
         warehouse.merge(MONTHLY_COUNTS, counts, warning_history.summed_counts)
 
-    stream = Stream("warning_history", MONTHLY_COUNTS, step)
+    stream = Stream("warning_history", MONTHLY_COUNTS, step, warning_history.dated_bulletins)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)

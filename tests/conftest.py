@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from hazardlake.session import build_session
+from hazardlake.session import build_session, shared_folder
 from tests.support import Lake
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        # Thousands of tiny queries never repay large memory pages or the optimising compiler.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g"
+        ),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     return session
 
 
@@ -30,3 +42,23 @@ def samples() -> Path:
 def lake(spark, tmp_path) -> Lake:
     """Empty input tables and an empty warehouse."""
     return Lake(spark, tmp_path)
+
+
+@pytest.fixture
+def side_by_side(request, spark, tmp_path_factory) -> Callable[[Callable[..., None]], None]:
+    """Run ``check(lake, **parameters)`` for all selected cases of a test, several at a time.
+
+    A job on small input leaves most cores idle. So the first case runs the checks of all, each with
+    its own session and folders, and every case then reports its own outcome.
+    """
+
+    def run(check: Callable[..., None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                for case in cases:
+                    own_lake = Lake(spark.newSession(), tmp_path_factory.mktemp("case"))
+                    case.stash[_OUTCOME] = pool.submit(check, own_lake, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

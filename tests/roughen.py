@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import timedelta
 from pathlib import Path
 
 from hazardlake.sources.responses import TEXT_FEEDS
@@ -84,7 +83,8 @@ def rough_rows(folder: Path, table: str, seed: int = 7) -> list[dict]:
         return _rough_responses(rough, chance)
     if table in UNIQUE_KEY:
         return rough
-    rough += [_blemished(row, table, clean, chance) for row in chance.sample(clean, len(clean) // 8)]
+    repeated = chance.sample(clean, len(clean) // 8)
+    rough += [_blemished(row, table, clean, chance) for row in repeated]
     if table in VERSIONED:
         versions: dict[tuple, dict] = {}
         key = sorted(REQUIRED[table])

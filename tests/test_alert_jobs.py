@@ -21,7 +21,9 @@ def poll_messages(lake, run_at: str, contents: dict[int, str], office: int = 1)
 
 
 @pytest.mark.parametrize(
-    "last_run", ["2024-08-13 11:00", "2024-08-09 11:00", "2024-08-10 11:00"], ids=["new", "late", "retry"]
+    "last_run",
+    ["2024-08-13 11:00", "2024-08-09 11:00", "2024-08-10 11:00"],
+    ids=["new", "late", "retry"],
 )
 def test_a_resumed_archive_equals_an_unbroken_one(lake, last_run):
     poll_floods(lake, "2024-08-10 11:00", notice(1, kind="first"), notice(2, None), notice(5))
@@ -63,7 +65,8 @@ def test_a_revision_reaches_only_the_latest_copy(lake):
     poll_messages(lake, "2024-08-14 12:00", {1: "revised"})
     copies = lake.run(jobs.emergency_message_archive)
     assert rows(copies, "copy_kind", "content") == [("dated", awkward), ("latest", "revised")]
-    assert "/yyyy=2024/mm=08/dd=14/" in lake.warehouse.read(emergencies.DATED_COPIES).inputFiles()[0]
+    dated_files = lake.warehouse.read(emergencies.DATED_COPIES).inputFiles()
+    assert "/yyyy=2024/mm=08/dd=14/" in dated_files[0]
 
 
 def test_each_log_line_gives_the_fragment_that_starts_last(lake):
@@ -80,7 +83,8 @@ def test_each_log_line_gives_the_fragment_that_starts_last(lake):
     task = {"dag_id": "job", "task_id": "load", "run_id": "run", "ended_at": at("2024-08-14")}
     lake.add("task_logs", *attempts, outcome="failed", **task)
 
-    assert [text.split("\n") for _, text in rows(lake.run(jobs.task_log_alerts), "log_id", "excerpt")] == [
+    excerpts = rows(lake.run(jobs.task_log_alerts), "log_id", "excerpt")
+    assert [text.split("\n") for _, text in excerpts] == [
         ["INFO - 3 rows 데이터를 읽었습니다.", "INFO - 2 건 저장되었습니다.", lines[2], "ERROR - lost\r"],
         [""],
         ["로그 정보가 없습니다."],

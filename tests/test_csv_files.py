@@ -16,7 +16,8 @@ AWKWARD = ["a,b;c", 'say "hi"', '"', '""', "end\\", '\\"', "a\nb", "a\r\nb", "a\
 
 def test_text_survives_a_round_trip_untrimmed(lake):
     texts = [*AWKWARD, " padded ", "\n", "#1", "한글 🌧", None]
-    frame = lake.spark.createDataFrame([(text, text) for text in texts], "first string, last string")
+    pairs = [(text, text) for text in texts]
+    frame = lake.spark.createDataFrame(pairs, "first string, last string")
     with lake.warehouse as warehouse:
         written = warehouse.replace(Table("export/texts", csv_separator=";"), frame)
     assert rows(written.read()) == rows(frame)
@@ -25,7 +26,8 @@ def test_text_survives_a_round_trip_untrimmed(lake):
 def test_gauges_come_back_typed_and_trimmed(lake):
     moment = at("1999-12-31 23:59:59.000001")
     gauges = [{"obs_id": n, "obs_name": f"\t{text} "} for n, text in enumerate([*AWKWARD, ""])]
-    common = {"kind": "rain", "first_at": moment, "data_key": moment, "opened_at": day("0999-01-02")}
+    times = {"first_at": moment, "data_key": moment, "opened_at": day("0999-01-02")}
+    common = {"kind": "rain", **times}
     lake.add("gauges", *gauges, lat=0.1 + 0.2, lon=math.nan, attn_level=1e-300, **common)
 
     loaded = lake.run(jobs.gauge_csv_round_trip)
@@ -40,7 +42,9 @@ def test_gauges_come_back_typed_and_trimmed(lake):
 def test_files_of_a_prefix_load_with_or_without_dashes_and_byte_order_mark(spark, tmp_path):
     files = {
         "rain_1.csv": '﻿"d","t","s"\r\n"2024-08-01","2024-08-01 06:30:15.25",a\r\n',
-        "rain_2.csv": "d,t,s\n20240802,202408020630,b\n20240803,20240803 06:30:15.25,c\n0231,soon,\n",
+        "rain_2.csv": (
+            "d,t,s\n20240802,202408020630,b\n20240803,20240803 06:30:15.25,c\n0231,soon,\n"
+        ),
         "level_1.csv": "d,t,s\n20240804,,other\n",
     }
     for name, text in files.items():
@@ -67,4 +71,5 @@ def test_aliases_can_come_from_an_exported_sheet(lake, tmp_path):
     sheet = tmp_path / "sheet.csv"
     sheet.write_text("no,sheet,name,code,town,raw\n1,alias,North,,,N\n")
     lake.add("gauges", {"obs_id": 1, "kind": "rain", "addr": "N hill"})
-    assert values(lake.run(jobs.province_mapping_refresh, sheet_csv=str(sheet)), "sido") == ["North"]
+    resolved = lake.run(jobs.province_mapping_refresh, sheet_csv=str(sheet))
+    assert values(resolved, "sido") == ["North"]

@@ -150,7 +150,8 @@ def test_provider_days_are_flattened_even_if_incomplete(landed):
 def test_flood_notices_stay_as_given_unless_the_response_has_none(landed):
     notice = {"no": " 1", "sttnm": ""}
     responses = landed(json_body(content=[notice]), json_body(code="990", content=[notice]))
-    assert rows(json_feeds.flood_notices(responses), "notice_no", "sttnm", "kind") == [(" 1", "", None)]
+    notices = json_feeds.flood_notices(responses)
+    assert rows(notices, "notice_no", "sttnm", "kind") == [(" 1", "", None)]
 
 
 def test_emergency_messages_sort_by_serial_then_position(landed):

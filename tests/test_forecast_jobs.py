@@ -5,6 +5,7 @@ from decimal import Decimal
 from hazardlake import jobs
 from hazardlake.jobs.forecasts import medium_range, short_range
 from hazardlake.jobs.loading import rejects_of
+from hazardlake.jobs.raw_layer import SHORT_FORECASTS
 from hazardlake.runs import RunRange
 from tests.support import at, day, rows, text_body, values
 
@@ -41,12 +42,12 @@ def test_a_retry_that_lands_after_the_load_replaces_rows_and_rejects(lake):
     first = lake.respond("short_forecast", text_body(forecast_line("11B", 20), "cut,off"))
     lake.respond("short_forecast", text_body(forecast_line("11D", 30)), office=2)
     lake.run(jobs.short_forecast_load)
-    rejects = rejects_of(short_range.FORECASTS)
+    rejects = rejects_of(SHORT_FORECASTS)
     assert rows(lake.warehouse.read(rejects), "response_id", "line") == [(first, "cut,off")]
 
     lake.respond("short_forecast", text_body(forecast_line("11B", 21)))
     lake.run(jobs.short_forecast_load)
-    table = lake.warehouse.read(short_range.FORECASTS)
+    table = lake.warehouse.read(SHORT_FORECASTS)
     assert values(table, "ta") == [21, 30]
     assert "/year=2024/month=08/day=14/hour=06/" in table.inputFiles()[0]
     assert rows(lake.warehouse.read(rejects)) == []
@@ -74,7 +75,8 @@ def test_a_short_range_run_waits_for_its_second_input(lake):
 
 def test_a_medium_range_run_takes_only_its_own_issue_and_weather(lake):
     def temperatures(reg_id: str) -> str:
-        return text_body(*(f"{reg_id},{t},202408170000,A,1,2,18,24" for t in ("202408140600", "202408131800")))
+        issues = ("202408140600", "202408131800")
+        return text_body(*(f"{reg_id},{issue},202408170000,A,1,2,18,24" for issue in issues))
 
     run = "2024-08-14 07:00"
     for office in (1, 2, 3):
@@ -107,10 +109,12 @@ def test_a_merged_station_keeps_its_creation_time(lake):
 
     old = at("2020-01-01")
     times = {"data_key": old, "created_at": old, "updated_at": old}
-    lake.add("weather_stations", {"stn_id": "1"}, {"stn_id": "3"}, stn_ko="old", stn_en="Old", **times)
+    stored = ({"stn_id": "1"}, {"stn_id": "3"})
+    lake.add("weather_stations", *stored, stn_ko="old", stn_en="Old", **times)
     lake.respond("station_list", listing("newest"), "2024-08-14")
     lake.respond("station_list", listing("newer"), "2024-08-13")
-    assert rows(lake.run(jobs.weather_stations_merge), "stn_id", "stn_ko", "stn_en", "created_at") == [
+    merged = lake.run(jobs.weather_stations_merge)
+    assert rows(merged, "stn_id", "stn_ko", "stn_en", "created_at") == [
         ("1", "newest", None, old),
         ("2", "newest", None, at("2024-08-13")),
         ("3", "old", "Old", old),

@@ -3,8 +3,8 @@
 import pytest
 
 from hazardlake import jobs
-from hazardlake.jobs.gauges.readings import ALL_READINGS, RAINFALL
-from hazardlake.jobs.gauges.registers import RAIN_GAUGES, register_exports
+from hazardlake.jobs.gauges.registers import register_exports
+from hazardlake.jobs.raw_layer import ALL_READINGS, RAINFALL
 from tests.support import at, day, json_body, rows, values
 
 LOADED = at("2024-08-11 17:30")
@@ -23,7 +23,8 @@ def register_rain_gauges(lake, listed: list[int], described: list[int], run_at:
     entries = [{"rfobscd": f" {n} ", "addr": "North hill", "etcaddr": "NULL"} for n in listed]
     lake.respond("rain_gauges", json_body(content=entries), run_at)
     for n in described:
-        details = [{"obscd": str(n), "bbsnnm": "basin", "hrdtstart": start} for start in ("20200101", "")]
+        gauge = {"obscd": str(n), "bbsnnm": "basin"}
+        details = [{**gauge, "hrdtstart": start} for start in ("20200101", "")]
         lake.respond("rain_gauge_detail", json_body(list=details), run_at, subject=str(n))
 
 
@@ -32,7 +33,7 @@ def test_the_register_holds_the_described_gauges_of_the_newest_list(lake):
     register_rain_gauges(lake, listed=[1, 2], described=[1], run_at="2024-08-13 17:30")
     register = lake.run(jobs.rain_gauge_refresh)
     assert rows(register, "obs_id", "etc_addr", "data_key") == [(2, None, at("2024-08-14"))]
-    copy, id_list = map(lake.warehouse.read, register_exports(RAIN_GAUGES))
+    copy, id_list = map(lake.warehouse.read, register_exports(RAINFALL.register))
     assert rows(copy) == rows(register)
     assert rows(id_list) == [(2,)]
 
@@ -54,7 +55,8 @@ def test_stages_nest_in_any_order_of_thresholds(lake):
 
 def test_severity_is_piecewise_linear_and_null_for_a_zero_divisor(lake):
     thresholds = {"kind": "level", "warn_level": 3.0, "danger_level": 5.0}
-    lake.add("gauges", {"obs_id": 1, "attn_level": 2.0}, {"obs_id": 2, "attn_level": 0.0}, **thresholds)
+    gauges = ({"obs_id": 1, "attn_level": 2.0}, {"obs_id": 2, "attn_level": 0.0})
+    lake.add("gauges", *gauges, **thresholds)
     levels = [-1.0, 2.0, 2.5, 3.0, 5.0, 15.0]
     add_readings(lake, 1, "water_level", {f"2024-08-0{n}": x for n, x in enumerate(levels, 1)})
     add_readings(lake, 2, "water_level", {"2024-08-01": 0.0})
@@ -65,7 +67,8 @@ def test_severity_is_piecewise_linear_and_null_for_a_zero_divisor(lake):
 def test_a_province_qualifies_by_its_raw_spelling_and_shows_by_its_standard_name(lake):
     addresses = ["Big a"] * 13 + ["B. a"] + ["Small a"] * 2 + ["Old a"] * 4
     made = ({"obs_id": n, "addr": addr} for n, addr in enumerate(addresses))
-    lake.add("gauges", *made, {"obs_id": 20, "addr": "Small", "rel_river": "brook"}, kind="rain", rel_river="river")
+    elsewhere = {"obs_id": 20, "addr": "Small", "rel_river": "brook"}
+    lake.add("gauges", *made, elsewhere, kind="rain", rel_river="river")
     aliases = [("B.", "Wrong"), ("B.", "Big"), ("Old", "New")]
     entries = ({"entry_no": n, "raw_sido": a, "region_name": b} for n, (a, b) in enumerate(aliases))
     lake.add("region_mappings", *entries, sheet="alias")
@@ -120,10 +123,12 @@ def test_a_backfill_leaves_days_outside_its_years(lake):
 
 def test_a_collection_run_sees_responses_up_to_its_time_and_can_load_years(lake):
     register_rain_gauges(lake, listed=[1], described=[1], run_at="2024-08-12 09:30")
-    lake.respond("rain_readings", rain_response(1, {"20231231": 2, "20240812": 5}), "2024-08-12 09:30")
+    with_last_year = rain_response(1, {"20231231": 2, "20240812": 5})
+    lake.respond("rain_readings", with_last_year, "2024-08-12 09:30")
     lake.respond("rain_readings", rain_response(1, {"20240812": 6}), "2024-08-12 17:30")
     morning = at("2024-08-12 10:00")
-    assert rows(lake.run(jobs.rainfall_collection_run, run_at=morning), "today", "diff") == [(5, None)]
+    month_only = lake.run(jobs.rainfall_collection_run, run_at=morning)
+    assert rows(month_only, "today", "diff") == [(5, None)]
     with_years = lake.run(jobs.rainfall_collection_run, run_at=morning, years=(2023, 2023))
     assert rows(with_years, "today", "diff") == [(5, 3)]
 

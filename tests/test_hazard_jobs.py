@@ -7,7 +7,8 @@ from hazardlake import jobs
 from hazardlake.errors import SourceFailedError
 from hazardlake.jobs.hazards import scorecard
 from hazardlake.jobs.hazards.earthquakes import CATALOG
-from tests.support import items_body, json_body, notices_body, rows, text_body, values
+from hazardlake.runs import RunRange
+from tests.support import at, items_body, json_body, notices_body, rows, text_body, values
 
 
 def counters(lake, *names: str) -> list[tuple]:
@@ -39,6 +40,16 @@ def test_each_job_sets_only_its_own_counter(lake):
     assert counters(lake, "equake", "typhoon", "dust") == [(0, 2, None)]
 
 
+def test_repeating_an_old_run_does_not_set_a_counter_back(lake):
+    list_typhoons(lake, 2, "2024-08-12")
+    list_typhoons(lake, 5, "2024-08-14")
+    list_quakes(lake, 3, "2024-08-13")
+    lake.run(jobs.typhoon_count)
+    lake.run(jobs.typhoon_count, runs=RunRange(until=at("2024-08-12")))
+    lake.run(jobs.earthquake_catalog_refresh)
+    assert counters(lake, "equake", "typhoon", "equake_at") == [(3, 5, at("2024-08-13"))]
+
+
 def test_a_week_is_counted_once_by_whichever_job_and_can_be_corrected(lake):
     list_indices(lake, "2024-01-04", "20231231", 2.5)
     list_indices(lake, "2024-08-01", "20240722", 2.5, 2.0, -2.5)
@@ -46,7 +57,8 @@ def test_a_week_is_counted_once_by_whichever_job_and_can_be_corrected(lake):
     list_indices(lake, "2024-08-08", "20240804", 3.0, 3.0)
     lake.run(jobs.disaster_scorecard)
     totals = lake.run(jobs.flood_drought_running_totals)
-    assert rows(totals, "year", "flood_added", "flood") == [(2023, 1, 1), (2024, 1, 1), (2024, 2, 3)]
+    floods = rows(totals, "year", "flood_added", "flood")
+    assert floods == [(2023, 1, 1), (2024, 1, 1), (2024, 2, 3)]
     assert counters(lake, "year", "flood", "drought") == [(2023, 1, 0), (2024, 3, 1)]
 
     list_indices(lake, "2024-08-08", "20240804", 1.0)
@@ -63,7 +75,9 @@ def test_a_failing_source_keeps_its_count_while_the_others_move_on(lake, monkeyp
 
     count_typhoons = scorecard.COUNTED_FEEDS["typhoons"]
     failure = F.raise_error(F.lit("unreadable file")).isNull()
-    monkeypatch.setitem(scorecard.COUNTED_FEEDS, "typhoons", lambda r: count_typhoons(r).where(failure))
+    monkeypatch.setitem(
+        scorecard.COUNTED_FEEDS, "typhoons", lambda landed: count_typhoons(landed).where(failure)
+    )
     with pytest.raises(SourceFailedError, match="typhoons"):
         lake.run(jobs.disaster_scorecard)
     assert counters(lake, "equake", "typhoon") == [(4, 2)]

@@ -47,8 +47,9 @@ def test_severity_quantiles_are_within_half_a_percent_of_rank(spark, sample_dir)
 
 def test_region_estimates_are_within_five_percent(lake):
     july = ({"reg_id": str(n), "tm_ef": at("2024-07-01")} for n in range(40_000))
-    august = ({"reg_id": str(n % 30_000 + 20_000), "tm_ef": at("2024-08-01")} for n in range(60_000))
-    lake.add("warning_history", *july, *august, {"reg_id": "", "tm_ef": at("2023-01-01")}, {}, wrn_id="W")
+    august = ({"reg_id": str(n), "tm_ef": at("2024-08-01")} for n in [*range(20_000, 50_000)] * 2)
+    nameless = {"reg_id": "", "tm_ef": at("2023-01-01")}
+    lake.add("warning_history", *july, *august, nameless, {}, wrn_id="W")
     assert rows(lake.query(jobs.approx_warned_regions).drop("wrn_id")) == [
         ("2023", 1, 1),
         ("2023-01", 1, 1),
@@ -130,12 +131,17 @@ def test_planted_spikes_are_faults_and_real_floods_are_not(lake, samples):
     lake.add("gauges", *gauges)
     lake.add("gauge_readings", *readings)
     known = {gauge["obs_id"] for gauge in gauges}
-    levels = {(r["obs_id"], r["obs_date"]): r for r in readings if r["water_level"] and r["obs_id"] in known}
+    measured = (r for r in readings if r["water_level"] and r["obs_id"] in known)
+    levels = {(r["obs_id"], r["obs_date"]): r for r in measured}
     chance = random.Random(1)
     planted = set(chance.sample(sorted(levels), 200))
     # Made-up sensor faults: a jump of two to six metres on a single day.
     spikes = (
-        {**levels[key], "water_level": levels[key]["water_level"] + chance.uniform(2, 6), "data_key": at("2025-01-01")}
+        {
+            **levels[key],
+            "water_level": levels[key]["water_level"] + chance.uniform(2, 6),
+            "data_key": at("2025-01-01"),
+        }
         for key in sorted(planted)
     )
     lake.add("gauge_readings", *spikes)
@@ -175,7 +181,8 @@ def test_few_distinct_climates_get_a_group_each_however_often_they_occur(lake, d
         for n, warmth in enumerate(warmths)
         for date in range(20240101, 20240101 + climate_groups.MIN_DAYS)
     )
-    lake.add("daily_observations", *observations, ta_min=Decimal(0), ta_max=Decimal(9), data_key=at("2024-08-01"))
+    common = {"ta_min": Decimal(0), "ta_max": Decimal(9), "data_key": at("2024-08-01")}
+    lake.add("daily_observations", *observations, **common)
     points = set(rows(lake.query(jobs.station_climate_groups), "warmth", "group_no"))
     assert len(points) == distinct
     assert {group for _, group in points} == set(range(min(distinct, 5)))
@@ -190,7 +197,8 @@ def test_most_held_out_messages_get_their_own_type(spark, samples):
 
 def test_suggestions_use_training_labels_only(lake):
     def poll(run_at: str, first_serial: int, *messages: tuple) -> None:
-        listed = [{"SN": n, "DST_SE_NM": a, "MSG_CN": b} for n, (a, b) in enumerate(messages, first_serial)]
+        numbered = enumerate(messages, first_serial)
+        listed = [{"SN": n, "DST_SE_NM": kind, "MSG_CN": text} for n, (kind, text) in numbered]
         lake.respond("emergency_messages", json_body(body=listed), run_at)
 
     # The messages are made up for this test.

@@ -39,7 +39,8 @@ def test_the_incoming_row_wins_ties_but_not_against_a_newer_one(spark):
     stored = spark.createDataFrame([(n, "stored", 5) for n in (1, 2, 3, 4)], schema)
     incoming = spark.createDataFrame([(n, "new", n + 3) for n in (1, 2, 3, 5)], schema)
     merged = keyed.upsert_newer(stored, incoming, ["id"], "version", "won")
-    assert values(merged.where("won"), "id") == values(merged.where("side = 'new'"), "id") == [2, 3, 5]
+    assert values(merged.where("won"), "id") == [2, 3, 5]
+    assert values(merged.where("side = 'new'"), "id") == [2, 3, 5]
     assert merged.count() == 5
 
 
@@ -53,7 +54,7 @@ def test_as_of_join_equals_brute_force_across_days(spark):
     asks, offers = events(80), events(30)
     schema = "key int, time timestamp_ntz, id int"
     joined = ordered.join_next(
-        spark.createDataFrame(asks, schema), spark.createDataFrame(offers, schema), ["key"], "time", "next"
+        *(spark.createDataFrame(side, schema) for side in (asks, offers)), ["key"], "time", "next"
     )
     expected = [
         (ask, min(((t, n) for k, t, n in offers if k == key and t >= time), default=(0, None))[1])
@@ -89,10 +90,12 @@ def test_snapshot_changes_equal_set_differences(spark):
 
 def test_stale_snapshots_are_those_a_running_maximum_drops(spark):
     chance = random.Random(3)
-    arrivals = [(1, START + timedelta(hours=5 * (n // 2 - chance.randrange(4))), n) for n in range(60)]
+    delays = (timedelta(hours=5 * (n // 2 - chance.randrange(4))) for n in range(60))
+    arrivals = [(1, START + delay, n) for n, delay in enumerate(delays)]
     frame = spark.createDataFrame(arrivals, "source int, time timestamp_ntz, arrival int")
     expected = [n for _, time, n in arrivals if all(time > other for _, other, _ in arrivals[:n])]
-    assert values(snapshots.without_stale(frame, ["source"], "time", "arrival"), "arrival") == expected
+    fresh = snapshots.without_stale(frame, ["source"], "time", "arrival")
+    assert values(fresh, "arrival") == expected
 
 
 def test_a_snapshot_replaces_an_older_or_equal_one_only(spark):

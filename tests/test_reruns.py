@@ -38,6 +38,7 @@ SPLITS = {
         "rainfall_readings_upsert",
         "warning_alert_digests",
         "warning_changes",
+        "warning_collection_run",
         "water_level_readings_upsert",
     ],
     "2024-08-14 07:00": ["short_range_catch_up"],
@@ -50,6 +51,7 @@ LOADS = [
     "flood_notice_archive",
     "medium_temperature_load",
     "medium_weather_load",
+    "observation_collection_run",
     "provider_forecast_load",
     "readings_year_backfill",
     "same_day_history_mart",
@@ -69,22 +71,30 @@ def table_sizes(warehouse: Warehouse) -> dict[str, int]:
     return {view: warehouse.spark.table(view).count() for view in warehouse.create_views()}
 
 
-@pytest.mark.parametrize(("name", "split"), [(n, at(t)) for t, names in SPLITS.items() for n in names])
-def test_two_runs_and_a_repeat_of_the_first_equal_one_run(spark, rough_dir, tmp_path, name, split):
-    early, late = RunRange(until=split), RunRange(since=split + timedelta(microseconds=1))
-    for runs in (early, late, early):
-        result = getattr(jobs, name)(spark, rough_dir, str(tmp_path), runs=runs)
-    assert_matches_sql(result, rough_dir, name)
+@pytest.mark.parametrize(
+    ("name", "split"), [(name, at(time)) for time, names in SPLITS.items() for name in names]
+)
+def test_two_runs_and_a_repeat_of_the_first_equal_one_run(side_by_side, rough_dir, name, split):
+    def check(lake, name, split):
+        early, late = RunRange(until=split), RunRange(since=split + timedelta(microseconds=1))
+        for runs in (early, late, early):
+            result = getattr(jobs, name)(lake.spark, rough_dir, lake.warehouse_dir, runs=runs)
+        assert_matches_sql(result, rough_dir, name)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", LOADS)
-def test_a_repeated_run_adds_nothing(spark, rough_dir, tmp_path, name):
-    sizes = []
-    for _ in range(2):
-        result = getattr(jobs, name)(spark, rough_dir, str(tmp_path))
-        sizes.append(table_sizes(Warehouse(spark, str(tmp_path))))
-    assert sizes[0] == sizes[1]
-    assert_matches_sql(result, rough_dir, name)
+def test_a_repeated_run_adds_nothing(side_by_side, rough_dir, name):
+    def check(lake, name):
+        sizes = []
+        for _ in range(2):
+            result = getattr(jobs, name)(lake.spark, rough_dir, lake.warehouse_dir)
+            sizes.append(table_sizes(lake.warehouse))
+        assert sizes[0] == sizes[1]
+        assert_matches_sql(result, rough_dir, name)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(

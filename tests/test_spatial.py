@@ -83,7 +83,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph_spread_over_tasks(s
 def test_clusters_equal_brute_force_also_at_the_pole_and_the_date_line(spark, any_sample_size):
     chance = random.Random(2)
     places = scatter(chance, 250, 36, 127, 130) + scatter(chance, 120, 36, 127, 3)
-    places += scatter(chance, 60, 0, 180, 60) + scatter(chance, 60, 89.8, 0, 50) + [(10.0, 10.0)] * 70
+    places += scatter(chance, 60, 0, 180, 60) + scatter(chance, 60, 89.8, 0, 50)
+    places += [(10.0, 10.0)] * 70
     points = [(*point, point[0] % 2) for point in numbered(places)]
     links = [(a[0], b[0]) for a, b in combinations(points, 2) if a[3] == b[3] and km(a, b) <= 15]
     found = clusters_of(spark, points, f"{PLACES}, day int", Closeness(15, same=["day"]))
@@ -104,10 +105,13 @@ def test_clusters_in_space_and_time_equal_brute_force(spark, any_sample_size):
     places = scatter(chance, 250, 36, 127, 60) + scatter(chance, 150, 36, 127, 2)
     events = [(*place, at("1969-06-01") + chance.randrange(200) * week / 2) for place in places]
     lone = at("2024-01-01")
-    events += [(0.0, 0.0, time) for time in (lone, lone + week, lone + 2 * week + timedelta(seconds=1))]
+    borderline = (lone, lone + week, lone + 2 * week + timedelta(seconds=1))
+    events += [(0.0, 0.0, time) for time in borderline]
     points = numbered(events)
     links = [
-        (a[0], b[0]) for a, b in combinations(points, 2) if abs(a[3] - b[3]) <= week and km(a, b) <= 20
+        (a[0], b[0])
+        for a, b in combinations(points, 2)
+        if abs(a[3] - b[3]) <= week and km(a, b) <= 20
     ]
     closeness = Closeness(20, time="time", max_gap=week)
     found = clusters_of(spark, points, f"{PLACES}, time timestamp_ntz", closeness)
@@ -130,4 +134,5 @@ def test_nearest_sites_equal_brute_force(spark, any_sample_size):
         spark.createDataFrame(seekers, PLACES), spark.createDataFrame(sites, PLACES), "id", 30
     )
     best = {seeker[0]: min((round(km(seeker, s), 3), s[0]) for s in sites) for seeker in seekers}
-    assert rows(found) == [(n, site, distance) for n, (distance, site) in best.items() if distance <= 30]
+    in_reach = [(n, site, distance) for n, (distance, site) in best.items() if distance <= 30]
+    assert rows(found) == in_reach

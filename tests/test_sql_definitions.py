@@ -5,7 +5,6 @@ import pytest
 from hazardlake import sql_definitions
 from hazardlake.cli import JOBS
 from hazardlake.errors import NoRowsError
-from hazardlake.session import session_setting
 from tests.roughen import fill_roughly
 from tests.support import Lake, assert_matches_sql, assert_same_rows
 
@@ -16,6 +15,7 @@ NEED_ROWS = {
     "medium_regions_merge",
     "medium_temperature_load",
     "medium_weather_load",
+    "observation_collection_run",
     "provider_comparison_mart",
     "provider_forecast_load",
     "same_day_history_mart",
@@ -31,30 +31,42 @@ def rough_dir(spark, samples, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(spark, samples, name):
-    source_dir = str(samples / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, source_dir), source_dir, name)
+def test_job_matches_its_sql(side_by_side, samples, name):
+    def check(lake, name):
+        source_dir = str(samples / "sf0.01")
+        assert_matches_sql(JOBS[name](lake.spark, source_dir), source_dir, name)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql_on_odd_rows_in_another_zone_without_broadcasts(spark, rough_dir, name):
-    with (
-        session_setting(spark, "spark.sql.session.timeZone", "America/Los_Angeles"),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
-        assert_matches_sql(JOBS[name](spark, rough_dir), rough_dir, name)
+def test_job_matches_its_sql_on_odd_rows_in_another_zone_without_broadcasts(
+    side_by_side, rough_dir, name
+):
+    def check(lake, name):
+        lake.spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        lake.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert_matches_sql(JOBS[name](lake.spark, rough_dir), rough_dir, name)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - NEED_ROWS))
-def test_empty_input_gives_no_rows(lake, name):
-    assert lake.query(JOBS[name]).collect() == []
+def test_empty_input_gives_no_rows(side_by_side, name):
+    def check(lake, name):
+        assert lake.query(JOBS[name]).collect() == []
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_ROWS))
-def test_job_that_needs_rows_fails_on_empty_input_and_publishes_nothing(lake, name):
-    with pytest.raises(NoRowsError):
-        lake.run(JOBS[name])
-    assert lake.warehouse.release.tables == {}
+def test_job_that_needs_rows_fails_on_empty_input_and_publishes_nothing(side_by_side, name):
+    def check(lake, name):
+        with pytest.raises(NoRowsError):
+            lake.run(JOBS[name])
+        assert lake.warehouse.release.tables == {}
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("other", [[(1, 0.5)], [(1, 0.5), (1, 0.5001)], [(1, 0.5), (1, None)]])

@@ -78,9 +78,12 @@ def test_a_late_message_alerts_once_and_requests_a_refresh(lake):
 
 
 def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(lake):
+    def served() -> list[int]:
+        return values(lake.warehouse.read(NEWEST), "ta") if lake.warehouse.exists(NEWEST) else []
+
     def wait_for(temperatures: list[int]) -> None:
         deadline = time.monotonic() + 60
-        while not (lake.warehouse.exists(NEWEST) and values(lake.warehouse.read(NEWEST), "ta") == temperatures):
+        while served() != temperatures:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 

@@ -71,7 +71,9 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(lake, frame):
         warehouse.replace(PARTS, frame(("a", 1, 1), ("b", 1, 1), ("b", 2, 1)))
         untouched = files_of(warehouse, "a")
         merged = warehouse.merge(
-            PARTS, frame(("b", 2, 9), ("c", 1, 9)), lambda old, new: upsert(old, new, ["part", "id"])
+            PARTS,
+            frame(("b", 2, 9), ("c", 1, 9)),
+            lambda old, new: upsert(old, new, ["part", "id"]),
         )
     assert merged.count == 2
     assert rows(merged.read()) == [("b", 1, 1), ("b", 2, 9), ("c", 1, 9)]
@@ -115,3 +117,27 @@ def test_without_a_root_each_warehouse_is_new_and_in_the_shared_folder(spark):
     first, second = Warehouse(spark), Warehouse(spark)
     assert first.root != second.root
     assert shared_folder(spark).removeprefix("file:") in first.root
+
+
+def test_many_appends_are_compacted_and_still_tell_their_own_rows(lake, frame, monkeypatch):
+    monkeypatch.setattr("hazardlake.storage.warehouse.MAX_PIECES", 3)
+    with lake.warehouse as warehouse:
+        warehouse.append(PARTS, frame(("z", 9, 0)))
+        untouched = files_of(warehouse, "z")
+        for number in range(4):
+            appended = warehouse.append(PARTS, frame(("a", number, 0)))
+    assert values(appended.read(), "id") == [3]
+    assert values(lake.warehouse.read(PARTS), "id") == [0, 1, 2, 3, 9]
+    assert len(files_of(lake.warehouse, "a")) == 2
+    assert files_of(lake.warehouse, "z") == untouched
+
+
+def test_a_folder_is_unused_once_no_partition_of_it_is_left(lake, frame):
+    with lake.warehouse as warehouse:
+        first = warehouse.replace(PARTS, frame(("a", 1, 1), ("b", 1, 1))).read().inputFiles()
+        warehouse.replace_folders(PARTS, frame(("a", 1, 2)))
+    assert lake.warehouse.unused_folders() == []
+    with lake.warehouse as warehouse:
+        warehouse.replace_folders(PARTS, frame(("b", 1, 2)))
+    (unused,) = lake.warehouse.unused_folders()
+    assert all(unused.removeprefix("file:") in file for file in first)

@@ -4,8 +4,8 @@ import random
 from datetime import timedelta
 
 from hazardlake import jobs
+from hazardlake.jobs.raw_layer import WARNING_HISTORY
 from hazardlake.functions.codes import WARNING_COMMANDS, WARNING_LEVELS
-from hazardlake.jobs.weather_warnings.history import HISTORY
 from hazardlake.runs import RunRange
 from tests.support import assert_matches_sql, at, day, rows, text_body, values
 
@@ -27,18 +27,19 @@ def test_a_second_fetch_of_a_day_replaces_the_first_and_not_the_other_way(lake):
     lake.respond("warning_log", text_body(bulletin("R")), "2024-08-13 18:00", "20240812")
     lake.run(jobs.warning_history_load)
     lake.run(jobs.warning_history_load, runs=RunRange(until=at("2024-08-13 09:00")))
-    assert values(lake.warehouse.read(HISTORY), "wrn_id") == ["호우"]
+    assert values(lake.warehouse.read(WARNING_HISTORY), "wrn_id") == ["호우"]
 
     lake.respond("warning_log", text_body(), "2024-08-14 09:00", "20240812")
     lake.run(jobs.warning_history_load)
-    assert rows(lake.warehouse.read(HISTORY)) == []
+    assert rows(lake.warehouse.read(WARNING_HISTORY)) == []
 
 
 def test_only_a_real_change_is_reported_and_an_empty_poll_lifts_nothing(lake):
     lake.respond("current_warnings", text_body(warning("경보")), "2024-08-14 12:00")
     lake.respond("current_warnings", text_body(warning()), "2024-08-14 00:00")
     lake.respond("current_warnings", text_body(), "2024-08-14 04:00")
-    lake.respond("current_warnings", text_body(warning(until="night"), warning()), "2024-08-14 08:00")
+    reworded = text_body(warning(until="night"), warning())
+    lake.respond("current_warnings", reworded, "2024-08-14 08:00")
     assert rows(lake.run(jobs.warning_changes), "run_at", "change", "wrn_lvl") == [
         (at("2024-08-14 00:00"), "issued", "주의보"),
         (at("2024-08-14 12:00"), "issued", "경보"),
@@ -68,7 +69,8 @@ def test_nothing_is_written_while_polls_bring_no_change(lake):
     first = ([("noon", at("2024-08-14 00:00"))], 1)
     assert poll(warning(), "2024-08-14 00:00") == first
     assert poll(warning(until="night"), "2024-08-14 04:00") == first
-    assert poll(warning("경보", "dawn"), "2024-08-14 08:00") == ([("dawn", at("2024-08-14 08:00"))], 2)
+    raised = poll(warning("경보", "dawn"), "2024-08-14 08:00")
+    assert raised == ([("dawn", at("2024-08-14 08:00"))], 2)
 
 
 def test_an_episode_runs_across_months_from_its_start_to_the_next_lift(lake):
@@ -81,7 +83,7 @@ def test_an_episode_runs_across_months_from_its_start_to_the_next_lift(lake):
         ("2024-08-01 03:00", "변경", "경보"),
         ("2024-08-01 06:00", "발표", "9"),
     ]
-    made = ({"tm_ef": at(t), "wrn_cmd": command, "wrn_lvl": level} for t, command, level in bulletins)
+    made = ({"tm_ef": at(t), "wrn_cmd": cmd, "wrn_lvl": level} for t, cmd, level in bulletins)
     lake.add("warning_history", *made, reg_id="R1", wrn_id="호우")
     assert rows(lake.query(jobs.warning_episodes), "started_at", "minutes", "top_level") == [
         (at("2024-06-30 23:00"), 60 + 31 * 24 * 60, "주의보"),
