@@ -39,15 +39,16 @@ def suggest_types(messages: DataFrame, first_day: date) -> DataFrame:
         )
     )
     training = messages.where("teaches").select(label.alias("type"), "content")
-    unknown = messages.where("NOT teaches")
+    # A digest stands for each text, which would otherwise be shuffled once for every word in it.
+    unknown = messages.where("NOT teaches").withColumn("text_id", F.sha2("content", 256))
 
     seen = _with_words(training, "type").groupBy("type", "word").count()
     vocabulary = seen.select(F.count_distinct("word")).scalar()
     frequencies = training.groupBy("type").agg(F.count("*").alias("messages"))
     types = seen.groupBy("type").agg(F.sum("count").alias("words")).join(frequencies, "type")
 
-    texts = _with_words(unknown.select("content").distinct(), "content")
-    known_words = texts.join(seen, "word", "left_semi").groupBy("content").count()
+    texts = _with_words(unknown.select("text_id", "content").distinct(), "text_id")
+    known_words = texts.join(seen, "word", "left_semi").groupBy("text_id").count()
     score = (
         F.log("messages")
         + F.col("evidence")
@@ -55,17 +56,17 @@ def suggest_types(messages: DataFrame, first_day: date) -> DataFrame:
     )
     predictions = (
         texts.join(seen, "word")
-        .groupBy("content", "type")
+        .groupBy("text_id", "type")
         .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
-        .join(known_words, "content")
+        .join(known_words, "text_id")
         .join(types, "type")
         .withColumn("score", F.round(score, 9))
-        .groupBy("content")
+        .groupBy("text_id")
         .agg(F.max_by("type", F.struct("score", "type")).alias("type"))
     )
     most_frequent = frequencies.select(F.max_by("type", F.struct("messages", "type"))).scalar()
     return (
-        unknown.join(predictions, "content", "left")
+        unknown.join(predictions, "text_id", "left")
         .withColumn("predicted_type", F.coalesce("type", most_frequent))
         .select("office_id", "sn", "disaster_type", "predicted_type")
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlake.functions.periods import day_of
+from hazardlake.functions.periods import start_of_hour
 
 
 def run_of_days(keys: Sequence[str], day: str) -> Column:
@@ -30,26 +30,25 @@ def with_least_later(
     """Add ``name``: the least ``value`` among the later rows of the same (non-null) key.
 
     With ``inclusive``, rows of the same time count as well; without it a key's times must be
-    distinct. A key is split by day: one window looks at the rest of the day, and another, over one
-    row per day, at the days after it. ``rows`` is read twice.
+    distinct. A key is split by hour: one window looks at the rest of the hour, and another, over
+    one row per hour, at the hours after it. ``rows`` is read twice.
     """
-    rows = rows.withColumn("_day", day_of(time))
-    same_day = Window.partitionBy(*keys, "_day").orderBy(F.desc(time))
+    rows = rows.withColumn("_hour", start_of_hour(F.col(time)))
+    without_own = (Window.unboundedPreceding, -1)
+    same_hour = Window.partitionBy(*keys, "_hour").orderBy(F.desc(time))
     if not inclusive:
-        same_day = same_day.rowsBetween(Window.unboundedPreceding, -1)
-    later_days = (
-        Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+        same_hour = same_hour.rowsBetween(*without_own)
+    later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(*without_own)
     carried = (
-        rows.groupBy(*keys, "_day")
+        rows.groupBy(*keys, "_hour")
         .agg(F.min(value).alias("_least"))
-        .select(*keys, "_day", F.min("_least").over(later_days).alias("_carried"))
+        .select(*keys, "_hour", F.min("_least").over(later_hours).alias("_carried"))
     )
     return (
-        rows.withColumn(name, F.min(value).over(same_day))
-        .join(carried, [*keys, "_day"])
+        rows.withColumn(name, F.min(value).over(same_hour))
+        .join(carried, [*keys, "_hour"])
         .withColumn(name, F.least(name, "_carried"))
-        .drop("_day", "_carried")
+        .drop("_hour", "_carried")
     )
 
 

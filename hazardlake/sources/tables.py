@@ -67,7 +67,11 @@ def _with_finite_doubles(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Source:
-    """A folder of input tables, each one Parquet file or a folder of them. It is only read."""
+    """A folder of input tables, each one Parquet file or a folder of them. It is only read.
+
+    A table may be partitioned by its own columns. For ``feed_responses``, folders by ``feed`` let
+    every job skip the bodies of the other feeds.
+    """
 
     spark: SparkSession
     folder: str
@@ -79,7 +83,7 @@ class Source:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The same table as a stream of its files, oldest first."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("basePath", self.folder)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but takes a pattern that matches one.

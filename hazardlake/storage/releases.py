@@ -11,6 +11,7 @@ import uuid
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 class Files:
@@ -64,6 +65,20 @@ class Content:
     csv_separator: str | None
     paths: list[str]
 
+    def struct_type(self) -> StructType:
+        """The table's columns."""
+        return StructType.fromJson(json.loads(self.schema))
+
+    def as_query(self, table_dir: str) -> str:
+        """Spark SQL that reads this version of a Parquet table in any session."""
+        types = [(column.name, column.dataType.simpleString()) for column in self.struct_type()]
+        if not self.paths:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types)
+            return f"SELECT {nulls} WHERE false"
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types)
+        folders = f"{table_dir}/{{{','.join(self.paths)}}}"
+        return f"SELECT {columns} FROM parquet.`{folders}` WITH (basePath = '{table_dir}')"
+
 
 @dataclass(frozen=True)
 class Release:

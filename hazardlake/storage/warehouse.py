@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections import Counter
@@ -13,7 +12,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hazardlake.errors import ConcurrentWriteError, NoRowsError
 from hazardlake.operators.keyed import absent_from, present_in
@@ -24,6 +22,9 @@ from hazardlake.storage.releases import Content, Files, Release, latest_release,
 
 log = logging.getLogger(__name__)
 
+# The session setting that names a catalog database, and the layers that get a view in it.
+DATABASE_SETTING = "spark.hazardlake.database"
+SERVED_LAYERS = ("mart/", "live/")
 # A partition that appends have cut into this many folders is rewritten as one.
 MAX_PIECES = 32
 
@@ -72,7 +73,8 @@ class Warehouse:
     visible to the job at once; others see all of them when the block ends, or none if it fails.
     No file is ever overwritten or removed, so a running reader keeps its version.
 
-    Without a ``root`` the warehouse is a new, empty one in the cluster's shared folder.
+    Without a ``root`` the warehouse is a new, empty one in the cluster's shared folder. If the
+    session sets ``spark.hazardlake.database``, marts are also published as views in that database.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -100,6 +102,8 @@ class Warehouse:
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
         if error_type is None and self._changed:
             self._publish()
+            if database := self.spark.conf.get(DATABASE_SETTING, None):
+                self._update_catalog(database)
         self._changed, self._figures = {}, {}
 
     def exists(self, table: Table) -> bool:
@@ -252,7 +256,7 @@ class Warehouse:
         return _paths_named_by(folders, paths)
 
     def _load(self, name: str, content: Content, levels: Sequence[str] = ()) -> DataFrame:
-        schema = StructType.fromJson(json.loads(content.schema))
+        schema = content.struct_type()
         columns = list(dict.fromkeys([*schema.names, *levels]))
         for level in (_WRITE, *content.folder_names):
             if level not in schema.names:
@@ -301,6 +305,12 @@ class Warehouse:
         self._load(name, content, content.folder_names).createOrReplaceTempView(view)
         return view
 
+    def _update_catalog(self, database: str) -> None:
+        for name, content in self._changed.items():
+            if name.startswith(SERVED_LAYERS):
+                view, query = name.replace("/", "_"), content.as_query(f"{self.root}/{name}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query}")
+
     def _publish(self) -> None:
         """Publish on top of whatever other jobs have published, unless they changed our tables."""
         newest = self.release

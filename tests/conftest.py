@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -13,12 +13,14 @@ from hazardlake.session import build_session, shared_folder
 from tests.support import Lake
 
 _OUTCOME = pytest.StashKey[Future]()
+_READ_ONLY_FIXTURES = ("samples", "sample_dir", "rough_dir", "frame")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "8g",
         # Thousands of tiny queries never repay large memory pages or the optimising compiler.
         "spark.buffer.pageSize": "2m",
@@ -40,25 +42,44 @@ def samples() -> Path:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    """Empty input tables and an empty warehouse."""
-    return Lake(spark, tmp_path)
+    """Empty input tables and an empty warehouse, with a session of their own."""
+    return Lake(spark.newSession(), tmp_path)
 
 
-@pytest.fixture
-def side_by_side(request, spark, tmp_path_factory) -> Callable[[Callable[..., None]], None]:
-    """Run ``check(lake, **parameters)`` for all selected cases of a test, several at a time.
+@pytest.fixture(autouse=True)
+def side_by_side(request) -> None:
+    """Run a module's self-contained tests several at a time, when the first of them is due.
 
-    A job on small input leaves most cores idle. So the first case runs the checks of all, each with
-    its own session and folders, and every case then reports its own outcome.
+    A job on small input leaves most cores idle. Each of these tests gets its own session and
+    folders, and reports its own outcome when its turn comes.
     """
-
-    def run(check: Callable[..., None]) -> None:
-        if _OUTCOME not in request.node.stash:
-            cases = [item for item in request.session.items if item.function is request.function]
-            with ThreadPoolExecutor(max_workers=5) as pool:
-                for case in cases:
-                    own_lake = Lake(spark.newSession(), tmp_path_factory.mktemp("case"))
-                    case.stash[_OUTCOME] = pool.submit(check, own_lake, **case.callspec.params)
-        request.node.stash[_OUTCOME].result()
-
-    return run
+    if _OUTCOME in request.node.stash or not _is_self_contained(request.node):
+        return
+    session, folders = map(request.getfixturevalue, ("spark", "tmp_path_factory"))
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for test in filter(_is_self_contained, tests):
+            own = Lake(session.newSession(), folders.mktemp("lake"))
+            given = {"spark": own.spark, "lake": own, **_parameters(test)}
+            arguments = [
+                given[name] if name in given else request.getfixturevalue(name)
+                for name in signature(test.function).parameters
+            ]
+            test.stash[_OUTCOME] = pool.submit(test.function, *arguments)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Raise the failure, if any, of a test that has already run; leave all others to pytest."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _parameters(test: pytest.Function) -> dict[str, object]:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
+
+def _is_self_contained(test: pytest.Function) -> bool:
+    fixtures = signature(test.function).parameters.keys() - _parameters(test).keys()
+    return bool(fixtures) and fixtures <= {"spark", "lake", *_READ_ONLY_FIXTURES}

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazardlake.operators import keyed, ordered, snapshots
@@ -44,11 +45,12 @@ def test_the_incoming_row_wins_ties_but_not_against_a_newer_one(spark):
     assert merged.count() == 5
 
 
-def test_as_of_join_equals_brute_force_across_days(spark):
+@pytest.mark.parametrize("step", [timedelta(hours=6), timedelta(minutes=15)])
+def test_as_of_join_equals_brute_force(spark, step):
     chance = random.Random(1)
 
     def events(count: int) -> list[tuple]:
-        times = (START + timedelta(hours=6 * chance.randrange(40)) for _ in range(count))
+        times = (START + step * chance.randrange(40) for _ in range(count))
         return [(chance.randrange(3), time, n) for n, time in enumerate(times)]
 
     asks, offers = events(80), events(30)
@@ -63,9 +65,10 @@ def test_as_of_join_equals_brute_force_across_days(spark):
     assert rows(joined.select("id", F.col("next.id").alias("offer"))) == expected
 
 
-def test_snapshot_changes_equal_set_differences(spark):
+@pytest.mark.parametrize("step", [timedelta(hours=9), timedelta(minutes=25)])
+def test_snapshot_changes_equal_set_differences(spark, step):
     chance = random.Random(2)
-    times = [START + timedelta(hours=9 * n) for n in range(12)]
+    times = [START + step * n for n in range(12)]
     series = {
         (source, time): chance.choices([None, "a", "b", "c"], k=3)
         for source in (1, 2)
@@ -81,16 +84,17 @@ def test_snapshot_changes_equal_set_differences(spark):
     )
     expected = set()
     for (source, time), items in series.items():
-        before = set(series.get((source, time - timedelta(hours=9)), []))
+        before = set(series.get((source, time - step), []))
         if (source, time) != (1, START):
             expected |= {(source, time, item, item in items) for item in before ^ set(items)}
     assert set(rows(changes)) == expected
     assert changes.count() == len(expected)
 
 
-def test_stale_snapshots_are_those_a_running_maximum_drops(spark):
+@pytest.mark.parametrize("step", [timedelta(hours=5), timedelta(minutes=12)])
+def test_stale_snapshots_are_those_a_running_maximum_drops(spark, step):
     chance = random.Random(3)
-    delays = (timedelta(hours=5 * (n // 2 - chance.randrange(4))) for n in range(60))
+    delays = (step * (n // 2 - chance.randrange(4)) for n in range(60))
     arrivals = [(1, START + delay, n) for n, delay in enumerate(delays)]
     frame = spark.createDataFrame(arrivals, "source int, time timestamp_ntz, arrival int")
     expected = [n for _, time, n in arrivals if all(time > other for _, other, _ in arrivals[:n])]

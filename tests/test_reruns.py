@@ -74,27 +74,21 @@ def table_sizes(warehouse: Warehouse) -> dict[str, int]:
 @pytest.mark.parametrize(
     ("name", "split"), [(name, at(time)) for time, names in SPLITS.items() for name in names]
 )
-def test_two_runs_and_a_repeat_of_the_first_equal_one_run(side_by_side, rough_dir, name, split):
-    def check(lake, name, split):
-        early, late = RunRange(until=split), RunRange(since=split + timedelta(microseconds=1))
-        for runs in (early, late, early):
-            result = getattr(jobs, name)(lake.spark, rough_dir, lake.warehouse_dir, runs=runs)
-        assert_matches_sql(result, rough_dir, name)
-
-    side_by_side(check)
+def test_two_runs_and_a_repeat_of_the_first_equal_one_run(lake, rough_dir, name, split):
+    early, late = RunRange(until=split), RunRange(since=split + timedelta(microseconds=1))
+    for runs in (early, late, early):
+        result = getattr(jobs, name)(lake.spark, rough_dir, lake.warehouse_dir, runs=runs)
+    assert_matches_sql(result, rough_dir, name)
 
 
 @pytest.mark.parametrize("name", LOADS)
-def test_a_repeated_run_adds_nothing(side_by_side, rough_dir, name):
-    def check(lake, name):
-        sizes = []
-        for _ in range(2):
-            result = getattr(jobs, name)(lake.spark, rough_dir, lake.warehouse_dir)
-            sizes.append(table_sizes(lake.warehouse))
-        assert sizes[0] == sizes[1]
-        assert_matches_sql(result, rough_dir, name)
-
-    side_by_side(check)
+def test_a_repeated_run_adds_nothing(lake, rough_dir, name):
+    sizes = []
+    for _ in range(2):
+        result = getattr(jobs, name)(lake.spark, rough_dir, lake.warehouse_dir)
+        sizes.append(table_sizes(lake.warehouse))
+    assert sizes[0] == sizes[1]
+    assert_matches_sql(result, rough_dir, name)
 
 
 @pytest.mark.parametrize(

@@ -31,42 +31,28 @@ def rough_dir(spark, samples, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(side_by_side, samples, name):
-    def check(lake, name):
-        source_dir = str(samples / "sf0.01")
-        assert_matches_sql(JOBS[name](lake.spark, source_dir), source_dir, name)
-
-    side_by_side(check)
+def test_job_matches_its_sql(lake, samples, name):
+    source_dir = str(samples / "sf0.01")
+    assert_matches_sql(JOBS[name](lake.spark, source_dir), source_dir, name)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql_on_odd_rows_in_another_zone_without_broadcasts(
-    side_by_side, rough_dir, name
-):
-    def check(lake, name):
-        lake.spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        lake.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert_matches_sql(JOBS[name](lake.spark, rough_dir), rough_dir, name)
-
-    side_by_side(check)
+def test_job_matches_its_sql_on_odd_rows_in_another_zone_without_broadcasts(lake, rough_dir, name):
+    lake.spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    lake.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(JOBS[name](lake.spark, rough_dir), rough_dir, name)
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - NEED_ROWS))
-def test_empty_input_gives_no_rows(side_by_side, name):
-    def check(lake, name):
-        assert lake.query(JOBS[name]).collect() == []
-
-    side_by_side(check)
+def test_empty_input_gives_no_rows(lake, name):
+    assert lake.query(JOBS[name]).collect() == []
 
 
 @pytest.mark.parametrize("name", sorted(NEED_ROWS))
-def test_job_that_needs_rows_fails_on_empty_input_and_publishes_nothing(side_by_side, name):
-    def check(lake, name):
-        with pytest.raises(NoRowsError):
-            lake.run(JOBS[name])
-        assert lake.warehouse.release.tables == {}
-
-    side_by_side(check)
+def test_job_that_needs_rows_fails_on_empty_input_and_publishes_nothing(lake, name):
+    with pytest.raises(NoRowsError):
+        lake.run(JOBS[name])
+    assert lake.warehouse.release.tables == {}
 
 
 @pytest.mark.parametrize("other", [[(1, 0.5)], [(1, 0.5), (1, 0.5001)], [(1, 0.5), (1, None)]])

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazardlake import streaming
+from hazardlake import jobs, streaming
 from hazardlake.storage import Warehouse
 from hazardlake.streaming.alerts import REFRESH_REQUESTS
 from hazardlake.streaming.forecasts import NEWEST
@@ -51,6 +51,14 @@ def test_batches_and_a_replay_do_not_change_the_result(lake, samples, monkeypatc
     assert_matches_sql(lake.run(job, pace=FILE_BY_FILE), lake.source_dir, name)
 
 
+def test_an_input_table_may_be_partitioned(lake, samples):
+    sample_dir, source_dir = samples / "sf0.001", f"{lake.source_dir}/partitioned"
+    responses = lake.spark.read.parquet(str(sample_dir / "feed_responses.parquet"))
+    responses.write.partitionBy("feed").parquet(f"{source_dir}/feed_responses.parquet")
+    for job in (streaming.stream_flood_alerts, jobs.flood_alerts, jobs.response_validation):
+        assert_matches_sql(job(lake.spark, source_dir), sample_dir, job.__name__)
+
+
 def test_a_correction_takes_a_count_back_and_a_late_original_does_not_restore_it(lake):
     def deliver(level: float | None, loaded: str) -> list[tuple]:
         reading = {"obs_id": 1, "obs_date": day("2024-08-01"), "data_key": at(loaded)}

@@ -8,6 +8,7 @@ from hazardlake.errors import ConcurrentWriteError
 from hazardlake.operators.keyed import upsert
 from hazardlake.session import shared_folder
 from hazardlake.storage import Folder, Table, Warehouse
+from hazardlake.storage.warehouse import DATABASE_SETTING
 from tests.support import rows, values
 
 FLAT = Table("mart/flat")
@@ -141,3 +142,15 @@ def test_a_folder_is_unused_once_no_partition_of_it_is_left(lake, frame):
         warehouse.replace_folders(PARTS, frame(("b", 1, 2)))
     (unused,) = lake.warehouse.unused_folders()
     assert all(unused.removeprefix("file:") in file for file in first)
+
+
+def test_a_catalog_view_follows_a_mart_for_other_sessions(lake, frame):
+    mart, dashboard = Table("mart/parts", PARTS.folders), lake.spark.newSession()
+    lake.spark.sql(f"CREATE DATABASE served LOCATION '{lake.warehouse_dir}/_catalog'")
+    lake.spark.conf.set(DATABASE_SETTING, "served")
+    expected = []
+    for added in ([], [("a", 1, 1)], [("a", 2, 2), ("b", 3, 3)]):
+        with lake.warehouse as warehouse:
+            warehouse.append(mart, frame(*added))
+        expected += added
+        assert rows(dashboard.table("served.mart_parts")) == expected
