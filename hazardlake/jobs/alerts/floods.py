@@ -16,20 +16,19 @@ from hazardlake.runs import ALL_RUNS, RunRange
 from hazardlake.session import in_parallel
 from hazardlake.sources import json_feeds
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse, by_day
+from hazardlake.storage import Folder, Table, Warehouse, by_day, by_digits
 
 FEED = "flood_notices"
 SIGHTINGS = Table("state/flood_first_sightings", BY_RUN_DATE)
 ARCHIVED_DAYS = Table("state/flood_archived_days")
+# The folder takes as much of an issuer's name as any file system allows; the rows hold all of it.
 ARCHIVE = Table(
     "export/flood_notices",
-    (Folder("issue_day", "issue_day"), Folder("issuer_file", "issuer_file")),
+    (*by_digits("day", "issue_day", 8), Folder("issuer", "issuer_file", "left({}, 60)")),
     csv_separator=",",
 )
 OUTBOX = Table("outbox/flood_alerts", by_day("run_date", "sent_at"))
-LEDGER = Table(
-    "state/flood_alert_ledger", (Folder("month", "ancdt", "regexp_extract({}, '^[0-9]{{6}}', 0)"),)
-)
+LEDGER = Table("state/flood_alert_ledger", by_digits("month", "ancdt", 6))
 
 
 def _resume_from(warehouse: Warehouse, polled_days: DataFrame) -> RunRange:
@@ -69,7 +68,8 @@ def flood_notice_archive(
         after = warehouse.read(SIGHTINGS)
         archive = floods.archive_rows(after)
         touched = floods.archive_rows(before.unionByName(after).where(redone)).select(*files)
-        warehouse.replace_keys(ARCHIVE, present_in(archive, touched, files), touched)
+        as_read_from_csv = touched.replace("", None)
+        warehouse.replace_keys(ARCHIVE, present_in(archive, touched, files), as_read_from_csv)
     return archive
 
 

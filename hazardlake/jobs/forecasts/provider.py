@@ -12,10 +12,10 @@ from hazardlake.session import in_parallel
 from hazardlake.sources import json_feeds
 from hazardlake.sources.responses import REQUEST
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse, Written
+from hazardlake.storage import Table, Warehouse, Written, by_digits
 
 PROVIDER_FORECASTS = Table("raw/provider_forecasts", BY_RUN_DATE)
-COMPARISON = Table("mart/provider_comparison", (Folder("month", "tm_ef", "left({}, 6)"),))
+COMPARISON = Table("mart/provider_comparison", by_digits("month", "tm_ef", 6))
 
 
 def _load(warehouse: Warehouse, source: Source, runs: RunRange) -> Written:
@@ -58,7 +58,7 @@ def provider_comparison_mart(
         loaded, issued = in_parallel(spark, lambda: _load(warehouse, raw.source, runs), temps.count)
         covered = warehouse.read(PROVIDER_FORECASTS).select("reg_id").distinct()
         forecasts = medium_range.compared_forecasts(
-            loaded.read(), temps.join(covered, "reg_id", "left_semi"), raw.medium_weather()
+            loaded.read(), temps, raw.medium_weather(), covered
         )
         warehouse.reduce_into(COMPARISON, forecasts, medium_range.newest_compared).required()
         warehouse.report(COMPARISON.name, rows_read=loaded.count + issued)

@@ -10,10 +10,10 @@ from hazardlake.plans import intake
 from hazardlake.runs import ALL_RUNS, RunRange
 from hazardlake.sources.responses import FEEDS, REQUEST
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse
+from hazardlake.storage import Folder, Table, Warehouse, by_month
 
 ACCEPTED = Table("intake/accepted", (Folder("feed", "feed"), *BY_RUN_DATE))
-QUARANTINE = Table("intake/quarantine", (Folder("verdict", "verdict"),))
+QUARANTINE = Table("intake/quarantine", by_month("run_at"))
 
 
 def response_validation(

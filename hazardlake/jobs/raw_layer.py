@@ -15,7 +15,7 @@ from hazardlake.plans.readings import READING_KEY, current_readings_of
 from hazardlake.plans.short_range import still_valid
 from hazardlake.sources.responses import last_records
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse, by_day, by_month, by_time
+from hazardlake.storage import Folder, Table, Warehouse, by_day, by_digits, by_month, by_time
 
 BY_RUN_DATE = by_day("run_date", "run_at")
 BY_RUN_HOUR = by_time("run_at", year="yyyy", month="MM", day="dd", hour="HH")
@@ -33,7 +33,7 @@ SHORT_FORECASTS = Table("raw/short_forecasts", BY_RUN_HOUR)
 MEDIUM_TEMPS = Table("raw/medium_temps", _by_issue("tm_fc"))
 MEDIUM_WEATHER = Table("raw/medium_weather", _by_issue("tm_st"))
 OBSERVATIONS = Table("raw/daily_observations", (Folder("obs_date", "tm_id"), *BY_RUN_DATE))
-WARNING_HISTORY = Table("raw/warning_history", (Folder("requested_day", "subject"),))
+WARNING_HISTORY = Table("raw/warning_history", by_digits("requested_day", "subject", 8))
 # These take the place of the stored table, which their first merge carries over.
 MEDIUM_REGIONS = Table("raw/medium_regions")
 STATIONS = Table("raw/weather_stations")

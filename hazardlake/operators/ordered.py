@@ -19,39 +19,69 @@ def run_of_days(keys: Sequence[str], day: str) -> Column:
     return F.date_sub(day, F.row_number().over(Window.partitionBy(*keys).orderBy(day)))
 
 
-def with_least_later(
+def _with_running_extreme(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    value: Column | str,
     name: str,
+    *,
+    backwards: bool,
     inclusive: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the least ``value`` among the later rows of the same (non-null) key.
+    """Replace the column ``name`` by its greatest earlier value, or ``backwards`` its least later.
 
-    With ``inclusive``, rows of the same time count as well; without it a key's times must be
-    distinct. A key is split by hour: one window looks at the rest of the hour, and another, over
-    one row per hour, at the hours after it. ``rows`` is read twice.
+    A key is split by hour: one window looks along the row's own hour, and another, over one row per
+    hour, along all the others. ``rows`` is read twice.
     """
+    order, extreme, either = (F.desc, F.min, F.least) if backwards else (F.asc, F.max, F.greatest)
     rows = rows.withColumn("_hour", start_of_hour(F.col(time)))
     without_own = (Window.unboundedPreceding, -1)
-    same_hour = Window.partitionBy(*keys, "_hour").orderBy(F.desc(time))
+    own_hour = Window.partitionBy(*keys, "_hour").orderBy(order(time))
     if not inclusive:
-        same_hour = same_hour.rowsBetween(*without_own)
-    later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(*without_own)
+        own_hour = own_hour.orderBy(order(time), order(name)).rowsBetween(*without_own)
+    other_hours = Window.partitionBy(*keys).orderBy(order("_hour")).rowsBetween(*without_own)
     carried = (
         rows.groupBy(*keys, "_hour")
-        .agg(F.min(value).alias("_least"))
-        .select(*keys, "_hour", F.min("_least").over(later_hours).alias("_carried"))
+        .agg(extreme(name).alias(name))
+        .select(*keys, "_hour", extreme(name).over(other_hours).alias("_carried"))
     )
     return (
-        rows.withColumn(name, F.min(value).over(same_hour))
+        rows.withColumn(name, extreme(name).over(own_hour))
         .join(carried, [*keys, "_hour"])
-        .withColumn(name, F.least(name, "_carried"))
+        .withColumn(name, either(name, "_carried"))
         .drop("_hour", "_carried")
     )
 
 
+def with_least_later(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: Column,
+    name: str,
+    inclusive: bool = False,
+) -> DataFrame:
+    """Add ``name``: the least ``value`` among the later rows of the same (non-null) key.
+
+    With ``inclusive``, rows of the same time count as well; without it a key's times must be
+    distinct.
+    """
+    marked = rows.withColumn(name, value)
+    return _with_running_extreme(marked, keys, time, name, backwards=True, inclusive=inclusive)
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str
+) -> DataFrame:
+    """Add ``name``: the ``column`` of the preceding row of the same (non-null) key, like ``lag``.
+
+    ``order`` is a time, followed by the columns that tell rows of the same time apart.
+    """
+    marked = rows.withColumn(name, F.struct(*order, column))
+    earlier = _with_running_extreme(marked, keys, order[0], name, backwards=False)
+    return earlier.withColumn(name, F.col(name)[column])
+
+
 def join_next(
     rows: DataFrame, candidates: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:
@@ -64,7 +94,7 @@ def join_next(
     offered = candidates.select(*keys, time, F.struct(time, *others).alias("_candidate"))
     line = rows.unionByName(offered, allowMissingColumns=True)
     return (
-        with_least_later(line, keys, time, "_candidate", name, inclusive=True)
+        with_least_later(line, keys, time, F.col("_candidate"), name, inclusive=True)
         .where(F.col("_candidate").isNull())
         .select(*rows.columns, name)
     )

@@ -46,7 +46,7 @@ def without_stale(rows: DataFrame, keys: Sequence[str], time: str, arrival: str)
     ``arrival`` identifies a snapshot and rises in the order of arrival.
     """
     firsts = rows.groupBy(*keys, time).agg(F.min(arrival).alias(arrival))
-    fresh = with_least_later(firsts, keys, time, arrival, "_overtaker").where(
+    fresh = with_least_later(firsts, keys, time, F.col(arrival), "_overtaker").where(
         F.col("_overtaker").isNull() | (F.col(arrival) < F.col("_overtaker"))
     )
     return rows.join(fresh.select(arrival), arrival, "left_semi").select(*rows.columns)
@@ -68,7 +68,8 @@ def snapshot_changes(
     series = rows.select(*columns, F.col(time).alias("_own")).unionByName(
         baseline.select(*columns), allowMissingColumns=True
     )
-    polls = with_least_later(series.select(*keys, time).distinct(), keys, time, time, "_next")
+    times = series.select(*keys, time).distinct()
+    polls = with_least_later(times, keys, time, F.col(time), "_next")
     return (
         series.join(polls, [*keys, time])
         .select(*keys, *compared, F.posexplode(F.array("_own", "_next")).alias("_side", time))

@@ -1,16 +1,14 @@
-"""Emergency text messages. Each poll of an office lists the messages of its day so far.
-
-Windows here hold the polls of one office on one day, one row per poll.
-"""
+"""Emergency text messages. Each poll of an office lists the messages of its day so far."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.messages import EMERGENCY_ALERT, render
 from hazardlake.functions.periods import day_of
 from hazardlake.operators.keyed import first_per_key
+from hazardlake.operators.ordered import with_previous
 from hazardlake.operators.snapshots import newer_than
 from hazardlake.sources import json_feeds
 from hazardlake.sources.responses import ARRIVAL_ORDER, RESPONSE_ORDER, latest_responses
@@ -39,8 +37,9 @@ def polls(responses: DataFrame) -> DataFrame:
 
 
 def _with_previous_count(poll_rows: DataFrame) -> DataFrame:
-    same_day = Window.partitionBy(*OFFICE_DAY).orderBy(*RESPONSE_ORDER)
-    return poll_rows.withColumn("previous_count", F.lag("message_count", 1, 0).over(same_day))
+    return with_previous(
+        poll_rows, OFFICE_DAY, RESPONSE_ORDER, "message_count", "previous_count"
+    ).fillna({"previous_count": 0})
 
 
 def _numbered(poll_rows: DataFrame, *kept: str) -> DataFrame:

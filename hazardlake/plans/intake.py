@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlake.functions.periods import day_of
+from hazardlake.functions.periods import day_of, start_of_hour
 from hazardlake.operators.ordered import with_least_later
 from hazardlake.session import checkpointed
 from hazardlake.sources.responses import REQUEST, response_fault
@@ -14,8 +14,8 @@ from hazardlake.sources.responses import REQUEST, response_fault
 def latest_landings(responses: DataFrame) -> DataFrame:
     """Per feed and office: the latest accepted response, and the runs that failed after it.
 
-    Responses are reduced to requests, runs and then days, so the windows see an office's runs of
-    one day, and one row for each of its days.
+    Responses are reduced to requests, runs and then hours, so the windows see an office's runs of
+    one hour, and one row for each of its hours.
     """
     source = ["feed", "office_id"]
     accepted_id = F.max(F.when(response_fault().isNull(), F.col("response_id")))
@@ -32,9 +32,9 @@ def latest_landings(responses: DataFrame) -> DataFrame:
             (F.col("accepted") == 0).cast("bigint").alias("failed"),
         )
     )
-    days = _fold_runs(runs.withColumn("day", day_of("at")), [*source, "day"])
+    hourly = _fold_runs(runs.withColumn("hour", start_of_hour(F.col("at"))), [*source, "hour"])
     dated = F.date_format(day_of("latest.run_at"), "/yyyy/MM/dd")
-    return _fold_runs(days, source).select(
+    return _fold_runs(hourly, source).select(
         *source,
         "latest.response_id",
         "latest.run_at",

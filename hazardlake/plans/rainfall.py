@@ -38,12 +38,13 @@ def local_summary(
     readings: DataFrame, gauges: DataFrame, aliases: DataFrame, codes: DataFrame
 ) -> DataFrame:
     """Mean rainfall per day, basin and province, with the province's map code."""
-    means = (
-        readings.join(reporting_gauges(gauges, aliases), "obs_id")
-        .groupBy("obs_date", *_AREA)
+    coded = provinces.with_map_code(reporting_gauges(gauges, aliases), "sido", codes, "iso_code")
+    return (
+        readings.join(coded, "obs_id")
+        .groupBy("obs_date", *_AREA, "iso_code")
         .agg(F.avg("rainfall").alias("avg_rainfall"))
+        .select("obs_date", *_AREA, "avg_rainfall", "iso_code")
     )
-    return provinces.with_map_code(means, "sido", codes, "iso_code")
 
 
 def _two_decimals(mean: str) -> Column:

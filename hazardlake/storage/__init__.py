@@ -1,6 +1,6 @@
 """Where jobs write: plain Parquet and CSV folders that are published all at once."""
 
-from hazardlake.storage.layout import Folder, Table, by_day, by_month, by_time
+from hazardlake.storage.layout import Folder, Table, by_day, by_digits, by_month, by_time
 from hazardlake.storage.warehouse import Warehouse, Written
 
-__all__ = ["Folder", "Table", "Warehouse", "Written", "by_day", "by_month", "by_time"]
+__all__ = ["Folder", "Table", "Warehouse", "Written", "by_day", "by_digits", "by_month", "by_time"]

@@ -41,6 +41,11 @@ def by_month(column: str) -> tuple[Folder, ...]:
     return by_time(column, month="yyyyMM")
 
 
+def by_digits(name: str, column: str, count: int) -> tuple[Folder, ...]:
+    """One folder per value of a text's first digits, and one for all texts that begin otherwise."""
+    return (Folder(name, column, f"regexp_extract({{}}, '^{'[0-9]' * count}', 0)"),)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table named ``layer/name``. It is Parquet, or quoted CSV if it has a separator."""

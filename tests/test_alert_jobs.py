@@ -38,6 +38,13 @@ def test_a_resumed_archive_equals_an_unbroken_one(lake, last_run):
     assert ("20240810", "강_댐_통제소") in rows(files, "issue_day", "issuer_file")
 
 
+def test_notices_with_an_empty_or_overlong_issuer_are_filed_once(lake):
+    poll_floods(lake, "2024-08-10 11:00", notice(1, ancnm=""), notice(2, "soon", ancnm="강" * 300))
+    for _ in range(2):
+        assert values(lake.run(jobs.flood_notice_archive), "ancnm") == ["", "강" * 300]
+    assert values(lake.warehouse.read(floods.ARCHIVE), "issuer_file") == ["강" * 300, None]
+
+
 def test_a_notice_alerts_once_unless_it_is_reissued_or_already_archived(lake):
     poll_floods(lake, "2024-08-10 11:00", notice(1))
     lake.run(jobs.flood_notice_archive)

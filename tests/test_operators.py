@@ -65,6 +65,16 @@ def test_as_of_join_equals_brute_force(spark, step):
     assert rows(joined.select("id", F.col("next.id").alias("offer"))) == expected
 
 
+def test_the_previous_value_equals_lag_across_hours_ties_and_nulls(spark):
+    chance = random.Random(4)
+    times = (START + timedelta(minutes=20 * chance.randrange(30)) for _ in range(90))
+    made = [(n % 2, time, n, chance.choice([None, 1, 2, 3])) for n, time in enumerate(times)]
+    frame = spark.createDataFrame(made, "key int, time timestamp_ntz, id int, size int")
+    found = ordered.with_previous(frame, ["key"], ["time", "id"], "size", "before")
+    lagged = frame.selectExpr("id", "lag(size) OVER (PARTITION BY key ORDER BY time, id)")
+    assert rows(found, "id", "before") == rows(lagged)
+
+
 @pytest.mark.parametrize("step", [timedelta(hours=9), timedelta(minutes=25)])
 def test_snapshot_changes_equal_set_differences(spark, step):
     chance = random.Random(2)
