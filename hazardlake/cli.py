@@ -74,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
             help=description.splitlines()[0],
             description=description,
             argument_default=argparse.SUPPRESS,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--output-dir", help="write the result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters)[1:]:

@@ -31,30 +31,34 @@ OUTBOX = Table("outbox/flood_alerts", by_day("run_date", "sent_at"))
 LEDGER = Table("state/flood_alert_ledger", by_digits("month", "ancdt", 6))
 
 
-def _resume_from(warehouse: Warehouse, polled_days: DataFrame) -> RunRange:
-    """From the last archived day on, or from an earlier one that has received a poll since."""
+def _resume_from(warehouse: Warehouse, polled_days: DataFrame) -> datetime | None:
+    """The start of the last archived day, or of an earlier one that has received a poll since."""
     if not warehouse.exists(ARCHIVED_DAYS):
-        return ALL_RUNS
+        return None
     last_archived = warehouse.read(ARCHIVED_DAYS).select(F.max("day").alias("day"))
     changed = warehouse.unseen(ARCHIVED_DAYS, polled_days, polled_days.columns).select("day")
     day = last_archived.union(changed).select(F.min("day")).first()[0]
-    return ALL_RUNS if day is None else RunRange(since=datetime.combine(day, time.min))
+    return None if day is None else datetime.combine(day, time.min)
 
 
 def flood_notice_archive(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """Keep the first sighting of each flood notice, filed as CSV by issue day and issuer.
 
-    A run parses only the polls from the day on which the last one stopped, and rewrites only the
-    files whose notices those polls touch. Returns the whole archive.
+    A run parses only the polls from the day on which the last one stopped up to ``run_at``, and
+    rewrites only the files whose notices those polls touch. Returns the whole archive.
     """
     source = Source(spark, source_dir)
-    polls = source.table("feed_responses").where(F.col("feed") == FEED)
+    polls = source.responses(RunRange(until=run_at)).rows.where(F.col("feed") == FEED)
     polled_days = polls.groupBy(day_of("run_at").alias("day")).count()
     files = [folder.column for folder in ARCHIVE.folders]
     with Warehouse(spark, warehouse_dir) as warehouse:
-        runs = _resume_from(warehouse, polled_days)
+        runs = RunRange(_resume_from(warehouse, polled_days), run_at)
         redone = runs.covers("run_at")
         notices = json_feeds.flood_notices(source.responses(runs).accepted(FEED))
         before = warehouse.read_or(SIGHTINGS, notices.limit(0))
@@ -91,8 +95,8 @@ def flood_alerts(
 ) -> DataFrame:
     """Raise each flood notice as an alert exactly once, and return the outbox.
 
-    Notices that an earlier run has archived are history and do not alert, so schedule this job
-    ahead of ``flood_notice_archive``.
+    Notices that an earlier run has archived are history and do not alert. So schedule this job
+    ahead of ``flood_notice_archive``, and give that the end of ``runs`` as its ``run_at``.
     """
     polls = Source(spark, source_dir).responses(runs).accepted(FEED)
     alerts = floods.alerts(json_feeds.flood_notices(polls))

@@ -16,14 +16,18 @@ from hazardlake.sources.tables import SCHEMAS
 from hazardlake.storage import Table
 
 PROVINCE_ALIASES = Table("raw/province_aliases")
+REPORTING_GAUGES = Table("mart/reporting_rain_gauges")
 LOCAL_SUMMARY = Table("mart/rainfall_local_summary")
 DAY_OVER_DAY = Table("mart/rainfall_day_over_day")
 
 
 def _local_summary(raw: RawLayer) -> DataFrame:
+    """The gauges behind the averages are written first, which also tells Spark their true size."""
     aliases = raw.warehouse.read_or(PROVINCE_ALIASES, provinces.aliases(raw.mappings()))
     codes = provinces.map_codes(raw.mappings())
-    return rainfall.local_summary(raw.readings(RAINFALL), raw.gauges(RAINFALL), aliases, codes)
+    gauges = rainfall.reporting_gauges(raw.gauges(RAINFALL), aliases, codes)
+    written = raw.warehouse.replace(REPORTING_GAUGES, gauges)
+    return rainfall.local_summary(raw.readings(RAINFALL), written.read())
 
 
 def rainfall_local_summary(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from hazardlake.plans import (
     registers,
 )
 from hazardlake.runs import COLLECTION_DAY, RunRange
-from hazardlake.session import checkpointed
+from hazardlake.session import checkpointed, in_parallel
 from hazardlake.sources import xml_feeds
 
 
@@ -42,15 +43,23 @@ def province_hazard_board(
         raw.readings(RAINFALL).where(on_that_day),
         readings.last_landed(landed_readings(from_that_day, RAINFALL).where(on_that_day)),
     )
-    # The summary reads the register three times, so it is parsed ahead.
-    gauges = checkpointed(registers.rain_register(responses))
-    summary = rainfall.local_summary(rain, gauges, provinces.aliases(mappings), codes)
     snapshots = current_warnings.snapshot_rows(responses.accepted("current_warnings"))
+    parsed = (
+        rain,
+        registers.rain_register(responses),
+        current_warnings.in_force(snapshots),
+        emergencies.polls(from_that_day.accepted("emergency_messages")),
+    )
+    # Some of these are read more than once, so all are parsed ahead, side by side.
+    rain, gauges, warnings, polls = in_parallel(
+        spark, *(partial(checkpointed, rows) for rows in parsed)
+    )
+    reporting = rainfall.reporting_gauges(gauges, provinces.aliases(mappings), codes)
     return hazards.province_board(
         codes,
-        current_warnings.in_force(snapshots),
+        warnings,
         xml_feeds.fire_indices(responses.accepted("fire_index")),
-        rainfall.day_over_day(summary),
-        emergencies.dated_copies(emergencies.polls(from_that_day.accepted("emergency_messages"))),
+        rainfall.day_over_day(rainfall.local_summary(rain, reporting)),
+        emergencies.dated_copies(polls),
         run_day,
     )

@@ -19,21 +19,23 @@ from hazardlake.storage import Folder, Table, Warehouse
 
 FEED = "earthquakes"
 CATALOG = Table("mart/earthquakes", (Folder("year", "year"),))
+CATALOGUED_LISTS = Table("state/catalogued_earthquake_lists")
 TRIGGERS = Table("state/earthquake_triggers")
 
 
 def _replace_catalogs(warehouse: Warehouse, lists: DataFrame) -> None:
     """Replace the catalogue and the count of each office and year that ``lists`` has a list for.
 
-    A list that is older than the stored catalogue is passed over.
+    A list older than the one behind the stored catalogue, even an empty one, is passed over.
     """
-    if warehouse.exists(CATALOG):
-        stored = warehouse.read(CATALOG, near=lists).withColumnRenamed("data_key", "run_at")
+    if warehouse.exists(CATALOGUED_LISTS):
+        stored = warehouse.read(CATALOGUED_LISTS)
         lists = newer_than(lists, stored, OFFICE_YEAR, ["run_at"], or_equal=True)
-    years = lists.select(*OFFICE_YEAR)
+    years, origins = lists.select(*OFFICE_YEAR), lists.select(*OFFICE_YEAR, "run_at")
     in_parallel(
         warehouse.spark,
         lambda: warehouse.replace_keys(CATALOG, hazards.earthquake_catalog(lists), years),
+        lambda: warehouse.replace_keys(CATALOGUED_LISTS, origins, years),
         lambda: update_scorecard(warehouse, scorecard.earthquake_counts(lists)),
     )
 

@@ -31,9 +31,9 @@ def _load_observations(raw: RawLayer, runs: RunRange) -> Written:
     return loaded.required()
 
 
-def _merge_stations(raw: RawLayer, runs: RunRange) -> None:
+def _merge_stations(raw: RawLayer, runs: RunRange) -> Written:
     lists = raw.source.responses(runs).accepted("station_list")
-    load_lines(raw.warehouse, STATION_LISTS, lists, text_feeds.stations).required()
+    loaded = load_lines(raw.warehouse, STATION_LISTS, lists, text_feeds.stations)
     merge_into_stored(
         raw.warehouse,
         STATIONS,
@@ -41,6 +41,7 @@ def _merge_stations(raw: RawLayer, runs: RunRange) -> None:
         observations.landed_stations(loaded_since(raw.warehouse, STATION_LISTS, runs)),
         lambda stored, landed: upsert(stored, landed, ["stn_id"], keep=["created_at"]),
     )
+    return loaded
 
 
 def _merge_same_days(raw: RawLayer, run_days: Sequence[date]) -> None:
@@ -79,7 +80,7 @@ def weather_stations_merge(
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse:
-        _merge_stations(raw, runs)
+        _merge_stations(raw, runs).required()
     return raw.stations()
 
 
@@ -111,7 +112,8 @@ def observation_collection_run(
     """Run the whole station job: stations, observations and same-day mart, published together.
 
     The mart gets the day on which ``runs`` ends, so that the day just loaded stands beside its
-    earlier years under the newest station names. Fails if a step has no rows. Returns the mart.
+    earlier years under the newest station names. Without a new station list the known stations
+    serve; without observations the run fails. Returns the mart.
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:

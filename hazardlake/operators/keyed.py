@@ -47,6 +47,15 @@ def current_versions(
     return chosen.select(*rows.columns)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """The same rows, marked so that the next join shuffles and sorts both of its sides.
+
+    Spark judges a side by the size of its files, and readings or forecasts compress so well that
+    millions of them can pass for a small table.
+    """
+    return rows.hint("merge")
+
+
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     known = other.select(*(F.col(key).alias(f"_known_{key}") for key in keys)).distinct()
     return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], how)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.messages import FLOOD_ALERT, render
 from hazardlake.functions.parsing import to_double, to_long, to_time
-from hazardlake.operators.keyed import first_per_key
+from hazardlake.operators.keyed import first_per_key, never_broadcast
 from hazardlake.plans.readings import READING_KEY
 from hazardlake.plans.registers import THRESHOLDS
 from hazardlake.sources.json_feeds import FLOOD_NOTICE_FIELDS
@@ -71,6 +71,6 @@ def checked_notices(notices: DataFrame, readings: DataFrame, gauges: DataFrame)
     )
     return (
         issued.join(registered, "obs_id", "left")
-        .join(readings, list(READING_KEY), "left")
+        .join(never_broadcast(readings), list(READING_KEY), "left")
         .select(*ALERT_KEY, "kind", "reported_level", level, threshold, finding.alias("finding"))
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hazardlake.operators.keyed import never_broadcast
 from hazardlake.plans import provinces
 
 # From this many gauges on, a basin is large: a province then needs a few of them to be shown.
@@ -18,8 +19,8 @@ ROLLING_DAYS = (3, 7, 90)
 _AREA = ("rel_river", "sido")
 
 
-def reporting_gauges(gauges: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The gauges whose basin and province are well enough covered to be averaged.
+def reporting_gauges(gauges: DataFrame, aliases: DataFrame, codes: DataFrame) -> DataFrame:
+    """The gauges whose basin and province are well enough covered to be averaged, with map codes.
 
     Coverage is counted by the spelling in the addresses, while a gauge is matched by its standard
     name. So a province shows only if enough addresses spell it in the standard way.
@@ -31,16 +32,14 @@ def reporting_gauges(gauges: DataFrame, aliases: DataFrame) -> DataFrame:
         (F.col("count") >= MIN_PROVINCE_GAUGES) | (F.col("basin_count") < LARGE_BASIN_GAUGES)
     )
     named = provinces.with_standard_province(sited, aliases)
-    return named.join(covered, list(_AREA), "left_semi").select("obs_id", *_AREA)
+    reporting = named.join(covered, list(_AREA), "left_semi").select("obs_id", *_AREA)
+    return provinces.with_map_code(reporting, "sido", codes, "iso_code")
 
 
-def local_summary(
-    readings: DataFrame, gauges: DataFrame, aliases: DataFrame, codes: DataFrame
-) -> DataFrame:
-    """Mean rainfall per day, basin and province, with the province's map code."""
-    coded = provinces.with_map_code(reporting_gauges(gauges, aliases), "sido", codes, "iso_code")
+def local_summary(readings: DataFrame, reporting: DataFrame) -> DataFrame:
+    """The mean rainfall of the ``reporting_gauges`` per day, basin and province."""
     return (
-        readings.join(coded, "obs_id")
+        readings.join(reporting, "obs_id")
         .groupBy("obs_date", *_AREA, "iso_code")
         .agg(F.avg("rainfall").alias("avg_rainfall"))
         .select("obs_date", *_AREA, "avg_rainfall", "iso_code")
@@ -93,7 +92,7 @@ def with_rain_before(
         placed.select(*period)
         .distinct()
         .withColumn("obs_date", F.explode(days_before))
-        .join(rain, ["rain_obs_id", "obs_date"])
+        .join(never_broadcast(rain), ["rain_obs_id", "obs_date"])
         .groupBy(*period)
         .agg(F.sum("rainfall").alias(total))
     )

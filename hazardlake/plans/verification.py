@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.codes import WARNING_TYPES, has_temperatures, region_province
 from hazardlake.functions.periods import compact_day, day_of, is_on_hour
+from hazardlake.operators.keyed import never_broadcast
 from hazardlake.plans.medium_range import MORNING_ISSUE_HOUR
 from hazardlake.plans.observations import HOT_DAY, current_observations, dated_observations
 from hazardlake.plans.warning_history import episodes, warned_days
@@ -49,7 +50,7 @@ def forecast_pairs(temps: DataFrame, observations: DataFrame, stations: DataFram
         .where(has_temperatures("ta_max"))
         .select("stn_id", "reg_id", "tm_id", F.col("ta_max").alias("observed_max"))
     )
-    return forecasts.join(observed, ["reg_id", "tm_id"]).withColumns(
+    return never_broadcast(forecasts).join(observed, ["reg_id", "tm_id"]).withColumns(
         {
             "lead_days": F.datediff("valid_day", day_of("tm_fc")),
             "error": (F.col("forecast_max") - F.col("observed_max")).cast("double"),
@@ -85,7 +86,7 @@ def provider_scores(pairs: DataFrame, provider: DataFrame) -> DataFrame:
     return (
         pairs.where(is_on_hour("tm_fc", MORNING_ISSUE_HOUR))
         .withColumn("issued", day_of("tm_fc"))
-        .join(theirs, ["reg_id", "issued", "tm_id"])
+        .join(never_broadcast(theirs), ["reg_id", "issued", "tm_id"])
         .groupBy("lead_days")
         .agg(
             F.count("*").alias("case_count"),
@@ -119,7 +120,8 @@ def rain_reliability(
     )
     chance, share = F.col("rain_chance") / 100, F.col("wet_share")
     return (
-        chances.join(outcomes, ["reg_id", "tm_id"])
+        never_broadcast(chances)
+        .join(outcomes, ["reg_id", "tm_id"])
         .groupBy(F.datediff("valid_day", day_of("tm_fc")).alias("lead_days"), "rain_chance")
         .agg(F.sum("cases").alias("case_count"), F.sum("wet").alias("wet_count"))
         .withColumn("wet_share", F.col("wet_count") / F.col("case_count"))

@@ -4,6 +4,7 @@ import pytest
 
 from hazardlake import jobs
 from hazardlake.jobs.alerts import emergencies, floods
+from hazardlake.runs import RunRange
 from tests.support import assert_matches_sql, at, json_body, rows, values
 
 
@@ -57,6 +58,16 @@ def test_a_notice_alerts_once_unless_it_is_reissued_or_already_archived(lake):
     ]
 
 
+def test_a_poll_that_lands_between_alerting_and_archiving_still_alerts(lake):
+    cut_off = at("2024-08-10 11:00")
+    poll_floods(lake, "2024-08-10 11:00", notice(1))
+    lake.run(jobs.flood_alerts, runs=RunRange(until=cut_off))
+    poll_floods(lake, "2024-08-10 11:05", notice(2))
+    assert values(lake.run(jobs.flood_notice_archive, run_at=cut_off), "notice_no") == ["1"]
+    assert values(lake.run(jobs.flood_alerts), "notice_no") == ["1", "2"]
+    assert values(lake.run(jobs.flood_notice_archive), "notice_no") == ["1", "2"]
+
+
 def test_alerts_go_by_position_and_start_anew_each_day(lake):
     poll_messages(lake, "2024-08-13 06:00", {5: "five"})
     lake.run(jobs.emergency_alerts)

@@ -37,6 +37,8 @@ def test_each_job_sets_only_its_own_counter(lake):
 
     list_quakes(lake, 0, "2024-08-14")
     assert rows(lake.run(jobs.earthquake_catalog_refresh)) == []
+    old_runs = RunRange(until=at("2024-08-13"))
+    assert rows(lake.run(jobs.earthquake_catalog_refresh, runs=old_runs)) == []
     assert counters(lake, "equake", "typhoon", "dust") == [(0, 2, None)]
 
 

@@ -55,6 +55,13 @@ def test_a_loaded_day_stands_beside_its_earlier_years_by_its_last_line(lake):
     assert values(lake.run(jobs.same_day_anomaly), "record_high") == [True, None]
 
 
+def test_a_failed_station_list_does_not_hold_up_the_observations(lake):
+    lake.add("weather_stations", {"stn_id": "1", "stn_ko": "known"})
+    lake.respond("station_list", None, status=503)
+    lake.respond("daily_obs", text_body(observation_line("20240814", 31)))
+    assert rows(lake.run(jobs.observation_collection_run), "stn_ko", "ta_max") == [("known", 31)]
+
+
 def test_a_loaded_bulletin_is_counted_and_lifts_a_stored_warning(lake):
     issued = {"reg_id": "11B", "wrn_id": "호우", "wrn_cmd": "발표", "tm_ef": at("2024-08-11")}
     lake.add("warning_history", issued, stn_id=1, data_key=STORED)
