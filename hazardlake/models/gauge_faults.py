@@ -13,6 +13,12 @@ JUMP_SCORE = 8.0
 MIN_JUMP_M = 0.5
 # Gauges read to the centimetre, so no gauge's usual error is taken to be smaller.
 RESOLUTION_M = 0.01
+# A moving river is harder to predict: this share of its last change adds to the usual error.
+ERROR_PER_CHANGE = 0.1
+# The change across a gap is explained by nothing, and may be this many times as large.
+GAP_ERROR_FACTOR = 3.0
+# A jump is undone if the next reading takes this share of it back.
+UNDONE_SHARE = 0.75
 # Keeps the fit defined for a gauge without rain or without neighbours.
 _RIDGE = 1e-3
 
@@ -48,6 +54,30 @@ def _with_residual(days: DataFrame) -> DataFrame:
     ).select(*days.columns, (rise - fitted).alias("residual"))
 
 
+def _with_spike(days: DataFrame) -> DataFrame:
+    """Add ``fault_score`` and ``spike``, which is null for a jump that has no next reading yet.
+
+    After a gap there is no daily rise to explain, so the whole change counts as left over.
+    """
+    gauge = Window.partitionBy("obs_id")
+    history = gauge.orderBy("obs_date")
+    level, change, residual = F.col("water_level"), F.col("change"), F.col("residual")
+    usual_error = F.greatest(F.median(F.abs(residual)).over(gauge), F.lit(RESOLUTION_M))
+    leeway = F.when(F.isnull("rise"), GAP_ERROR_FACTOR).otherwise(1.0)
+    unrest = ERROR_PER_CHANGE * F.coalesce(F.abs(F.lag(change).over(history)), F.lit(0.0))
+    unexplained = F.least(F.abs(residual), change * F.signum(residual))
+    jumps = (F.abs("fault_score") > JUMP_SCORE) & (unexplained > MIN_JUMP_M)
+    undone = (level - F.lead(level).over(history)) / change > UNDONE_SHARE
+    recovers_from_spike = F.lag("spike").over(history).eqNullSafe(True)
+    return (
+        days.withColumn("change", level - F.lag(level).over(history))
+        .withColumn("residual", F.coalesce(residual, change))
+        .withColumn("fault_score", residual / (leeway * usual_error + unrest))
+        .withColumn("spike", F.when(jumps, undone).otherwise(False))
+        .withColumn("spike", F.col("spike") & ~recovers_from_spike)
+    )
+
+
 def judge_levels(level_days: DataFrame, gauges: DataFrame) -> DataFrame:
     """A ``verdict`` on every level that reaches a threshold or jumps without a cause.
 
@@ -57,43 +87,28 @@ def judge_levels(level_days: DataFrame, gauges: DataFrame) -> DataFrame:
     above a threshold is a 'flood'. ``false_danger`` marks the faults that alone put a gauge at its
     danger level.
     """
-    level, rise, residual = F.col("water_level"), F.col("rise"), F.col("residual")
+    level, expected, danger = map(F.col, ("water_level", "expected_level", "danger_level"))
     days = level_days.withColumn("rise", level - F.col("previous_level"))
-    days = checkpointed(days.select("obs_id", "obs_date", "tile", level, "rain_before", rise))
-
-    history = Window.partitionBy("obs_id").orderBy("obs_date")
-    usual_error = F.median(F.abs(residual)).over(Window.partitionBy("obs_id"))
-    score = residual / F.greatest(usual_error, F.lit(RESOLUTION_M))
-    jumps = (F.abs("fault_score") > JUMP_SCORE) & (
-        F.least(F.abs(residual), rise * F.signum(residual)) > MIN_JUMP_M
+    days = checkpointed(days.select("obs_id", "obs_date", "tile", level, "rain_before", "rise"))
+    verdict = (
+        F.when(F.col("spike"), "fault")
+        .when(F.isnull("spike"), "suspect")
+        .when(level >= F.least(*THRESHOLDS), "flood")
     )
-    next_level = F.lead(level).over(history)
-    undone = (level - next_level) / rise > 0.75
-    thresholds = gauges.select("obs_id", "rel_river", *THRESHOLDS)
-    expected, danger = level - residual, F.col("danger_level")
+    false_danger = F.col("spike") & (level >= danger) & (expected < danger)
     return (
-        _with_residual(_with_neighbour_rise(days))
-        .withColumn("fault_score", score)
-        .withColumn("spike", F.when(jumps, undone).otherwise(False))
-        .withColumn("recovery", F.lag("spike", 1, False).over(history))
-        .join(thresholds, "obs_id")
-        .withColumn(
-            "verdict",
-            F.when(~F.col("recovery") & F.col("spike"), "fault")
-            .when(~F.col("recovery") & F.isnull("spike"), "suspect")
-            .when(level >= F.least(*THRESHOLDS), "flood"),
-        )
-        .dropna(subset=["verdict"])
+        _with_spike(_with_residual(_with_neighbour_rise(days)))
+        .join(gauges, "obs_id")
+        .withColumn("expected_level", level - F.col("residual"))
         .select(
             "obs_id",
             "obs_date",
             "rel_river",
             level,
-            expected.alias("expected_level"),
+            expected,
             "fault_score",
-            "verdict",
-            ((F.col("verdict") == "fault") & (level >= danger) & (expected < danger))
-            .eqNullSafe(True)
-            .alias("false_danger"),
+            verdict.alias("verdict"),
+            false_danger.eqNullSafe(True).alias("false_danger"),
         )
+        .dropna(subset=["verdict"])
     )

@@ -153,6 +153,22 @@ def test_planted_spikes_are_faults_and_real_floods_are_not(lake, samples):
     assert len(faults - planted) <= 0.02 * len(floods - planted)
 
 
+def test_a_spike_is_found_after_a_gap_and_a_flood_peak_is_none(lake):
+    # Made-up levels: a sensor spike after a day without a value, a flood, and a last jump.
+    calm = [1.0] * 15
+    levels = [*calm, None, 6.0, *calm, 3.5, 4.2, 3.4, 2.5, 1.6, *calm, 7.0]
+    lake.add("gauges", {"obs_id": 1, "kind": "level", "attn_level": 4.0, "danger_level": 5.0})
+    first = day("2024-01-01")
+    made = ({"obs_date": first + timedelta(n), "water_level": x} for n, x in enumerate(levels))
+    lake.add("gauge_readings", *made, obs_id=1, data_key=at("2024-08-01"))
+    judged = lake.query(jobs.gauge_fault_detection)
+    assert rows(judged, "water_level", "verdict", "false_danger") == [
+        (4.2, "flood", False),
+        (6.0, "fault", True),
+        (7.0, "suspect", False),
+    ]
+
+
 def test_every_station_is_nearest_to_its_own_groups_mean(spark, samples):
     sample_dir = str(samples / "sf0.1")
     grouped = rows(jobs.station_climate_groups(spark, sample_dir))
