@@ -54,6 +54,17 @@ def nearest_time(towns: DataFrame) -> DataFrame:
     return towns.where((F.col("tm_ef") == earliest) & (F.col("reg_id") != NAMESAKE_TOWN))
 
 
+def _described_regions(lists: DataFrame, mappings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each region of each list (``keys``) with its least name, its province and its map code."""
+    names = lists.groupBy(*keys).agg(F.min("reg_name").alias("reg_name"))
+    town_codes, reg_id = provinces.map_codes(mappings, key="reg_name"), F.col("reg_id")
+    return provinces.with_map_code(names, "reg_name", town_codes, "code").select(
+        *names.columns,
+        region_province(reg_id).alias("doname"),
+        F.when(reg_id != NAMESAKE_TOWN, F.col("code")).alias("iso_3166_code"),
+    )
+
+
 def mart_rows(
     forecasts: DataFrame, lists: DataFrame, mappings: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,26 +75,13 @@ def mart_rows(
     Each side is reduced to its least row before they meet, so repeats multiply nothing.
     """
     pairing, by_values = ["reg_id", "data_key", *within], [*map(F.asc_nulls_last, _FORECAST)]
-    names = lists.groupBy(*pairing).agg(F.min("reg_name").alias("reg_name"))
     least = first_per_key(with_temperature(forecasts), [*MART_KEY, *within], by_values)
-    chosen = least.join(names, pairing)
+    chosen = least.join(_described_regions(lists, mappings, pairing), pairing)
     if within:
         chosen = first_per_key(chosen, MART_KEY, [F.asc_nulls_last("reg_name"), *by_values])
-    town_codes = provinces.map_codes(mappings, key="reg_name")
-    return (
-        provinces.with_map_code(chosen, "reg_name", town_codes, "code")
-        .select(
-            "reg_id",
-            region_province(F.col("reg_id")).alias("doname"),
-            "reg_name",
-            "tm_fc",
-            "tm_ef",
-            *_FORECAST,
-            F.when(F.col("reg_id") != NAMESAKE_TOWN, F.col("code")).alias("iso_3166_code"),
-            "data_key",
-        )
-        .withColumns(audit_times("data_key", "tm_fc"))
-    )
+    return chosen.select(
+        "reg_id", "doname", "reg_name", "tm_fc", "tm_ef", *_FORECAST, "iso_3166_code", "data_key"
+    ).withColumns(audit_times("data_key", "tm_fc"))
 
 
 def newest_forecasts(forecasts: DataFrame) -> DataFrame:

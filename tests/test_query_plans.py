@@ -9,9 +9,9 @@ import pytest
 from hazardlake import jobs
 from hazardlake.jobs.gauges.readings import landed_readings
 from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL, RawLayer
-from hazardlake.plans import rivers, short_range
+from hazardlake.plans import readings, rivers, short_range
 from hazardlake.runs import RunRange
-from tests.support import at
+from tests.support import at, rows
 
 # The reports that are one lazy plan, and the most shuffles that each may take.
 SHUFFLES = {
@@ -37,6 +37,10 @@ def raw(spark, samples) -> RawLayer:
     return RawLayer.open(spark.newSession(), str(samples / "sf0.001"), None)
 
 
+def level_summary(raw: RawLayer):
+    return rivers.level_summary(raw.readings(WATER_LEVEL), raw.gauges(WATER_LEVEL))
+
+
 def plan_of(frame) -> str:
     frame.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "2000")
     with redirect_stdout(StringIO()) as shown:
@@ -66,13 +70,16 @@ def test_feed_and_run_time_reach_the_scan_and_retries_are_cut_before_the_shuffle
 
 
 def test_a_small_register_filters_readings_before_they_are_aggregated(raw):
-    stage = first_stage(plan_of(raw.readings(RAINFALL)), "gauge_readings")
+    stage = first_stage(plan_of(level_summary(raw)), "gauge_readings")
     assert stage.index("partial_max_by") < stage.index("BroadcastHashJoin")
 
 
-def test_a_large_register_is_joined_only_after_a_hot_gauge_was_reduced(raw):
+def test_a_large_register_is_joined_only_after_a_hot_gauge_was_reduced(raw, monkeypatch):
+    with_broadcast = rows(level_summary(raw))
+    monkeypatch.setattr(readings, "MAX_BROADCAST_IDS", 1)
     raw.source.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    plan = plan_of(rivers.level_summary(raw.readings(WATER_LEVEL), raw.gauges(WATER_LEVEL)))
+    assert rows(level_summary(raw)) == with_broadcast
+    plan = plan_of(level_summary(raw))
     stage = first_stage(plan, "gauge_readings")
     assert "partial_max_by" in stage
     assert not re.search("Join|flow|rainfall", stage)
