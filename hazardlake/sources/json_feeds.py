@@ -6,7 +6,7 @@ and not its whole response.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from hazardlake.functions.parsing import (
     to_text,
     to_time,
 )
-from hazardlake.sources.records import Fields, record_schema, typed_records, typed_values
+from hazardlake.sources.records import Fields, array_at, record_schema, typed_records, typed_values
 from hazardlake.sources.responses import ORIGIN
 
 # The response code of the flood feed for "no notices".
@@ -128,8 +128,21 @@ PROVIDER_NUMBERS = {
 }
 
 
+def _records_at(path: Sequence[str], record_type: str) -> Column:
+    """An array of records, with null for each element that is no object.
+
+    One such element makes Spark give up the whole array, which is then read element by element.
+    """
+
+    def record(text: Column) -> Column:
+        return F.when(text.startswith("{"), F.from_json(text, record_type))
+
+    elements = partial(array_at, partial(F.from_json, "body"), path)
+    return F.coalesce(elements(record_type), F.transform(elements("string"), record))
+
+
 def _array(name: str, fields: Fields) -> Column:
-    return F.from_json("body", f"{name} array<{record_schema(fields)}>")[name]
+    return _records_at([name], record_schema(fields))
 
 
 def content_records(responses: DataFrame, fields: Fields) -> DataFrame:
@@ -153,10 +166,8 @@ def readings(responses: DataFrame, feed: str) -> DataFrame:
 
 def flood_notices(responses: DataFrame) -> DataFrame:
     """Flood notices exactly as given, except in responses that say they hold none."""
-    schema = f"code string, content array<{record_schema(FLOOD_NOTICE_FIELDS)}>"
-    parsed = responses.withColumn("answer", F.from_json("body", schema))
-    notices = F.when(~F.col("answer.code").eqNullSafe(NO_DATA_CODE), F.col("answer.content"))
-    return typed_records(parsed, notices, FLOOD_NOTICE_FIELDS)
+    holds_none = F.from_json("body", "code string")["code"].eqNullSafe(NO_DATA_CODE)
+    return content_records(responses.where(~holds_none), FLOOD_NOTICE_FIELDS)
 
 
 def emergency_messages(responses: DataFrame) -> DataFrame:
@@ -182,7 +193,7 @@ def provider_forecasts(responses: DataFrame) -> DataFrame:
     """The second provider's daily forecasts for the region that was asked for, flattened."""
     numbers = ", ".join(f"{field} string" for field in PROVIDER_NUMBERS.values())
     day = f"struct<date string, day struct<{numbers}, condition struct<text string>>>"
-    days = F.from_json("body", f"forecast struct<forecastday array<{day}>>")["forecast"]
+    days = _records_at(["forecast", "forecastday"], day)
 
     def number(field: str) -> Callable[[Column], Column]:
         return lambda values: json_number(values[field])
@@ -193,7 +204,7 @@ def provider_forecasts(responses: DataFrame) -> DataFrame:
         "condition_text": ("day", lambda values: to_text(values["condition"]["text"])),
     }
     return (
-        typed_records(responses, days["forecastday"], fields)
+        typed_records(responses, days, fields)
         .select(F.col("subject").alias("reg_id"), "*")
         .withColumns(audit_times("run_at", "run_at"))
     )

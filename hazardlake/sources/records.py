@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,14 @@ def record_schema(fields: Fields) -> str:
     return "struct<{}>".format(", ".join(f"`{field}` string" for field, _ in fields.values()))
 
 
+def array_at(parse: Callable[[str], Column], path: Sequence[str], element_type: str) -> Column:
+    """The array at the end of a ``path`` of names, in a body that ``parse`` reads by a schema."""
+    schema = f"array<{element_type}>"
+    for name in reversed(path):
+        schema = f"struct<{name}: {schema}>"
+    return reduce(getitem, path, parse(schema))
+
+
 def typed_values(record: Column, fields: Fields) -> list[Column]:
     """The typed columns of one record."""
     return [read(record[field]).alias(name) for name, (field, read) in fields.items()]

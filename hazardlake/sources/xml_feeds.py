@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.codes import FIRE_PROVINCE_NAMES, renamed
 from hazardlake.functions.parsing import to_date, to_double, to_int, to_text, to_time
-from hazardlake.sources.records import Fields, record_schema, typed_records
+from hazardlake.sources.records import Fields, array_at, record_schema, typed_records
 from hazardlake.sources.responses import xml_document
 
 # Where the repeated element lies below the root.
@@ -46,13 +46,8 @@ FIRE_INDEX_FIELDS: Fields = {
 
 
 def _elements(path: Sequence[str], fields: Fields) -> Column:
-    schema = f"array<{record_schema(fields)}>"
-    for name in reversed(path):
-        schema = f"struct<{name}: {schema}>"
-    elements = F.from_xml(xml_document(F.col("body")), schema, {"excludeAttribute": "true"})
-    for name in path:
-        elements = elements[name]
-    return elements
+    parse = partial(F.from_xml, xml_document(F.col("body")), options={"excludeAttribute": "true"})
+    return array_at(parse, path, record_schema(fields))
 
 
 def _records(responses: DataFrame, path: Sequence[str], fields: Fields) -> DataFrame:

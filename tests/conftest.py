@@ -13,7 +13,7 @@ from hazardlake.session import build_session, shared_folder
 from tests.support import Lake
 
 _OUTCOME = pytest.StashKey[Future]()
-_READ_ONLY_FIXTURES = ("samples", "sample_dir", "rough_dir", "frame")
+_READ_ONLY_FIXTURES = ("samples", "sample_dir", "rough_dir", "frame", "landed")
 
 
 @pytest.fixture(scope="session")

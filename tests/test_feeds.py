@@ -137,6 +137,15 @@ def test_one_unreadable_json_value_costs_only_itself(landed):
     ]
 
 
+@pytest.mark.parametrize("stray", [1, "", "text", [], [{}], True])
+def test_an_element_that_is_no_record_costs_no_other_record(landed, stray):
+    reading = {"rfobscd": "7", "ymdhm": "20240801", "rf": 2.5}
+    responses = landed(json_body(content=[reading, stray, reading], body=[stray, {"SN": 4}]))
+    parsed = json_feeds.readings(responses, "rain_readings")
+    assert rows(parsed, "pos", "rainfall") == [(0, 2.5), (2, 2.5)]
+    assert values(json_feeds.emergency_messages(responses), "sn") == [4]
+
+
 def test_provider_days_are_flattened_even_if_incomplete(landed):
     full = {"date": "2024-08-15", "day": {"maxtemp_c": 30, "condition": {"text": " rain "}}}
     body = json_body(forecast={"forecastday": [full, {"date": "2024-08-16"}, None]})
