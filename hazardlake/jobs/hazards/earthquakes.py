@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.jobs.alerts.emergencies import raise_alerts
 from hazardlake.jobs.hazards.scorecard import update_scorecard
-from hazardlake.operators.snapshots import newer_than
+from hazardlake.jobs.loading import not_overtaken
 from hazardlake.plans import hazards, scorecard, spatial
 from hazardlake.plans.hazards import OFFICE_YEAR
 from hazardlake.runs import ALL_RUNS, RunRange
@@ -23,21 +23,18 @@ CATALOGUED_LISTS = Table("state/catalogued_earthquake_lists")
 TRIGGERS = Table("state/earthquake_triggers")
 
 
-def _replace_catalogs(warehouse: Warehouse, lists: DataFrame) -> None:
-    """Replace the catalogue and the count of each office and year that ``lists`` has a list for.
+def _replace_catalogs(warehouse: Warehouse, latest: DataFrame) -> None:
+    """Replace the catalogue and the count of each office and year that ``latest`` has a list for.
 
-    A list older than the one behind the stored catalogue, even an empty one, is passed over.
+    A list that is older than the stored catalogue is passed over.
     """
-    if warehouse.exists(CATALOGUED_LISTS):
-        stored = warehouse.read(CATALOGUED_LISTS)
-        lists = newer_than(lists, stored, OFFICE_YEAR, ["run_at"], or_equal=True)
-    years, origins = lists.select(*OFFICE_YEAR), lists.select(*OFFICE_YEAR, "run_at")
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.replace_keys(CATALOG, hazards.earthquake_catalog(lists), years),
-        lambda: warehouse.replace_keys(CATALOGUED_LISTS, origins, years),
-        lambda: update_scorecard(warehouse, scorecard.earthquake_counts(lists)),
-    )
+    with not_overtaken(warehouse, CATALOGUED_LISTS, latest, OFFICE_YEAR) as lists:
+        years = lists.select(*OFFICE_YEAR)
+        in_parallel(
+            warehouse.spark,
+            lambda: warehouse.replace_keys(CATALOG, hazards.earthquake_catalog(lists), years),
+            lambda: update_scorecard(warehouse, scorecard.earthquake_counts(lists)),
+        )
 
 
 def earthquake_catalog_refresh(
@@ -52,8 +49,8 @@ def earthquake_catalog_refresh(
     The year's count in the scorecard is set with it. A list without events empties its year.
     """
     latest = Source(spark, source_dir).responses(runs).latest_per_year(FEED)
-    with Warehouse(spark, warehouse_dir) as warehouse, cached(latest) as lists:
-        _replace_catalogs(warehouse, lists)
+    with Warehouse(spark, warehouse_dir) as warehouse:
+        _replace_catalogs(warehouse, latest)
     return warehouse.serve(CATALOG)
 
 

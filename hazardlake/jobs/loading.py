@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from hazardlake.jobs.raw_layer import BY_RUN_DATE
+from hazardlake.operators.snapshots import newer_than
 from hazardlake.runs import RunRange
 from hazardlake.session import cached, in_parallel
-from hazardlake.sources.responses import LINEAGE, REQUEST, Responses
+from hazardlake.sources.responses import LINEAGE, REQUEST, RESPONSE_ORDER, Responses
 from hazardlake.sources.text_feeds import rejected_lines, valid_lines
 from hazardlake.storage import Table, Warehouse, Written
 
@@ -33,6 +34,22 @@ def validated(warehouse: Warehouse, responses: Responses, *feeds: str) -> Iterat
         yield Responses(usable, validated=True)
 
 
+@contextmanager
+def not_overtaken(
+    warehouse: Warehouse, ledger: Table, latest: DataFrame, keys: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Of one response per key, give those that are not older than the ledger's, and record them.
+
+    The ledger also knows the responses that held no rows, so no old run refills what they emptied.
+    """
+    if warehouse.exists(ledger):
+        recorded = warehouse.read(ledger, near=latest)
+        latest = newer_than(latest, recorded, keys, RESPONSE_ORDER, or_equal=True)
+    with cached(latest):
+        warehouse.replace_keys(ledger, latest.select(*keys, *RESPONSE_ORDER), latest.select(*keys))
+        yield latest
+
+
 def load_lines(
     warehouse: Warehouse,
     table: Table,

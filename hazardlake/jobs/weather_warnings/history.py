@@ -6,16 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.jobs.loading import load_lines, without_lineage
+from hazardlake.jobs.loading import load_lines, not_overtaken, without_lineage
 from hazardlake.jobs.raw_layer import WARNING_HISTORY, RawLayer
-from hazardlake.operators.snapshots import newer_than
 from hazardlake.plans import verification, warning_history
 from hazardlake.runs import ALL_RUNS, STORED_DAY, RunRange
 from hazardlake.sources import text_feeds
-from hazardlake.sources.responses import RESPONSE_ORDER
 from hazardlake.storage import Table, Written
 
 PARSED_BULLETINS = Table("raw/warning_bulletins", WARNING_HISTORY.folders)
+LOADED_FETCHES = Table("state/loaded_bulletin_fetches", WARNING_HISTORY.folders)
 SEASONAL_SUMMARY = Table("mart/seasonal_warning_summary")
 
 _OFFICE_DAY = ("office_id", "subject")
@@ -23,15 +22,13 @@ _OFFICE_DAY = ("office_id", "subject")
 
 def _load_bulletins(raw: RawLayer, runs: RunRange) -> Written:
     warehouse = raw.warehouse
-    fetches = raw.source.responses(runs).latest("warning_log", _OFFICE_DAY)
-    if warehouse.exists(WARNING_HISTORY):
-        stored = warehouse.read(WARNING_HISTORY, near=fetches)
-        fetches = newer_than(fetches, stored, _OFFICE_DAY, RESPONSE_ORDER, or_equal=True)
-    parsed = load_lines(
-        warehouse, PARSED_BULLETINS, fetches, text_feeds.warning_bulletins, _OFFICE_DAY
-    )
-    labelled = warning_history.labelled_bulletins(parsed.read())
-    return warehouse.replace_keys(WARNING_HISTORY, labelled, fetches.select(*_OFFICE_DAY))
+    latest = raw.source.responses(runs).latest("warning_log", _OFFICE_DAY)
+    with not_overtaken(warehouse, LOADED_FETCHES, latest, _OFFICE_DAY) as fetches:
+        parsed = load_lines(
+            warehouse, PARSED_BULLETINS, fetches, text_feeds.warning_bulletins, _OFFICE_DAY
+        )
+        labelled = warning_history.labelled_bulletins(parsed.read())
+        return warehouse.replace_keys(WARNING_HISTORY, labelled, fetches.select(*_OFFICE_DAY))
 
 
 def _rebuild_summary(raw: RawLayer) -> None:

@@ -100,8 +100,9 @@ class Warehouse:
         return self
 
     def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
-        if error_type is None and self._changed:
-            self._publish()
+        if error_type is None:
+            if self._changed:
+                self._publish()
             if database := self.spark.conf.get(DATABASE_SETTING, None):
                 self._update_catalog(database)
         self._changed, self._figures = {}, {}
@@ -306,8 +307,10 @@ class Warehouse:
         return view
 
     def _update_catalog(self, database: str) -> None:
-        for name, content in self._changed.items():
-            if name.startswith(SERVED_LAYERS):
+        """Also where the job found nothing new, as its last attempt may have stopped just here."""
+        written_to = {*self._changed, *self._figures}
+        for name, content in self.release.tables.items():
+            if name in written_to and name.startswith(SERVED_LAYERS):
                 view, query = name.replace("/", "_"), content.as_query(f"{self.root}/{name}")
                 self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query}")
 

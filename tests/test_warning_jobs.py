@@ -32,6 +32,8 @@ def test_a_second_fetch_of_a_day_replaces_the_first_and_not_the_other_way(lake):
     lake.respond("warning_log", text_body(), "2024-08-14 09:00", "20240812")
     lake.run(jobs.warning_history_load)
     assert rows(lake.warehouse.read(WARNING_HISTORY)) == []
+    lake.run(jobs.warning_history_load, runs=RunRange(until=at("2024-08-13 18:00")))
+    assert rows(lake.warehouse.read(WARNING_HISTORY)) == []
 
 
 def test_only_a_real_change_is_reported_and_an_empty_poll_lifts_nothing(lake):
