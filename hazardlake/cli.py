@@ -88,7 +88,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = vars(build_parser().parse_args(arguments))
     job, output_dir = JOBS[given.pop("job")], given.pop("output_dir", None)
     for parameter, kind in COMPOSITES.items():
-        if parts := {name: given.pop(name) for name in _option_names(parameter) if name in given}:
+        if parameter in inspect.signature(job).parameters:
+            parts = {name: given.pop(name) for name in _option_names(parameter) if name in given}
             given[parameter] = kind(**parts)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s - %(message)s")

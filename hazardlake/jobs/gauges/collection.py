@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from pyspark.sql import functions as F
 
 from hazardlake.jobs.gauges.readings import landed_readings, upsert_readings
 from hazardlake.jobs.gauges.registers import replace_register
@@ -11,6 +11,7 @@ from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL, RawLayer, Series
 from hazardlake.plans import registers
 from hazardlake.runs import RunRange, backfill_days, run_day_of
 from hazardlake.session import in_parallel
+from hazardlake.sources.responses import Responses
 
 # Per kind of gauge: the plan that builds its register, and the feeds which that plan reads.
 _REGISTERS = {
@@ -20,16 +21,17 @@ _REGISTERS = {
 
 
 def collect_gauges(
-    raw: RawLayer, series: Series, run_at: datetime | None, years: tuple[int, int] | None
+    raw: RawLayer, series: Series, runs: RunRange, years: tuple[int, int] | None
 ) -> None:
     """Validate the responses, replace the register and upsert the readings.
 
-    A run sees the responses up to ``run_at``, or all of them. It loads each response's month so
-    far, unless ``years`` (first and last) asks for whole years instead.
+    The register is built from all responses up to the end of ``runs``, the readings from those
+    within it: each response's month so far, unless ``years`` (first and last) asks for whole years.
     """
     build_register, feeds = _REGISTERS[series]
-    days = None if years is None else backfill_days(*years, run_day_of(run_at))
-    landed = raw.source.responses(RunRange(until=run_at))
+    days = None if years is None else backfill_days(*years, run_day_of(runs.until))
+    so_far = raw.source.responses(RunRange(until=runs.until)).rows
+    landed = Responses(so_far.where(F.col("feed").isin(*feeds) | runs.covers("run_at")))
     with validated(raw.warehouse, landed, *feeds, series.feed) as responses:
         in_parallel(
             raw.source.spark,

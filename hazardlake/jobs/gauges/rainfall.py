@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazardlake.jobs.gauges.collection import collect_gauges
 from hazardlake.jobs.raw_layer import RAINFALL, RawLayer
 from hazardlake.plans import provinces, rainfall, spatial
-from hazardlake.runs import run_day_of
+from hazardlake.runs import RunRange, run_day_of
 from hazardlake.sources.csv_files import read_csv
 from hazardlake.sources.tables import SCHEMAS
 from hazardlake.storage import Table
@@ -56,16 +56,17 @@ def rainfall_collection_run(
     warehouse_dir: str | None = None,
     *,
     run_at: datetime | None = None,
+    since: datetime | None = None,
     years: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Run the whole rainfall job: register, readings, aliases and both marts, published together.
 
-    The run sees the responses up to ``run_at``, and loads their month so far or else whole
-    ``years``. Returns the run day's regional rainfall.
+    The run sees the responses up to ``run_at``. Of the readings fetched from ``since`` on it loads
+    the month so far, or else whole ``years``. Returns the run day's regional rainfall.
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
-        collect_gauges(raw, RAINFALL, run_at, years)
+        collect_gauges(raw, RAINFALL, RunRange(since, run_at), years)
         warehouse.replace(PROVINCE_ALIASES, provinces.aliases(raw.mappings()))
         summary = warehouse.replace(LOCAL_SUMMARY, _local_summary(raw)).read()
         warehouse.replace(DAY_OVER_DAY, rainfall.day_over_day(summary))

@@ -13,6 +13,7 @@ from hazardlake.models.gauge_faults import judge_levels
 from hazardlake.models.next_day_level import predict_levels
 from hazardlake.models.rating_curves import fit_rating_curves
 from hazardlake.plans import rainfall, rivers, spatial
+from hazardlake.runs import RunRange
 from hazardlake.session import checkpointed, in_parallel
 from hazardlake.storage import Table
 
@@ -54,17 +55,18 @@ def water_level_collection_run(
     warehouse_dir: str | None = None,
     *,
     run_at: datetime | None = None,
+    since: datetime | None = None,
     years: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Run the whole river job: register, readings, summary and detail, published together.
 
-    The run sees the responses up to ``run_at``, and loads their month so far or else whole
-    ``years``. The new register's thresholds apply to the whole history. Returns the summary with
-    each row's greatest severity.
+    The run sees the responses up to ``run_at``. Of the readings fetched from ``since`` on it loads
+    the month so far, or else whole ``years``. The new register's thresholds apply to the whole
+    history. Returns the summary with each row's greatest severity.
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
-        collect_gauges(raw, WATER_LEVEL, run_at, years)
+        collect_gauges(raw, WATER_LEVEL, RunRange(since, run_at), years)
         levels, gauges = _levels_and_gauges(raw)
         in_parallel(
             spark,

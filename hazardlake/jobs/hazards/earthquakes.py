@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,22 @@ def _replace_catalogs(warehouse: Warehouse, latest: DataFrame) -> None:
         )
 
 
+def _answer_triggers(warehouse: Warehouse, source: Source, triggers: DataFrame) -> None:
+    """Record the list that answers each trigger, and refresh the catalogues from those lists.
+
+    Lists from before the earliest trigger can answer none, and are not read.
+    """
+    earliest = triggers.select(F.min("run_at")).first()[0] or datetime.max
+    with cached(source.responses(RunRange(since=earliest)).about_years().accepted(FEED)) as lists:
+        sized = lists.withColumn("earthquake_count", xml_feeds.earthquake_count())
+        answered = warehouse.replace_keys(
+            TRIGGERS, hazards.with_next_list(triggers, sized), triggers.select("response_id")
+        )
+        answers = answered.read().select(F.col("catalog_response_id").alias("response_id"))
+        used = lists.join(answers, "response_id", "left_semi")
+        _replace_catalogs(warehouse, latest_responses(used, OFFICE_YEAR))
+
+
 def earthquake_catalog_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -68,22 +86,12 @@ def earthquake_triggered_refresh(
     again. Returns all triggering polls with the list that answered them.
     """
     source = Source(spark, source_dir)
-    waiting = F.isnull("catalog_response_id")
-    with (
-        Warehouse(spark, warehouse_dir) as warehouse,
-        cached(source.responses().about_years().accepted(FEED)) as lists,
-    ):
+    with Warehouse(spark, warehouse_dir) as warehouse:
         triggers = hazards.quake_triggers(raise_alerts(warehouse, source.responses(runs)).read())
         if warehouse.exists(TRIGGERS):
-            earlier = warehouse.read(TRIGGERS).where(waiting).select(*triggers.columns)
-            triggers = triggers.unionByName(earlier)
-        sized = lists.withColumn("earthquake_count", xml_feeds.earthquake_count())
-        answered = warehouse.replace_keys(
-            TRIGGERS, hazards.with_next_list(triggers, sized), triggers.select("response_id")
-        )
-        answers = answered.read().select(F.col("catalog_response_id").alias("response_id"))
-        used = lists.join(answers, "response_id", "left_semi")
-        _replace_catalogs(warehouse, latest_responses(used, OFFICE_YEAR))
+            waiting = warehouse.read(TRIGGERS).where(F.isnull("catalog_response_id"))
+            triggers = triggers.unionByName(waiting.select(*triggers.columns))
+        _answer_triggers(warehouse, source, triggers)
     return warehouse.read(TRIGGERS)
 
 

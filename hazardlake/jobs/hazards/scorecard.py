@@ -132,14 +132,18 @@ def _unless_failing(feed: str, count: Callable[[], DataFrame]) -> DataFrame | No
 
 
 def disaster_scorecard(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    runs: RunRange = ALL_RUNS,
 ) -> DataFrame:
     """Bring all counters of the scorecard up to date from their five feeds, and return it.
 
     Each feed is counted on its own. If one fails, its counters keep their earlier values, the
     others are published, and then ``SourceFailedError`` is raised.
     """
-    responses = Source(spark, source_dir).responses()
+    responses = Source(spark, source_dir).responses(runs)
 
     def count(feed: str) -> DataFrame:
         if feed == INDEX_FEED:

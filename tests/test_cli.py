@@ -3,7 +3,8 @@
 import pytest
 
 from hazardlake import cli
-from tests.support import text_body, values
+from hazardlake.jobs.gauges.rainfall import LOCAL_SUMMARY
+from tests.support import json_body, text_body, values
 
 
 def folders(lake) -> list[str]:
@@ -19,6 +20,18 @@ def test_options_reach_the_job_and_the_result_is_written(lake, tmp_path):
     assert values(lake.spark.read.parquet(output), "typhoon") == [1]
 
 
+def test_a_collection_run_takes_only_the_readings_since_a_time(lake):
+    for number in (12, 13, 14):
+        reading = {"rfobscd": "1", "ymdhm": f"202408{number}", "rf": number}
+        lake.respond("rain_readings", json_body(content=[reading]), f"2024-08-{number}")
+    described = {"obscd": "1", "bbsnnm": "basin", "hrdtstart": "20200101"}
+    lake.respond("rain_gauges", json_body(content=[{"rfobscd": "1", "addr": "A"}]), "2024-08-01")
+    lake.respond("rain_gauge_detail", json_body(list=[described]), "2024-08-01")
+    options = ["--since", "2024-08-13", "--run-at", "2024-08-13T12:00"]
+    assert cli.main(["rainfall_collection_run", *folders(lake), *options]) == 0
+    assert values(lake.warehouse.read(LOCAL_SUMMARY), "avg_rainfall") == [13]
+
+
 def test_a_job_error_becomes_an_exit_status(lake, caplog):
     assert cli.main(["medium_weather_load", *folders(lake)]) == 1
     assert "nothing to write to raw/medium_weather" in caplog.text
