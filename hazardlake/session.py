@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.errors import JobError
@@ -52,14 +51,15 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session falls back to a temporary folder.
+    A cluster must name it. A single-process session that does not gets a folder in the
+    application's own working space, which Spark removes when the session stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if context.master.partition("[")[0] != "local":
             raise JobError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hazardlake-")
+        folder = f"{SparkFiles.getRootDirectory()}/shared"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
