@@ -14,6 +14,8 @@ ROWS_PER_PART = 100_000
 # Only the heaviest keys are cut. Any other key then holds less than this fraction of the rows.
 MAX_HOT_KEYS = 10_000
 
+PART = "_part"
+
 
 def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Count narrow ``rows`` to tell whether every executor can hold them."""
@@ -25,20 +27,18 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows
 
 
-def salted_join(
+def split_hot_keys(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str | Column],
-    how: str = "inner",
     rows_per_part: int = ROWS_PER_PART,
-) -> DataFrame:
-    """An inner, left, semi or anti join in which no task gets all ``rows`` of a hot key.
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides the further key ``PART``, so that no task gets all ``rows`` of a hot key.
 
     The keys of ``rows`` are counted first. A hot key's rows are dealt into parts by the values of
     ``spread_by``, and only that key's ``lookup`` rows are repeated, once for each part.
     """
-    keys = list(keys)
     hot = F.broadcast(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
@@ -49,11 +49,23 @@ def salted_join(
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_part(side: DataFrame, part: Column) -> DataFrame:
-        return side.join(hot, keys, "left").withColumn("_part", part).drop("_parts")
+        return side.join(hot, list(keys), "left").withColumn(PART, part).drop("_parts")
 
     dealt = with_part(rows, F.pmod(F.xxhash64(*spread_by), parts))
-    repeated = with_part(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
+    return dealt, with_part(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str | Column],
+    how: str = "inner",
+    rows_per_part: int = ROWS_PER_PART,
+) -> DataFrame:
+    """An inner, left, semi or anti join with the hot keys of ``rows`` split over several tasks."""
+    dealt, repeated = split_hot_keys(rows, lookup, keys, spread_by, rows_per_part)
+    return dealt.join(repeated, [*keys, PART], how).drop(PART)
 
 
 def lookup_join(
