@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
@@ -17,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazardlake.llm.arrays import run_bounds
+from hazardlake.operators.skew import broadcast_if_small
+from hazardlake.session import checkpointed
 
 # The arrays that are derived from a chunk of text take some twenty times its size.
 CHUNK_BYTES = 2 << 20
@@ -35,6 +38,12 @@ def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *others)
 
 
+def shards_for(texts: DataFrame, bytes_per_shard: int) -> int:
+    """How many shards it takes for each to stand for about ``bytes_per_shard`` of the texts."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 1)).first()[0]
+    return math.ceil((size or 1) / bytes_per_shard)
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without ``key``; of rows that share one, keep that of greatest ``content``.
 
@@ -49,6 +58,13 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return kept.select("kept.*")
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is not in ``unwanted``; while those are few, no text is shuffled."""
+    ids = unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct()
+    ids = broadcast_if_small(checkpointed(ids))
+    return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "anti")
+
+
 def _offer_package_to_workers(spark: SparkSession) -> None:
     """Let workers import this package from where it lies, should it not be installed for them."""
     environment = spark.sparkContext.environment
@@ -121,9 +137,3 @@ def map_groups(
 def list_column(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     """The lists ``values[offsets[i]:offsets[i + 1]]`` as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def list_values(column: pa.ListArray) -> list[np.ndarray]:
-    """The rows of a list column without nulls, as views of its buffer."""
-    values = column.values.to_numpy(zero_copy_only=False)
-    return [values[start:end] for start, end in pairwise(column.offsets.to_pylist())]

@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.llm import (
+    chat_template,
+    decontamination,
     language_id,
     language_model,
+    near_duplicates,
+    neighbours,
     packing,
     quality,
+    reply_trees,
+    substring_dedup,
     token_counts,
 )
 from hazardlake.llm.encoding import Encoder
@@ -52,6 +58,12 @@ def token_length_histogram(
     return token_counts.length_report(sums, REPORTED_QUANTILES, REPORTED_LIMITS)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product for each vector whose id is a multiple of 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from two thirds of the labels, and give each document a ``score`` and ``predicted``."""
     held_out = _in_fold(1, 3)
@@ -82,6 +94,33 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes a benchmark item, as it is or with other values put in."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.verdicts(docs, decontamination.find_matches(docs, benchmark))
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the passages of 50 words or more that an earlier one has."""
+    docs = read_table(spark, folder, "documents")
+    return substring_dedup.cleaned_texts(docs, substring_dedup.find_passages(docs))
+
+
+def format_with_checksums(turns: DataFrame) -> DataFrame:
+    """Format each conversation, and digest the turns and the loss text read back from the result."""
+    found = chat_template.read_back(reply_trees.format_branches(reply_trees.threads(turns)))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    loss = F.array_join("loss_texts", "")
+    return found.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )
+
+
 def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed windows, with a checksum of its ids."""
     pieces = packing.pack(docs, _encoder(tokenizer_dir), END_OF_DOCUMENT)
@@ -96,6 +135,12 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return pack_with_checksums(read_table(spark, folder, "documents"), tokenizer_dir)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to ``keep``."""
+    classes = near_duplicates.find_classes(read_table(spark, folder, "documents"))
+    return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by prototypes that are learned from four fifths of them."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.llm.arrays import owners_of, piece_sums, ranges, row_hashes, run_bounds
 from hazardlake.llm.blocks import BLOCKS, from_blocks, shard_of, to_blocks
-from hazardlake.llm.frames import Batches, Output, map_groups, map_texts, texts_of
+from hazardlake.llm.frames import Batches, Output, map_groups, map_texts, shards_for, texts_of
 from hazardlake.llm.hash_arrays import HashArrays, locate
 from hazardlake.llm.words import Words
 from hazardlake.session import shared_folder
@@ -78,8 +78,7 @@ def _padded(numbers: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.nd
 
 def _count_vocabulary(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
     """Store each word's number and count; also return the numbers of tokens and of words."""
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    table = HashArrays(folder, math.ceil(size / TEXT_BYTES_PER_VOCABULARY_SHARD), 2, kept_bits=64)
+    table = HashArrays(folder, shards_for(texts, TEXT_BYTES_PER_VOCABULARY_SHARD), 2, kept_bits=64)
 
     def count(chunk: pa.RecordBatch) -> Sequence:
         hashes, counts = np.unique(_tokens(chunk["text"])[0], return_counts=True)
