@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _local_contraction(seed: int) -> Callable[[Batches], Batches]:
-    """A function that names each node after the least scrambled id that its chunk connects it to.
+    """A function that names each node after the one of least scrambled id that its chunk joins it to.
 
     Scrambling is one-to-one and differs with the seed, so that even a chain of rising ids loses a
     fixed share of its nodes in each pass. Being a closure, it is shipped to executors whole.
@@ -44,7 +44,8 @@ def _local_contraction(seed: int) -> Callable[[Batches], Batches]:
                 while (root[root] != root).any():
                     root = root[root]
                 left, right = root[left], root[right]
-            yield pa.record_batch({"node": ids[first], "component": names[root]})
+            nodes = ids[first]
+            yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": names[root]})
 
     return contract
 
@@ -52,19 +53,26 @@ def _local_contraction(seed: int) -> Callable[[Batches], Batches]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the ``source``-``target`` edges with its ``component``.
 
-    Nodes and labels are bigints; a label means nothing beyond equality. The number of passes grows
+    Nodes are bigints, and a component is labelled with one of its nodes. The number of passes grows
     with the logarithm of the graph's size, whatever the length of its chains, and a node's edges
     never have to meet in one task. Each pass is checkpointed to the shared folder.
     """
     edges = edges.select("source", "target")
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        names = checkpointed(
-            edges.mapInArrow(_local_contraction(len(passes)), "node bigint, component bigint")
+    while True:
+        contract = _local_contraction(len(passes))
+        named = checkpointed(
+            edges.mapInArrow(contract, "node bigint, root bigint, rank bigint")
             .groupBy("node")
-            .agg(F.min("component").alias("component"))
+            .agg(
+                F.min_by("root", "rank").alias("component"),
+                (F.min("rank") != F.max("rank")).alias("disputed"),
+            )
         )
-        passes.append(names)
+        passes.append(names := named.drop("disputed"))
+        # Where all chunks agree on each node's name, both ends of every edge have the same one.
+        if not named.where("disputed").count():
+            break
         edges = checkpointed(
             edges.join(names.toDF("source", "left"), "source")
             .join(names.toDF("target", "right"), "target")

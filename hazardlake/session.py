@@ -8,11 +8,14 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hazardlake.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Fewer narrow rows than this do not repay the cost of a task.
+MIN_ROWS_PER_TASK = 50_000
 
 # Results depend on none of these.
 RECOMMENDED_SETTINGS = {
@@ -71,6 +74,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def compacted(rows: DataFrame, rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
+    """Like ``checkpointed``, but read by no more tasks than the number of rows calls for."""
+    counter = Observation()
+    saved = checkpointed(rows.observe(counter, F.count(F.lit(1)).alias("rows")))
+    return saved.coalesce(counter.get["rows"] // rows_per_task + 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block; lost blocks are simply recomputed."""
