@@ -12,9 +12,10 @@ from hazardlake.plans.observations import TEMPERATURES, current_observations
 from hazardlake.session import checkpointed
 
 MIN_DAYS = 15
-MAX_ITERATIONS = 200
-# k-means stops once no centre moves by more than this many degrees.
+# k-means stops once no centre moves by more than this many degrees, which always comes about. Spark
+# asks for a number of iterations as well, and is given the greatest that it takes.
 TOLERANCE = 1e-4
+_UNTIL_CONVERGED = 2**31 - 1
 
 _FEATURES = ("warmth", "daily_range")
 Centre = tuple[float, ...]
@@ -70,7 +71,7 @@ def with_climate_group(climates: DataFrame, groups: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("group_no", F.lit(0))
     vectors = points.select(array_to_vector(F.array(*_FEATURES)).alias("features"))
-    model = KMeans(k=groups, seed=1, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+    model = KMeans(k=groups, seed=1, maxIter=_UNTIL_CONVERGED, tol=TOLERANCE).fit(vectors)
     centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
     return points.withColumn(
         "group_no", _nearest(_occupied_centres(points, centres, groups))["group_no"]

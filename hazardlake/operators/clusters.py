@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def _subdivided_pairs(
         .select(*same, "parent", grid.cell_at(position, level).alias("cell"), "point")
         .distinct()
     )
-    cells = grid.sample_cells(inside, [*same, "parent", "cell"])
+    cells = grid.sample_cells(inside, [*same, "parent", "cell"], level)
     return (
         undecided.withColumnsRenamed({"a_cell": "a_parent", "b_cell": "b_parent"})
         .join(_as_side(cells, "a"), [*same, "a_parent"])
@@ -126,7 +127,7 @@ def _cell_links(cells: DataFrame, points: DataFrame, closeness: Closeness) -> Da
     """The pairs of first-level cells that have linked points."""
     linked = F.exists("a_sample", lambda a: F.exists("b_sample", lambda b: closeness.links(a, b)))
     pairs, links = _neighbour_pairs(cells, closeness), []
-    for level in range(grid.LAST_LEVEL + 1):
+    for level in count():
         judged = checkpointed(
             pairs.where(closeness.may_link(level)).select(
                 *closeness.same,
@@ -157,7 +158,7 @@ def with_clusters(rows: DataFrame, closeness: Closeness) -> DataFrame:
     points, key = checkpointed(placed.withColumn("cell", cell)), [*closeness.same, "cell"]
     # The checkpoint is also what fixes the generated ids, should an executor be lost later.
     cells = checkpointed(
-        grid.sample_cells(points, key).withColumn("node", F.monotonically_increasing_id())
+        grid.sample_cells(points, key, 0).withColumn("node", F.monotonically_increasing_id())
     )
     components = connected_components(_cell_links(cells, points, closeness))
     lone_cell = F.when(F.isnull("component"), F.col("node")).alias("lone_cell")

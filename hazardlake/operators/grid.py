@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from hazardlake.operators.keyed import top_per_key
 
 BITS_PER_LEVEL = 2
-# Cells of the last level are a billionth of the first level's: well below a millimetre.
+# Cells of the last level are a billionth of the first level's: well below a millimetre. They are
+# not subdivided, but compared point by point however many they hold.
 LAST_LEVEL = 15
 # A cell is compared point by point if it holds fewer points than this; otherwise it is subdivided.
 SAMPLE_SIZE = 48
@@ -43,12 +44,15 @@ def with_each_cell(rows: DataFrame, name: str, spans: Sequence[tuple[Column, Col
     return rows.withColumn(name, F.array(*axes)).drop(*axes)
 
 
-def sample_cells(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per cell (``keys``) with a sorted ``sample`` of its least ``point`` values.
+def sample_cells(points: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
+    """One row per cell (``keys``) of a level with a sorted ``sample`` of its least ``point`` values.
 
     A cell is ``crowded`` if the sample may not be all of it. However many points a cell holds, no
-    task sees more than a sample from each input task.
+    task sees more than a sample from each input task. On the last level every point has a row and
+    a sample of its own, so that no cell is crowded and every search ends with a certain answer.
     """
+    if level == LAST_LEVEL:
+        return points.select(*keys, F.array("point").alias("sample"), F.lit(False).alias("crowded"))
     return (
         top_per_key(points, keys, ["point"], SAMPLE_SIZE, "_place")
         .groupBy(*keys)

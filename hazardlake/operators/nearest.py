@@ -1,14 +1,17 @@
-"""Exact nearest neighbours on the globe by branch and bound over nested grid cells."""
+"""Exact neighbours on the globe: all within a radius, or the nearest by branch and bound."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import arc_km, cartesian_km, distance_km
 from hazardlake.operators import grid
+from hazardlake.operators.keyed import never_broadcast
 from hazardlake.session import checkpointed
 
 # Distances are compared to the metre.
@@ -76,22 +79,43 @@ def nearest_within(seekers: DataFrame, sites: DataFrame, key: str, radius_km: fl
         seekers.select(key, F.struct("lat", "lon").alias("place"), position, unmatched),
         "cell",
         [(F.floor(axis) - 1, F.floor(axis) + 1) for axis in axes],
-    ).join(grid.sample_cells(spots.withColumn("cell", grid.cell_at(axes, 0)), ["cell"]), "cell")
+    ).join(grid.sample_cells(spots.withColumn("cell", grid.cell_at(axes, 0)), ["cell"], 0), "cell")
 
     settled = []
-    for level in range(grid.LAST_LEVEL + 1):
+    for level in count():
         progress = checkpointed(_measure(visits, seeker, side_km, level))
         deeper = progress.select(*seeker, "best", F.explode("open").alias("parent"))
-        if level == grid.LAST_LEVEL or deeper.isEmpty():
+        if deeper.isEmpty():
             settled.append(progress)
             break
         settled.append(progress.where(F.size("open") == 0))
         inside = spots.withColumns(
             {"parent": grid.cell_at(axes, level), "cell": grid.cell_at(axes, level + 1)}
         ).join(deeper.select("parent").distinct(), "parent", "left_semi")
-        visits = deeper.join(grid.sample_cells(inside, ["parent", "cell"]), "parent")
+        visits = deeper.join(grid.sample_cells(inside, ["parent", "cell"], level + 1), "parent")
     return (
         reduce(DataFrame.union, settled)
         .select(key, "best.nearest_id", "best.distance_km")
         .where(F.col("distance_km") <= radius_km)
     )
+
+
+def pairs_within(
+    seekers: DataFrame, sites: DataFrame, same: Sequence[str], radius_km: float
+) -> DataFrame:
+    """Join each seeker to every site in reach that agrees in ``same``, and add ``distance_km``.
+
+    Both sides have a position on the globe in ``lat`` and ``lon``; the seeker's stays. A cell is as
+    wide as the circle, so a seeker is sent to eight cells and a site to one.
+    """
+    axes = [axis / (2 * (radius_km + _STEP_KM)) for axis in cartesian_km()]
+    spans = [(F.floor(axis - 0.5), F.floor(axis + 0.5)) for axis in axes]
+    place = F.struct("lat", "lon")
+    resident = sites.withColumns({"cell": grid.cell_at(axes, 0), "site": place}).drop("lat", "lon")
+    return (
+        grid.with_each_cell(seekers, "cell", spans)
+        .join(never_broadcast(resident), [*same, "cell"])
+        .withColumn("distance_km", F.round(distance_km(place, F.col("site")), DISTANCE_DECIMALS))
+        .where(F.col("distance_km") <= radius_km)
+        .drop("cell", "site")
+    )

@@ -64,10 +64,14 @@ def clusters_of(spark, points, schema, closeness) -> set[frozenset]:
     return groups(found)
 
 
-@pytest.fixture(params=[grid.SAMPLE_SIZE, 3], ids=["usual samples", "tiny samples"])
+@pytest.fixture(
+    params=[(grid.SAMPLE_SIZE, grid.LAST_LEVEL), (3, grid.LAST_LEVEL), (3, 1)],
+    ids=["usual samples", "tiny samples", "crowded last level"],
+)
 def any_sample_size(request, monkeypatch):
     """Tiny samples make nearly every cell crowded, so that subdividing has to find the answer."""
-    monkeypatch.setattr(grid, "SAMPLE_SIZE", request.param)
+    monkeypatch.setattr(grid, "SAMPLE_SIZE", request.param[0])
+    monkeypatch.setattr(grid, "LAST_LEVEL", request.param[1])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph_spread_over_tasks(spark):
