@@ -20,6 +20,7 @@ from pyspark import SparkFiles
 
 from hazardlake.llm.arrays import row_hashes, run_bounds
 from hazardlake.llm.blocks import shard_of
+from hazardlake.sources.arrow_files import locate
 
 # A bucket has at most 2 to this power keys on average.
 _BUCKET_SIZE_BITS = 4
@@ -27,16 +28,6 @@ _BUCKET_SIZE_BITS = 4
 _MAPPED_SHARDS = 16_384
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a path as Spark spells it, and the path within it."""
-    scheme, _, rest = path.partition(":")
-    if not rest or "/" in scheme:
-        return fs.LocalFileSystem(), os.path.abspath(path)
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
-
-
 def _mappable(path: str) -> str:
     """The shard itself on a mounted file system; else a copy among the executor's Spark files."""
     files, name = locate(path)

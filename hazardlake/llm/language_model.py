@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from hazardlake.llm.arrays import owners_of, piece_sums, ranges, row_hashes, run_bounds
 from hazardlake.llm.blocks import BLOCKS, from_blocks, shard_of, to_blocks
 from hazardlake.llm.frames import Batches, Output, map_groups, map_texts, shards_for, texts_of
-from hazardlake.llm.hash_arrays import HashArrays, locate
+from hazardlake.llm.hash_arrays import HashArrays
 from hazardlake.llm.words import Words
 from hazardlake.session import shared_folder
+from hazardlake.sources.arrow_files import locate
 
 # A task holds one shard at a time, so their number follows the corpus.
 TOKENS_PER_SHARD = 600_000

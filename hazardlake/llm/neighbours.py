@@ -37,12 +37,13 @@ CELL_BYTES = 32 << 20
 _NUMBERS_AT_ONCE = 1 << 19
 _QUERIES_AT_ONCE = 4096
 
-_ROUTED = "cell bigint, vec_id bigint, vector array<double>, buckets array<bigint>"
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision stays until a task computes with it, which halves what is shuffled.
+    single = dict(rows.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     rows = rows.where(finite & F.exists(vector, lambda x: x != 0))
     typed = rows.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
@@ -74,7 +75,8 @@ def _routed(
                 sent = some.take(row[bounds[:-1]])
                 yield buckets[bounds[:-1]] % cells, *sent.columns, list_column(bounds, buckets)
 
-    return map_partitions(rows, route, _ROUTED)
+    own = rows.schema.toNullable().toDDL()
+    return map_partitions(rows, route, f"cell bigint, {own}, buckets array<bigint>")
 
 
 class _Members:
@@ -210,7 +212,7 @@ def nearest(
     padded with zeros. Other columns are ignored; an empty table on either side gives no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x**2))
     size, max_norm, longest = vectors.agg(F.count("*"), F.max(norm), F.max(F.size("vector"))).first()
     longest_query = queries.agg(F.max(F.size("vector"))).first()[0]
     if not size or not longest_query:

@@ -1,8 +1,9 @@
 """Turning trees of replies into conversations for training.
 
 Self-joins enumerate every path from a root to a leaf. Each join doubles the distance that is
-covered, so a thread of a thousand replies takes ten. Only ids travel through them, and the many
-replies to one popular message are split over tasks. Texts are fetched for the chosen paths alone.
+covered, so a thread of a thousand replies takes ten, and a message drops out once it is that near
+its root. Only ids travel through the joins, and the many replies to one popular message are split
+over tasks. Texts are fetched for the chosen paths alone.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.llm.chat_template import TURN_END, escaped, header
-from hazardlake.operators.skew import salted_join
-from hazardlake.session import checkpointed
+from hazardlake.operators.skew import lookup_join, salted_join
+from hazardlake.session import checkpointed, compacted
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "leaf_id"]
@@ -55,6 +56,16 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _advanced(reach: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
+    """Move each row to the message ``span`` above its own; a row of a path also stays where it is."""
+    ahead = jumps.select("tree_id", "origin", "message_id").toDF(*_MESSAGE, "above")
+    moved = F.struct(F.col("above").alias("message_id"), (F.col("steps") + span).alias("steps"))
+    stayed = F.when(F.col("steps").isNotNull(), F.struct("message_id", "steps"))
+    both = F.inline(F.array(moved, stayed))
+    joined = lookup_join(reach, ahead, _MESSAGE, ["origin"])
+    return joined.select("tree_id", "origin", both).dropna(subset=["message_id"])
+
+
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """Each ``leaf_id`` of distinct messages, with every ``message_id`` that is ``steps`` above it.
 
@@ -67,34 +78,26 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     leaves = ids.join(replies.select(*_MESSAGE).distinct(), _MESSAGE, "anti")
     # Paths and jumps share a table, so that one join extends both. Jumps have no steps.
     paths = leaves.withColumns({"origin": F.col("message_id"), "steps": F.lit(0).cast("bigint")})
-    jumps = salted_join(replies, ids, _MESSAGE, ["origin"], "semi")
-    moved, span, jumping = jumps, 1, None
+    jumps = lookup_join(replies, ids, _MESSAGE, ["origin"], "semi")
+    reach = compacted(paths.unionByName(jumps, allowMissingColumns=True))
+    paths, span, jumping = reach.where("steps = 0"), 1, None
     while True:
-        reach = checkpointed(paths.unionByName(moved, allowMissingColumns=True).hint("rebalance"))
-        paths, jumps = reach.where("steps is not null"), reach.where("steps is null")
+        jumps = reach.where("steps is null")
         # Outside of cycles, some jump lands on a root in each pass and goes no further.
         before, jumping = jumping, jumps.count()
         if jumping in (0, before):
             break
-        ahead = jumps.select(
-            "tree_id", F.col("origin").alias("message_id"), F.col("message_id").alias("above")
-        )
-        moved = salted_join(reach, ahead, _MESSAGE, ["origin"]).select(
-            "tree_id",
-            F.col("above").alias("message_id"),
-            "origin",
-            (F.col("steps") + span).alias("steps"),
-        )
-        span *= 2
+        reach = compacted(_advanced(reach, jumps, span))
+        paths, span = paths.unionByName(reach.where(F.col("steps") >= span)), 2 * span
     if jumping:
         paths = paths.join(jumps.select("tree_id", "origin"), ["tree_id", "origin"], "anti")
     return paths.select("tree_id", F.col("origin").alias("leaf_id"), "message_id", "steps")
 
 
 def _best_branches(paths: DataFrame, messages: DataFrame, count: int) -> DataFrame:
-    scored = salted_join(paths, messages.select(*_MESSAGE, "score"), _MESSAGE, ["leaf_id"])
+    scored = lookup_join(paths, messages.select(*_MESSAGE, "score"), _MESSAGE, ["leaf_id"])
     order = Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("score"), "leaf_id")
-    return checkpointed(
+    return compacted(
         scored.groupBy(*_BRANCH)
         .agg(F.avg("score").alias("score"))
         .withColumn("rank", F.row_number().over(order))
@@ -137,7 +140,8 @@ def format_branches(
     no rows.
     """
     messages = _distinct_messages(messages)
-    paths = root_to_leaf_paths(messages)
-    chosen = checkpointed(paths.join(_best_branches(paths, messages, branches), _BRANCH))
+    outline = compacted(messages.drop("role", "text"))
+    paths = root_to_leaf_paths(outline)
+    chosen = compacted(paths.join(_best_branches(paths, outline, branches), _BRANCH))
     turns = salted_join(chosen, messages.select(*_MESSAGE, "role", "text"), _MESSAGE, ["leaf_id"])
     return _formatted(turns, loss_roles)
