@@ -16,6 +16,7 @@ from hazardlake import jobs, streaming
 from hazardlake.errors import JobError
 from hazardlake.runs import RunRange
 from hazardlake.session import build_session
+from hazardlake.storage.warehouse import DATABASE_SETTING
 from hazardlake.streaming.runner import Pace
 
 log = logging.getLogger("hazardlake")
@@ -35,7 +36,9 @@ _RANGE = {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST")}
 
 # One option per job parameter. A job offers those that its signature names.
 OPTIONS: dict[str, dict[str, Any]] = {
-    "source_dir": {"required": True, "help": "the folder of the input tables"},
+    "source_dir": {"help": "the folder of the input tables"},
+    "landing_dir": {"help": "the landing zone: one file per response, and their manifests"},
+    "inbox_dir": {"help": "the folder of input tables that gets the responses taken in"},
     "warehouse_dir": {"help": "the folder of the tables that jobs keep (default: a new one)"},
     "since": {**_TIME, "help": "the first run to take"},
     "until": {**_TIME, "help": "the last run to take"},
@@ -77,9 +80,11 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--output-dir", help="write the result to this new Parquet folder")
-        for parameter in list(inspect.signature(job).parameters)[1:]:
-            for option in _option_names(parameter):
-                command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            required = parameter.default is parameter.empty
+            for option in _option_names(parameter.name):
+                flag = f"--{option.replace('_', '-')}"
+                command.add_argument(flag, required=required, **OPTIONS[option])
     return parser
 
 
@@ -94,8 +99,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s - %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session().newSession()
+    # A temporary view would end with this process, so marts of a lasting warehouse go to the catalog.
+    if "warehouse_dir" in given and spark.conf.get(DATABASE_SETTING, None) is None:
+        spark.conf.set(DATABASE_SETTING, spark.catalog.currentDatabase())
     try:
-        result = job(build_session(), **given)
+        result = job(spark, **given)
     except JobError as error:
         log.error("%s", error)
         return 1

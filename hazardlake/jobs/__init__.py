@@ -10,8 +10,14 @@ from hazardlake.jobs.alerts.emergencies import (
     emergency_message_archive,
     emergency_type_classifier,
 )
-from hazardlake.jobs.alerts.floods import flood_alerts, flood_notice_archive, flood_notice_check
+from hazardlake.jobs.alerts.floods import (
+    flood_alerts,
+    flood_collection_run,
+    flood_notice_archive,
+    flood_notice_check,
+)
 from hazardlake.jobs.alerts.task_logs import task_load_report, task_log_alerts
+from hazardlake.jobs.dashboards import dashboard_publish
 from hazardlake.jobs.forecasts.medium_range import (
     medium_forecast_mart,
     medium_range_catch_up,
@@ -41,6 +47,7 @@ from hazardlake.jobs.gauges.rainfall import (
     province_mapping_refresh,
     rainfall_collection_run,
     rainfall_day_over_day,
+    rainfall_gap_fill,
     rainfall_local_summary,
     rainfall_rolling_totals,
 )
@@ -53,6 +60,7 @@ from hazardlake.jobs.gauges.readings import (
 )
 from hazardlake.jobs.gauges.registers import (
     gauge_csv_round_trip,
+    gauge_register_changes,
     level_gauge_refresh,
     rain_gauge_refresh,
 )
@@ -86,6 +94,7 @@ from hazardlake.jobs.hazards.scorecard import (
     forest_fire_count,
     typhoon_count,
 )
+from hazardlake.jobs.intake.landed_files import landed_files_intake, landing_folder_intake
 from hazardlake.jobs.intake.validation import (
     feed_outages,
     latest_landed_response,
@@ -125,6 +134,7 @@ __all__ = [
     "current_warnings_mart",
     "current_warnings_on_change",
     "daily_observations_load",
+    "dashboard_publish",
     "disaster_scorecard",
     "drought_index_archive",
     "drought_index_extremes",
@@ -138,6 +148,7 @@ __all__ = [
     "feed_outages",
     "fire_risk_index_load",
     "flood_alerts",
+    "flood_collection_run",
     "flood_drought_running_totals",
     "flood_notice_archive",
     "flood_notice_check",
@@ -147,9 +158,12 @@ __all__ = [
     "gauge_csv_round_trip",
     "gauge_delivery_quality",
     "gauge_fault_detection",
+    "gauge_register_changes",
     "heat_warning_verification",
     "heavy_rain_clusters",
     "high_water_episodes",
+    "landed_files_intake",
+    "landing_folder_intake",
     "latest_landed_response",
     "level_gauge_refresh",
     "medium_forecast_mart",
@@ -170,6 +184,7 @@ __all__ = [
     "rain_gauge_refresh",
     "rainfall_collection_run",
     "rainfall_day_over_day",
+    "rainfall_gap_fill",
     "rainfall_local_summary",
     "rainfall_readings_upsert",
     "rainfall_rolling_totals",

@@ -7,23 +7,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.functions.periods import day_of
+from hazardlake.jobs.loading import record_new
 from hazardlake.jobs.raw_layer import BY_RUN_DATE
 from hazardlake.models.message_types import suggest_types
+from hazardlake.operators.keyed import absent_from, present_in, unsent
 from hazardlake.operators.snapshots import replace_snapshots
 from hazardlake.plans import emergencies
 from hazardlake.plans.emergencies import OFFICE_DAY
-from hazardlake.runs import ALL_RUNS, COLLECTION_DAY, RunRange
+from hazardlake.runs import ALL_RUNS, RunRange
 from hazardlake.session import cached, in_parallel
-from hazardlake.sources.responses import RESPONSE_ORDER, Responses
+from hazardlake.sources.responses import REQUEST, RESPONSE_ORDER
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Table, Warehouse, Written, by_day, by_time
+from hazardlake.storage import Export, Table, Warehouse, by_time
 
 FEED = "emergency_messages"
-DATED_COPIES = Table(
-    "export/emergency_messages", by_time("day", yyyy="yyyy", mm="MM", dd="dd"), csv_separator=";"
-)
-LATEST_COPY = Table("export/emergency_messages_latest", csv_separator=";")
-POLL_SIZES = Table("state/emergency_poll_sizes", by_day("run_date", "day"))
+DATED_COPIES = Export("emergency_messages", by_time("day", yyyy="yyyy", mm="MM", dd="dd"), ";")
+LATEST_COPY = Export("latest_emergency_messages", separator=";")
+POLL_SIZES = Table("state/emergency_poll_sizes", BY_RUN_DATE)
+ALERTS = Table("mart/emergency_alerts", BY_RUN_DATE)
 OUTBOX = Table("outbox/emergency_alerts", BY_RUN_DATE)
 
 
@@ -42,11 +44,15 @@ def emergency_message_archive(
     responses = Source(spark, source_dir).responses(runs.from_midnight()).accepted(FEED)
     polls = emergencies.polls(responses)
 
-    def renew(kind: str, table: Table, copies: DataFrame, *keys: str) -> DataFrame:
-        warehouse.merge(
+    def renew(kind: str, export: Export, copies: DataFrame, *keys: str) -> DataFrame:
+        table = Table(f"raw/{export.name}", export.folders)
+        touched = warehouse.merge(
             table, copies, lambda old, new: replace_snapshots(old, new, keys, RESPONSE_ORDER)
         )
-        return warehouse.read(table).select(F.lit(kind).alias("copy_kind"), "*")
+        rows = (touched.read() if export.folders else warehouse.read(table)).drop(*RESPONSE_ORDER)
+        export.replace(warehouse, rows, near=rows if export.folders else None)
+        loaded = export.read(warehouse, rows.schema)
+        return loaded.select(F.lit(kind).alias("copy_kind"), *rows.columns)
 
     with Warehouse(spark, warehouse_dir) as warehouse, cached(polls):
         dated, latest = in_parallel(
@@ -54,19 +60,31 @@ def emergency_message_archive(
             lambda: renew("dated", DATED_COPIES, emergencies.dated_copies(polls), *OFFICE_DAY),
             lambda: renew("latest", LATEST_COPY, emergencies.latest_copies(polls), "office_id"),
         )
-    return dated.unionByName(latest).drop(*RESPONSE_ORDER)
+    return dated.unionByName(latest)
 
 
-def raise_alerts(warehouse: Warehouse, responses: Responses) -> Written:
-    """Append the alerts of the polls that were not seen yet, and remember each day's last poll."""
-    with cached(emergencies.polls(responses.accepted(FEED))) as polls:
-        known = warehouse.read_or(POLL_SIZES, emergencies.poll_sizes(polls).limit(0), near=polls)
-        alerts, _ = in_parallel(
-            warehouse.spark,
-            lambda: warehouse.append(OUTBOX, emergencies.alerts_by_position(polls, known)),
-            lambda: warehouse.reduce_into(POLL_SIZES, polls, emergencies.poll_sizes),
-        )
-    return alerts
+def raise_alerts(warehouse: Warehouse, source: Source, runs: RunRange) -> None:
+    """Record the size of each new poll, and derive the alerts that follow from it.
+
+    A late poll or a retry changes the previous count of the poll after it, whose alerts are then
+    derived anew. The outbox gets only those that it lacks.
+    """
+    accepted = source.responses(runs.to_midnight()).accepted(FEED)
+    with cached(emergencies.sized_responses(accepted)) as polls:
+        sizes = polls.where(runs.covers("run_at")).drop("messages")
+        known = warehouse.read_or(POLL_SIZES, sizes.limit(0), near=sizes)
+        new = record_new(warehouse, POLL_SIZES, sizes, REQUEST)
+        known = present_in(known, new, OFFICE_DAY)
+        before = emergencies.previous_counts(known)
+        now = emergencies.previous_counts(absent_from(known, new, REQUEST).unionByName(new))
+        alerts = emergencies.alerts_by_position(polls, absent_from(now, before, now.columns))
+        outdated = absent_from(before, now, now.columns).select(*RESPONSE_ORDER)
+        warehouse.replace_keys(ALERTS, alerts, outdated)
+    due = warehouse.read(ALERTS, near=new)
+    sent = warehouse.read_or(OUTBOX, due.limit(0), near=new)
+    due, sent = (rows.withColumn("day", day_of("run_at")) for rows in (due, sent))
+    news = unsent(due, sent, [*OFFICE_DAY, "sn", "message"], [*RESPONSE_ORDER, "seq"])
+    warehouse.append(OUTBOX, news.drop("day"))
 
 
 def emergency_alerts(
@@ -76,19 +94,24 @@ def emergency_alerts(
     *,
     runs: RunRange = ALL_RUNS,
 ) -> DataFrame:
-    """Alert on the messages that a poll lists beyond the day's previous count; return the outbox.
+    """Put the messages that a poll lists beyond the day's previous count in the outbox.
 
     Position decides, so a late message with a small serial makes another one alert again.
-    ``stream_emergency_alerts`` goes by serial number instead.
+    ``stream_emergency_alerts`` goes by serial number instead. Returns the alerts of all polls as
+    they now stand; one that a late poll or a retry has moved to another poll is not sent again.
     """
     with Warehouse(spark, warehouse_dir) as warehouse:
-        raise_alerts(warehouse, Source(spark, source_dir).responses(runs))
-    return warehouse.read(OUTBOX)
+        raise_alerts(warehouse, Source(spark, source_dir), runs)
+    return warehouse.serve(ALERTS)
 
 
 def emergency_type_classifier(
-    spark: SparkSession, source_dir: str, *, first_day: date = COLLECTION_DAY
+    spark: SparkSession, source_dir: str, *, first_day: date | None = None
 ) -> DataFrame:
-    """Suggest a type, by their text, for untyped messages and those from ``first_day`` on."""
-    messages = emergencies.first_arrivals(Source(spark, source_dir).responses().usable(FEED))
-    return suggest_types(messages, first_day)
+    """Suggest a type, by their text, for untyped messages and those from ``first_day`` on.
+
+    That is by default the day of the newest response.
+    """
+    source = Source(spark, source_dir)
+    messages = emergencies.first_arrivals(source.responses().usable(FEED))
+    return suggest_types(messages, first_day or source.run_day())

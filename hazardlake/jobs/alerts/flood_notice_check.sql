@@ -1,5 +1,5 @@
--- The first record of each dated notice, beside its gauge's level on the day of issue.
--- uses: feed_records, level_gauges, current_readings
+-- The first record of each dated notice, beside its gauge's stored or landed level on the day of issue.
+-- uses: feed_records, level_gauges, water_level_readings_upsert
 WITH notices AS (
     SELECT f[1].raw AS notice_no, f[2].raw AS sttnm, f[3].raw AS ancdt, f[5].raw AS kind,
         f[9].plain::DOUBLE AS reported_level,
@@ -22,4 +22,4 @@ SELECT notice_no, sttnm, ancdt, n.kind, reported_level, water_level,
     END AS finding
 FROM notices n
 LEFT JOIN level_gauges g ON g.obs_id = n.obs_id
-LEFT JOIN current_readings r ON r.obs_id = g.obs_id AND obs_date = issue_day
+LEFT JOIN water_level_readings_upsert r ON r.obs_id = g.obs_id AND obs_date = issue_day

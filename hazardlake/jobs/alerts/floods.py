@@ -2,43 +2,85 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.periods import day_of
+from hazardlake.jobs.gauges.readings import freshest_readings
 from hazardlake.jobs.raw_layer import BY_RUN_DATE, WATER_LEVEL, RawLayer
 from hazardlake.operators.keyed import absent_from, present_in
 from hazardlake.plans import floods
-from hazardlake.plans.floods import ALERT_KEY, NOTICE_KEY
+from hazardlake.plans.floods import ALERT_KEY, NOTICE_KEY, OUTPUT_KEY
 from hazardlake.runs import ALL_RUNS, RunRange
-from hazardlake.session import in_parallel
+from hazardlake.session import cached, checkpointed, in_parallel
 from hazardlake.sources import json_feeds
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse, by_day, by_digits
+from hazardlake.storage import Export, Table, Warehouse, by_bucket, by_day, by_digits, by_text
 
 FEED = "flood_notices"
-SIGHTINGS = Table("state/flood_first_sightings", BY_RUN_DATE)
-ARCHIVED_DAYS = Table("state/flood_archived_days")
-# The folder takes as much of an issuer's name as any file system allows; the rows hold all of it.
-ARCHIVE = Table(
-    "export/flood_notices",
-    (*by_digits("day", "issue_day", 8), Folder("issuer", "issuer_file", "left({}, 60)")),
-    csv_separator=",",
+# The folders of these three follow from a notice's key, so a poll reads only those of its notices.
+ISSUES = Table("state/flood_first_issues", by_bucket("sttnm"))
+ARCHIVE = Table("raw/flood_notices", by_digits("day", "ancdt", 8))
+LEDGER = Table("state/flood_alert_ledger", by_digits("day", "ancdt", 8))
+ARCHIVE_FILES = Export(
+    "flood_notices", (*by_text("day", "issue_day"), *by_text("issuer", "issuer_file"))
 )
 OUTBOX = Table("outbox/flood_alerts", by_day("run_date", "sent_at"))
-LEDGER = Table("state/flood_alert_ledger", by_digits("month", "ancdt", 6))
+POLL_REPORT = Table("mart/flood_polls", BY_RUN_DATE)
+# How many polls of each day the archive job, and the collection run, have taken.
+ARCHIVED_DAYS = Table("state/flood_archived_days")
+COLLECTED_DAYS = Table("state/flood_collected_days")
+
+
+def _pending_runs(
+    warehouse: Warehouse, progress: Table, source: Source, until: datetime | None
+) -> RunRange:
+    """From the last day on record, or an earlier one that has received a poll since; now recorded."""
+    polls = source.responses(RunRange(until=until)).rows.where(F.col("feed") == FEED)
+    polled_days, day = polls.groupBy(day_of("run_at").alias("day")).count(), None
+    if warehouse.exists(progress):
+        last_taken = warehouse.read(progress).select(F.max("day").alias("day"))
+        changed = warehouse.unseen(progress, polled_days, polled_days.columns).select("day")
+        day = last_taken.union(changed).select(F.min("day")).first()[0]
+    warehouse.replace(progress, polled_days)
+    return replace(RunRange.from_day(day) if day else ALL_RUNS, until=until)
 
 
-def _resume_from(warehouse: Warehouse, polled_days: DataFrame) -> datetime | None:
-    """The start of the last archived day, or of an earlier one that has received a poll since."""
-    if not warehouse.exists(ARCHIVED_DAYS):
-        return None
-    last_archived = warehouse.read(ARCHIVED_DAYS).select(F.max("day").alias("day"))
-    changed = warehouse.unseen(ARCHIVED_DAYS, polled_days, polled_days.columns).select("day")
-    day = last_archived.union(changed).select(F.min("day")).first()[0]
-    return None if day is None else datetime.combine(day, time.min)
+def _write_difference(
+    warehouse: Warehouse, table: Table, before: DataFrame, after: DataFrame
+) -> DataFrame:
+    """Turn some rows of a table from ``before`` into ``after``; return those that came or went."""
+    gone = absent_from(before, after, after.columns)
+    added = warehouse.replace_keys(table, absent_from(after, before, after.columns), gone)
+    return added.read().unionByName(gone)
+
+
+def _archive(warehouse: Warehouse, source: Source, runs: RunRange, notices: DataFrame) -> DataFrame:
+    """Archive the ``notices`` of some runs, and return all first issues of those notices.
+
+    A retry may lack a notice of the delivery that it replaces, so that one's notices count as
+    touched too. Only outputs that gain or lose a notice are written.
+    """
+    before = notices.limit(0)
+    if warehouse.exists(ISSUES):
+        delivered = json_feeds.flood_notices(source.responses(runs).usable(FEED))
+        touched = checkpointed(delivered.select(*NOTICE_KEY).distinct())
+        before = present_in(warehouse.read(ISSUES, near=touched), touched, NOTICE_KEY)
+    of_other_runs = before.where(~runs.covers("run_at"))
+    after = checkpointed(floods.first_issues(notices.unionByName(of_other_runs)))
+
+    def file_notices() -> None:
+        changed = _write_difference(warehouse, ARCHIVE, *map(floods.archive_rows, (before, after)))
+        outputs = present_in(warehouse.read(ARCHIVE, near=changed), changed, OUTPUT_KEY)
+        ARCHIVE_FILES.replace(warehouse, outputs, near=changed)
+
+    in_parallel(
+        warehouse.spark, file_notices, lambda: _write_difference(warehouse, ISSUES, before, after)
+    )
+    return after
 
 
 def flood_notice_archive(
@@ -51,36 +93,20 @@ def flood_notice_archive(
     """Keep the first sighting of each flood notice, filed as CSV by issue day and issuer.
 
     A run parses only the polls from the day on which the last one stopped up to ``run_at``, and
-    rewrites only the files whose notices those polls touch. Returns the whole archive.
+    rewrites only the files whose notices change. Returns the whole archive.
     """
     source = Source(spark, source_dir)
-    polls = source.responses(RunRange(until=run_at)).rows.where(F.col("feed") == FEED)
-    polled_days = polls.groupBy(day_of("run_at").alias("day")).count()
-    files = [folder.column for folder in ARCHIVE.folders]
     with Warehouse(spark, warehouse_dir) as warehouse:
-        runs = RunRange(_resume_from(warehouse, polled_days), run_at)
-        redone = runs.covers("run_at")
+        runs = _pending_runs(warehouse, ARCHIVED_DAYS, source, run_at)
         notices = json_feeds.flood_notices(source.responses(runs).accepted(FEED))
-        before = warehouse.read_or(SIGHTINGS, notices.limit(0))
-        firsts = absent_from(floods.first_sightings(notices), before.where(~redone), NOTICE_KEY)
-        redone_polls = before.where(redone).select("run_at")
-        in_parallel(
-            spark,
-            lambda: warehouse.replace_keys(SIGHTINGS, firsts, redone_polls),
-            lambda: warehouse.replace(ARCHIVED_DAYS, polled_days),
-        )
-        after = warehouse.read(SIGHTINGS)
-        archive = floods.archive_rows(after)
-        touched = floods.archive_rows(before.unionByName(after).where(redone)).select(*files)
-        as_read_from_csv = touched.replace("", None)
-        warehouse.replace_keys(ARCHIVE, present_in(archive, touched, files), as_read_from_csv)
-    return archive
+        _archive(warehouse, source, runs, notices)
+    return warehouse.read(ARCHIVE)
 
 
 def raise_alerts(warehouse: Warehouse, alerts: DataFrame) -> None:
     """Append the alerts that the ledger does not know to the outbox, and enter them in the ledger.
 
-    The batch job and the stream share both tables, so between them a notice alerts once.
+    The batch jobs and the stream share both tables, so between them a notice alerts once.
     """
     sent = warehouse.append(OUTBOX, warehouse.unseen(LEDGER, alerts, ALERT_KEY))
     warehouse.append(LEDGER, sent.read().select(*ALERT_KEY))
@@ -95,20 +121,50 @@ def flood_alerts(
 ) -> DataFrame:
     """Raise each flood notice as an alert exactly once, and return the outbox.
 
-    Notices that an earlier run has archived are history and do not alert. So schedule this job
-    ahead of ``flood_notice_archive``, and give that the end of ``runs`` as its ``run_at``.
+    Notices that an earlier run has archived are history and do not alert. To archive and alert on
+    the same polls, use ``flood_collection_run``.
     """
     polls = Source(spark, source_dir).responses(runs).accepted(FEED)
     alerts = floods.alerts(json_feeds.flood_notices(polls))
     with Warehouse(spark, warehouse_dir) as warehouse:
-        raise_alerts(warehouse, warehouse.unseen(SIGHTINGS, alerts, ALERT_KEY))
+        raise_alerts(warehouse, warehouse.unseen(ARCHIVE, alerts, ALERT_KEY))
     return warehouse.read(OUTBOX).drop("response_id")
 
 
+def flood_collection_run(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """Run the whole flood job: archive the polls up to ``run_at`` and alert on their new notices.
+
+    It resumes where it stopped and also takes polls that landed late. Archive, outbox and ledger
+    are published together, and only the ledger keeps a notice from alerting. Returns for every poll
+    the number of its notices, alerts, archived notices and archive outputs.
+    """
+    source = Source(spark, source_dir)
+    with Warehouse(spark, warehouse_dir) as warehouse:
+        runs = _pending_runs(warehouse, COLLECTED_DAYS, source, run_at)
+        polls, taken = source.responses(runs).accepted(FEED), runs.covers("run_at")
+        with cached(json_feeds.flood_notices(polls)) as notices:
+            issues = _archive(warehouse, source, runs, notices)
+            report = checkpointed(floods.poll_report(polls, notices, issues))
+        reported = warehouse.read_or(POLL_REPORT, report.limit(0)).where(taken)
+        in_parallel(
+            spark,
+            lambda: raise_alerts(warehouse, floods.alerts(issues.where(taken))),
+            lambda: _write_difference(warehouse, POLL_REPORT, reported, report),
+        )
+    return warehouse.serve(POLL_REPORT)
+
+
 def flood_notice_check(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Check each flood notice against its gauge's recorded level, to find gaps in either."""
+    """Check each flood notice against its gauge's stored or landed level, to find gaps in either."""
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     notices = json_feeds.flood_notices(raw.source.responses().accepted(FEED))
-    return floods.checked_notices(notices, raw.readings(WATER_LEVEL), raw.gauges(WATER_LEVEL))
+    levels = freshest_readings(raw, WATER_LEVEL)
+    return floods.checked_notices(notices, levels, raw.gauges(WATER_LEVEL))

@@ -39,6 +39,18 @@ def provider_forecast_load(
         return without_lineage(_load(warehouse, Source(spark, source_dir), runs).required().read())
 
 
+def merge_comparison(raw: RawLayer, runs: RunRange = ALL_RUNS) -> Written:
+    """Load the second provider's runs, and merge both providers' forecasts into the mart."""
+    warehouse, temps = raw.warehouse, raw.medium_temps().where(runs.from_midnight().covers("tm_fc"))
+    loaded, issued = in_parallel(
+        warehouse.spark, lambda: _load(warehouse, raw.source, runs), temps.count
+    )
+    warehouse.report(COMPARISON.name, rows_read=loaded.count + issued)
+    covered = warehouse.read(PROVIDER_FORECASTS).select("reg_id").distinct()
+    forecasts = medium_range.compared_forecasts(loaded.read(), temps, raw.medium_weather(), covered)
+    return warehouse.reduce_into(COMPARISON, forecasts, medium_range.newest_compared)
+
+
 def provider_comparison_mart(
     spark: SparkSession,
     source_dir: str,
@@ -53,13 +65,6 @@ def provider_comparison_mart(
     back. Fails if there is nothing to merge. Returns the whole mart.
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
-    temps = raw.medium_temps().where(runs.from_midnight().covers("tm_fc"))
     with raw.warehouse as warehouse:
-        loaded, issued = in_parallel(spark, lambda: _load(warehouse, raw.source, runs), temps.count)
-        covered = warehouse.read(PROVIDER_FORECASTS).select("reg_id").distinct()
-        forecasts = medium_range.compared_forecasts(
-            loaded.read(), temps, raw.medium_weather(), covered
-        )
-        warehouse.reduce_into(COMPARISON, forecasts, medium_range.newest_compared).required()
-        warehouse.report(COMPARISON.name, rows_read=loaded.count + issued)
+        merge_comparison(raw, runs).required()
     return warehouse.serve(COMPARISON)

@@ -53,7 +53,7 @@ def forecast_bias_correction(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    first_day: date = date(2024, 8, 8),
+    first_day: date,
 ) -> DataFrame:
     """Correct the maxima that are valid from ``first_day`` on by each station's past errors."""
     return corrected_forecasts(_pairs(RawLayer.open(spark, source_dir, warehouse_dir)), first_day)

@@ -1,7 +1,14 @@
-"""The first half of a collection run, which rain and river gauges have in common."""
+"""The steps of a collection run that rain and river gauges have in common."""
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.jobs.gauges.readings import landed_readings, upsert_readings
@@ -9,9 +16,10 @@ from hazardlake.jobs.gauges.registers import replace_register
 from hazardlake.jobs.loading import validated
 from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL, RawLayer, Series
 from hazardlake.plans import registers
-from hazardlake.runs import RunRange, backfill_days, run_day_of
+from hazardlake.runs import RunRange
 from hazardlake.session import in_parallel
 from hazardlake.sources.responses import Responses
+from hazardlake.storage import Table, Warehouse
 
 # Per kind of gauge: the plan that builds its register, and the feeds which that plan reads.
 _REGISTERS = {
@@ -21,15 +29,14 @@ _REGISTERS = {
 
 
 def collect_gauges(
-    raw: RawLayer, series: Series, runs: RunRange, years: tuple[int, int] | None
+    raw: RawLayer, series: Series, runs: RunRange, days: tuple[date, date] | None
 ) -> None:
     """Validate the responses, replace the register and upsert the readings.
 
     The register is built from all responses up to the end of ``runs``, the readings from those
-    within it: each response's month so far, unless ``years`` (first and last) asks for whole years.
+    within it: each response's month so far, unless other ``days`` (first and last) are asked for.
     """
     build_register, feeds = _REGISTERS[series]
-    days = None if years is None else backfill_days(*years, run_day_of(runs.until))
     so_far = raw.source.responses(RunRange(until=runs.until)).rows
     landed = Responses(so_far.where(F.col("feed").isin(*feeds) | runs.covers("run_at")))
     with validated(raw.warehouse, landed, *feeds, series.feed) as responses:
@@ -38,3 +45,51 @@ def collect_gauges(
             lambda: replace_register(raw.warehouse, series.register, build_register(responses)),
             lambda: upsert_readings(raw, series, landed_readings(responses, series, days)),
         )
+
+
+@dataclass(frozen=True)
+class Months:
+    """Some ``names`` (``yyyyMM``) of a warehouse's monthly partitions, or ``all`` that there are."""
+
+    warehouse: Warehouse
+    names: list[str]
+    all: bool
+
+    def read(self, table: Table) -> DataFrame:
+        """These months of a table."""
+        rows = self.warehouse.read(table, with_folders=True)
+        return rows.where(F.col("month").isin(self.names)).drop("month")
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace these months of a table, also those without ``rows``, and return them as written."""
+        partitions = (f"month={name}" for name in self.names)
+        return self.warehouse.replace_folders(table, rows, also=partitions).read()
+
+
+@contextmanager
+def outdated_months(
+    warehouse: Warehouse, series: Series, gauges: DataFrame, *marts: Table
+) -> Iterator[Months]:
+    """Give the months in which the ``marts`` are behind their readings, for the block to rebuild.
+
+    A ledger remembers from which folders of the readings the marts were built, so it does not
+    matter which job has changed those since. All months are outdated if the ``gauges`` differ from
+    last time, or if another job has written one of the marts.
+    """
+    ledger = Table(f"state/{series.name}_marts")
+    gauge_digest = gauges.select(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()[0]
+    folders = warehouse.paths(series.table)
+
+    def stamp() -> str:
+        versions = repr([gauge_digest, *map(warehouse.paths, marts)])
+        return hashlib.sha256(versions.encode()).hexdigest()
+
+    built = []
+    if warehouse.exists(ledger):
+        last_time = warehouse.read(ledger).first()
+        built = last_time.folders if last_time.stamp == stamp() else []
+    outdated = sorted({folder.rpartition("=")[2] for folder in set(folders).difference(built)})
+    yield Months(warehouse, outdated, all=not built)
+    if outdated:
+        entry = F.lit(stamp()).alias("stamp"), F.lit(folders).alias("folders")
+        warehouse.replace(ledger, warehouse.spark.range(1, numPartitions=1).select(*entry))

@@ -2,32 +2,55 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.jobs.gauges.collection import collect_gauges
-from hazardlake.jobs.raw_layer import RAINFALL, RawLayer
+from hazardlake.jobs.gauges.collection import Months, collect_gauges, outdated_months
+from hazardlake.jobs.raw_layer import BY_READING_MONTH, RAINFALL, RawLayer
 from hazardlake.plans import provinces, rainfall, spatial
-from hazardlake.runs import RunRange, run_day_of
+from hazardlake.runs import RunRange, backfill_days
 from hazardlake.sources.csv_files import read_csv
 from hazardlake.sources.tables import SCHEMAS
 from hazardlake.storage import Table
 
 PROVINCE_ALIASES = Table("raw/province_aliases")
 REPORTING_GAUGES = Table("mart/reporting_rain_gauges")
-LOCAL_SUMMARY = Table("mart/rainfall_local_summary")
-DAY_OVER_DAY = Table("mart/rainfall_day_over_day")
+LOCAL_SUMMARY = Table("mart/rainfall_local_summary", BY_READING_MONTH)
+DAY_OVER_DAY = Table("mart/rainfall_day_over_day", BY_READING_MONTH)
 
 
-def _local_summary(raw: RawLayer) -> DataFrame:
+def _reporting_gauges(raw: RawLayer) -> DataFrame:
     """The gauges behind the averages are written first, which also tells Spark their true size."""
     aliases = raw.warehouse.read_or(PROVINCE_ALIASES, provinces.aliases(raw.mappings()))
     codes = provinces.map_codes(raw.mappings())
     gauges = rainfall.reporting_gauges(raw.gauges(RAINFALL), aliases, codes)
-    written = raw.warehouse.replace(REPORTING_GAUGES, gauges)
-    return rainfall.local_summary(raw.readings(RAINFALL), written.read())
+    return raw.warehouse.replace(REPORTING_GAUGES, gauges).read()
+
+
+def _local_summary(raw: RawLayer) -> DataFrame:
+    return rainfall.local_summary(raw.readings(RAINFALL), _reporting_gauges(raw))
+
+
+def rebuild_marts(raw: RawLayer) -> None:
+    """Replace both rainfall marts as a whole."""
+    summary = raw.warehouse.replace(LOCAL_SUMMARY, _local_summary(raw)).read()
+    raw.warehouse.replace(DAY_OVER_DAY, rainfall.day_over_day(summary))
+
+
+def _refresh_day_over_day(months: Months) -> None:
+    """Rebuild the outdated months, and those whose first rows look back into them."""
+    if months.all:
+        months.replace(DAY_OVER_DAY, rainfall.day_over_day(months.read(LOCAL_SUMMARY)))
+        return
+    ends = rainfall.month_ends(months.warehouse.read(LOCAL_SUMMARY, with_folders=True))
+    following = ends.where(F.col("month").isin(months.names)).select(F.collect_set("next_month"))
+    months = replace(months, names=[*months.names, *following.first()[0]])
+    lead_in = ends.where(~F.col("month").isin(months.names)).drop("month", "next_month")
+    compared = rainfall.day_over_day(months.read(LOCAL_SUMMARY).unionByName(lead_in))
+    months.replace(DAY_OVER_DAY, compared.where(BY_READING_MONTH[0].value().isin(months.names)))
 
 
 def rainfall_local_summary(
@@ -58,20 +81,27 @@ def rainfall_collection_run(
     run_at: datetime | None = None,
     since: datetime | None = None,
     years: tuple[int, int] | None = None,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Run the whole rainfall job: register, readings, aliases and both marts, published together.
 
     The run sees the responses up to ``run_at``. Of the readings fetched from ``since`` on it loads
-    the month so far, or else whole ``years``. Returns the run day's regional rainfall.
+    the month so far, or else whole ``years``. The marts are rebuilt only for the months whose
+    readings changed, unless the reporting gauges did. Returns the regional rainfall of ``run_day``:
+    by default the day of ``run_at``, or else that of the newest response.
     """
-    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    raw, runs = RawLayer.open(spark, source_dir, warehouse_dir), RunRange(since, run_at)
+    run_day = run_day or raw.source.run_day(runs)
     with raw.warehouse as warehouse:
-        collect_gauges(raw, RAINFALL, RunRange(since, run_at), years)
+        collect_gauges(raw, RAINFALL, runs, years and backfill_days(*years, run_day))
         warehouse.replace(PROVINCE_ALIASES, provinces.aliases(raw.mappings()))
-        summary = warehouse.replace(LOCAL_SUMMARY, _local_summary(raw)).read()
-        warehouse.replace(DAY_OVER_DAY, rainfall.day_over_day(summary))
+        gauges = _reporting_gauges(raw)
+        with outdated_months(warehouse, RAINFALL, gauges, LOCAL_SUMMARY, DAY_OVER_DAY) as months:
+            readings = months.read(RAINFALL.table)
+            months.replace(LOCAL_SUMMARY, rainfall.local_summary(readings, gauges))
+            _refresh_day_over_day(months)
     warehouse.serve(LOCAL_SUMMARY)
-    return warehouse.serve(DAY_OVER_DAY).where(F.col("obs_date") == run_day_of(run_at))
+    return warehouse.serve(DAY_OVER_DAY).where(F.col("obs_date") == run_day)
 
 
 def province_mapping_refresh(
@@ -100,7 +130,18 @@ def rainfall_rolling_totals(
 ) -> DataFrame:
     """Each rain gauge's rainfall over the last 3, 7 and 90 days, for flood and drought watch."""
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
-    return rainfall.rolling_totals(raw.readings(RAINFALL))
+    return rainfall.rolling_totals(raw.registered_readings(RAINFALL))
+
+
+def rainfall_gap_fill(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Estimate each missing daily rainfall from the gauges within 30 km, so no outage looks dry.
+
+    A gauge weighs the inverse square of its distance. A day without any such gauge has no estimate.
+    """
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    return spatial.filled_gaps(raw.registered_readings(RAINFALL), raw.gauges(RAINFALL))
 
 
 def heavy_rain_clusters(

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL
-from hazardlake.plans import registers
-from hazardlake.session import in_parallel
+from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL, RawLayer
+from hazardlake.plans import readings, registers
+from hazardlake.session import checkpointed, in_parallel
 from hazardlake.sources.csv_files import with_trimmed_text
-from hazardlake.sources.tables import Source
-from hazardlake.storage import Table, Warehouse
+from hazardlake.sources.tables import SCHEMAS, Source
+from hazardlake.storage import Export, Table, Warehouse
 
 GAUGES = Table("raw/gauges")
-GAUGES_CSV = Table("export/gauges", csv_separator=",")
+GAUGES_CSV = Export("gauges")
 
 
-def register_exports(register: Table) -> tuple[Table, Table]:
+def register_exports(register: Table) -> tuple[Export, Export]:
     """The CSV copy of a register, and the list of its ids that the collector asks readings for."""
-    name = register.name.replace("raw/", "export/")
-    return Table(name, csv_separator=","), Table(f"{name}_ids", csv_separator=",")
+    name = register.name.removeprefix("raw/")
+    return Export(name), Export(f"ids_of_{name}")
 
 
 def replace_register(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def replace_register(warehouse: Warehouse, table: Table, rows: DataFrame) -> Dat
     copy, id_list = register_exports(table)
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.replace(copy, register),
-        lambda: warehouse.replace(id_list, register.select("obs_id")),
+        lambda: copy.replace(warehouse, register),
+        lambda: id_list.replace(warehouse, register.select("obs_id")),
     )
     return register
 
@@ -56,5 +56,23 @@ def gauge_csv_round_trip(
 ) -> DataFrame:
     """Land the stored gauges as quoted CSV, and load those files as a typed, trimmed table."""
     with Warehouse(spark, warehouse_dir) as warehouse:
-        landed = warehouse.replace(GAUGES_CSV, Source(spark, source_dir).table("gauges"))
-        return warehouse.replace(GAUGES, with_trimmed_text(landed.read())).read()
+        GAUGES_CSV.replace(warehouse, Source(spark, source_dir).table("gauges"))
+        landed = GAUGES_CSV.read(warehouse, SCHEMAS["gauges"])
+        return warehouse.replace(GAUGES, with_trimmed_text(landed)).read()
+
+
+def gauge_register_changes(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Preview a refresh of both registers: the gauges that it would add, drop or change.
+
+    New thresholds apply to old days too, so each gauge comes with the number of its stored daily
+    values, and of the levels among them that would reach another stage. Nothing is replaced.
+    """
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    responses = raw.source.responses()
+    rain = registers.changes("rain", raw.gauges(RAINFALL), registers.rain_register(responses))
+    level = registers.changes("level", raw.gauges(WATER_LEVEL), registers.level_register(responses))
+    changes = checkpointed(rain.unionByName(level, allowMissingColumns=True))
+    history = readings.current_readings_of(raw.source.table("gauge_readings"), changes)
+    return registers.with_rewritten_days(changes, history)

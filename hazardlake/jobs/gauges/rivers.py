@@ -6,27 +6,35 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.jobs.gauges.collection import collect_gauges
-from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL, RawLayer
-from hazardlake.models.catchments import level_days
-from hazardlake.models.gauge_faults import judge_levels
+from hazardlake.jobs.gauges.collection import collect_gauges, outdated_months
+from hazardlake.jobs.raw_layer import BY_READING_MONTH, RAINFALL, WATER_LEVEL, RawLayer
+from hazardlake.models import gauge_faults
+from hazardlake.models.catchments import level_days, with_surroundings
 from hazardlake.models.next_day_level import predict_levels
 from hazardlake.models.rating_curves import fit_rating_curves
 from hazardlake.plans import rainfall, rivers, spatial
-from hazardlake.runs import RunRange
+from hazardlake.runs import RunRange, backfill_days
 from hazardlake.session import checkpointed, in_parallel
 from hazardlake.storage import Table
 
-LEVEL_SUMMARY = Table("mart/water_level_summary")
-LEVEL_DETAIL = Table("mart/water_level_detail")
+LEVEL_SUMMARY = Table("mart/water_level_summary", BY_READING_MONTH)
+LEVEL_DETAIL = Table("mart/water_level_detail", BY_READING_MONTH)
+LEVEL_VERDICTS = Table("mart/water_level_verdicts")
+CLEANED_SUMMARY = Table("mart/water_level_summary_cleaned")
 
 
 def _levels_and_gauges(raw: RawLayer) -> tuple[DataFrame, DataFrame]:
     return raw.readings(WATER_LEVEL), raw.gauges(WATER_LEVEL)
 
 
-def _level_days(raw: RawLayer) -> DataFrame:
-    return level_days(*_levels_and_gauges(raw), raw.readings(RAINFALL), raw.gauges(RAINFALL))
+def rebuild_summary(raw: RawLayer) -> None:
+    """Replace the daily counts per basin as a whole."""
+    raw.warehouse.replace(LEVEL_SUMMARY, rivers.summary_with_peaks(*_levels_and_gauges(raw)))
+
+
+def rebuild_detail(raw: RawLayer) -> None:
+    """Replace the daily severities per gauge as a whole."""
+    raw.warehouse.replace(LEVEL_DETAIL, rivers.level_detail(*_levels_and_gauges(raw)))
 
 
 def water_level_summary(
@@ -35,8 +43,8 @@ def water_level_summary(
     """Count, per day and basin, the river gauges at attention, warning and danger level."""
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
-        warehouse.replace(LEVEL_SUMMARY, rivers.level_summary(*_levels_and_gauges(raw)))
-    return warehouse.serve(LEVEL_SUMMARY)
+        rebuild_summary(raw)
+    return warehouse.serve(LEVEL_SUMMARY).drop("max_ratio")
 
 
 def water_level_detail(
@@ -45,7 +53,7 @@ def water_level_detail(
     """Give every daily river level a severity relative to its gauge's thresholds, for the map."""
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
-        warehouse.replace(LEVEL_DETAIL, rivers.level_detail(*_levels_and_gauges(raw)))
+        rebuild_detail(raw)
     return warehouse.serve(LEVEL_DETAIL)
 
 
@@ -61,19 +69,24 @@ def water_level_collection_run(
     """Run the whole river job: register, readings, summary and detail, published together.
 
     The run sees the responses up to ``run_at``. Of the readings fetched from ``since`` on it loads
-    the month so far, or else whole ``years``. The new register's thresholds apply to the whole
-    history. Returns the summary with each row's greatest severity.
+    the month so far, or else whole ``years``. The marts are rebuilt only for the months whose
+    readings changed, unless the register did: new thresholds apply to the whole history. Returns
+    the summary with each row's greatest severity.
     """
-    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    raw, runs = RawLayer.open(spark, source_dir, warehouse_dir), RunRange(since, run_at)
+    days = years and backfill_days(*years, raw.source.run_day(runs))
     with raw.warehouse as warehouse:
-        collect_gauges(raw, WATER_LEVEL, RunRange(since, run_at), years)
-        levels, gauges = _levels_and_gauges(raw)
-        in_parallel(
-            spark,
-            lambda: warehouse.replace(LEVEL_SUMMARY, rivers.level_summary(levels, gauges)),
-            lambda: warehouse.replace(LEVEL_DETAIL, rivers.level_detail(levels, gauges)),
-        )
-    return rivers.with_peak_ratio(warehouse.serve(LEVEL_SUMMARY), warehouse.serve(LEVEL_DETAIL))
+        collect_gauges(raw, WATER_LEVEL, runs, days)
+        gauges = raw.gauges(WATER_LEVEL).select(*rivers.SHOWN_OF_GAUGE)
+        with outdated_months(warehouse, WATER_LEVEL, gauges, LEVEL_SUMMARY, LEVEL_DETAIL) as months:
+            levels = months.read(WATER_LEVEL.table)
+            in_parallel(
+                spark,
+                lambda: months.replace(LEVEL_SUMMARY, rivers.summary_with_peaks(levels, gauges)),
+                lambda: months.replace(LEVEL_DETAIL, rivers.level_detail(levels, gauges)),
+            )
+    warehouse.serve(LEVEL_DETAIL)
+    return warehouse.serve(LEVEL_SUMMARY)
 
 
 def high_water_episodes(
@@ -127,15 +140,30 @@ def next_day_level_model(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    first_day: date = date(2024, 1, 1),
+    first_day: date,
 ) -> DataFrame:
     """Predict river levels one day ahead from ``first_day`` on, learning from the days before."""
-    return predict_levels(_level_days(RawLayer.open(spark, source_dir, warehouse_dir)), first_day)
+    raw = RawLayer.open(spark, source_dir, warehouse_dir)
+    days = level_days(*_levels_and_gauges(raw), raw.readings(RAINFALL), raw.gauges(RAINFALL))
+    return predict_levels(days, first_day)
 
 
 def gauge_fault_detection(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Tell sensor spikes from floods by how each gauge follows the rain and its neighbours."""
+    """Tell sensor faults from floods by how each gauge follows the rain and its neighbours.
+
+    Publishes a verdict on every level that jumps or reaches a threshold, which it returns, and the
+    daily counts per basin without the faults.
+    """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
-    return judge_levels(_level_days(raw), raw.gauges(WATER_LEVEL))
+    levels, gauges = _levels_and_gauges(raw)
+    days = checkpointed(
+        with_surroundings(levels, gauges, raw.readings(RAINFALL), raw.gauges(RAINFALL))
+    )
+    with raw.warehouse as warehouse:
+        verdicts = warehouse.replace(LEVEL_VERDICTS, gauge_faults.judge_levels(days, gauges)).read()
+        sound = gauge_faults.without_faults(days, verdicts)
+        warehouse.replace(CLEANED_SUMMARY, rivers.level_summary(sound, gauges))
+    warehouse.serve(CLEANED_SUMMARY)
+    return warehouse.serve(LEVEL_VERDICTS)

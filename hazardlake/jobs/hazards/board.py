@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.jobs.gauges.readings import landed_readings
+from hazardlake.jobs.gauges.readings import freshest_readings
 from hazardlake.jobs.raw_layer import RAINFALL, RawLayer
-from hazardlake.plans import (
-    current_warnings,
-    emergencies,
-    hazards,
-    provinces,
-    rainfall,
-    readings,
-    registers,
-)
-from hazardlake.runs import COLLECTION_DAY, RunRange
+from hazardlake.operators.keyed import absent_from, present_in
+from hazardlake.plans import current_warnings, emergencies, hazards, provinces, rainfall, registers
+from hazardlake.plans.current_warnings import OFFICE
+from hazardlake.runs import RunRange
 from hazardlake.session import checkpointed, in_parallel
 from hazardlake.sources import xml_feeds
+from hazardlake.sources.responses import Responses
+from hazardlake.sources.tables import Source
+
+
+def _warnings_in_force(source: Source, recent: RunRange) -> DataFrame:
+    """Each office's newest snapshot. Older polls are read only for offices without a recent one."""
+    feed = "current_warnings"
+    newest = checkpointed(current_warnings.newest_polls(source.responses(recent).accepted(feed)))
+    polls = source.responses().rows.where(F.col("feed") == feed)
+    quiet = checkpointed(absent_from(polls.select(*OFFICE).distinct(), newest, OFFICE))
+    if not quiet.isEmpty():
+        older = Responses(present_in(polls, quiet, OFFICE)).accepted(feed)
+        newest = newest.unionByName(current_warnings.newest_polls(older))
+    return current_warnings.snapshot_rows(newest)
+
+
+def _fire_indices(source: Source, day: date) -> DataFrame:
+    """The fire risks of the responses that may speak of a day; no other is parsed."""
+    about_day = xml_feeds.may_mention(day.isoformat())
+    responses = source.responses().rows.where(F.col("feed") == "fire_index")
+    first = responses.where(about_day).select(F.min("run_at")).first()[0]
+    since_then = source.responses(RunRange(first) if first else RunRange.from_day(day))
+    return xml_feeds.fire_indices(since_then.accepted("fire_index").where(about_day))
 
 
 def province_hazard_board(
@@ -29,36 +45,31 @@ def province_hazard_board(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_day: date = COLLECTION_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
     """The warnings in force, and the day's fire risk, rainfall and emergency messages, by province.
 
-    It works straight from the landed responses, and reads only that day's stored readings.
+    ``run_day`` is by default that of the newest response. The board works straight from the landed
+    responses, parses only those that bear on it, and reads only that day's stored readings.
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
-    responses, mappings = raw.source.responses(), raw.mappings()
-    from_that_day = raw.source.responses(RunRange(since=datetime.combine(run_day, time.min)))
-    codes, on_that_day = provinces.map_codes(mappings), F.col("obs_date") == run_day
-    rain = readings.upserted(
-        raw.readings(RAINFALL).where(on_that_day),
-        readings.last_landed(landed_readings(from_that_day, RAINFALL).where(on_that_day)),
-    )
-    snapshots = current_warnings.snapshot_rows(responses.accepted("current_warnings"))
-    parsed = (
-        rain,
-        registers.rain_register(responses),
-        current_warnings.in_force(snapshots),
-        emergencies.polls(from_that_day.accepted("emergency_messages")),
-    )
-    # Some of these are read more than once, so all are parsed ahead, side by side.
-    rain, gauges, warnings, polls = in_parallel(
-        spark, *(partial(checkpointed, rows) for rows in parsed)
+    source, mappings, run_day = raw.source, raw.mappings(), run_day or raw.source.run_day()
+    codes, recent = provinces.map_codes(mappings), RunRange.from_day(run_day)
+    messages = source.responses(recent).accepted("emergency_messages")
+    # Some of these are read more than once, so they are prepared ahead, side by side.
+    rain, gauges, polls, warnings, fire_indices = in_parallel(
+        spark,
+        lambda: checkpointed(freshest_readings(raw, RAINFALL, run_day)),
+        lambda: checkpointed(registers.rain_register(source.responses())),
+        lambda: checkpointed(emergencies.polls(messages)),
+        lambda: _warnings_in_force(source, recent),
+        lambda: _fire_indices(source, run_day),
     )
     reporting = rainfall.reporting_gauges(gauges, provinces.aliases(mappings), codes)
     return hazards.province_board(
         codes,
         warnings,
-        xml_feeds.fire_indices(responses.accepted("fire_index")),
+        fire_indices,
         rainfall.day_over_day(rainfall.local_summary(rain, reporting)),
         emergencies.dated_copies(polls),
         run_day,

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.jobs.alerts.emergencies import raise_alerts
+from hazardlake.jobs.alerts.emergencies import ALERTS, raise_alerts
 from hazardlake.jobs.hazards.scorecard import update_scorecard
-from hazardlake.jobs.loading import not_overtaken
+from hazardlake.jobs.loading import not_overtaken, record_new
+from hazardlake.operators.keyed import absent_from
 from hazardlake.plans import hazards, scorecard, spatial
 from hazardlake.plans.hazards import OFFICE_YEAR
 from hazardlake.runs import ALL_RUNS, RunRange
@@ -25,7 +26,7 @@ CATALOGUED_LISTS = Table("state/catalogued_earthquake_lists")
 TRIGGERS = Table("state/earthquake_triggers")
 
 
-def _replace_catalogs(warehouse: Warehouse, latest: DataFrame) -> None:
+def replace_catalogs(warehouse: Warehouse, latest: DataFrame) -> None:
     """Replace the catalogue and the count of each office and year that ``latest`` has a list for.
 
     A list that is older than the stored catalogue is passed over.
@@ -39,20 +40,23 @@ def _replace_catalogs(warehouse: Warehouse, latest: DataFrame) -> None:
         )
 
 
+def catalog_answers(warehouse: Warehouse, lists: DataFrame, answered: DataFrame) -> None:
+    """Refresh the catalogues from those ``lists`` that are a ``catalog_response_id`` of ``answered``."""
+    answers = answered.select(F.col("catalog_response_id").alias("response_id"))
+    used = lists.join(answers.distinct(), "response_id", "left_semi")
+    replace_catalogs(warehouse, latest_responses(used, OFFICE_YEAR))
+
+
 def _answer_triggers(warehouse: Warehouse, source: Source, triggers: DataFrame) -> None:
-    """Record the list that answers each trigger, and refresh the catalogues from those lists.
+    """Record the list that answers each trigger, and refresh the catalogues from new answers.
 
     Lists from before the earliest trigger can answer none, and are not read.
     """
     earliest = triggers.select(F.min("run_at")).first()[0] or datetime.max
     with cached(source.responses(RunRange(since=earliest)).about_years().accepted(FEED)) as lists:
         sized = lists.withColumn("earthquake_count", xml_feeds.earthquake_count())
-        answered = warehouse.replace_keys(
-            TRIGGERS, hazards.with_next_list(triggers, sized), triggers.select("response_id")
-        )
-        answers = answered.read().select(F.col("catalog_response_id").alias("response_id"))
-        used = lists.join(answers, "response_id", "left_semi")
-        _replace_catalogs(warehouse, latest_responses(used, OFFICE_YEAR))
+        answers = hazards.with_next_list(triggers, sized)
+        catalog_answers(warehouse, lists, record_new(warehouse, TRIGGERS, answers, ["response_id"]))
 
 
 def earthquake_catalog_refresh(
@@ -68,7 +72,7 @@ def earthquake_catalog_refresh(
     """
     latest = Source(spark, source_dir).responses(runs).latest_per_year(FEED)
     with Warehouse(spark, warehouse_dir) as warehouse:
-        _replace_catalogs(warehouse, latest)
+        replace_catalogs(warehouse, latest)
     return warehouse.serve(CATALOG)
 
 
@@ -81,15 +85,19 @@ def earthquake_triggered_refresh(
 ) -> DataFrame:
     """Raise the emergency alerts, then refresh the catalogues of offices that reported a quake.
 
-    This takes the place of ``emergency_alerts`` in a schedule. A poll is answered by the first list
-    fetched at or after it; until that has landed, the poll stays on record and later runs try
-    again. Returns all triggering polls with the list that answered them.
+    It does not matter whether this job or ``emergency_alerts`` raised an alert. A poll is answered
+    by the first list fetched at or after it; until that has landed, the poll stays on record and
+    later runs try again. Returns all triggering polls with the list that answered them.
     """
-    source = Source(spark, source_dir)
+    source, recent = Source(spark, source_dir), RunRange(since=runs.since).covers("run_at")
     with Warehouse(spark, warehouse_dir) as warehouse:
-        triggers = hazards.quake_triggers(raise_alerts(warehouse, source.responses(runs)).read())
+        raise_alerts(warehouse, source, runs)
+        triggers = hazards.quake_triggers(warehouse.read(ALERTS).where(recent))
         if warehouse.exists(TRIGGERS):
-            waiting = warehouse.read(TRIGGERS).where(F.isnull("catalog_response_id"))
+            recorded = warehouse.read(TRIGGERS)
+            withdrawn = absent_from(recorded.where(recent), triggers, ["response_id"])
+            warehouse.delete(TRIGGERS, withdrawn.select("response_id"))
+            waiting = recorded.where(~recent & F.isnull("catalog_response_id"))
             triggers = triggers.unionByName(waiting.select(*triggers.columns))
         _answer_triggers(warehouse, source, triggers)
     return warehouse.read(TRIGGERS)

@@ -12,7 +12,7 @@ from hazardlake.runs import ALL_RUNS, RunRange
 from hazardlake.sources.csv_files import read_csv, regional_encodings
 from hazardlake.sources.responses import REQUEST
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Table, Warehouse, by_day
+from hazardlake.storage import Table, Warehouse, Written, by_day
 
 BY_WEEKLY_RUN = by_day("run_date", "data_key")
 INDEX_ARCHIVE = Table("raw/drought_indices", BY_WEEKLY_RUN)
@@ -45,6 +45,13 @@ def drought_index_archive(
     return warehouse.read(INDEX_ARCHIVE)
 
 
+def load_extremes(warehouse: Warehouse, source: Source, runs: RunRange = ALL_RUNS) -> None:
+    """Replace the mart's extreme index values of each weekly run."""
+    fetched = source.responses(runs).accepted(INDEX_FEED)
+    extremes = hazards.index_extremes(hazards.weekly_indices(fetched))
+    warehouse.replace_keys(INDEX_EXTREMES, extremes, hazards.weekly_runs(fetched))
+
+
 def drought_index_extremes(
     spark: SparkSession,
     source_dir: str,
@@ -53,13 +60,18 @@ def drought_index_extremes(
     runs: RunRange = ALL_RUNS,
 ) -> DataFrame:
     """Append each week's extremely wet and extremely dry index values to the mart; return it."""
-    fetched = Source(spark, source_dir).responses(runs).accepted(INDEX_FEED)
-    indices, weeks = hazards.weekly_indices(fetched), hazards.weekly_runs(fetched)
     with Warehouse(spark, warehouse_dir) as warehouse:
-        warehouse.replace_keys(INDEX_EXTREMES, hazards.index_extremes(indices), weeks)
+        load_extremes(warehouse, Source(spark, source_dir), runs)
     return warehouse.serve(INDEX_EXTREMES)
 
 
+def load_fire_risk(warehouse: Warehouse, source: Source, runs: RunRange = ALL_RUNS) -> Written:
+    """Replace the mart's fire risks of each request."""
+    responses = source.responses(runs).accepted("fire_index")
+    rows = hazards.fire_risk(responses, source.table("region_mappings"))
+    return warehouse.replace_keys(FIRE_RISK, rows, responses.select(*REQUEST))
+
+
 def fire_risk_index_load(
     spark: SparkSession,
     source_dir: str,
@@ -68,9 +80,5 @@ def fire_risk_index_load(
     runs: RunRange = ALL_RUNS,
 ) -> DataFrame:
     """Append the forest fire risk per district, with map codes, to the mart; return those rows."""
-    source = Source(spark, source_dir)
-    responses = source.responses(runs).accepted("fire_index")
-    rows = hazards.fire_risk(responses, source.table("region_mappings"))
     with Warehouse(spark, warehouse_dir) as warehouse:
-        loaded = warehouse.replace_keys(FIRE_RISK, rows, responses.select(*REQUEST))
-    return without_lineage(loaded.read())
+        return without_lineage(load_fire_risk(warehouse, Source(spark, source_dir), runs).read())

@@ -131,6 +131,21 @@ def _unless_failing(feed: str, count: Callable[[], DataFrame]) -> DataFrame | No
         return None
 
 
+def count_all_feeds(warehouse: Warehouse, responses: Responses) -> list[str]:
+    """Update the counters of every feed that can be counted, and return the feeds that failed."""
+
+    def count(feed: str) -> DataFrame:
+        if feed == INDEX_FEED:
+            return count_index_runs(warehouse, responses)
+        return checkpointed(COUNTED_FEEDS[feed](responses))
+
+    feeds = [*COUNTED_FEEDS, INDEX_FEED]
+    steps = (partial(_unless_failing, feed, partial(count, feed)) for feed in feeds)
+    *updates, increments = outcomes = in_parallel(warehouse.spark, *steps)
+    update_scorecard(warehouse, *filter(None, updates), increments=increments)
+    return [feed for feed, outcome in zip(feeds, outcomes) if outcome is None]
+
+
 def disaster_scorecard(
     spark: SparkSession,
     source_dir: str,
@@ -143,18 +158,8 @@ def disaster_scorecard(
     Each feed is counted on its own. If one fails, its counters keep their earlier values, the
     others are published, and then ``SourceFailedError`` is raised.
     """
-    responses = Source(spark, source_dir).responses(runs)
-
-    def count(feed: str) -> DataFrame:
-        if feed == INDEX_FEED:
-            return count_index_runs(warehouse, responses)
-        return checkpointed(COUNTED_FEEDS[feed](responses))
-
-    feeds = [*COUNTED_FEEDS, INDEX_FEED]
     with Warehouse(spark, warehouse_dir) as warehouse:
-        steps = (partial(_unless_failing, feed, partial(count, feed)) for feed in feeds)
-        *updates, increments = outcomes = in_parallel(spark, *steps)
-        update_scorecard(warehouse, *filter(None, updates), increments=increments)
-    if failed := [feed for feed, outcome in zip(feeds, outcomes) if outcome is None]:
+        failed = count_all_feeds(warehouse, Source(spark, source_dir).responses(runs))
+    if failed:
         raise SourceFailedError(f"the scorecard keeps its earlier counts from {', '.join(failed)}")
     return warehouse.serve(SCORECARD).drop(*scorecard.COUNTER_TIMES)

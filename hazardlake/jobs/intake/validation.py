@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazardlake.jobs.raw_layer import BY_RUN_DATE
 from hazardlake.plans import intake
 from hazardlake.runs import ALL_RUNS, RunRange
-from hazardlake.sources.responses import FEEDS, REQUEST
+from hazardlake.sources.responses import FEEDS, REQUEST, Responses
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Folder, Table, Warehouse, by_month
 
@@ -16,6 +16,19 @@ ACCEPTED = Table("intake/accepted", (Folder("feed", "feed"), *BY_RUN_DATE))
 QUARANTINE = Table("intake/quarantine", by_month("run_at"))
 
 
+def with_verdicts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Filed responses of both kinds as one table, each with its ``verdict``."""
+    return accepted.withColumn("verdict", F.lit("accepted")).unionByName(rejected)
+
+
+def file_by_verdict(warehouse: Warehouse, responses: Responses) -> DataFrame:
+    """Judge responses, among which are all retries of their requests, and return them as filed."""
+    judged = responses.rows.select("response_id", "feed", "run_at")
+    accepted = warehouse.replace_keys(ACCEPTED, responses.accepted(*FEEDS), judged).read()
+    rejected = warehouse.replace_keys(QUARANTINE, responses.set_aside(accepted), judged).read()
+    return with_verdicts(accepted, rejected)
+
+
 def response_validation(
     spark: SparkSession,
     source_dir: str,
@@ -29,12 +42,8 @@ def response_validation(
     off or malformed), 'wrong_hour', 'superseded' (by a later good retry) and 'accepted'. Returns
     the verdicts of the given runs.
     """
-    responses = Source(spark, source_dir).responses(runs)
-    judged = responses.rows.select("response_id", "feed", "run_at")
     with Warehouse(spark, warehouse_dir) as warehouse:
-        accepted = warehouse.replace_keys(ACCEPTED, responses.accepted(*FEEDS), judged).read()
-        rejected = warehouse.replace_keys(QUARANTINE, responses.set_aside(accepted), judged).read()
-    filed = accepted.withColumn("verdict", F.lit("accepted")).unionByName(rejected)
+        filed = file_by_verdict(warehouse, Source(spark, source_dir).responses(runs))
     return filed.select("response_id", "feed", *REQUEST, "verdict")
 
 

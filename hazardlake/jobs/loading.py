@@ -50,6 +50,17 @@ def not_overtaken(
         yield latest
 
 
+def record_new(
+    warehouse: Warehouse, ledger: Table, entries: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Record the entries that the ledger lacks in place of those with their keys, and return them.
+
+    Unlike a high-water mark, a ledger also notices what lands late and what a retry replaces.
+    """
+    news = warehouse.unseen(ledger, entries, entries.columns)
+    return warehouse.replace_keys(ledger, news, news.select(*keys)).read()
+
+
 def load_lines(
     warehouse: Warehouse,
     table: Table,

@@ -9,13 +9,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazardlake.plans.observations import LOAD_KEY
-from hazardlake.plans.readings import READING_KEY, current_readings_of
+from hazardlake.plans.readings import READING_KEY, current_readings_of, with_later_deliveries
 from hazardlake.plans.short_range import still_valid
 from hazardlake.sources.responses import last_records
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Folder, Table, Warehouse, by_day, by_digits, by_month, by_time
+from hazardlake.storage import (
+    Export,
+    Folder,
+    Table,
+    Warehouse,
+    by_day,
+    by_digits,
+    by_month,
+    by_time,
+)
 
 BY_RUN_DATE = by_day("run_date", "run_at")
 BY_RUN_HOUR = by_time("run_at", year="yyyy", month="MM", day="dd", hour="HH")
@@ -40,6 +50,11 @@ STATIONS = Table("raw/weather_stations")
 ALL_READINGS = Table("raw/gauge_readings", BY_READING_MONTH)
 
 
+def carried_files(readings: Table) -> Table:
+    """The ledger of the stored files that have been merged into a table of readings."""
+    return Table(f"state/{readings.name.partition('/')[2]}_files")
+
+
 @dataclass(frozen=True)
 class Series:
     """One kind of gauge: the feed and the values of its readings, and the tables that hold them."""
@@ -49,6 +64,11 @@ class Series:
     name: str
     values: tuple[str, ...]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of a reading."""
+        return (*READING_KEY, *self.values, "data_key")
+
     @property
     def register(self) -> Table:
         """One row per gauge."""
@@ -56,7 +76,7 @@ class Series:
 
     @property
     def landing(self) -> Table:
-        """The readings that the last load parsed."""
+        """The last parsed record of each gauge and day."""
         return Table(f"landing/{self.name}", BY_READING_MONTH)
 
     @property
@@ -65,9 +85,9 @@ class Series:
         return Table(f"raw/{self.name}", BY_READING_MONTH)
 
     @property
-    def export(self) -> Table:
+    def export(self) -> Export:
         """The monthly CSV files."""
-        return Table(f"export/{self.name}", BY_READING_MONTH, csv_separator=",")
+        return Export(self.name, BY_READING_MONTH)
 
 
 RAINFALL = Series("rain", "rain_readings", "rainfall_data", ("rainfall",))
@@ -91,12 +111,44 @@ class RawLayer:
         return self.warehouse.read_or(series.register, self.source.gauges(series.kind))
 
     def readings(self, series: Series) -> DataFrame:
-        """The current reading of each gauge of one kind and each day."""
-        columns = [*READING_KEY, *series.values, "data_key"]
-        if self.warehouse.exists(series.table):
-            return self.warehouse.read(series.table).select(*columns)
-        deliveries = self.warehouse.read_or(ALL_READINGS, self.source.table("gauge_readings"))
-        return current_readings_of(deliveries.select(*columns), self.source.gauges(series.kind))
+        """The current reading of each gauge of one kind and each day.
+
+        A load takes the readings of any gauge, so these may include unregistered ones.
+        """
+        if self.warehouse.exists(table := series.table):
+            kept = self.warehouse.read(table).select(*series.columns)
+        elif self.warehouse.exists(table := ALL_READINGS):
+            kept = self.current_of(self.warehouse.read(table), series)
+        else:
+            return self.current_of(self.source.table("gauge_readings"), series)
+        later = self.deliveries_missing_from(table)
+        return kept if later is None else with_later_deliveries(kept, self.current_of(later, series))
+
+    def registered_readings(self, series: Series) -> DataFrame:
+        """The ``readings`` of the gauges in the newest register."""
+        if not any(map(self.warehouse.exists, (series.table, series.register))):
+            return self.readings(series)
+        return self.readings(series).join(self.gauges(series), "obs_id", "left_semi")
+
+    def current_of(self, deliveries: DataFrame, series: Series) -> DataFrame:
+        """The current ones of some deliveries, for the stored gauges of one kind."""
+        gauges = self.source.gauges(series.kind)
+        return current_readings_of(deliveries.select(*series.columns), gauges)
+
+    def delivery_files(self) -> DataFrame:
+        """The stored files on which the readings depend."""
+        return self.source.files("gauge_readings").union(self.source.files("gauges"))
+
+    def deliveries_missing_from(self, table: Table) -> DataFrame | None:
+        """Stored deliveries, among them all that came after ``table`` was last merged, or nothing.
+
+        A changed list of gauges may bring in earlier deliveries, so then all are given.
+        """
+        files = self.delivery_files()
+        new = self.warehouse.unseen(carried_files(table), files, files.columns)
+        reach = F.when(F.col("table_name") == "gauges", 0).otherwise(F.col("modified"))
+        since = new.select(F.min(reach)).first()[0]
+        return None if since is None else self.source.table("gauge_readings", modified_since=since)
 
     def short_regions(self) -> DataFrame:
         """The short-range region list of every run."""

@@ -1,5 +1,5 @@
--- All complete loads of 14 August, stored or landed, under the merged station names.
--- uses: feed_records, weather_stations_merge
+-- All complete loads of the newest run's calendar day, stored or landed, under the merged names.
+-- uses: feed_records, weather_stations_merge, daily_observations_load
 WITH loads AS (
     SELECT * FROM daily_observations
     UNION ALL BY NAME
@@ -12,7 +12,7 @@ WITH loads AS (
         TRY_CAST(f[39].plain AS DECIMAL(9, 4)) AS rn_day,
         TRY_CAST(f[50].plain AS DECIMAL(9, 4)) AS sd_max
     FROM feed_records
-    WHERE feed = 'daily_obs' AND accepted AND len(f) = 56 AND regexp_full_match(tm_id, '\d{4}0814')
+    WHERE feed = 'daily_obs' AND accepted AND len(f) = 56 AND f[1].to_day IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY stn_id, tm_id, run_at ORDER BY response_id DESC, pos DESC
     ) = 1
@@ -25,4 +25,5 @@ SELECT DISTINCT stn_ko, tm_id, ta_avg, ta_min, ta_max,
     stn_id, loads.data_key
 FROM loads
 LEFT JOIN weather_stations_merge USING (stn_id)
-WHERE tm_id[5:8] = '0814' AND -99 NOT IN (ta_avg, ta_min, ta_max)
+WHERE tm_id[5:8] = (SELECT strftime(max(data_key), '%m%d') FROM daily_observations_load)
+    AND -99 NOT IN (ta_avg, ta_min, ta_max)

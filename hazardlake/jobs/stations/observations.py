@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +12,16 @@ from hazardlake.jobs.raw_layer import BY_RUN_DATE, OBSERVATIONS, STATIONS, RawLa
 from hazardlake.models.climate_groups import station_climates, with_climate_group
 from hazardlake.operators.keyed import upsert
 from hazardlake.plans import observations
-from hazardlake.runs import ALL_RUNS, STORED_DAY, RunRange, days_through, run_day_of
+from hazardlake.runs import ALL_RUNS, RunRange, newest_day
 from hazardlake.session import in_parallel
 from hazardlake.sources import text_feeds
 from hazardlake.storage import Folder, Table, Written
 
 STATION_LISTS = Table("raw/station_lists", BY_RUN_DATE)
 SAME_DAY_HISTORY = Table(
-    "mart/same_day_history", (Folder("calendar_day", "tm_id", "substring({}, 5, 4)"),)
+    "mart/same_day_history", (Folder("calendar_day", "tm_id", lambda day: day.substr(5, 4)),)
 )
 
-LAST_STORED_WEEK = tuple(days_through(STORED_DAY - timedelta(days=6), STORED_DAY))
-
 
 def _load_observations(raw: RawLayer, runs: RunRange) -> Written:
     responses = raw.source.responses(runs).accepted("daily_obs")
@@ -44,11 +42,14 @@ def _merge_stations(raw: RawLayer, runs: RunRange) -> Written:
     return loaded
 
 
-def _merge_same_days(raw: RawLayer, run_days: Sequence[date]) -> None:
-    rows = observations.same_day_history(raw.observations(), raw.stations(), run_days)
-    raw.warehouse.merge(
+def merge_same_days(raw: RawLayer, run_days: Sequence[date] | None) -> Written:
+    """Upsert all years' loads of the run days, by default of the day of the newest load."""
+    loads = raw.observations()
+    run_days = [newest_day(loads, "data_key")] if run_days is None else run_days
+    rows = observations.same_day_history(loads, raw.stations(), run_days)
+    return raw.warehouse.merge(
         SAME_DAY_HISTORY, rows, lambda old, new: upsert(old, new, observations.LOAD_KEY)
-    ).required()
+    )
 
 
 def daily_observations_load(
@@ -89,16 +90,17 @@ def same_day_history_mart(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_days: Sequence[date] = LAST_STORED_WEEK,
+    run_days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Merge, for each run day, every station's weather on that calendar day of all years.
 
-    Stations are told apart by id, so nameless and namesake stations merge like any other. Fails if
-    there is nothing to merge. Returns the whole mart.
+    Without ``run_days`` the day of the newest load is taken. Stations are told apart by id, so
+    nameless and namesake stations merge like any other. Fails if there is nothing to merge. Returns
+    the whole mart.
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
-        _merge_same_days(raw, run_days)
+        merge_same_days(raw, run_days).required()
     return warehouse.serve(SAME_DAY_HISTORY)
 
 
@@ -111,16 +113,16 @@ def observation_collection_run(
 ) -> DataFrame:
     """Run the whole station job: stations, observations and same-day mart, published together.
 
-    The mart gets the day on which ``runs`` ends, so that the day just loaded stands beside its
-    earlier years under the newest station names. Without a new station list the known stations
-    serve; without observations the run fails. Returns the mart.
+    The mart gets the day of the newest loaded run, so that it stands beside its earlier years under
+    the newest station names. Without a new station list the known stations serve; without
+    observations the run fails. Returns the mart.
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
-        in_parallel(
+        _, loaded = in_parallel(
             spark, lambda: _merge_stations(raw, runs), lambda: _load_observations(raw, runs)
         )
-        _merge_same_days(raw, [run_day_of(runs.until)])
+        merge_same_days(raw, [newest_day(loaded.read(), "run_at")]).required()
     return warehouse.serve(SAME_DAY_HISTORY)
 
 

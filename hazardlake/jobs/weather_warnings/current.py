@@ -2,55 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.jobs.loading import record_new
 from hazardlake.jobs.raw_layer import BY_RUN_DATE
-from hazardlake.operators.snapshots import newer_than, replace_snapshots
+from hazardlake.operators.keyed import absent_from, present_in, unsent
+from hazardlake.operators.skew import lookup_join
+from hazardlake.operators.snapshots import replace_snapshots, to_compare_again
 from hazardlake.plans import current_warnings
 from hazardlake.plans.current_warnings import OFFICE, POLL, WARNING
 from hazardlake.plans.provinces import ISO_SHEET, WARNING_SHEET
 from hazardlake.runs import ALL_RUNS, RunRange
-from hazardlake.session import checkpointed, in_parallel
+from hazardlake.session import cached, checkpointed
+from hazardlake.sources.responses import Responses
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse
 
+FEED = "current_warnings"
 SNAPSHOTS = Table("raw/warning_snapshots", BY_RUN_DATE)
 IN_FORCE = Table("raw/current_warnings")
 IN_FORCE_MART = Table("mart/current_warnings")
 LAST_CHANGED = Table("raw/changed_warnings")
 LAST_CHANGED_MART = Table("mart/changed_warnings")
 CHANGES = Table("mart/warning_changes", BY_RUN_DATE)
+ANNOUNCED = Table("state/announced_changes", BY_RUN_DATE)
 DIGEST_OUTBOX = Table("outbox/warning_digests", BY_RUN_DATE)
 
 
-def _snapshots(source: Source, runs: RunRange) -> DataFrame:
-    rows = current_warnings.snapshot_rows(source.responses(runs).accepted("current_warnings"))
-    return rows.select(*POLL, *WARNING, "ed_tm")
+def _snapshots(responses: DataFrame) -> DataFrame:
+    return current_warnings.snapshot_rows(responses).select(*POLL, *WARNING, "ed_tm")
 
 
-def append_changes(
-    warehouse: Warehouse,
-    table: Table,
-    snapshots: DataFrame,
-    shape: Callable[[DataFrame], DataFrame] = lambda changes: changes,
-) -> None:
-    """Append to ``table`` what the snapshots changed since the last one that it was told of.
+def _record_changes(
+    warehouse: Warehouse, table: Table, responses: Responses
+) -> tuple[DataFrame, DataFrame]:
+    """Compare each new or retried poll, and the poll after it, with its predecessor.
 
-    That last snapshot of each office is kept as the table's own state and published with it. A poll
-    that is not later is ignored, so a restart reports nothing twice.
+    The polls and snapshots that ``table`` knows are kept as its own state and published with it.
+    Returns the rows that the compared polls had in the table before, and those that they have now.
     """
-    state = Table(f"state/{table.name.replace('/', '_')}")
-    snapshots = snapshots.select(*POLL, *WARNING, "ed_tm")
-    last = warehouse.read_or(state, snapshots.limit(0))
-    pending = checkpointed(newer_than(snapshots, last, OFFICE, ["run_at"]))
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.append(table, shape(current_warnings.changes(pending, last))),
-        lambda: warehouse.replace(state, current_warnings.in_force(last.unionByName(pending))),
-    )
+    name = table.name.partition("/")[2]
+    ledger, kept = (Table(f"state/{name}_{part}", BY_RUN_DATE) for part in ("polls", "snapshots"))
+    resumed = warehouse.exists(ledger)
+    with cached(responses.accepted(FEED)) as accepted:
+        polls = record_new(warehouse, ledger, current_warnings.poll_entries(accepted), POLL)
+        parsed = _snapshots(present_in(accepted, polls, POLL) if resumed else accepted)
+        snapshots = warehouse.replace_keys(kept, parsed, polls.select(*POLL)).read()
+    if not resumed:
+        changes = current_warnings.changes(snapshots, snapshots.limit(0))
+        return changes.limit(0), warehouse.append(table, changes).read()
+
+    series = present_in(warehouse.read(ledger).where("lists"), polls, OFFICE)
+    involved = checkpointed(to_compare_again(polls, series, OFFICE, "run_at"))
+    affected = involved.where("affected").select(*POLL)
+    snapshots = present_in(warehouse.read(kept, near=involved), involved, POLL)
+    changes = present_in(current_warnings.changes(snapshots, snapshots.limit(0)), affected, POLL)
+    before = present_in(warehouse.read(table, near=affected), affected, POLL)
+    return before, warehouse.replace_keys(table, changes, affected).read()
 
 
 def current_warnings_load(
@@ -61,10 +70,21 @@ def current_warnings_load(
     runs: RunRange = ALL_RUNS,
 ) -> DataFrame:
     """Store every poll of the warnings in force as typed snapshot rows, and return those rows."""
-    source = Source(spark, source_dir)
-    polls = source.responses(runs).usable("current_warnings").select(*POLL)
+    responses = Source(spark, source_dir).responses(runs)
+    snapshots, polls = _snapshots(responses.accepted(FEED)), responses.usable(FEED).select(*POLL)
     with Warehouse(spark, warehouse_dir) as warehouse:
-        return warehouse.replace_keys(SNAPSHOTS, _snapshots(source, runs), polls).read()
+        return warehouse.replace_keys(SNAPSHOTS, snapshots, polls).read()
+
+
+def replace_in_force(warehouse: Warehouse, source: Source, runs: RunRange = ALL_RUNS) -> None:
+    """Keep each office's newest snapshot, and show it with the codes of the warning map."""
+    polled = _snapshots(current_warnings.newest_polls(source.responses(runs).accepted(FEED)))
+    warehouse.merge(
+        IN_FORCE, polled, lambda stored, new: replace_snapshots(stored, new, OFFICE, ["run_at"])
+    )
+    shown = warehouse.read(IN_FORCE).drop("run_at", "wrn_cmd", "ed_tm")
+    coded = current_warnings.with_code(shown, source.table("region_mappings"), WARNING_SHEET)
+    warehouse.replace(IN_FORCE_MART, coded)
 
 
 def current_warnings_mart(
@@ -78,17 +98,40 @@ def current_warnings_mart(
 
     An office whose polls failed or were empty keeps its earlier snapshot.
     """
-    source = Source(spark, source_dir)
-    polled = _snapshots(source, runs)
     with Warehouse(spark, warehouse_dir) as warehouse:
-        stored = warehouse.read_or(IN_FORCE, polled.limit(0))
-        raw = warehouse.replace(IN_FORCE, replace_snapshots(stored, polled, OFFICE, ["run_at"]))
-        shown = raw.read().drop("run_at", "wrn_cmd", "ed_tm")
-        coded = current_warnings.with_code(shown, source.table("region_mappings"), WARNING_SHEET)
-        warehouse.replace(IN_FORCE_MART, coded)
+        replace_in_force(warehouse, Source(spark, source_dir), runs)
     return warehouse.serve(IN_FORCE_MART)
 
 
+def _last_changed(responses: DataFrame) -> DataFrame:
+    snapshots = checkpointed(_snapshots(Responses(responses).accepted(FEED)))
+    return current_warnings.last_changed(snapshots)
+
+
+def _last_changed_since(stored: DataFrame, source: Source, runs: RunRange) -> DataFrame:
+    """Each office's last changed snapshot, never older than what was known of it.
+
+    An office's polls are read again from the one that its ``stored`` snapshot was compared with, so
+    late polls and retries count. Earlier polls matter only if that one no longer differs.
+    """
+    run_at, stored_at, compared_with = map(F.col, ("run_at", "stored_at", "compared_with"))
+    known = checkpointed(stored.select(*OFFICE, run_at.alias("stored_at"), compared_with).distinct())
+    horizon = known.select(F.min(F.coalesce(compared_with, stored_at))).first()[0]
+
+    def polls(scanned: RunRange) -> DataFrame:
+        landed = source.responses(scanned).rows.where(F.col("feed") == FEED)
+        in_time = RunRange(until=runs.until).covers("run_at") | (run_at <= stored_at)
+        return lookup_join(landed, known, OFFICE, ["response_id"], "left").where(in_time)
+
+    recent = polls(RunRange(since=runs.since and min(runs.since, horizon or runs.since)))
+    found = checkpointed(_last_changed(recent.where(F.coalesce(compared_with, run_at) <= run_at)))
+    unsure = absent_from(known.dropna(), found.dropna(subset=["compared_with"]), OFFICE)
+    if unsure.isEmpty():
+        return found
+    from_the_start = _last_changed(present_in(polls(ALL_RUNS), unsure, OFFICE))
+    return absent_from(found, unsure, OFFICE).unionByName(from_the_start)
+
+
 def current_warnings_on_change(
     spark: SparkSession,
     source_dir: str,
@@ -98,19 +141,23 @@ def current_warnings_on_change(
 ) -> DataFrame:
     """Refresh an office's stored warnings and their map codes only when a poll brings a change.
 
-    Polls are compared with the stored table. If none of them issues or lifts anything, nothing is
-    written. Returns the mart, whose ``data_key`` is the time of the last change.
+    Polls are compared with the stored table, late ones and retries too. If that still holds each
+    office's last change, nothing is written. Returns the mart, whose ``data_key`` is the time of
+    that change.
     """
     source = Source(spark, source_dir)
-    polled, mappings = _snapshots(source, runs), source.table("region_mappings")
     with Warehouse(spark, warehouse_dir) as warehouse:
-        stored = warehouse.read_or(LAST_CHANGED, polled.limit(0))
-        pending = checkpointed(newer_than(polled, stored, OFFICE, ["run_at"]))
-        changed = current_warnings.last_changed(pending, stored)
-        if not warehouse.exists(LAST_CHANGED) or not changed.isEmpty():
-            warehouse.replace(LAST_CHANGED, replace_snapshots(stored, changed, OFFICE, ["run_at"]))
-            shown = warehouse.read(LAST_CHANGED).withColumn("data_key", F.col("run_at"))
-            coded = current_warnings.with_code(shown.drop("run_at"), mappings, ISO_SHEET)
+        if warehouse.exists(LAST_CHANGED):
+            stored = warehouse.read(LAST_CHANGED)
+            changed = _last_changed_since(stored, source, runs)
+            old, new = (rows.drop("compared_with") for rows in (stored, changed))
+            differs = not old.exceptAll(new).union(new.exceptAll(old)).isEmpty()
+        else:
+            changed, differs = _last_changed(source.responses(runs).rows), True
+        if differs:
+            written = warehouse.replace(LAST_CHANGED, changed).read()
+            shown = written.withColumn("data_key", F.col("run_at")).drop("run_at", "compared_with")
+            coded = current_warnings.with_code(shown, source.table("region_mappings"), ISO_SHEET)
             warehouse.replace(LAST_CHANGED_MART, coded)
     return warehouse.serve(LAST_CHANGED_MART)
 
@@ -122,9 +169,12 @@ def warning_changes(
     *,
     runs: RunRange = ALL_RUNS,
 ) -> DataFrame:
-    """Record the warnings that each poll issued or lifted, and return all recorded changes."""
+    """Record the warnings that each poll issued or lifted, and return all recorded changes.
+
+    A poll that lands late, or is retried, corrects its own changes and those of the next poll.
+    """
     with Warehouse(spark, warehouse_dir) as warehouse:
-        append_changes(warehouse, CHANGES, _snapshots(Source(spark, source_dir), runs))
+        _record_changes(warehouse, CHANGES, Source(spark, source_dir).responses(runs))
     return warehouse.serve(CHANGES)
 
 
@@ -137,9 +187,12 @@ def warning_alert_digests(
 ) -> DataFrame:
     """Put one chat message per poll in the outbox for its issued warnings, and one for the lifted.
 
-    Returns the outbox.
+    Nothing is taken back from the outbox. After a late poll or a retry it gets a message for the
+    changes that it has not announced yet. Returns the messages of all polls as they now stand.
     """
-    snapshots = _snapshots(Source(spark, source_dir), runs)
+    responses = Source(spark, source_dir).responses(runs)
     with Warehouse(spark, warehouse_dir) as warehouse:
-        append_changes(warehouse, DIGEST_OUTBOX, snapshots, current_warnings.digests)
-    return warehouse.read(DIGEST_OUTBOX)
+        announced, changes = _record_changes(warehouse, ANNOUNCED, responses)
+        news = unsent(changes, announced, [*OFFICE, "change", *WARNING], ["run_at"])
+        warehouse.append(DIGEST_OUTBOX, current_warnings.digests(news))
+    return current_warnings.digests(warehouse.read(ANNOUNCED))

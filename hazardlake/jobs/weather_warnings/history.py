@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazardlake.jobs.loading import load_lines, not_overtaken, without_lineage
 from hazardlake.jobs.raw_layer import WARNING_HISTORY, RawLayer
 from hazardlake.plans import verification, warning_history
-from hazardlake.runs import ALL_RUNS, STORED_DAY, RunRange
+from hazardlake.runs import ALL_RUNS, RunRange, newest_day
 from hazardlake.sources import text_feeds
 from hazardlake.storage import Table, Written
 
@@ -31,7 +31,8 @@ def _load_bulletins(raw: RawLayer, runs: RunRange) -> Written:
         return warehouse.replace_keys(WARNING_HISTORY, labelled, fetches.select(*_OFFICE_DAY))
 
 
-def _rebuild_summary(raw: RawLayer) -> None:
+def rebuild_summary(raw: RawLayer) -> None:
+    """Replace the seasonal summary as a whole."""
     raw.warehouse.replace(SEASONAL_SUMMARY, warning_history.seasonal_summary(raw.warning_history()))
 
 
@@ -58,7 +59,7 @@ def seasonal_warning_summary(
     """Rebuild the count of warning bulletins per year, month, season and warning type."""
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
-        _rebuild_summary(raw)
+        rebuild_summary(raw)
     return warehouse.serve(SEASONAL_SUMMARY)
 
 
@@ -76,7 +77,7 @@ def warning_collection_run(
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
         _load_bulletins(raw, runs)
-        _rebuild_summary(raw)
+        rebuild_summary(raw)
     return warehouse.serve(SEASONAL_SUMMARY)
 
 
@@ -93,11 +94,15 @@ def warnings_in_force_daily(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_day: date = STORED_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
-    """How many regions were under each type of warning on every day through ``run_day``."""
-    episodes = warning_episodes(spark, source_dir, warehouse_dir)
-    return warning_history.in_force_daily(episodes, run_day)
+    """How many regions were under each type of warning on every day through ``run_day``.
+
+    That is by default the day of the newest load of bulletins.
+    """
+    history = RawLayer.open(spark, source_dir, warehouse_dir).warning_history()
+    run_day = run_day or newest_day(history, "data_key")
+    return warning_history.in_force_daily(warning_history.episodes(history), run_day)
 
 
 def heat_warning_verification(
@@ -105,9 +110,13 @@ def heat_warning_verification(
     source_dir: str,
     warehouse_dir: str | None = None,
     *,
-    run_day: date = STORED_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
-    """Count, per province and month, hot days with and without a warning and warnings in vain."""
+    """Count, per province and month, hot days with and without a warning and warnings in vain.
+
+    Only the days for which warnings are on record count: from the first bulletin of any type
+    through the last, or through ``run_day``.
+    """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     return verification.heat_warning_scores(
         raw.warning_history(), raw.observations(), raw.stations(), run_day

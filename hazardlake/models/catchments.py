@@ -12,12 +12,38 @@ from pyspark.sql import functions as F
 from hazardlake.functions.geo import has_position
 
 TILE_DEGREES = 0.5
+# In a mean, what lies in one of the eight adjacent tiles weighs this much against the own tile.
+ADJACENT_WEIGHT = 0.02
+
+_TILES_PER_ROW = int(720 / TILE_DEGREES)
+_STEPS_AROUND = [row * _TILES_PER_ROW + column for row in (-1, 0, 1) for column in (-1, 0, 1)]
 
 
 def _tiles(gauges: DataFrame) -> DataFrame:
     row, column = (F.floor(F.col(name) / TILE_DEGREES) for name in ("lat", "lon"))
-    tile = F.when(has_position(), row * int(720 / TILE_DEGREES) + column)
-    return gauges.select("obs_id", tile.alias("tile"))
+    return gauges.select("obs_id", F.when(has_position(), row * _TILES_PER_ROW + column).alias("tile"))
+
+
+def _tile_rain(rainfall: DataFrame, rain_gauges: DataFrame) -> DataFrame:
+    by_tile = rainfall.join(_tiles(rain_gauges), "obs_id").groupBy("tile", "obs_date")
+    return by_tile.agg(F.avg("rainfall").alias("rain"))
+
+
+def _histories(levels: DataFrame, river_gauges: DataFrame) -> DataFrame:
+    history = Window.partitionBy("obs_id").orderBy("obs_date")
+    follows = F.datediff("obs_date", F.lag("obs_date").over(history)) == 1
+    last, second_last = (F.lag("water_level", back).over(history) for back in (1, 2))
+    so_far = history.rowsBetween(Window.unboundedPreceding, -1)
+    measured = levels.dropna(subset=["water_level"]).join(_tiles(river_gauges), "obs_id")
+    return measured.select(
+        "obs_id",
+        "obs_date",
+        "tile",
+        "water_level",
+        F.when(follows, last).alias("previous_level"),
+        F.coalesce(second_last, last).alias("earlier_level"),
+        F.avg("water_level").over(so_far).alias("usual_level"),
+    )
 
 
 def level_days(
@@ -29,27 +55,51 @@ def level_days(
     before that, ``usual_level`` the mean of all earlier ones, and ``rain_before`` the tile's mean
     rainfall of the day before. ``tile`` is null for a gauge without a position.
     """
-    rain = (
-        rainfall.join(_tiles(rain_gauges), "obs_id")
-        .groupBy("tile", F.date_add("obs_date", 1).alias("obs_date"))
-        .agg(F.avg("rainfall").alias("rain_before"))
+    rain = _tile_rain(rainfall, rain_gauges).select(
+        "tile", F.date_add("obs_date", 1).alias("obs_date"), F.col("rain").alias("rain_before")
     )
-    history = Window.partitionBy("obs_id").orderBy("obs_date")
-    follows = F.datediff("obs_date", F.lag("obs_date").over(history)) == 1
-    last, second_last = (F.lag("water_level", back).over(history) for back in (1, 2))
-    so_far = history.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        levels.dropna(subset=["water_level"])
-        .join(_tiles(river_gauges), "obs_id")
-        .select(
-            "obs_id",
-            "obs_date",
-            "tile",
-            "water_level",
-            F.when(follows, last).alias("previous_level"),
-            F.coalesce(second_last, last).alias("earlier_level"),
-            F.avg("water_level").over(so_far).alias("usual_level"),
+    days = _histories(levels, river_gauges).join(rain, ["tile", "obs_date"], "left")
+    return days.fillna({"rain_before": 0.0})
+
+
+def with_surroundings(
+    levels: DataFrame, river_gauges: DataFrame, rainfall: DataFrame, rain_gauges: DataFrame
+) -> DataFrame:
+    """Each level with its daily ``rise``, and what happened in its own and the adjacent tiles.
+
+    ``rain_before`` and ``neighbour_rise`` are the means of the day before's rainfall and of the
+    other gauges' rises. ``heaviest_rain`` (of that day or the two before) and ``greatest_rise`` are
+    those of the tile where they were greatest. All of them arrive in one join.
+    """
+    rise, delay, rain = F.col("rise"), F.col("delay"), F.col("rain")
+    days = _histories(levels, river_gauges).withColumn(
+        "rise", F.col("water_level") - F.col("previous_level")
+    )
+    rises = days.groupBy("tile", "obs_date").agg(F.sum(rise).alias("sum"), F.count(rise).alias("n"))
+    showers = _tile_rain(rainfall, rain_gauges).withColumn("delay", F.explode(F.lit([0, 1, 2])))
+    showers = showers.withColumn("obs_date", F.date_add("obs_date", delay))
+    adjacent = F.col("step") != 0
+    weight = F.when(adjacent, ADJACENT_WEIGHT).otherwise(1.0)
+    rain_weight = F.when((delay == 1) & rain.isNotNull(), weight)
+    around = (
+        rises.unionByName(showers, allowMissingColumns=True)
+        .withColumn("step", F.explode(F.lit(_STEPS_AROUND)))
+        .groupBy((F.col("tile") + F.col("step")).alias("tile"), "obs_date")
+        .agg(
+            (F.sum(rain_weight * rain) / F.sum(rain_weight)).alias("rain_before"),
+            F.max(rain).alias("heaviest_rain"),
+            F.sum(weight * F.col("sum")).alias("total"),
+            F.sum(weight * F.col("n")).alias("count"),
+            F.max(F.when(adjacent, F.try_divide("sum", "n"))).alias("adjacent_rise"),
         )
-        .join(rain, ["tile", "obs_date"], "left")
-        .fillna({"rain_before": 0.0})
     )
+    own_rise, own_count = F.coalesce(rise, F.lit(0.0)), rise.isNotNull().cast("int")
+    others = F.try_divide(F.col("total") - own_rise, F.col("count") - own_count)
+    nearby = {
+        "rain_before": F.col("rain_before"),
+        "heaviest_rain": F.col("heaviest_rain"),
+        "neighbour_rise": others,
+        "greatest_rise": F.greatest(others, "adjacent_rise"),
+    }
+    joined = days.join(around, ["tile", "obs_date"], "left").withColumns(nearby)
+    return joined.select("obs_id", "obs_date", "water_level", rise, *nearby).fillna(0.0, [*nearby])

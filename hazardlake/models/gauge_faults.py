@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazardlake.plans.readings import READING_KEY
 from hazardlake.plans.registers import THRESHOLDS
-from hazardlake.session import checkpointed
 
 # A jump exceeds this many of the gauge's usual errors, and this many metres.
 JUMP_SCORE = 8.0
@@ -17,28 +17,22 @@ RESOLUTION_M = 0.01
 ERROR_PER_CHANGE = 0.1
 # The change across a gap is explained by nothing, and may be this many times as large.
 GAP_ERROR_FACTOR = 3.0
-# A jump is undone if the next reading takes this share of it back.
+# A jump is undone if a single step takes this share of it back.
 UNDONE_SHARE = 0.75
+# Any of these speaks for a flood: this much rain nearby, neighbours that rise by this share of the
+# jump, or a gradual fall by this share of it.
+FLOOD_RAIN_MM = 20.0
+NEIGHBOUR_SHARE = 0.25
+FALL_SHARE = 0.1
 # Keeps the fit defined for a gauge without rain or without neighbours.
 _RIDGE = 1e-3
 
 
-def _with_neighbour_rise(days: DataFrame) -> DataFrame:
-    """Add the mean rise of the other gauges in the tile: the tile's total less the gauge's own."""
-    totals = days.groupBy("tile", "obs_date").agg(
-        F.sum("rise").alias("total"), F.count("rise").alias("count")
-    )
-    others = F.try_divide(F.col("total") - F.col("rise"), F.col("count") - 1)
-    return days.join(totals, ["tile", "obs_date"], "left").select(
-        *days.columns, F.coalesce(others, F.lit(0.0)).alias("neighbour_rise")
-    )
-
-
 def _with_residual(days: DataFrame) -> DataFrame:
     """Add the part of each rise that the gauge's own fit to rain and neighbours leaves over."""
     gauge = Window.partitionBy("obs_id")
-    rise, neighbours = F.col("rise"), F.col("neighbour_rise")
-    rain = F.when(rise.isNotNull(), F.col("rain_before"))
+    rise = F.col("rise")
+    rain, neighbours = (F.when(rise.isNotNull(), F.col(x)) for x in ("rain_before", "neighbour_rise"))
     rr, rn, nn, ry, ny = map(F.col, ("rr", "rn", "nn", "ry", "ny"))
     fitted = F.try_divide(
         (ry * nn - ny * rn) * rain + (ny * rr - ry * rn) * neighbours, rr * nn - rn * rn
@@ -54,10 +48,11 @@ def _with_residual(days: DataFrame) -> DataFrame:
     ).select(*days.columns, (rise - fitted).alias("residual"))
 
 
-def _with_spike(days: DataFrame) -> DataFrame:
-    """Add ``fault_score`` and ``spike``, which is null for a jump that has no next reading yet.
+def _with_stretches(days: DataFrame) -> DataFrame:
+    """Add ``fault_score``, and number the stretches between a gauge's jumps and their undoings.
 
-    After a gap there is no daily rise to explain, so the whole change counts as left over.
+    After a gap there is no daily rise to explain, so the whole ``change`` counts as left over. A
+    gauge's first reading is a change from its median. A jump ``departs`` if it leads away from that.
     """
     gauge = Window.partitionBy("obs_id")
     history = gauge.orderBy("obs_date")
@@ -67,42 +62,74 @@ def _with_spike(days: DataFrame) -> DataFrame:
     unrest = ERROR_PER_CHANGE * F.coalesce(F.abs(F.lag(change).over(history)), F.lit(0.0))
     unexplained = F.least(F.abs(residual), change * F.signum(residual))
     jumps = (F.abs("fault_score") > JUMP_SCORE) & (unexplained > MIN_JUMP_M)
-    undone = (level - F.lead(level).over(history)) / change > UNDONE_SHARE
-    recovers_from_spike = F.lag("spike").over(history).eqNullSafe(True)
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    last_jump = F.last(F.when(F.col("departs"), change), ignorenulls=True).over(earlier)
+    undoes = (-change / last_jump > UNDONE_SHARE).eqNullSafe(True)
+    leads_away = F.abs(level - F.col("median")) > F.abs(level - change - F.col("median"))
     return (
-        days.withColumn("change", level - F.lag(level).over(history))
+        days.withColumns({"median": F.median(level).over(gauge), "usual_error": usual_error})
+        .withColumn("change", level - F.coalesce(F.lag(level).over(history), "median"))
         .withColumn("residual", F.coalesce(residual, change))
-        .withColumn("fault_score", residual / (leeway * usual_error + unrest))
-        .withColumn("spike", F.when(jumps, undone).otherwise(False))
-        .withColumn("spike", F.col("spike") & ~recovers_from_spike)
+        .withColumn("fault_score", residual / (leeway * F.col("usual_error") + unrest))
+        .withColumn("departs", jumps & leads_away)
+        .withColumn("stretch", F.count_if(jumps | undoes).over(history))
+    )
+
+
+def _with_outcomes(days: DataFrame) -> DataFrame:
+    """Tell for each stretch that begins with a departure whether it is ``faulty`` or ``doubtful``."""
+    history = Window.partitionBy("obs_id").orderBy("obs_date")
+    stretch = Window.partitionBy("obs_id", "stretch").orderBy("obs_date")
+    stretch = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    level, jump, after = F.col("water_level"), F.col("start.change"), F.col("after")
+    has_cause = (F.col("heaviest_rain") >= FLOOD_RAIN_MM) | (
+        F.col("greatest_rise") >= NEIGHBOUR_SHARE * F.col("change")
+    )
+    start = F.struct(level, "change", "residual", "departs", has_cause.alias("has_cause"))
+    days = days.withColumn("after", F.lead(level).over(history)).withColumns(
+        {
+            "start": F.first(start).over(stretch),
+            "length": F.count("*").over(stretch),
+            "peak": F.max(level).over(stretch),
+            "last": F.last(level).over(stretch),
+            "after": F.last("after").over(stretch),
+        }
+    )
+    taken_back = (F.try_divide(F.col(edge) - after, jump) for edge in ("last", "start.water_level"))
+    undone = (F.least(*taken_back) > UNDONE_SHARE).eqNullSafe(True)
+    drains = F.col("peak") - F.least("last", after) >= FALL_SHARE * jump
+    departs, supported = F.col("start.departs"), F.col("start.has_cause") & (jump > 0)
+    faulty = departs & undone & ((F.col("length") == 1) | ~supported)
+    doubtful = departs & (jump > 0) & ~(undone | supported | drains)
+    offset = F.when(faulty | doubtful, F.col("start.residual")).otherwise(F.col("residual"))
+    return days.withColumns(
+        {"faulty": faulty, "doubtful": doubtful, "expected_level": level - offset}
     )
 
 
-def judge_levels(level_days: DataFrame, gauges: DataFrame) -> DataFrame:
+def judge_levels(days: DataFrame, gauges: DataFrame) -> DataFrame:
     """A ``verdict`` on every level that reaches a threshold or jumps without a cause.
 
     Each gauge learns how its daily rise follows the rain nearby and the rise of its neighbours. A
-    jump is a change far beyond that. Water drains over days, so a jump that is undone by the next
-    reading is a 'fault'; one that has no next reading yet is 'suspect'. Any other level at or
-    above a threshold is a 'flood'. ``false_danger`` marks the faults that alone put a gauge at its
-    danger level.
+    jump is a change far beyond that, and is a flood only if heavy rain, rising neighbours or a
+    gradual fall support it. Water drains over days, so the levels from an unsupported jump up to a
+    step that undoes it are a 'fault', and so is any peak of a single reading. While an unsupported
+    jump has neither drained nor been undone, its levels are 'suspect'. Any other level at or above
+    a threshold is a 'flood'. ``false_danger`` marks the faults that alone put a gauge in danger.
     """
     level, expected, danger = map(F.col, ("water_level", "expected_level", "danger_level"))
-    days = level_days.withColumn("rise", level - F.col("previous_level"))
-    days = checkpointed(days.select("obs_id", "obs_date", "tile", level, "rain_before", "rise"))
+    high = level >= F.least(*THRESHOLDS)
     verdict = (
-        F.when(F.col("spike"), "fault")
-        .when(F.isnull("spike"), "suspect")
-        .when(level >= F.least(*THRESHOLDS), "flood")
+        F.when(F.col("faulty"), "fault")
+        .when(F.col("doubtful") & (high | F.col("departs")), "suspect")
+        .when(high, "flood")
     )
-    false_danger = F.col("spike") & (level >= danger) & (expected < danger)
+    false_danger = F.col("faulty") & (level >= danger) & (expected < danger)
     return (
-        _with_spike(_with_residual(_with_neighbour_rise(days)))
+        _with_outcomes(_with_stretches(_with_residual(days)))
         .join(gauges, "obs_id")
-        .withColumn("expected_level", level - F.col("residual"))
         .select(
-            "obs_id",
-            "obs_date",
+            *READING_KEY,
             "rel_river",
             level,
             expected,
@@ -112,3 +139,8 @@ def judge_levels(level_days: DataFrame, gauges: DataFrame) -> DataFrame:
         )
         .dropna(subset=["verdict"])
     )
+
+
+def without_faults(levels: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The levels that were not judged a 'fault'; a suspect one may still be a flood, and stays."""
+    return levels.join(verdicts.where("verdict = 'fault'"), list(READING_KEY), "left_anti")

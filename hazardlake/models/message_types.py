@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.functions.periods import day_of
-from hazardlake.session import checkpointed
+from hazardlake.operators.skew import lookup_join
+from hazardlake.session import checkpointed, compacted
 
 # The type "other", which says nothing about a message.
 MISCELLANEOUS = "기타"
@@ -23,13 +24,34 @@ def _with_words(texts: DataFrame, *kept: str) -> DataFrame:
     return texts.select(*kept, F.explode(words).alias("word"))
 
 
+def _model(training: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """One row per ``word`` and ``type`` that were seen together, with all that a score needs.
+
+    ``evidence`` is what the word adds to the type's ``prior``, and ``cost`` what any known word
+    takes away. One row of each word is its ``first``.
+    """
+    seen = _with_words(training, "type").groupBy("type", "word").count()
+    first = F.col("type") == F.min("type").over(Window.partitionBy("word"))
+    seen = compacted(seen.withColumn("first", first))
+    vocabulary = seen.select(F.count_if("first")).scalar()
+    types = seen.groupBy("type").agg(F.sum("count").alias("words")).join(frequencies, "type")
+    return lookup_join(seen, compacted(types), ["type"], ["word"]).select(
+        "word",
+        "type",
+        "first",
+        F.log1p(F.col("count") / SMOOTHING).alias("evidence"),
+        F.log("messages").alias("prior"),
+        F.log(F.col("words") / SMOOTHING + vocabulary).alias("cost"),
+    )
+
+
 def suggest_types(messages: DataFrame, first_day: date) -> DataFrame:
     """Add ``predicted_type`` to all but the labelled messages before ``first_day``, which teach it.
 
     The model is naive Bayes over words. It stays a table of the word and type pairs that were seen
-    and is applied by a join, so neither the vocabulary nor the list of types has to fit one
-    machine. Each distinct text is scored once, among the types that it shares a word with; a text
-    without a known word gets the most frequent type.
+    and is applied by one join that splits frequent words, so neither the vocabulary nor the list of
+    types has to fit one machine. Each distinct text is scored once, among the types that it shares
+    a word with; a text without a known word gets the most frequent type.
     """
     label = F.col("disaster_type")
     teaches = ((label != MISCELLANEOUS) & (day_of("first_seen_at") < first_day)).eqNullSafe(True)
@@ -42,24 +64,14 @@ def suggest_types(messages: DataFrame, first_day: date) -> DataFrame:
     # A digest stands for each text, which would otherwise be shuffled once for every word in it.
     unknown = messages.where("NOT teaches").withColumn("text_id", F.sha2("content", 256))
 
-    seen = _with_words(training, "type").groupBy("type", "word").count()
-    vocabulary = seen.select(F.count_distinct("word")).scalar()
     frequencies = training.groupBy("type").agg(F.count("*").alias("messages"))
-    types = seen.groupBy("type").agg(F.sum("count").alias("words")).join(frequencies, "type")
-
     texts = _with_words(unknown.select("text_id", "content").distinct(), "text_id")
-    known_words = texts.join(seen, "word", "left_semi").groupBy("text_id").count()
-    score = (
-        F.log("messages")
-        + F.col("evidence")
-        - F.col("count") * F.log(F.col("words") / SMOOTHING + vocabulary)
-    )
+    known_words = F.sum("known").over(Window.partitionBy("text_id"))
+    score = F.col("prior") + F.col("evidence") - known_words * F.col("cost")
     predictions = (
-        texts.join(seen, "word")
-        .groupBy("text_id", "type")
-        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
-        .join(known_words, "text_id")
-        .join(types, "type")
+        lookup_join(texts, _model(training, frequencies), ["word"], ["text_id"])
+        .groupBy("text_id", "type", "prior", "cost")
+        .agg(F.sum("evidence").alias("evidence"), F.count_if("first").alias("known"))
         .withColumn("score", F.round(score, 9))
         .groupBy("text_id")
         .agg(F.max_by("type", F.struct("score", "type")).alias("type"))

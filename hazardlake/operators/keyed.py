@@ -71,6 +71,20 @@ def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return _filter_by_keys(rows, other, keys, "left_semi")
 
 
+def unsent(due: DataFrame, sent: DataFrame, content: Sequence[str], origin: Sequence[str]) -> DataFrame:
+    """The ``due`` alerts that have not been ``sent``, by their content and where they came from.
+
+    A late delivery can move an alert to another ``origin``. So each sent alert that is no longer due
+    stands in for one of the same ``content``, the earliest first.
+    """
+
+    def only_in(rows: DataFrame, other: DataFrame) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(*content).orderBy(*origin))
+        return absent_from(rows, other, [*content, *origin]).withColumn("_turn", turn)
+
+    return absent_from(only_in(due, sent), only_in(sent, due), [*content, "_turn"]).drop("_turn")
+
+
 def _side_by_side(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key of either side, with that side's row as the struct ``stored`` or ``incoming``."""
     return stored.select(*keys, F.struct("*").alias("stored")).join(

@@ -83,15 +83,21 @@ def with_previous(
 
 
 def join_next(
-    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], time: str, name: str
+    rows: DataFrame,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    name: str,
+    first_by: str | None = None,
 ) -> DataFrame:
     """A forward as-of join: each row gets the first candidate of its key at or after its time.
 
-    The candidate arrives as the struct ``name``, null if there is none. Candidates of equal time
-    are ordered by their other columns. No pairs are formed: both sides share one time line.
+    The candidate arrives as the struct ``name``, null if there is none. "First" goes by the column
+    ``first_by``, by default the time, and then by the other columns. No pairs are formed: both
+    sides share one time line.
     """
-    others = [column for column in candidates.columns if column not in (*keys, time)]
-    offered = candidates.select(*keys, time, F.struct(time, *others).alias("_candidate"))
+    order = dict.fromkeys([first_by or time, *(c for c in candidates.columns if c not in keys)])
+    offered = candidates.select(*keys, time, F.struct(*order).alias("_candidate"))
     line = rows.unionByName(offered, allowMissingColumns=True)
     return (
         with_least_later(line, keys, time, F.col("_candidate"), name, inclusive=True)

@@ -52,6 +52,32 @@ def without_stale(rows: DataFrame, keys: Sequence[str], time: str, arrival: str)
     return rows.join(fresh.select(arrival), arrival, "left_semi").select(*rows.columns)
 
 
+def to_compare_again(
+    changed: DataFrame, series: DataFrame, keys: Sequence[str], time: str
+) -> DataFrame:
+    """The snapshots that must be read after some were added, replaced or emptied.
+
+    Both inputs name snapshots by key and time: the ``changed`` ones, and all that the ``series``
+    has now. The changed ones and their successors are ``affected``; the others precede one of those.
+    """
+    line = (
+        series.select(*keys, time, F.lit(True).alias("_exists"))
+        .unionByName(changed.select(*keys, time, F.lit(False).alias("_exists")))
+        .groupBy(*keys, time)
+        .agg(F.max("_exists").alias("_exists"), (~F.min("_exists")).alias("_changed"))
+    )
+    line = with_least_later(line, keys, time, F.when(F.col("_exists"), F.col(time)), "_next")
+    affected = line.where("_changed").select(*keys, F.explode(F.array(time, "_next")).alias(time))
+    preceding = line.where("_exists").join(affected.toDF(*keys, "_next"), [*keys, "_next"], "semi")
+    return (
+        affected.dropna(subset=[time])
+        .withColumn("affected", F.lit(True))
+        .unionByName(preceding.select(*keys, time, F.lit(False).alias("affected")))
+        .groupBy(*keys, time)
+        .agg(F.max("affected").alias("affected"))
+    )
+
+
 def snapshot_changes(
     rows: DataFrame, baseline: DataFrame, keys: Sequence[str], time: str, compared: Sequence[str]
 ) -> DataFrame:

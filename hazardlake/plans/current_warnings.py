@@ -33,6 +33,19 @@ def snapshot_rows(polls: DataFrame) -> DataFrame:
     return text_feeds.valid_lines(text_feeds.current_warnings(polls))
 
 
+def poll_entries(responses: DataFrame) -> DataFrame:
+    """One row per poll, with its last response and whether it ``lists`` any warning."""
+    return responses.groupBy(*POLL).agg(
+        F.max("response_id").alias("response_id"),
+        F.bool_or(text_feeds.lists_warnings()).alias("lists"),
+    )
+
+
+def newest_polls(responses: DataFrame) -> DataFrame:
+    """The responses of each office's newest poll that lists a warning; none has to be parsed."""
+    return newest_snapshots(responses.where(text_feeds.lists_warnings()), OFFICE, ["run_at"])
+
+
 def in_force(snapshots: DataFrame) -> DataFrame:
     """Each office's newest snapshot."""
     return newest_snapshots(snapshots.select(*POLL, *WARNING, "ed_tm"), OFFICE, ["run_at"])
@@ -51,10 +64,21 @@ def changes(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
     return differences.select(*POLL, change.alias("change"), *WARNING)
 
 
-def last_changed(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Each office's last snapshot that issued or lifted anything."""
-    polls = changes(snapshots, baseline).groupBy(*OFFICE).agg(F.max("run_at").alias("run_at"))
-    return snapshots.join(polls, list(POLL), "left_semi")
+def last_changed(snapshots: DataFrame) -> DataFrame:
+    """Each office's last snapshot that issued or lifted anything.
+
+    ``compared_with`` is the time of the snapshot before it, and null if there is none.
+    """
+    run_at, changed_at = F.col("run_at"), F.col("changed_at")
+    last = changes(snapshots, snapshots.limit(0)).groupBy(*OFFICE).agg(F.max(run_at))
+    polls = (
+        snapshots.select(*POLL)
+        .distinct()
+        .join(last.toDF(*OFFICE, "changed_at"), list(OFFICE))
+        .groupBy(*OFFICE, changed_at)
+        .agg(F.max(F.when(run_at < changed_at, run_at)))
+    )
+    return snapshots.join(polls.toDF(*POLL, "compared_with"), list(POLL))
 
 
 def digests(warning_changes: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from hazardlake.functions.messages import EMERGENCY_ALERT, render
 from hazardlake.functions.periods import day_of
 from hazardlake.operators.keyed import first_per_key
 from hazardlake.operators.ordered import with_previous
-from hazardlake.operators.snapshots import newer_than
 from hazardlake.sources import json_feeds
 from hazardlake.sources.responses import ARRIVAL_ORDER, RESPONSE_ORDER, latest_responses
 
@@ -19,7 +18,6 @@ EARTHQUAKE_WORD = "지진"
 OFFICE_DAY = ("office_id", "day")
 MESSAGE = tuple(json_feeds.EMERGENCY_MESSAGE_FIELDS)
 MESSAGE_KEY = ("office_id", "sn")
-_POLL_SIZE = (*OFFICE_DAY, *RESPONSE_ORDER, "message_count")
 
 
 def _is_quake() -> Column:
@@ -27,13 +25,16 @@ def _is_quake() -> Column:
     return F.greatest(*mentions, F.lit(False)).alias("is_quake")
 
 
+def sized_responses(responses: DataFrame) -> DataFrame:
+    """Every response with its sorted ``messages``, their count, which may be 0, and its day."""
+    count = F.coalesce(F.array_size("messages"), F.lit(0))
+    sized = {"day": day_of("run_at"), "message_count": count}
+    return json_feeds.emergency_polls(responses).withColumns(sized)
+
+
 def polls(responses: DataFrame) -> DataFrame:
-    """The responses that list at least one message, with their day and message count."""
-    return (
-        json_feeds.emergency_polls(responses)
-        .withColumns({"day": day_of("run_at"), "message_count": F.array_size("messages")})
-        .where(F.col("message_count") > 0)
-    )
+    """The ``sized_responses`` that list at least one message."""
+    return sized_responses(responses).where("message_count > 0")
 
 
 def _with_previous_count(poll_rows: DataFrame) -> DataFrame:
@@ -59,20 +60,16 @@ def latest_copies(poll_rows: DataFrame) -> DataFrame:
     return _numbered(latest_responses(poll_rows, ["office_id"]))
 
 
-def poll_sizes(poll_rows: DataFrame) -> DataFrame:
-    """The last poll of each office and day with its message count: all the next poll needs."""
-    return latest_responses(poll_rows.select(*_POLL_SIZE), OFFICE_DAY)
-
+def previous_counts(sizes: DataFrame) -> DataFrame:
+    """For each response that lists messages, how many the day's preceding one listed, or 0."""
+    counted = _with_previous_count(sizes.where("message_count > 0"))
+    return counted.select(*RESPONSE_ORDER, "previous_count")
 
-def alerts_by_position(poll_rows: DataFrame, known_sizes: DataFrame) -> DataFrame:
-    """An alert for each message that a poll lists beyond the day's previous count.
 
-    ``known_sizes`` is ``poll_sizes`` of earlier runs; polls up to those are not looked at again.
-    """
-    pending = newer_than(poll_rows, known_sizes, OFFICE_DAY, RESPONSE_ORDER)
-    counted = _with_previous_count(pending.unionByName(known_sizes, allowMissingColumns=True))
+def alerts_by_position(poll_rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """An alert for each message that a poll lists beyond its count in ``previous_counts``."""
     return (
-        _numbered(counted, "previous_count")
+        _numbered(poll_rows.join(counts, list(RESPONSE_ORDER)), "previous_count")
         .where(F.col("seq") > F.col("previous_count"))
         .select(
             "response_id",

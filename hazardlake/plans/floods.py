@@ -18,6 +18,13 @@ from hazardlake.sources.responses import RECORD_ORDER
 # The archive knows a notice by its number and gauge; a reissue at another time alerts again.
 NOTICE_KEY = ("notice_no", "sttnm")
 ALERT_KEY = (*NOTICE_KEY, "ancdt")
+# What one output of the archive has in common.
+OUTPUT_KEY = ("issue_day", "issuer_file")
+
+
+def first_issues(notices: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """The first record, by ``order``, of each notice and time of issue."""
+    return first_per_key(notices, ALERT_KEY, order)
 
 
 def first_sightings(notices: DataFrame) -> DataFrame:
@@ -25,9 +32,11 @@ def first_sightings(notices: DataFrame) -> DataFrame:
     return first_per_key(notices, NOTICE_KEY, RECORD_ORDER)
 
 
-def archive_rows(sightings: DataFrame) -> DataFrame:
-    """The sightings that can be filed, with the day and the issuer that they are filed under."""
-    return sightings.dropna(subset=["ancdt", "ancnm"]).select(
+def archive_rows(notices: DataFrame, *kept: str) -> DataFrame:
+    """The first sightings that can be filed, with the day and issuer that they are filed under."""
+    fileable = first_sightings(notices).dropna(subset=["ancdt", "ancnm"])
+    return fileable.select(
+        *kept,
         *FLOOD_NOTICE_FIELDS,
         F.substring("ancdt", 1, 8).alias("issue_day"),
         F.translate("ancnm", " /", "__").alias("issuer_file"),
@@ -36,8 +45,7 @@ def archive_rows(sightings: DataFrame) -> DataFrame:
 
 def alerts(notices: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
     """One rendered alert per dated notice, from its first record by ``order``."""
-    first = first_per_key(notices.dropna(subset=["ancdt"]), ALERT_KEY, order)
-    return first.select(
+    return first_issues(notices.dropna(subset=["ancdt"]), order).select(
         *ALERT_KEY,
         "response_id",
         F.col("run_at").alias("sent_at"),
@@ -45,6 +53,21 @@ def alerts(notices: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame
     )
 
 
+def poll_report(polls: DataFrame, notices: DataFrame, issues: DataFrame) -> DataFrame:
+    """What each poll brought, from its ``notices`` and the ``first_issues`` of those over all polls."""
+    counts = [
+        notices.groupBy("response_id").agg(F.count("*").alias("notice_count")),
+        issues.groupBy("response_id").agg(F.count("ancdt").alias("alert_count")),
+        archive_rows(issues, "response_id")
+        .groupBy("response_id")
+        .agg(F.count("*").alias("archived_count"), F.count_distinct(*OUTPUT_KEY).alias("output_count")),
+    ]
+    report = polls.select("response_id", "office_id", "run_at")
+    for count in counts:
+        report = report.join(count, "response_id", "left")
+    return report.fillna(0)
+
+
 def checked_notices(notices: DataFrame, readings: DataFrame, gauges: DataFrame) -> DataFrame:
     """Each dated notice beside the level that its river gauge recorded on the day of issue.
 
@@ -52,7 +75,7 @@ def checked_notices(notices: DataFrame, readings: DataFrame, gauges: DataFrame)
     'unconfirmed'; or it names what is lacking: 'unknown_gauge', 'no_threshold' or 'no_reading'.
     """
     level, threshold = F.col("water_level"), F.col("lowest_threshold")
-    issued = first_per_key(notices.dropna(subset=["ancdt"]), ALERT_KEY, RECORD_ORDER).select(
+    issued = first_issues(notices.dropna(subset=["ancdt"])).select(
         *ALERT_KEY,
         "kind",
         to_double(F.col("sttcurhgt")).alias("reported_level"),

@@ -43,11 +43,11 @@ def quake_triggers(emergency_alerts: DataFrame) -> DataFrame:
     )
 
 
-def with_next_list(triggers: DataFrame, lists: DataFrame) -> DataFrame:
+def with_next_list(triggers: DataFrame, lists: DataFrame, first_by: str = "run_at") -> DataFrame:
     """Each trigger with the first list of its office and year that was fetched at or after it."""
     offered = lists.select(*OFFICE_YEAR, "run_at", "response_id", "earthquake_count")
     dated = triggers.withColumn("year", F.year("run_at"))
-    return join_next(dated, offered, OFFICE_YEAR, "run_at", "list").select(
+    return join_next(dated, offered, OFFICE_YEAR, "run_at", "list", first_by).select(
         *triggers.columns,
         F.col("list.response_id").alias("catalog_response_id"),
         "list.earthquake_count",

@@ -13,6 +13,7 @@ from hazardlake.functions.codes import has_temperatures, missing_as_null, missin
 from hazardlake.functions.parsing import to_date
 from hazardlake.operators.keyed import current_versions
 from hazardlake.operators.ordered import run_of_days
+from hazardlake.operators.skew import lookup_join
 from hazardlake.sources.records import parsed_once
 from hazardlake.sources.responses import LINEAGE, RECORD_ORDER
 
@@ -66,21 +67,18 @@ def same_day_history(
     Missing wind, rain and snow count as none; missing humidity is unknown.
     """
     wanted = _calendar_day().isin(sorted({f"{day:%m%d}" for day in run_days}))
-    return (
-        observations.where(wanted & has_temperatures(*TEMPERATURES))
-        .dropDuplicates(list(LOAD_KEY))
-        .join(stations.select("stn_id", "stn_ko"), "stn_id", "left")
-        .select(
-            "stn_ko",
-            "tm_id",
-            *TEMPERATURES,
-            missing_as_zero("ws_max").alias("ws_max"),
-            missing_as_null("hm_min").alias("hm_min"),
-            missing_as_zero("rn_day").alias("rn_day"),
-            missing_as_zero("sd_max").alias("sd_max"),
-            "stn_id",
-            "data_key",
-        )
+    complete = observations.where(wanted & has_temperatures(*TEMPERATURES))
+    loads, names = complete.dropDuplicates(list(LOAD_KEY)), stations.select("stn_id", "stn_ko")
+    return lookup_join(loads, names, ["stn_id"], LOAD_KEY, "left").select(
+        "stn_ko",
+        "tm_id",
+        *TEMPERATURES,
+        missing_as_zero("ws_max").alias("ws_max"),
+        missing_as_null("hm_min").alias("hm_min"),
+        missing_as_zero("rn_day").alias("rn_day"),
+        missing_as_zero("sd_max").alias("sd_max"),
+        "stn_id",
+        "data_key",
     )
 
 

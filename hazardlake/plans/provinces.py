@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.parsing import first_word
+from hazardlake.operators.skew import lookup_join
 
 # The sheets: map codes and forecast towns, codes on the warning map, and other spellings.
 ISO_SHEET = "iso"
@@ -26,7 +27,8 @@ def map_codes(mappings: DataFrame, sheet: str = ISO_SHEET, key: str = "region_na
 
 def with_map_code(rows: DataFrame, name: str, codes: DataFrame, code: str) -> DataFrame:
     """Add the column ``code`` for the name in the column ``name``; never adds or removes rows."""
-    return rows.join(codes.toDF(name, code), name, "left").select(*rows.columns, code)
+    coded = lookup_join(rows, codes.toDF(name, code), [name], rows.columns, "left")
+    return coded.select(*rows.columns, code)
 
 
 def aliases(mappings: DataFrame) -> DataFrame:
@@ -49,9 +51,8 @@ def with_raw_province(gauges: DataFrame) -> DataFrame:
 
 def with_standard_province(rows: DataFrame, alias_table: DataFrame) -> DataFrame:
     """Add ``sido``: the alias of ``raw_sido``, applied once, or that spelling itself."""
-    return rows.join(alias_table, "raw_sido", "left").withColumn(
-        "sido", F.coalesce("standard_sido", "raw_sido")
-    )
+    resolved = lookup_join(rows, alias_table, ["raw_sido"], rows.columns, "left")
+    return resolved.withColumn("sido", F.coalesce("standard_sido", "raw_sido"))
 
 
 def spelling_report(rain_gauges: DataFrame, alias_table: DataFrame, codes: DataFrame) -> DataFrame:

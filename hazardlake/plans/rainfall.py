@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazardlake.operators.keyed import never_broadcast
+from hazardlake.operators.keyed import first_per_key, never_broadcast
 from hazardlake.plans import provinces
 
 # From this many gauges on, a basin is large: a province then needs a few of them to be shown.
@@ -61,6 +61,22 @@ def day_over_day(summary: DataFrame) -> DataFrame:
     )
 
 
+def month_ends(summary: DataFrame) -> DataFrame:
+    """Each area's last row of each ``month``, with the ``next_month`` in which it has one."""
+    ends = first_per_key(summary, [*_AREA, "month"], [F.desc("obs_date")])
+    by_month = Window.partitionBy(*_AREA).orderBy("obs_date")
+    return ends.withColumn("next_month", F.lead("month").over(by_month))
+
+
+def gaps(readings: DataFrame) -> DataFrame:
+    """The days from each gauge's first reading through its last that have no rainfall value."""
+    following = F.lead("obs_date").over(Window.partitionBy("obs_id").orderBy("obs_date"))
+    first = F.date_add("obs_date", F.col("rainfall").isNotNull().cast("int"))
+    last = F.coalesce(F.date_sub(following, 1), "obs_date")
+    spans = readings.select("obs_id", first.alias("first"), last.alias("last")).where("first <= last")
+    return spans.select("obs_id", F.explode(F.sequence("first", "last")).alias("obs_date"))
+
+
 def _last_days(count: int) -> WindowSpec:
     return Window.partitionBy("obs_id").orderBy("day_no").rangeBetween(1 - count, 0)
 

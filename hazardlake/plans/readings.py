@@ -56,6 +56,11 @@ def upserted(stored: DataFrame, landed: DataFrame) -> DataFrame:
     return upsert_newer(stored.drop("reloaded"), landed, READING_KEY, "data_key", "reloaded")
 
 
+def with_later_deliveries(kept: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The readings that a table has ``kept``, except where a newer one has been ``delivered``."""
+    return upsert_newer(delivered, kept, READING_KEY, "data_key", "_kept").drop("_kept")
+
+
 def with_audit_times(readings: DataFrame) -> DataFrame:
     """Readings as the rainfall and river tables keep them."""
     return readings.drop("reloaded").withColumns(reading_audit_times())

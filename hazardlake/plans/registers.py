@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.audit import audit_times, seen_at
 from hazardlake.functions.periods import midnight
+from hazardlake.operators.keyed import never_broadcast
 from hazardlake.sources import json_feeds
 from hazardlake.sources.responses import LINEAGE, Responses, last_records
 
 THRESHOLDS = ("attn_level", "warn_level", "danger_level")
+# For each kind of gauge, the fields on which its published history depends.
+DECISIVE_FIELDS = {
+    "rain": ("addr", "rel_river"),
+    "level": ("attn_level", "danger_level", "rel_river", "warn_level"),
+}
 _SITE = ("rel_river", "lat", "lon", "gov_agency", "opened_at", "first_at", "last_at")
 
 
@@ -50,3 +56,40 @@ def level_register(responses: Responses) -> DataFrame:
         .withColumns(audit)
         .select("obs_id", "obs_name", "river", *_SITE, *THRESHOLDS, *audit)
     )
+
+
+def changes(kind: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The gauges that are 'added', 'dropped' or 'changed', with their ``old`` and ``new`` fields."""
+    fields, before, after = DECISIVE_FIELDS[kind], F.col("old"), F.col("new")
+    differing = F.concat_ws(",", *(F.when(~before[f].eqNullSafe(after[f]), f) for f in fields))
+    change = F.when(before.isNull(), "added").when(after.isNull(), "dropped").otherwise("changed")
+    return (
+        old.select("obs_id", F.struct(*fields).alias("old"))
+        .join(new.select("obs_id", F.struct(*fields).alias("new")), "obs_id", "full")
+        .where((change != "changed") | (differing != ""))
+        .select(
+            F.lit(kind).alias("kind"),
+            "obs_id",
+            change.alias("change"),
+            F.when(change == "changed", differing).alias("changed_fields"),
+            before,
+            after,
+        )
+    )
+
+
+def _stage(thresholds: str) -> Column:
+    """The name of the highest stage whose threshold the level reaches, or null."""
+    level, limits = F.col("water_level"), F.col(thresholds)
+    return F.coalesce(*(F.when(level >= limits[name], name) for name in reversed(THRESHOLDS)))
+
+
+def with_rewritten_days(gauge_changes: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each change with the gauge's days that have a value, and those that get another stage."""
+    value = F.when(F.col("kind") == "rain", F.col("rainfall")).otherwise(F.col("water_level"))
+    regraded = ~_stage("old").eqNullSafe(_stage("new"))
+    return (
+        gauge_changes.join(never_broadcast(readings), "obs_id", "left")
+        .groupBy("kind", "obs_id", "change", "changed_fields")
+        .agg(F.count(value).alias("reading_days"), F.count_if(regraded).alias("regraded_days"))
+    )

@@ -15,6 +15,8 @@ from hazardlake.plans.registers import THRESHOLDS
 # The quantiles of severity that are reported, and the sketch's rank error of one in this many.
 SEVERITY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
+# All that the summary and the detail take from the register.
+SHOWN_OF_GAUGE = ("obs_id", "obs_name", "rel_river", "lat", "lon", *THRESHOLDS)
 
 
 def level_ratio() -> Column:
@@ -37,21 +39,30 @@ def _levels(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     return levels.join(gauges, "obs_id")
 
 
+def _stage_counts() -> list[Column]:
+    """A higher stage counts for the lower ones too, whatever order the thresholds are in."""
+    level = F.col("water_level")
+    return [
+        F.count_if(level >= F.least(*THRESHOLDS)).alias("attn_count"),
+        F.count_if(level >= F.least("warn_level", "danger_level")).alias("warn_count"),
+        F.count_if(level >= F.col("danger_level")).alias("danger_count"),
+    ]
+
+
 def level_summary(readings: DataFrame, gauges: DataFrame) -> DataFrame:
-    """Per day and basin, how many gauges are at or above each stage; calm days have no row.
+    """Per day and basin, how many gauges are at or above each stage; calm days have no row."""
+    high = _levels(readings, gauges).where(F.col("water_level") >= F.least(*THRESHOLDS))
+    return high.groupBy("obs_date", "rel_river").agg(*_stage_counts())
 
-    A higher stage counts for the lower ones too, whatever order the thresholds are in.
-    """
-    level = F.col("water_level")
+
+def summary_with_peaks(readings: DataFrame, gauges: DataFrame) -> DataFrame:
+    """The ``level_summary`` with ``max_ratio``, the greatest severity in the day's and basin's detail."""
+    rated = F.array_size(F.array_compact(F.array(*THRESHOLDS))) == len(THRESHOLDS)
     return (
         _levels(readings, gauges)
-        .where(level >= F.least(*THRESHOLDS))
         .groupBy("obs_date", "rel_river")
-        .agg(
-            F.count("*").alias("attn_count"),
-            F.count_if(level >= F.least("warn_level", "danger_level")).alias("warn_count"),
-            F.count_if(level >= F.col("danger_level")).alias("danger_count"),
-        )
+        .agg(*_stage_counts(), F.max(F.when(rated, level_ratio())).alias("max_ratio"))
+        .where(F.col("attn_count") > 0)
     )
 
 
@@ -69,13 +80,6 @@ def level_detail(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     )
 
 
-def with_peak_ratio(summary: DataFrame, detail: DataFrame) -> DataFrame:
-    """The summary with ``max_ratio``, the greatest severity of each day and (maybe null) basin."""
-    peaks = detail.groupBy("obs_date", "rel_river").agg(F.max("level_ratio"))
-    same = (F.col("obs_date") == F.col("day")) & F.col("rel_river").eqNullSafe(F.col("basin"))
-    return summary.join(peaks.toDF("day", "basin", "max_ratio"), same, "left").drop("day", "basin")
-
-
 def high_water_episodes(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     """Each longest run of calendar days that a gauge spent at or above its attention level."""
     level = F.col("water_level")

@@ -48,7 +48,7 @@ def dust_counts(responses: Responses, cells: tuple[int, int] = pages.DUST_CELLS)
 
 def fire_counts(responses: Responses) -> DataFrame:
     """The forest fires, by each year's latest page that shows a total."""
-    totals = responses.about_years().usable("fire_page").withColumn("total", pages.fire_total())
+    totals = responses.about_years().accepted("fire_page").withColumn("total", pages.fire_total())
     shown = parsed_once(totals, ["total"]).dropna(subset=["total"])
     return _update(latest_responses(shown, OFFICE_YEAR), "frfire", F.col("total"))
 

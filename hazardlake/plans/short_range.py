@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hazardlake.functions.audit import audit_times
 from hazardlake.functions.codes import MISSING_TEMPERATURE, has_temperatures, region_province
 from hazardlake.operators.keyed import first_per_key
+from hazardlake.operators.skew import lookup_join
 from hazardlake.plans import provinces
 
 # A region whose validity ends in this year is still valid.
@@ -37,15 +38,12 @@ def with_temperature(forecasts: DataFrame) -> DataFrame:
 def town_forecasts(forecasts: DataFrame, lists: DataFrame, mappings: DataFrame) -> DataFrame:
     """The newest run's forecasts for towns with a map code. A null temperature stays."""
     newest = F.col("data_key") == lists.select(F.max("data_key")).scalar()
-    towns = lists.where(newest).join(
-        provinces.sheet_entries(mappings, provinces.ISO_SHEET), "reg_name"
-    )
+    entries = provinces.sheet_entries(mappings, provinces.ISO_SHEET)
+    towns = lookup_join(lists.where(newest), entries, ["reg_name"], ["reg_id"])
     named = towns.select("reg_id", "region_name", "reg_name", F.col("code").alias("iso_3166_code"))
-    return (
-        forecasts.where(newest & ~F.col("ta").eqNullSafe(MISSING_TEMPERATURE))
-        .join(named, "reg_id")
-        .select(*named.columns, "tm_fc", "tm_ef", *_FORECAST, "data_key")
-    )
+    shown = forecasts.where(newest & ~F.col("ta").eqNullSafe(MISSING_TEMPERATURE))
+    own = ["tm_fc", "tm_ef", *_FORECAST, "data_key"]
+    return lookup_join(shown, named, ["reg_id"], own).select(*named.columns, *own)
 
 
 def nearest_time(towns: DataFrame) -> DataFrame:

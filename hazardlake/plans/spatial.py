@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import has_position
 from hazardlake.operators.clusters import Closeness, with_clusters
-from hazardlake.operators.nearest import nearest_within
+from hazardlake.operators.nearest import nearest_within, pairs_within
+from hazardlake.plans import rainfall
 from hazardlake.plans.readings import READING_KEY
 
 HEAVY_RAIN_MM = 80
 SAME_STORM = Closeness(radius_km=15, same=("obs_date",))
 SAME_SEQUENCE = Closeness(radius_km=20, time="eq_time", max_gap=timedelta(hours=168))
 NEIGHBOUR_RADIUS_KM = 30
+# In an estimate, no gauge weighs more than one at this distance.
+NEAREST_WEIGHTED_KM = 0.1
 
 
 def _sites(gauges: DataFrame) -> DataFrame:
@@ -68,3 +71,28 @@ def nearest_rain_gauges(river_gauges: DataFrame, rain_gauges: DataFrame) -> Data
         _sites(river_gauges), _sites(rain_gauges), "obs_id", NEIGHBOUR_RADIUS_KM
     )
     return nearest.withColumnRenamed("nearest_id", "rain_obs_id")
+
+
+def filled_gaps(readings: DataFrame, rain_gauges: DataFrame) -> DataFrame:
+    """Each gap with the number of gauges in reach that have a value that day, and their mean.
+
+    Gauges of one position are added up before they are paired, and each day is paired on its own.
+    """
+    sites, spot_day = _sites(rain_gauges), ["obs_date", "lat", "lon"]
+    gaps = rainfall.gaps(readings).join(sites, "obs_id", "left")
+    donors = (
+        readings.dropna(subset=["rainfall"])
+        .join(sites, "obs_id")
+        .groupBy(*spot_day)
+        .agg(F.count("*").alias("gauges"), F.sum("rainfall").alias("total"))
+    )
+    wanted = gaps.select(*spot_day).dropna().distinct()
+    weight = F.greatest("distance_km", F.lit(NEAREST_WEIGHTED_KM)) ** -2
+    mean = F.sum(weight * F.col("total")) / F.sum(weight * F.col("gauges"))
+    estimates = (
+        pairs_within(wanted, donors, ["obs_date"], NEIGHBOUR_RADIUS_KM)
+        .groupBy(*spot_day)
+        .agg(F.sum("gauges").alias("donor_count"), mean.alias("estimated_rainfall"))
+    )
+    filled = gaps.join(estimates, spot_day, "left").fillna({"donor_count": 0})
+    return filled.select(*READING_KEY, "donor_count", "estimated_rainfall")

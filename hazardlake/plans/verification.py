@@ -17,6 +17,8 @@ from hazardlake.plans.warning_history import episodes, warned_days
 # The least rain that a station measures, in millimetres.
 WET_DAY_MM = 0.1
 HEAT_WARNING = WARNING_TYPES["H"]
+# A heat warning that no bulletin has mentioned for longer than this has probably lost its lift.
+RENEWAL_DAYS = 7
 
 
 def _with_region(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -129,26 +131,38 @@ def rain_reliability(
     )
 
 
+def _heat_warning_days(history: DataFrame, last_day: date) -> DataFrame:
+    """Each region's days under a heat warning, and whether a bulletin has ``renewed`` it lately."""
+    bulletins = history.where(F.col("wrn_id") == HEAT_WARNING)
+    dated = bulletins.select("reg_id", day_of("tm_ef").alias("day")).distinct()
+    covered = F.explode(F.sequence("day", F.date_add("day", RENEWAL_DAYS))).alias("day")
+    renewed = dated.select("reg_id", covered, F.lit(True).alias("renewed")).distinct()
+    in_force = warned_days(episodes(bulletins), last_day)
+    return in_force.join(renewed, ["reg_id", "day"], "left").fillna({"renewed": False})
+
+
 def heat_warning_scores(
-    history: DataFrame, observations: DataFrame, stations: DataFrame, last_day: date
+    history: DataFrame, observations: DataFrame, stations: DataFrame, last_day: date | None = None
 ) -> DataFrame:
     """Per province and month with heat or a warning of it: hits, misses and false alarms.
 
-    A case is a region and day with an observation. It is hot if any of the region's stations was,
-    and warned if a heat warning was in force at any time of that day.
+    A case is a region and day with an observation, within the span of the ``history``. It is hot if
+    any of the region's stations was, and warned if a heat warning was in force at any time of that
+    day. Days under a warning whose lift seems lost are no cases, but counted as ``overdue_days``.
     """
+    first, last = history.select(F.min(day_of("tm_ef")), F.max(day_of("tm_ef"))).first()
+    first_day, last_day = first or date.max, last_day or last or date.max
     cases = (
         _with_region(dated_observations(observations), stations)
-        .where(has_temperatures("ta_max") & (F.col("obs_date") <= last_day))
+        .where(has_temperatures("ta_max") & F.col("obs_date").between(first_day, last_day))
         .groupBy("reg_id", F.col("obs_date").alias("day"))
         .agg((F.max("ta_max") >= HOT_DAY).alias("hot"))
     )
-    heat_warnings = episodes(history.where(F.col("wrn_id") == HEAT_WARNING))
-    hot, warned = F.col("hot"), F.col("wrn_id").isNotNull()
-    hits, misses, false_alarms = map(F.count_if, (hot & warned, hot & ~warned, ~hot & warned))
+    hot, warned, unwarned = F.col("hot"), F.col("renewed"), F.isnull("renewed")
+    hits, misses, false_alarms = map(F.count_if, (hot & warned, hot & unwarned, ~hot & warned))
     return (
-        cases.join(warned_days(heat_warnings, last_day), ["reg_id", "day"], "left")
-        .where(hot | warned)
+        cases.join(_heat_warning_days(history, last_day), ["reg_id", "day"], "left")
+        .where(hot | ~unwarned)
         .withColumn("doname", region_province(F.col("reg_id")))
         .groupBy("doname", F.trunc("day", "month").alias("month"))
         .agg(
@@ -157,6 +171,7 @@ def heat_warning_scores(
             false_alarms.alias("false_alarms"),
             F.try_divide(hits, hits + misses).alias("detection_rate"),
             F.try_divide(false_alarms, hits + false_alarms).alias("false_alarm_ratio"),
+            F.count_if(~warned).alias("overdue_days"),
         )
     )
 

@@ -5,16 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.functions.periods import wall_clock
 
-# The days that jobs report on unless they are given others: the newest day of landed responses,
-# and the day on which the stored layer was last loaded.
-COLLECTION_DAY = date(2024, 8, 14)
-STORED_DAY = date(2024, 8, 11)
-
 
 @dataclass(frozen=True)
 class RunRange:
@@ -23,6 +18,11 @@ class RunRange:
     since: datetime | None = None
     until: datetime | None = None
 
+    @classmethod
+    def from_day(cls, day: date) -> RunRange:
+        """All runs from the start of a day on."""
+        return cls(since=datetime.combine(day, time.min))
+
     def covers(self, column: str) -> Column:
         """A predicate on a time column that Spark pushes down to the scan."""
         inside = F.lit(True)
@@ -38,13 +38,19 @@ class RunRange:
             return self
         return replace(self, since=datetime.combine(self.since.date(), time.min))
 
+    def to_midnight(self) -> RunRange:
+        """The same range, continued to the end of its last day."""
+        if self.until is None:
+            return self
+        return replace(self, until=datetime.combine(self.until.date(), time.max))
+
 
 ALL_RUNS = RunRange()
 
 
-def run_day_of(run_at: datetime | None) -> date:
-    """The day that a collection run reports on."""
-    return COLLECTION_DAY if run_at is None else run_at.date()
+def newest_day(rows: DataFrame, column: str) -> date:
+    """The day of the latest time in a column. Without rows any day would do, and it is 1970's first."""
+    return rows.select(F.max(column).cast("date")).first()[0] or date(1970, 1, 1)
 
 
 def backfill_days(first_year: int, last_year: int, run_day: date) -> tuple[date, date]:

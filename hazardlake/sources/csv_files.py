@@ -37,6 +37,7 @@ def write_options(separator: str) -> dict[str, str]:
         "sep": separator,
         "lineSep": "\n",
         "quoteAll": "true",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
 
@@ -65,23 +66,23 @@ def read_csv(
     schema: StructType | str,
     separator: str = ",",
     encoding: str = "UTF-8",
-    base_path: str | None = None,
+    from_path: Sequence[str] = (),
 ) -> DataFrame:
     """Read files, folders or patterns such as ``rainfall_*`` whose columns follow ``schema``.
 
     Each file's header is skipped, and a byte order mark with it. Empty and unreadable cells are
-    null, text is kept as written, and dates and times may come with or without dashes. Columns
-    named in folders below ``base_path`` are taken from the path.
+    null, text is kept as written, and dates and times may come with or without dashes. The further
+    columns ``from_path`` are the values of partition folders, as text.
 
-    Text may hold line breaks, so a file is not split: parallelism comes from the number of files.
+    Text may hold line breaks, so only files without text columns are split among tasks.
     """
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    reader = spark.read.schema(StructType([StructField(f.name, StringType()) for f in fields]))
-    reader = reader.options(**_DIALECT, sep=separator, encoding=encoding, multiLine="true")
-    if base_path is not None:
-        reader = reader.option("basePath", base_path)
-    cells = reader.csv(paths if isinstance(paths, str) else list(paths))
-    return cells.select(*(_typed(F.col(f.name), f.dataType).alias(f.name) for f in fields))
+    names = dict.fromkeys([*(field.name for field in fields), *from_path])
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+    reader = reader.options(**_DIALECT, sep=separator, encoding=encoding, multiLine=has_text)
+    cells = reader.csv(paths if isinstance(paths, str) else list(paths)).select(*names)
+    return cells.withColumns({f.name: _typed(F.col(f.name), f.dataType) for f in fields})
 
 
 def with_trimmed_text(rows: DataFrame) -> DataFrame:

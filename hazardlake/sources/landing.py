@@ -1,35 +1,114 @@
-"""Responses that a collector has left as one file each, as rows of ``feed_responses``."""
+"""The landing zone: one file per response, and manifests that list them.
+
+A body lies, byte for byte, in ``bodies/<feed>/<yyyy>/<MM>/<dd>/<response id>.body``. Once it is
+complete, its collector lists the other columns of ``feed_responses`` as a line of JSON in any new
+file below ``manifests/month=<yyyyMM>``. So the bodies never have to be listed, however many they
+are, and tasks read just the new ones, also those of no length.
+"""
 
 from __future__ import annotations
 
+import logging
+import posixpath
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hazardlake.operators.keyed import first_per_key
+from hazardlake.runs import ALL_RUNS, RunRange
+from hazardlake.sources.arrow_files import locate
+from hazardlake.sources.tables import SCHEMAS
+
+# A task hands on this many bodies at a time.
+BODIES_PER_BATCH = 256
+
+_TIME_LAYOUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _body_file() -> Column:
+    """Only plain characters of a feed's name reach the path; the id alone tells files apart."""
+    feed = F.regexp_replace(F.substring("feed", 1, 100), r"\W|^$", "_")
+    name = F.concat(F.col("response_id").cast("string"), F.lit(".body"))
+    day = F.date_format("run_at", "yyyy/MM/dd")
+    return F.concat_ws("/", F.lit("bodies"), feed, day, name).alias("file")
+
+
+@dataclass(frozen=True)
+class LandingZone:
+    """The landed responses below ``folder``, a fully qualified path that every executor can reach."""
+
+    spark: SparkSession
+    folder: str
+
+    def land(self, responses: DataFrame) -> None:
+        """Write each body as a file, in place of that response's earlier one, and then list it."""
+        files, root = locate(self.folder)
+
+        def write(batches: Batches) -> Batches:
+            for batch in batches:
+                for name, body in zip(batch["file"].to_pylist(), batch["body"]):
+                    path, draft = f"{root}/{name}", f"{root}/{name}.{uuid.uuid4().hex}"
+                    files.create_dir(posixpath.dirname(path))
+                    with files.open_output_stream(draft) as sink:
+                        sink.write(body.as_buffer())
+                    files.move(draft, path)
+                yield batch.drop_columns(["file", "body"])
 
-from hazardlake.functions.parsing import empty_to_null, to_int, to_long, to_time
+        bodies = responses.fillna({"body": ""}).select("*", _body_file())
+        listed = bodies.mapInArrow(write, responses.drop("body").schema)
+        writer = listed.withColumn("month", F.date_format("run_at", "yyyyMM")).write
+        writer.partitionBy("month").option("timestampNTZFormat", _TIME_LAYOUT).json(
+            f"{self.folder}/manifests", mode="append"
+        )
 
-# <feed>/<yyyy>/<MM>/<dd>/<HHmm>_<office id>_<response id>_<HTTP status>[_<subject>].<extension>
-_LANDED_PATH = r"/([^/]+)/(\d{4}/\d\d/\d\d/\d{4})_(\d+)_(\d+)_(\d*)(?:_([^/]*))?\.\w+\z"
+    def listed(self, runs: RunRange = ALL_RUNS) -> DataFrame:
+        """Each listed response of some runs, once and without its body; bad lines are passed over."""
+        fields = StructType.fromDDL(SCHEMAS["feed_responses"])
+        schema = StructType([field for field in fields if field.name != "body"])
+        files, root = locate(self.folder)
+        if files.get_file_info(f"{root}/manifests").type == FileType.NotFound:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(f"{schema.toDDL()}, month string")
+        lines = reader.json(f"{self.folder}/manifests").where(runs.covers("run_at"))
+        if runs.since is not None:
+            lines = lines.where(F.col("month") >= f"{runs.since:%Y%m}")
+        whole = lines.drop("month").dropna(subset=["response_id", "feed", "office_id", "run_at"])
+        return first_per_key(whole, ["response_id"], schema.names)
 
+    def with_bodies(self, listed: DataFrame) -> DataFrame:
+        """Listed responses as rows of ``feed_responses``, with those of a feed and time together.
 
-def read_landed_files(
-    spark: SparkSession, landing_dir: str, feed: str = "*", days: str = "*/*/*"
-) -> DataFrame:
-    """One row per file named like ``typhoons/2024/08/14/0600_<office>_<id>_200_2024.txt``.
+        A file that cannot be read is logged and gives no row. Bytes that are no UTF-8 are replaced.
+        """
+        files, root = locate(self.folder)
 
-    ``feed`` and ``days`` are glob patterns for the folders, so only those are listed. Spark packs
-    many small files into each task. Files with other names, and files of no length, are left out.
-    """
+        def content(name: str) -> bytes | None:
+            try:
+                with files.open_input_stream(f"{root}/{name}") as source:
+                    return source.read()
+            except OSError as error:
+                logging.getLogger(__name__).warning("%s is not taken in: %s", name, error)
+                return None
 
-    def part(number: int) -> Column:
-        return F.regexp_extract("_metadata.file_path", _LANDED_PATH, number)
+        def read(batches: Batches) -> Batches:
+            for batch in batches:
+                for first in range(0, batch.num_rows, BODIES_PER_BATCH):
+                    some = batch.slice(first, BODIES_PER_BATCH)
+                    bodies = pa.array(map(content, some["file"].to_pylist()), pa.binary())
+                    yield some.drop_columns("file").append_column("body", bodies)
 
-    files = spark.read.text(f"{landing_dir}/{feed}/{days}", wholetext=True)
-    return files.select(
-        to_long(part(4)).alias("response_id"),
-        part(1).alias("feed"),
-        to_long(part(3)).alias("office_id"),
-        empty_to_null(part(6)).alias("subject"),
-        to_time(part(2), "yyyy/MM/dd/HHmm").alias("run_at"),
-        to_int(part(5)).alias("status"),
-        F.col("value").alias("body"),
-    ).dropna(subset=["response_id", "office_id", "run_at"])
+        # A line is tiny beside its body, so Spark must not size these tasks by the lines.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        order = ["feed", "run_at", "response_id"]
+        named = listed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        found = named.select("*", _body_file()).mapInArrow(read, f"{listed.schema.toDDL()}, body binary")
+        text = F.make_valid_utf8(F.col("body").cast("string"))
+        return found.dropna(subset=["body"]).withColumn("body", text)

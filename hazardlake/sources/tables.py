@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.parsing import finite
-from hazardlake.runs import ALL_RUNS, RunRange
+from hazardlake.runs import ALL_RUNS, RunRange, newest_day
 from hazardlake.sources.responses import Responses
 
 SCHEMAS = {
@@ -76,10 +77,25 @@ class Source:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str) -> DataFrame:
-        """One table, with NaN and infinite doubles as null."""
-        reader = self.spark.read.schema(SCHEMAS[name])
-        return _with_finite_doubles(reader.parquet(f"{self.folder}/{name}.parquet"))
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def table(self, name: str, modified_since: int | None = None) -> DataFrame:
+        """One table, with NaN and infinite doubles as null.
+
+        With ``modified_since`` (milliseconds since 1970), older files are not opened.
+        """
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if modified_since is not None:
+            rows = rows.where(F.unix_millis("_metadata.file_modification_time") >= modified_since)
+        return _with_finite_doubles(rows)
+
+    def files(self, name: str) -> DataFrame:
+        """The files that a table has now, with their length and when each was ``modified``."""
+        listed = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        modified = F.unix_millis("modificationTime").alias("modified")
+        return listed.select(F.lit(name).alias("table_name"), "path", "length", modified)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The same table as a stream of its files, oldest first."""
@@ -100,3 +116,7 @@ class Source:
     def responses(self, runs: RunRange = ALL_RUNS) -> Responses:
         """The responses that the given runs landed."""
         return Responses(self.table("feed_responses").where(runs.covers("run_at")))
+
+    def run_day(self, runs: RunRange = ALL_RUNS) -> date:
+        """The day on which ``runs`` ends; for an open range, that of the newest landed response."""
+        return runs.until.date() if runs.until else newest_day(self.responses(runs).rows, "run_at")

@@ -282,6 +282,12 @@ def current_warnings(responses: DataFrame) -> DataFrame:
     return _judge(lines, F.size("fields") >= len(CURRENT_WARNING_FIELDS))
 
 
+def lists_warnings() -> Column:
+    """Whether ``current_warnings`` gives a row for a body, told without splitting it."""
+    commas = len(CURRENT_WARNING_FIELDS) - 1
+    return F.col("body").rlike(rf"(?:\A|\n)(?!#)(?:[^,\n]*+,){{{commas}}}")
+
+
 def affecting_typhoons() -> Column:
     """How many lines of a typhoon list have, exactly as written, an effect class that counts."""
 

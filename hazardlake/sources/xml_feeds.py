@@ -54,6 +54,12 @@ def _records(responses: DataFrame, path: Sequence[str], fields: Fields) -> DataF
     return typed_records(responses, _elements(path, fields), fields)
 
 
+def may_mention(text: str) -> Column:
+    """False only for bodies in which no element holds this plain text, however it is written."""
+    body = F.col("body")
+    return body.contains(text) | body.contains("&#") | body.contains("<!")
+
+
 def earthquakes(responses: DataFrame) -> DataFrame:
     """The events of earthquake lists, including those without any field."""
     return _records(responses, NOTICE_PATH, EARTHQUAKE_FIELDS)

@@ -1,6 +1,28 @@
-"""Where jobs write: plain Parquet and CSV folders that are published all at once."""
+"""Where jobs write: Parquet folders that are published all at once, and CSV at fixed paths."""
 
-from hazardlake.storage.layout import Folder, Table, by_day, by_digits, by_month, by_time
+from hazardlake.storage.exports import Export
+from hazardlake.storage.layout import (
+    Folder,
+    Table,
+    by_bucket,
+    by_day,
+    by_digits,
+    by_month,
+    by_text,
+    by_time,
+)
 from hazardlake.storage.warehouse import Warehouse, Written
 
-__all__ = ["Folder", "Table", "Warehouse", "Written", "by_day", "by_digits", "by_month", "by_time"]
+__all__ = [
+    "Export",
+    "Folder",
+    "Table",
+    "Warehouse",
+    "Written",
+    "by_bucket",
+    "by_day",
+    "by_digits",
+    "by_month",
+    "by_text",
+    "by_time",
+]

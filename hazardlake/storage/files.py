@@ -28,9 +28,8 @@ class Files:
         if not found:
             return []
         # Joined in the JVM, since every call from Python costs more than listing a file.
-        join = self._gateway.jvm.org.apache.commons.lang3.StringUtils.joinWith
-        paths = join("\n", self._hadoop.FileUtil.stat2Paths(found)).split("\n")
-        return sorted(path[len(self.root) + 1 :] for path in paths)
+        paths = self._gateway.jvm.scala.Predef.genericWrapArray(self._hadoop.FileUtil.stat2Paths(found))
+        return sorted(path[len(self.root) + 1 :] for path in paths.mkString("\n").split("\n"))
 
     def read(self, name: str) -> str:
         """The text of a small file."""

@@ -1,33 +1,45 @@
-"""Declarations of written tables: their name, their folders and their file format."""
+"""Declarations of written tables: their name and their folders."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# State that is looked up by key lies in this many folders.
+BUCKETS = 32
+
+# Spark's folder name for a null or empty value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# With a digest, this many letters of any script fit the 255 bytes of a file name.
+_READABLE_LETTERS = 40
+
 
 @dataclass(frozen=True)
 class Folder:
-    """One level of partition folders, ``name=value``, where the value is SQL over one column.
+    """One level of partition folders, ``name=value``, where the value is derived from one column.
 
     If ``name`` is the column itself, the column is stored in the path only.
     """
 
     name: str
     column: str
-    sql: str = "{}"
+    derive: Callable[[Column], Column] = lambda value: value
 
     def value(self) -> Column:
         """The folder that a row belongs in."""
-        return F.expr(self.sql.format(self.column))
+        return self.derive(F.col(self.column)).alias(self.name)
 
 
 def by_time(column: str, **layouts: str) -> tuple[Folder, ...]:
     """Nested folders from a date or time, such as ``by_time("run_at", yyyy="yyyy", mm="MM")``."""
     return tuple(
-        Folder(name, column, f"date_format({{}}, '{layout}')") for name, layout in layouts.items()
+        Folder(name, column, partial(F.date_format, format=layout))
+        for name, layout in layouts.items()
     )
 
 
@@ -43,13 +55,50 @@ def by_month(column: str) -> tuple[Folder, ...]:
 
 def by_digits(name: str, column: str, count: int) -> tuple[Folder, ...]:
     """One folder per value of a text's first digits, and one for all texts that begin otherwise."""
-    return (Folder(name, column, f"regexp_extract({{}}, '^{'[0-9]' * count}', 0)"),)
+    return (Folder(name, column, lambda text: F.regexp_extract(text, f"^[0-9]{{{count}}}", 0)),)
+
+
+def by_bucket(column: str, count: int = BUCKETS) -> tuple[Folder, ...]:
+    """A fixed number of folders, over which the values are spread by their hash."""
+    return (Folder("bucket", column, lambda value: F.pmod(F.xxhash64(value), F.lit(count))),)
+
+
+def by_text(name: str, column: str) -> tuple[Folder, ...]:
+    """One folder per text. A long or odd text is shortened, and told apart by a digest of it all."""
+
+    def folder(text: Column) -> Column:
+        plain = text.rlike(rf"^[0-9a-z_]{{1,{_READABLE_LETTERS}}}\z")
+        letters = F.substring(F.regexp_replace(text, r"[^\p{L}\p{N}_]", ""), 1, _READABLE_LETTERS)
+        digest = F.substring(F.sha2(text, 256), 1, 32)
+        return F.when(plain, text).otherwise(F.concat(letters, F.lit("-"), digest))
+
+    return (Folder(name, column, folder),)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table named ``layer/name``. It is Parquet, or quoted CSV if it has a separator."""
+    """A Parquet table named ``layer/name``."""
 
     name: str
     folders: tuple[Folder, ...] = ()
-    csv_separator: str | None = None
+
+
+def in_folders(rows: DataFrame, folders: Sequence[Folder]) -> DataFrame:
+    """The rows with their folder values, dealt so that a folder gets few files of bounded size."""
+    if not folders:
+        return rows
+    values = {folder.name: folder.value() for folder in folders}
+    return rows.withColumns(values).hint("rebalance", *values)
+
+
+def paths_named_by(folders: DataFrame, paths: Sequence[str]) -> list[str]:
+    """Those of the ``paths`` whose folder values occur in ``folders``, which has one column each."""
+    names = folders.columns
+
+    def values_of(path: str) -> tuple[str, ...]:
+        levels = dict(level.partition("=")[::2] for level in path.split("/"))
+        return tuple(unquote(levels[name]) for name in names)
+
+    found = folders.select(*(F.col(name).cast("string") for name in names)).distinct().collect()
+    wanted = {tuple(value or _NO_VALUE for value in row) for row in found}
+    return [path for path in paths if values_of(path) in wanted]

@@ -8,52 +8,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-
-class Files:
-    """The few calls to Hadoop's file system that publishing needs, relative to one root."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._new_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root: str = self._system.makeQualified(self._new_path(root)).toString()
-
-    def _path(self, name: str):
-        return self._new_path(f"{self.root}/{name}")
-
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString()[len(self.root) + 1 :] for status in found)
-
-    def last_matching(self, pattern: str) -> str | None:
-        """The name that sorts last among those that match; only that one leaves the JVM."""
-        found = self._system.globStatus(self._path(pattern))
-        return found[-1].getPath().getName() if found else None
-
-    def read(self, name: str) -> str:
-        """The text of a small file."""
-        stream = self._system.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write(self, name: str, text: str) -> None:
-        """Create a small file."""
-        stream = self._system.create(self._path(name), False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename a folder. If the new name is taken, what is there stays as it is."""
-        self._system.rename(self._path(name), self._path(new_name))
+from hazardlake.storage.files import Files
 
 
 @dataclass(frozen=True)
@@ -62,7 +22,6 @@ class Content:
 
     schema: str
     folder_names: list[str]
-    csv_separator: str | None
     paths: list[str]
 
     def struct_type(self) -> StructType:
@@ -70,7 +29,7 @@ class Content:
         return StructType.fromJson(json.loads(self.schema))
 
     def as_query(self, table_dir: str) -> str:
-        """Spark SQL that reads this version of a Parquet table in any session."""
+        """Spark SQL that reads this version of the table in any session."""
         types = [(column.name, column.dataType.simpleString()) for column in self.struct_type()]
         if not self.paths:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types)
@@ -89,12 +48,26 @@ class Release:
     figures: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
+def _folder(number: int) -> str:
+    return f"_releases/{number:010d}"
+
+
 def latest_release(files: Files) -> Release:
-    """The newest release; an empty one for a new warehouse."""
-    newest = files.last_matching("_releases/[0-9]*")
-    if newest is None:
+    """The newest release; an empty one for a new warehouse.
+
+    Releases are numbered without gaps, so a binary search finds it without listing them.
+    """
+
+    def is_free(number: int) -> bool:
+        return not files.exists(_folder(number))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    newest = bisect_left(range(1, beyond), True, key=is_free)
+    if newest == 0:
         return Release()
-    stored = json.loads(files.read(f"_releases/{newest}/release.json"))
+    stored = json.loads(files.read(f"{_folder(newest)}/release.json"))
     tables = {name: Content(**content) for name, content in stored["tables"].items()}
     return Release(stored["number"], tables, stored["figures"])
 
@@ -106,7 +79,7 @@ def try_publish(files: Files, release: Release) -> bool:
     never replaces an existing release.
     """
     text = json.dumps(asdict(release), ensure_ascii=False)
-    draft, final = f"_releases/draft-{uuid.uuid4().hex}", f"_releases/{release.number:010d}"
+    draft, final = f"_releases/draft-{uuid.uuid4().hex}", _folder(release.number)
     files.write(f"{draft}/release.json", text)
     files.rename(draft, final)
     return files.read(f"{final}/release.json") == text

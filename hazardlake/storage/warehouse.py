@@ -5,20 +5,19 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.errors import ConcurrentWriteError, NoRowsError
 from hazardlake.operators.keyed import absent_from, present_in
-from hazardlake.session import shared_folder
-from hazardlake.sources.csv_files import read_csv, write_options
-from hazardlake.storage.layout import Table
-from hazardlake.storage.releases import Content, Files, Release, latest_release, try_publish
+from hazardlake.session import cached, shared_folder
+from hazardlake.storage.files import Files
+from hazardlake.storage.layout import Table, in_folders, paths_named_by
+from hazardlake.storage.releases import Content, Release, latest_release, try_publish
 
 log = logging.getLogger(__name__)
 
@@ -30,27 +29,12 @@ MAX_PIECES = 32
 
 # Every write goes to a new folder of this name below its table.
 _WRITE = "write_id"
-# Spark's folder name for a null or empty value.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _partition(path: str) -> str:
     return path.partition("/")[2]
 
 
-def _folder_values(path: str, names: Sequence[str]) -> tuple[str, ...]:
-    values = dict(level.split("=", 1) for level in path.split("/"))
-    return tuple(unquote(values[name]) for name in names)
-
-
-def _paths_named_by(folders: DataFrame, paths: Sequence[str]) -> list[str]:
-    """The paths whose folder values occur in ``folders``. One row per folder is collected."""
-    names = folders.columns
-    found = folders.select(*(F.col(name).cast("string") for name in names)).distinct().collect()
-    wanted = {tuple(value or _NO_VALUE for value in row) for row in found}
-    return [path for path in paths if _folder_values(path, names) in wanted]
-
-
 @dataclass(frozen=True)
 class Written:
     """The outcome of a write: how many rows were handed in, and the folders that now hold them."""
@@ -80,20 +64,20 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self._given_root = root
-        self.release = latest_release(self._files) if root else Release()
+        self.release = latest_release(self.files) if root else Release()
         self._changed: dict[str, Content] = {}
         self._figures: dict[str, dict[str, int]] = {}
 
     @cached_property
-    def _files(self) -> Files:
-        """Found on first use, so that a job that only reads needs no shared folder."""
+    def files(self) -> Files:
+        """The warehouse's folder; found on first use, so that a job that only reads needs none."""
         root = self._given_root or f"{shared_folder(self.spark)}/warehouse-{uuid.uuid4().hex}"
         return Files(self.spark, root)
 
     @property
     def root(self) -> str:
         """The folder that holds the tables."""
-        return self._files.root
+        return self.files.root
 
     def __enter__(self) -> Warehouse:
         log.info("writing to %s", self.root)
@@ -111,6 +95,10 @@ class Warehouse:
         """Whether the table has been created, with or without rows."""
         return table.name in self._changed or table.name in self.release.tables
 
+    def paths(self, table: Table) -> list[str]:
+        """The table's innermost folders. A partition's paths change whenever it is written."""
+        return self._content(table).paths if self.exists(table) else []
+
     def read(
         self, table: Table, *, near: DataFrame | None = None, with_folders: bool = False
     ) -> DataFrame:
@@ -143,6 +131,10 @@ class Warehouse:
         self._create_view(table.name)
         return self.read(table)
 
+    def as_query(self, table: Table) -> str:
+        """Spark SQL that reads a table's present version in any session, as a view would."""
+        return self._content(table).as_query(f"{self.root}/{table.name}")
+
     def unused_folders(self) -> list[str]:
         """The written folders that this release has no use for, as input to a retention policy.
 
@@ -151,7 +143,7 @@ class Warehouse:
         """
         tables = self.release.tables.items()
         used = {f"{name}/{path.split('/')[0]}" for name, table in tables for path in table.paths}
-        written = self._files.matching(f"*/*/{_WRITE}=*")
+        written = self.files.matching(f"*/*/{_WRITE}=*")
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
     def report(self, subject: str, **figures: int) -> None:
@@ -169,11 +161,11 @@ class Warehouse:
         written, count = self._write(table, rows)
         return self._keep(table, self._compacted(table), written, rows_written=count)
 
-    def replace_folders(self, table: Table, rows: DataFrame) -> Written:
-        """Replace the partitions that ``rows`` fall in and leave all others."""
+    def replace_folders(self, table: Table, rows: DataFrame, also: Iterable[str] = ()) -> Written:
+        """Replace the partitions that ``rows`` fall in, and ``also`` those like ``month=202408``."""
         written, count = self._write(table, rows)
-        touched = set(map(_partition, written.paths))
-        others = [path for path in self._paths(table) if _partition(path) not in touched]
+        touched = {*map(_partition, written.paths), *also}
+        others = [path for path in self.paths(table) if _partition(path) not in touched]
         return self._keep(table, others, written, rows_written=count)
 
     def replace_keys(self, table: Table, rows: DataFrame, keys: DataFrame) -> Written:
@@ -187,13 +179,13 @@ class Warehouse:
 
         Only folders that hold such a row are rewritten.
         """
-        if not self._paths(table):
+        if not self.paths(table):
             return
         content = self._content(table)
         levels = [_WRITE, *content.folder_names]
         nearby = replace(content, paths=self._paths_near(table, keys))
         matches = present_in(self._load(table.name, nearby, levels), keys, keys.columns)
-        hit = _paths_named_by(matches.select(*levels), nearby.paths)
+        hit = paths_named_by(matches.select(*levels), nearby.paths)
         if hit:
             stored = self._load(table.name, replace(content, paths=hit))
             rest, _ = self._write(table, absent_from(stored, keys, keys.columns))
@@ -205,26 +197,20 @@ class Warehouse:
     ) -> Written:
         """Merge rows into a table whose folders follow from the merge key.
 
-        ``rows`` must be what the table would hold if it were empty. New partitions take them as
-        they are; those that hold rows already are rewritten as ``combine(stored, incoming)``; the
-        rest is not read. The result reads all touched partitions as they are after the merge.
+        ``rows`` must be what the table would hold if it were empty. The partitions that they fall
+        in are written once, as ``combine(stored, incoming)``, and the rest is not read. The result
+        reads the touched partitions as they are after the merge.
         """
-        incoming, count = self._write(table, rows)
-        stored = replace(incoming, paths=self._paths(table))
-        shared = set(map(_partition, stored.paths)) & set(map(_partition, incoming.paths))
-
-        def apart(content: Content) -> list[str]:
-            return [path for path in content.paths if _partition(path) not in shared]
-
-        def overlap(content: Content) -> DataFrame:
-            paths = [path for path in content.paths if _partition(path) in shared]
-            return self._load(table.name, replace(content, paths=paths))
-
-        touched = apart(incoming)
-        if shared:
-            combined = combine(overlap(stored), overlap(incoming)).select(*rows.columns)
-            touched += self._write(table, combined)[0].paths
-        return self._keep(table, apart(stored), replace(incoming, paths=touched), rows_merged=count)
+        if not self.paths(table):
+            written, count = self._write(table, rows)
+            return self._keep(table, [], written, rows_merged=count)
+        with cached(rows):
+            count = rows.count()
+            touched = self._paths_near(table, rows) if count else []
+            stored = self._load(table.name, replace(self._content(table), paths=touched))
+            written, _ = self._write(table, combine(stored, rows).select(*rows.columns))
+        others = list(set(self.paths(table)).difference(touched))
+        return self._keep(table, others, written, rows_merged=count)
 
     def reduce_into(
         self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
@@ -235,12 +221,9 @@ class Warehouse:
     def _content(self, table: Table) -> Content:
         return self._changed.get(table.name) or self.release.tables[table.name]
 
-    def _paths(self, table: Table) -> list[str]:
-        return self._content(table).paths if self.exists(table) else []
-
     def _compacted(self, table: Table) -> list[str]:
         """The table's paths, after rewriting the partitions that lie in too many pieces."""
-        paths = self._paths(table)
+        paths = self.paths(table)
         pieces = Counter(map(_partition, paths))
         scattered = [path for path in paths if pieces[_partition(path)] >= MAX_PIECES]
         if not scattered:
@@ -250,11 +233,10 @@ class Warehouse:
 
     def _paths_near(self, table: Table, rows: DataFrame) -> list[str]:
         known = [folder for folder in table.folders if folder.column in rows.columns]
-        paths = self._paths(table)
+        paths = self.paths(table)
         if not known or not paths:
             return paths
-        folders = rows.select(*(folder.value().alias(folder.name) for folder in known))
-        return _paths_named_by(folders, paths)
+        return paths_named_by(rows.select(*(folder.value() for folder in known)), paths)
 
     def _load(self, name: str, content: Content, levels: Sequence[str] = ()) -> DataFrame:
         schema = content.struct_type()
@@ -266,37 +248,29 @@ class Warehouse:
         paths = [f"{base}/{path}".replace("}", r"\}") for path in content.paths]
         if not paths:
             rows = self.spark.createDataFrame([], schema).limit(0)
-        elif content.csv_separator:
-            rows = read_csv(self.spark, paths, schema, content.csv_separator, base_path=base)
         else:
             rows = self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
         return rows.selectExpr(*columns)
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[Content, int]:
         schema, names = rows.schema.json(), [folder.name for folder in table.folders]
-        if names:
-            # Rebalancing gives each folder few files, and spreads a large folder over many tasks.
-            rows = rows.withColumns({folder.name: folder.value() for folder in table.folders})
-            rows = rows.hint("rebalance", *names)
+        rows = in_folders(rows, table.folders)
         counter = Observation()
         writer = rows.observe(counter, F.count(F.lit(1)).alias("rows")).write.partitionBy(*names)
         # The release says that a folder is complete, so it needs no _SUCCESS file.
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         target = f"{table.name}/{_WRITE}={uuid.uuid4().hex}"
-        if table.csv_separator:
-            writer.options(**write_options(table.csv_separator)).csv(f"{self.root}/{target}")
-        else:
-            writer.parquet(f"{self.root}/{target}")
+        writer.parquet(f"{self.root}/{target}")
         count = counter.get["rows"]
         leaves = "/".join([target, *(f"{name}=*" for name in names)])
-        found = self._files.matching(leaves) if count else []
+        found = self.files.matching(leaves) if count else []
         paths = [path.removeprefix(f"{table.name}/") for path in found]
-        return Content(schema, names, table.csv_separator, paths), count
+        return Content(schema, names, paths), count
 
     def _keep(self, table: Table, others: list[str], written: Content, **figure: int) -> Written:
         """Make the table consist of the ``others`` folders and the newly written ones."""
         paths = sorted([*others, *written.paths])
-        if not self.exists(table) or paths != self._paths(table):
+        if not self.exists(table) or paths != self.paths(table):
             self._changed[table.name] = replace(written, paths=paths)
         self.report(table.name, **figure)
         return Written(table, *figure.values(), lambda: self._load(table.name, written))
@@ -319,10 +293,10 @@ class Warehouse:
         newest = self.release
         while True:
             release = Release(newest.number + 1, newest.tables | self._changed, self._figures)
-            if try_publish(self._files, release):
+            if try_publish(self.files, release):
                 self.release = release
                 return
-            newest = latest_release(self._files)
+            newest = latest_release(self.files)
             for name in self._changed:
                 if newest.tables.get(name) != self.release.tables.get(name):
                     raise ConcurrentWriteError(f"{name} was changed by another job")

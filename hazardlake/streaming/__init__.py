@@ -5,6 +5,7 @@ results do not depend on how the input is cut into batches.
 """
 
 from hazardlake.streaming.alerts import stream_emergency_alerts, stream_flood_alerts
+from hazardlake.streaming.earthquakes import stream_earthquake_refresh
 from hazardlake.streaming.forecasts import stream_latest_short_forecast
 from hazardlake.streaming.readings import stream_basin_level_counts, stream_readings_upsert
 from hazardlake.streaming.weather_warnings import (
@@ -16,6 +17,7 @@ from hazardlake.streaming.weather_warnings import (
 __all__ = [
     "stream_basin_level_counts",
     "stream_current_warnings",
+    "stream_earthquake_refresh",
     "stream_emergency_alerts",
     "stream_flood_alerts",
     "stream_latest_short_forecast",

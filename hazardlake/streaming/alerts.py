@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from hazardlake.jobs.alerts import emergencies as emergency_jobs
 from hazardlake.jobs.alerts import floods as flood_jobs
 from hazardlake.plans import emergencies, floods
+from hazardlake.plans.emergencies import MESSAGE_KEY
+from hazardlake.session import in_parallel
 from hazardlake.sources import json_feeds
 from hazardlake.sources.responses import ARRIVAL_ORDER, Responses
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_day
-from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
+from hazardlake.streaming.runner import BY_OFFICE, CATCH_UP, Pace, Stream
 
 MESSAGE_OUTBOX = Table("outbox/emergency_messages", by_day("run_date", "first_seen_at"))
-REFRESH_REQUESTS = Table("outbox/earthquake_refresh_requests")
+MESSAGE_LEDGER = Table("state/emergency_message_ledger", BY_OFFICE)
+REFRESH_REQUESTS = Table("outbox/earthquake_refresh_requests", BY_OFFICE)
 
 
 def stream_flood_alerts(
@@ -33,24 +36,31 @@ def stream_flood_alerts(
     return stream.run(Source(spark, source_dir), warehouse_dir, pace).drop("sent_at")
 
 
+def raise_message_alerts(warehouse: Warehouse, polls: DataFrame) -> None:
+    """Alert on the serial numbers that the ledger does not know, and request refreshes for quakes."""
+    unseen = warehouse.unseen(MESSAGE_LEDGER, emergencies.first_arrivals(polls), MESSAGE_KEY)
+    sent = warehouse.append(MESSAGE_OUTBOX, unseen).read()
+    requested_at = F.col("first_seen_at").alias("requested_at")
+    requests = sent.where("is_quake").select(*MESSAGE_KEY, requested_at)
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(MESSAGE_LEDGER, sent.select(*MESSAGE_KEY)),
+        lambda: warehouse.append(REFRESH_REQUESTS, requests),
+    )
+
+
 def stream_emergency_alerts(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Alert once per emergency message by serial number, and return the outbox.
 
     Late messages still alert and revised ones do not alert again. Each new message about an
-    earthquake also leaves a request to refresh its office's catalogue.
+    earthquake also leaves a request to refresh its office's catalogue, which
+    ``stream_earthquake_refresh`` answers.
     """
 
     def usable_polls(responses: DataFrame) -> DataFrame:
         return Responses(responses).usable(emergency_jobs.FEED)
 
-    def step(warehouse: Warehouse, polls: DataFrame) -> None:
-        messages = emergencies.first_arrivals(polls)
-        unseen = warehouse.unseen(MESSAGE_OUTBOX, messages, emergencies.MESSAGE_KEY)
-        quakes = warehouse.append(MESSAGE_OUTBOX, unseen).read().where("is_quake")
-        requested_at = F.col("first_seen_at").alias("requested_at")
-        warehouse.append(REFRESH_REQUESTS, quakes.select(*emergencies.MESSAGE_KEY, requested_at))
-
-    stream = Stream("feed_responses", MESSAGE_OUTBOX, step, usable_polls)
+    stream = Stream("feed_responses", MESSAGE_OUTBOX, raise_message_alerts, usable_polls)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)

@@ -12,12 +12,13 @@ from hazardlake.operators.keyed import current_versions
 from hazardlake.plans import rivers
 from hazardlake.plans.readings import READING_KEY, current_readings, current_readings_of
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Table, Warehouse, by_month, by_time
+from hazardlake.storage import Table, Warehouse, by_day, by_month
 from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
 
-READINGS = Table("live/gauge_readings", by_month("obs_date"))
-COUNTED_LEVELS = Table("state/counted_levels", by_month("obs_date"))
-LEVEL_COUNTS = Table("live/basin_level_counts", by_time("obs_date", year="yyyy"))
+# A delivery may be months late, so the unit that it rewrites is its own day.
+READINGS = Table("live/gauge_readings", by_day("day", "obs_date"))
+COUNTED_LEVELS = Table("state/counted_levels", READINGS.folders)
+LEVEL_COUNTS = Table("live/basin_level_counts", by_month("obs_date"))
 
 
 def stream_readings_upsert(
@@ -43,7 +44,7 @@ def stream_basin_level_counts(
 ) -> DataFrame:
     """Keep the daily counts of river gauges above their thresholds live.
 
-    The months that a batch touches are counted anew from the current levels, so a correction takes
+    The days that a batch touches are counted anew from the current levels, so a correction takes
     its earlier count back.
     """
 

@@ -9,7 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from hazardlake.sources.tables import Source
-from hazardlake.storage import Table, Warehouse
+from hazardlake.storage import Table, Warehouse, by_bucket
+
+# The folders of what is kept per office, so that a batch touches only those of its offices.
+BY_OFFICE = by_bucket("office_id")
 
 
 @dataclass(frozen=True)

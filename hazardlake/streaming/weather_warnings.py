@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazardlake.jobs.raw_layer import BY_RUN_DATE
-from hazardlake.jobs.weather_warnings.current import append_changes
-from hazardlake.operators.snapshots import newest_snapshots, replace_snapshots, without_stale
+from hazardlake.operators.snapshots import (
+    newer_than,
+    newest_snapshots,
+    replace_snapshots,
+    without_stale,
+)
 from hazardlake.plans import current_warnings, warning_history
-from hazardlake.plans.current_warnings import OFFICE, WARNING
+from hazardlake.plans.current_warnings import OFFICE, POLL, WARNING
 from hazardlake.plans.provinces import ISO_SHEET
-from hazardlake.session import cached
+from hazardlake.session import cached, checkpointed, in_parallel
 from hazardlake.sources.responses import RESPONSE_ORDER, Responses
 from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_month
-from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
+from hazardlake.streaming.runner import BY_OFFICE, CATCH_UP, Pace, Stream
 
 CHANGES = Table("live/warning_changes", BY_RUN_DATE)
-IN_FORCE = Table("live/current_warnings")
+LAST_APPLIED = Table("state/last_applied_warnings", BY_OFFICE)
+IN_FORCE = Table("live/current_warnings", BY_OFFICE)
 COUNTED_BULLETINS = Table("state/counted_bulletins", by_month("tm_ef"))
 MONTHLY_COUNTS = Table("live/seasonal_warnings")
 
@@ -29,12 +34,22 @@ def _snapshots(responses: DataFrame) -> DataFrame:
 def stream_warning_changes(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Record the warnings that arriving polls issue and lift, ignoring late polls and retries."""
+    """Record the warnings that arriving polls issue and lift, ignoring late polls and retries.
+
+    Each office's last applied snapshot is published with the changes, so a replay adds nothing.
+    """
 
     def step(warehouse: Warehouse, batch: DataFrame) -> None:
-        with cached(batch) as snapshots:
-            in_time = without_stale(snapshots, OFFICE, "run_at", "response_id")
-            append_changes(warehouse, CHANGES, in_time)
+        with cached(batch):
+            in_time = without_stale(batch, OFFICE, "run_at", "response_id")
+            snapshots = in_time.select(*POLL, *WARNING, "ed_tm")
+            last = warehouse.read_or(LAST_APPLIED, snapshots.limit(0), near=batch)
+            pending = checkpointed(newer_than(snapshots, last, OFFICE, ["run_at"]))
+        in_parallel(
+            warehouse.spark,
+            lambda: warehouse.append(CHANGES, current_warnings.changes(pending, last)),
+            lambda: warehouse.reduce_into(LAST_APPLIED, pending, current_warnings.in_force),
+        )
 
     stream = Stream("feed_responses", CHANGES, step, _snapshots)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)

@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         # Thousands of tiny queries never repay large memory pages or the optimising compiler.
         "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+            " -XX:ParallelGCThreads=3 -XX:+UseTransparentHugePages"
         ),
     }
     session = build_session("local[*]", settings)

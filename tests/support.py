@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
 import os
@@ -19,13 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazardlake import sql_definitions
+from hazardlake import examples, sql_definitions
+from hazardlake.cli import JOBS
 from hazardlake.sources.tables import SCHEMAS, Source
 from hazardlake.storage import Warehouse
 
 at = datetime.fromisoformat
 day = date.fromisoformat
 
+# Every job as a function of a session and a folder, for the days that the SQL definitions state.
+SAMPLE_RUNS = JOBS | {name: getattr(examples, name) for name in examples.__all__}
+
 
 @cache
 def arrow_schema(table: str) -> pa.Schema:
@@ -98,6 +103,24 @@ class Lake:
         """Run a job from nothing."""
         return job(self.spark, self.source_dir, **options)
 
+    def exported(self, name: str, separator: str = ",") -> list[dict[str, str]]:
+        """What a plain CSV reader finds below an export's path."""
+        found = []
+        for file in sorted(Path(self.warehouse_dir, "export", name).rglob("*.csv")):
+            with file.open(encoding="utf-8", newline="") as lines:
+                found += csv.DictReader(lines, delimiter=separator)
+        return found
+
+    def rewritten_by(self, job, **options) -> dict[str, set[str]]:
+        """Run a job, and give for each table that it wrote the partitions that got new files."""
+        before = self.warehouse.release.tables
+        self.run(job, **options)
+        new = {
+            name: set(table.paths).difference(before[name].paths if name in before else ())
+            for name, table in self.warehouse.release.tables.items()
+        }
+        return {name: {p.partition("/")[2] for p in paths} for name, paths in new.items() if paths}
+
 
 def sample_rows(folder: Path, table: str) -> list[dict]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()

@@ -1,5 +1,7 @@
 """The alert jobs. Every notice, emergency message and log line here is made up for the test."""
 
+from pathlib import Path
+
 import pytest
 
 from hazardlake import jobs
@@ -34,7 +36,7 @@ def test_a_resumed_archive_equals_an_unbroken_one(lake, last_run):
 
     archive = lake.run(jobs.flood_notice_archive)
     assert_matches_sql(archive, lake.source_dir, "flood_notice_archive")
-    files = lake.warehouse.read(floods.ARCHIVE)
+    files = floods.ARCHIVE_FILES.read(lake.warehouse, archive.schema).select(*archive.columns)
     assert rows(files) == rows(archive)
     assert ("20240810", "강_댐_통제소") in rows(files, "issue_day", "issuer_file")
 
@@ -43,7 +45,31 @@ def test_notices_with_an_empty_or_overlong_issuer_are_filed_once(lake):
     poll_floods(lake, "2024-08-10 11:00", notice(1, ancnm=""), notice(2, "soon", ancnm="강" * 300))
     for _ in range(2):
         assert values(lake.run(jobs.flood_notice_archive), "ancnm") == ["", "강" * 300]
-    assert values(lake.warehouse.read(floods.ARCHIVE), "issuer_file") == ["강" * 300, None]
+    assert sorted(row["issuer_file"] for row in lake.exported("flood_notices")) == ["", "강" * 300]
+
+
+def test_issuers_and_days_that_differ_only_late_or_oddly_get_outputs_of_their_own(lake):
+    long = [notice(n, ancnm="강" * 80 + str(n)) for n in (1, 2)]
+    poll_floods(lake, "2024-08-10 11:00", *long, notice(3, "a*"), notice(4, "a?"), notice(5, "a?"))
+    lake.run(jobs.flood_notice_archive)
+    assert len(list(Path(lake.warehouse_dir, "export/flood_notices").glob("*/*/*.csv"))) == 4
+
+
+def test_one_flood_run_archives_and_alerts_also_on_a_late_poll(lake):
+    def collect() -> list[tuple]:
+        return [row[3:] for row in rows(lake.run(jobs.flood_collection_run))]
+
+    poll_floods(lake, "2024-08-12 11:00", notice(1), notice(1), notice(2, ancnm="other"))
+    poll_floods(lake, "2024-08-12 23:00", notice(1, "202408120000"), notice(3, None))
+    assert collect() == [(3, 2, 2, 2), (2, 1, 0, 0)]
+    lake.respond("flood_notices", json_body(code="990", content=[notice(9)]), "2024-08-13 11:00")
+    written = lake.rewritten_by(jobs.flood_collection_run)
+    assert set(written) == {floods.POLL_REPORT.name, floods.COLLECTED_DAYS.name}
+
+    poll_floods(lake, "2024-08-10 11:00", notice(1), notice(4))
+    assert collect() == [(3, 1, 1, 1), (2, 1, 0, 0), (0, 0, 0, 0), (2, 2, 2, 1)]
+    assert values(lake.warehouse.read(floods.OUTBOX), "notice_no") == ["1", "1", "2", "4"]
+    assert sorted(row["notice_no"] for row in lake.exported("flood_notices")) == ["1", "2", "4"]
 
 
 def test_a_notice_alerts_once_unless_it_is_reissued_or_already_archived(lake):
@@ -83,8 +109,13 @@ def test_a_revision_reaches_only_the_latest_copy(lake):
     poll_messages(lake, "2024-08-14 12:00", {1: "revised"})
     copies = lake.run(jobs.emergency_message_archive)
     assert rows(copies, "copy_kind", "content") == [("dated", awkward), ("latest", "revised")]
-    dated_files = lake.warehouse.read(emergencies.DATED_COPIES).inputFiles()
-    assert "/yyyy=2024/mm=08/dd=14/" in dated_files[0]
+    (dated,) = lake.exported("emergency_messages/yyyy=2024/mm=08/dd=14", ";")
+    assert dated["content"] == awkward
+
+    poll_messages(lake, "2024-08-15 06:00", {2: "next day"})
+    lake.run(jobs.emergency_message_archive, runs=RunRange(since=at("2024-08-15")))
+    assert [row["sn"] for row in lake.exported(emergencies.DATED_COPIES.name, ";")] == ["1", "2"]
+    assert [row["sn"] for row in lake.exported(emergencies.LATEST_COPY.name, ";")] == ["2"]
 
 
 def test_each_log_line_gives_the_fragment_that_starts_last(lake):

@@ -2,12 +2,10 @@
 
 import math
 from pathlib import Path
-from urllib.parse import urlparse
 
 from hazardlake import jobs
-from hazardlake.jobs.gauges.registers import GAUGES_CSV
 from hazardlake.sources.csv_files import read_csv
-from hazardlake.storage import Table
+from hazardlake.storage import Export
 from tests.support import at, day, rows, values
 
 # Made-up texts that tend to break CSV.
@@ -18,9 +16,9 @@ def test_text_survives_a_round_trip_untrimmed(lake):
     texts = [*AWKWARD, " padded ", "\n", "#1", "한글 🌧", None]
     pairs = [(text, text) for text in texts]
     frame = lake.spark.createDataFrame(pairs, "first string, last string")
-    with lake.warehouse as warehouse:
-        written = warehouse.replace(Table("export/texts", csv_separator=";"), frame)
-    assert rows(written.read()) == rows(frame)
+    export = Export("texts", separator=";")
+    export.replace(lake.warehouse, frame)
+    assert rows(export.read(lake.warehouse, frame.schema)) == rows(frame)
 
 
 def test_gauges_come_back_typed_and_trimmed(lake):
@@ -35,7 +33,7 @@ def test_gauges_come_back_typed_and_trimmed(lake):
     assert set(rows(loaded, "lat", "lon", "attn_level", "opened_at", "first_at", "last_at")) == {
         (0.1 + 0.2, None, 1e-300, day("0999-01-02"), moment, None)
     }
-    file = Path(urlparse(lake.warehouse.read(GAUGES_CSV).inputFiles()[0]).path)
+    file = min(Path(lake.warehouse_dir, "export/gauges").glob("*.csv"))
     assert file.read_text(encoding="utf-8").startswith('"obs_id","kind",')
 
 

@@ -33,9 +33,9 @@ def test_the_register_holds_the_described_gauges_of_the_newest_list(lake):
     register_rain_gauges(lake, listed=[1, 2], described=[1], run_at="2024-08-13 17:30")
     register = lake.run(jobs.rain_gauge_refresh)
     assert rows(register, "obs_id", "etc_addr", "data_key") == [(2, None, at("2024-08-14"))]
-    copy, id_list = map(lake.warehouse.read, register_exports(RAINFALL.register))
-    assert rows(copy) == rows(register)
-    assert rows(id_list) == [(2,)]
+    copy, id_list = register_exports(RAINFALL.register)
+    assert rows(copy.read(lake.warehouse, register.schema)) == rows(register)
+    assert lake.exported(id_list.name) == [{"obs_id": "2"}]
 
 
 def test_stages_nest_in_any_order_of_thresholds(lake):
@@ -140,6 +140,8 @@ def test_exporting_a_month_again_replaces_only_that_month(lake):
     add_readings(lake, 1, "rainfall", {"2024-07-31": 2.0, "2024-08-31": 2.0}, at("2024-09-01"))
     figures = lake.run(jobs.readings_monthly_files, month=day("2024-08-15"))
     assert rows(figures, "month", "row_count", "max_value") == [("202407", 1, 1), ("202408", 1, 2)]
+    plain = lake.spark.read.csv(f"{lake.warehouse_dir}/export/rainfall_data", header=True)
+    assert rows(plain, "obs_date", "rainfall") == [("2024-07-31", "1.0"), ("2024-08-31", "2.0")]
 
 
 def test_a_gap_or_a_null_ends_a_high_water_episode(lake):

@@ -8,7 +8,8 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from hazardlake import jobs, sql_definitions
+from hazardlake import examples, jobs, sql_definitions
+from hazardlake.jobs.gauges.rivers import CLEANED_SUMMARY
 from hazardlake.models import climate_groups
 from tests.support import assert_same_rows, at, day, json_body, rows, run_sql, sample_rows, values
 
@@ -73,7 +74,7 @@ def test_a_rating_curve_is_recovered_and_needs_enough_varied_points(lake):
 
 
 def test_station_corrections_beat_one_correction_for_all(spark, sample_dir):
-    corrected = jobs.forecast_bias_correction(spark, sample_dir)
+    corrected = examples.forecast_bias_correction(spark, sample_dir)
     pairs = select(
         sample_dir,
         "SELECT stn_id, tm_fc, valid_day, forecast_max, observed_max, error FROM {pairs}",
@@ -92,7 +93,7 @@ def test_without_training_pairs_forecasts_stay_as_they_are(spark, sample_dir):
 
 
 def test_predicted_levels_beat_yesterdays_level(spark, sample_dir):
-    predicted = jobs.next_day_level_model(spark, sample_dir)
+    predicted = examples.next_day_level_model(spark, sample_dir)
     cases = select(
         sample_dir,
         """SELECT obs_id, a.obs_date, b.water_level, a.water_level
@@ -112,7 +113,7 @@ def test_a_predicted_level_does_not_depend_on_its_own_day_or_later(lake, samples
     cut = day("2024-03-01")
 
     def predictions() -> list[tuple]:
-        known = lake.query(jobs.next_day_level_model).where(f"obs_date <= '{cut}'")
+        known = lake.query(examples.next_day_level_model).where(f"obs_date <= '{cut}'")
         return rows(known, "obs_id", "obs_date", "predicted_level")
 
     before = predictions()
@@ -169,6 +170,31 @@ def test_a_spike_is_found_after_a_gap_and_a_flood_peak_is_none(lake):
     ]
 
 
+def test_a_jump_is_a_flood_only_with_support_and_faults_leave_the_counts(lake):
+    # Made-up levels. Gauge 3 has rain just across a tile's edge, and 4 and 5 rise together across one.
+    calm = [1.0] * 15
+    two_days = [*calm, 8.0, 8.0, *calm]
+    series = {1: two_days, 2: [9.0, *calm], 3: two_days, 4: two_days, 5: two_days, 6: [*calm, 8.0, 8.0]}
+    latitudes = {1: 10.2, 2: 15.2, 3: 20.49, 4: 25.49, 5: 25.51, 6: 30.2}
+    placed = ({"obs_id": n, "lat": lat, "rel_river": str(n)} for n, lat in latitudes.items())
+    lake.add("gauges", *placed, kind="level", lon=127.2, attn_level=4.0, danger_level=5.0)
+    lake.add("gauges", {"obs_id": 9, "kind": "rain", "lat": 20.51, "lon": 127.2})
+    first, loaded = day("2024-01-01"), at("2024-08-01")
+    for obs_id, levels in series.items():
+        made = ({"obs_date": first + timedelta(n), "water_level": x} for n, x in enumerate(levels))
+        lake.add("gauge_readings", *made, obs_id=obs_id, data_key=loaded)
+    lake.add("gauge_readings", {"obs_id": 9, "obs_date": day("2024-01-15")}, rainfall=150.0, data_key=loaded)
+
+    assert rows(lake.run(jobs.gauge_fault_detection), "obs_id", "verdict", "false_danger") == [
+        *[(1, "fault", True)] * 2,
+        (2, "fault", True),
+        *((n, "flood", False) for n in (3, 3, 4, 4, 5, 5)),
+        *[(6, "suspect", False)] * 2,
+    ]
+    cleaned = lake.warehouse.read(CLEANED_SUMMARY).groupBy("rel_river").sum("danger_count")
+    assert rows(cleaned) == [(basin, 2) for basin in "3456"]
+
+
 def test_every_station_is_nearest_to_its_own_groups_mean(spark, samples):
     sample_dir = str(samples / "sf0.1")
     grouped = rows(jobs.station_climate_groups(spark, sample_dir))

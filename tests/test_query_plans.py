@@ -5,13 +5,15 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazardlake import jobs
 from hazardlake.jobs.gauges.readings import landed_readings
 from hazardlake.jobs.raw_layer import RAINFALL, WATER_LEVEL, RawLayer
-from hazardlake.plans import readings, rivers, short_range
+from hazardlake.operators import skew
+from hazardlake.plans import hazards, observations, readings, rivers, short_range
 from hazardlake.runs import RunRange
-from tests.support import at, rows
+from tests.support import at, day, rows
 
 # The reports that are one lazy plan, and the most shuffles that each may take.
 SHUFFLES = {
@@ -96,3 +98,36 @@ def test_a_hot_region_is_reduced_before_it_meets_the_region_list(raw):
 def test_filters_on_a_parsed_date_do_not_parse_it_again(raw):
     plan = plan_of(landed_readings(raw.source.responses(), RAINFALL))
     assert plan.count("make_timestamp") == 1
+
+
+LOOKUPS = {
+    "doname": lambda raw: hazards.fire_risk(raw.source.responses().usable("fire_index"), raw.mappings()),
+    "reg_id": lambda raw: short_range.town_forecasts(
+        raw.short_forecasts(), raw.short_regions(), raw.mappings()
+    ),
+    "stn_id": lambda raw: observations.same_day_history(
+        raw.observations(), raw.stations(), [day("2024-08-10")]
+    ),
+    "word": lambda raw: jobs.emergency_type_classifier(raw.source.spark, raw.source.folder),
+}
+
+
+@pytest.mark.parametrize("key", LOOKUPS)
+def test_a_lookup_is_broadcast_after_a_count_or_else_its_hot_keys_are_split(raw, monkeypatch, key):
+    raw.source.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    small = LOOKUPS[key](raw)
+    assert re.search(rf"BroadcastHashJoin \[{key}#", plan_of(small))
+    monkeypatch.setattr(skew, "fits_broadcast", lambda *_: False)
+    large = LOOKUPS[key](raw)
+    assert re.search(rf"hashpartitioning\({key}#\d+, {skew.PART}#", plan_of(large))
+    assert rows(large) == rows(small) != []
+
+
+def test_a_salted_join_deals_a_hot_key_over_all_tasks_and_loses_no_row(raw):
+    spark = raw.source.spark
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(9_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    joined = skew.salted_join(facts, spark.range(9_000).toDF("key"), ["key"], ["id"], rows_per_part=50)
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 9_000 and max(sizes) < 1_600

@@ -43,8 +43,19 @@ def test_a_regions_day_is_one_case_however_many_stations_and_warnings_it_has(lak
     commands = {"01 06": "발표", "01 09": "해제", "01 12": "발표", "01 18": "해제", "10 12": "발표"}
     bulletins = ({"tm_ef": at(f"2024-08-{t}:00"), "wrn_cmd": c} for t, c in commands.items())
     lake.add("warning_history", *bulletins, reg_id="11B1", wrn_id="폭염")
-    assert rows(lake.query(jobs.heat_warning_verification)) == [
-        ("경기도", day("2024-08-01"), 1, 1, 1, 0.5, 0.5)
+    assert rows(lake.query(jobs.heat_warning_verification, run_day=day("2024-08-11"))) == [
+        ("경기도", day("2024-08-01"), 1, 1, 1, 0.5, 0.5, 0)
+    ]
+
+
+def test_heat_counts_only_within_the_record_and_a_lost_lift_is_no_false_alarm(lake):
+    lake.add("weather_stations", {"stn_id": "1"}, fct_id="11B1")
+    observe(lake, "1", "ta_max", {20230801: 35, 20250801: 35, 20251201: 5, 20260801: 35})
+    issued = {"tm_ef": at("2025-08-01 10:00"), "wrn_id": "폭염", "wrn_cmd": "발표"}
+    lake.add("warning_history", issued, {"tm_ef": at("2025-12-31"), "wrn_id": "대설"}, reg_id="11B1")
+    assert rows(lake.query(jobs.heat_warning_verification).drop("doname")) == [
+        (day("2025-08-01"), 1, 0, 0, 1.0, 0.0, 0),
+        (day("2025-12-01"), 0, 0, 0, None, None, 1),
     ]
 
 
@@ -61,16 +72,18 @@ def test_an_outage_lasts_until_a_run_has_any_usable_response(lake):
 
 
 def test_a_notice_is_confirmed_by_its_gauges_level_on_the_day_of_issue(lake):
-    lake.add("gauges", *({"obs_id": n} for n in (1, 2, 3)), kind="level", warn_level=2.0)
+    lake.add("gauges", *({"obs_id": n} for n in (1, 2, 3, 5)), kind="level", warn_level=2.0)
     lake.add("gauges", {"obs_id": 4, "kind": "level"})
     levels = ({"obs_id": 1, "water_level": 2.0}, {"obs_id": 2, "water_level": 1.9})
     lake.add("gauge_readings", *levels, obs_date=day("2024-08-10"), data_key=LOADED)
-    notices = [{"no": "1", "sttnm": gauge, "ancdt": "202408102350"} for gauge in "11234x"]
+    notices = [{"no": "1", "sttnm": gauge, "ancdt": "202408102350"} for gauge in "112345x"]
+    lake.respond("level_readings", json_body(content=[{"wlobscd": "5", "ymdhm": "20240810", "wl": "3"}]))
     lake.respond("flood_notices", json_body(content=notices))
     assert dict(rows(lake.query(jobs.flood_notice_check), "sttnm", "finding")) == {
         "1": "confirmed",
         "2": "unconfirmed",
         "3": "no_reading",
         "4": "no_threshold",
+        "5": "confirmed",
         "x": "unknown_gauge",
     }

@@ -5,11 +5,11 @@ from datetime import timedelta
 
 import pytest
 
-from hazardlake import jobs
+from hazardlake import examples, jobs
 from hazardlake.runs import RunRange
 from hazardlake.storage import Warehouse
 from tests.roughen import fill_roughly
-from tests.support import Lake, assert_matches_sql, at
+from tests.support import SAMPLE_RUNS, Lake, assert_matches_sql, at
 
 # For each job that takes a range of runs: a time that has runs of its input on both sides.
 SPLITS = {
@@ -49,7 +49,9 @@ LOADS = [
     "daily_observations_load",
     "disaster_scorecard",
     "fire_risk_index_load",
+    "flood_collection_run",
     "flood_notice_archive",
+    "landed_files_intake",
     "medium_temperature_load",
     "medium_weather_load",
     "observation_collection_run",
@@ -60,6 +62,7 @@ LOADS = [
     "short_regions_refresh",
     "warning_history_load",
 ]
+SAMPLE_DAYS = {"same_day_history_mart": {"run_days": examples.STORED_WEEK}}
 
 
 @pytest.fixture(scope="module")
@@ -84,9 +87,9 @@ def test_two_runs_and_a_repeat_of_the_first_equal_one_run(lake, rough_dir, name,
 
 @pytest.mark.parametrize("name", LOADS)
 def test_a_repeated_run_adds_nothing(lake, rough_dir, name):
-    sizes = []
+    sizes, days = [], SAMPLE_DAYS.get(name, {})
     for _ in range(2):
-        result = getattr(jobs, name)(lake.spark, rough_dir, lake.warehouse_dir)
+        result = getattr(jobs, name)(lake.spark, rough_dir, lake.warehouse_dir, **days)
         sizes.append(table_sizes(lake.warehouse))
     assert sizes[0] == sizes[1]
     assert_matches_sql(result, rough_dir, name)
@@ -100,6 +103,8 @@ def test_a_repeated_run_adds_nothing(lake, rough_dir, name):
         ("short_forecast_nearest_time", "mart/short_forecast_nearest_time"),
         ("short_range_catch_up", "mart/short_forecast_history"),
         ("flood_alerts", "state/flood_alert_ledger"),
+        ("flood_collection_run", "outbox/flood_alerts"),
+        ("landed_files_intake", "intake/quarantine"),
     ],
 )
 def test_a_job_stopped_at_its_last_table_shows_nothing_and_restarts(
@@ -118,5 +123,5 @@ def test_a_job_stopped_at_its_last_table_shows_nothing_and_restarts(
 
 
 def test_every_job_can_be_called_with_a_session_and_a_folder():
-    for name in jobs.__all__:
-        inspect.signature(getattr(jobs, name)).bind("session", "folder")
+    for job in SAMPLE_RUNS.values():
+        inspect.signature(job).bind("session", "folder")

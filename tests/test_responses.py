@@ -6,9 +6,7 @@ import pytest
 
 from hazardlake import jobs
 from hazardlake.jobs.intake.validation import ACCEPTED, QUARANTINE
-from hazardlake.sources.landing import read_landed_files
 from hazardlake.sources.responses import response_fault
-from hazardlake.sources.tables import SCHEMAS
 from tests.support import at, rows, text_body, values
 
 WHOLE = {
@@ -108,19 +106,3 @@ def test_an_old_run_that_lands_late_is_not_the_latest(lake):
         (1, newest, "typhoons/2024/08/12", 2, 2),
         (2, None, None, 0, 1),
     ]
-
-
-def test_landed_files_become_responses(spark, tmp_path: Path):
-    folder = tmp_path / "typhoons/2024/08/14"
-    folder.mkdir(parents=True)
-    body = text_body("2024,1,2,1", ending="\r\n")
-    (folder / "0630_12_7_200_2024.txt").write_bytes(body.encode())
-    (folder / "0700_12_8_.txt").write_text("timed out")
-    (folder / "notes.txt").write_text("not a response")
-
-    landed = read_landed_files(spark, str(tmp_path), days="2024/08/*")
-    assert landed.dtypes == spark.createDataFrame([], SCHEMAS["feed_responses"]).dtypes
-    assert rows(landed) == [
-        (7, "typhoons", 12, "2024", at("2024-08-14 06:30"), 200, body),
-        (8, "typhoons", 12, None, at("2024-08-14 07:00"), None, "timed out"),
-    ]

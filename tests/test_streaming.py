@@ -3,21 +3,35 @@
 import threading
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazardlake import jobs, streaming
+from hazardlake.jobs.alerts.floods import ISSUES
+from hazardlake.jobs.hazards.earthquakes import CATALOG
 from hazardlake.storage import Warehouse
-from hazardlake.streaming.alerts import REFRESH_REQUESTS
+from hazardlake.streaming import readings, weather_warnings
+from hazardlake.streaming.alerts import MESSAGE_LEDGER, REFRESH_REQUESTS
 from hazardlake.streaming.forecasts import NEWEST
 from hazardlake.streaming.runner import Pace
 from tests.roughen import rough_rows
-from tests.support import assert_matches_sql, at, day, json_body, rows, values
+from tests.support import (
+    assert_matches_sql,
+    at,
+    day,
+    json_body,
+    notices_body,
+    rows,
+    text_body,
+    values,
+)
 
 INPUTS = {
     "stream_basin_level_counts": "gauge_readings",
     "stream_current_warnings": "feed_responses",
+    "stream_earthquake_refresh": "feed_responses",
     "stream_emergency_alerts": "feed_responses",
     "stream_flood_alerts": "feed_responses",
     "stream_latest_short_forecast": "short_forecasts",
@@ -85,6 +99,85 @@ def test_a_late_message_alerts_once_and_requests_a_refresh(lake):
     assert lake.warehouse.release.number == releases
 
 
+def test_a_refresh_request_takes_the_first_list_to_arrive_or_waits_for_one(lake):
+    def quake(serial: int, run_at: str) -> None:
+        lake.respond("emergency_messages", json_body(body=[{"SN": serial, "MSG_CN": "지진"}]), run_at)
+
+    def listed(count: int, run_at: str) -> int:
+        return lake.respond("earthquakes", notices_body(*[{}] * count), run_at, "2024")
+
+    def answers() -> list[tuple]:
+        found = lake.run(streaming.stream_earthquake_refresh)
+        return rows(found.drop("office_id", "requested_at"))
+
+    early = listed(3, "2024-08-13")
+    assert answers() == []
+    listed(2, "2024-08-12")
+    quake(1, "2024-08-11")
+    quake(2, "2024-08-14")
+    assert answers() == [(1, early, 3, 3), (2, None, None, 3)]
+    late = listed(0, "2024-08-14")
+    assert answers() == [(1, early, 3, 0), (2, late, 0, 0)]
+    assert rows(lake.warehouse.read(CATALOG)) == []
+
+
+def _unreadable(lake, table, kept: set[str]) -> None:
+    """Deliberately corrupt all files of a table outside some partitions, so that reading them fails."""
+    for path in lake.warehouse.paths(table):
+        if path.partition("/")[2] not in kept:
+            for file in Path(lake.warehouse_dir, table.name, path).glob("*.parquet"):
+                file.write_bytes(b"not Parquet")
+
+
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        (streaming.stream_readings_upsert, readings.READINGS),
+        (streaming.stream_basin_level_counts, readings.COUNTED_LEVELS),
+    ],
+)
+def test_a_late_reading_reads_and_rewrites_only_its_own_day(lake, job, state):
+    lake.add("gauges", {"obs_id": 1, "kind": "level", "attn_level": 1.0})
+    days = [{"obs_date": day(date)} for date in ("2024-07-30", "2024-07-31", "2024-08-01")]
+    lake.add("gauge_readings", *days, obs_id=1, water_level=2.0, data_key=at("2024-08-02"))
+    lake.run(job)
+    _unreadable(lake, state, kept={"day=2024-07-31"})
+    lake.add("gauge_readings", days[1], obs_id=1, water_level=3.0, data_key=at("2024-09-01"))
+    written = lake.rewritten_by(job)
+    assert written.pop(state.name) == {"day=2024-07-31"}
+    assert written in ({}, {readings.LEVEL_COUNTS.name: {"month=202407"}})
+    assert len(list(Path(lake.warehouse_dir, state.name).iterdir())) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        (streaming.stream_current_warnings, weather_warnings.IN_FORCE),
+        (streaming.stream_warning_changes, weather_warnings.LAST_APPLIED),
+        (streaming.stream_emergency_alerts, MESSAGE_LEDGER),
+        (jobs.flood_notice_archive, ISSUES),
+    ],
+)
+def test_one_poll_reads_and_rewrites_only_its_own_bucket(lake, job, state):
+    def poll(office: int, run_at: str) -> None:
+        bodies = {
+            "current_warnings": text_body(f"L,,R,,,,{run_at},,,,="),
+            "emergency_messages": json_body(body=[{"SN": int(run_at[-2:])}]),
+            "flood_notices": json_body(content=[{"no": run_at, "sttnm": str(office)}]),
+        }
+        for feed, body in bodies.items():
+            lake.respond(feed, body, run_at, office=office)
+
+    poll(1, "2024-08-11")
+    own = lake.rewritten_by(job)[state.name]
+    for office in (2, 3, 4):
+        poll(office, "2024-08-10")
+    assert lake.rewritten_by(job)[state.name] - own
+    _unreadable(lake, state, kept=own)
+    poll(1, "2024-08-12")
+    assert lake.rewritten_by(job)[state.name] == own
+
+
 def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(lake):
     def served() -> list[int]:
         return values(lake.warehouse.read(NEWEST), "ta") if lake.warehouse.exists(NEWEST) else []

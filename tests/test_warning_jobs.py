@@ -3,9 +3,9 @@
 import random
 from datetime import timedelta
 
-from hazardlake import jobs
-from hazardlake.jobs.raw_layer import WARNING_HISTORY
+from hazardlake import examples, jobs
 from hazardlake.functions.codes import WARNING_COMMANDS, WARNING_LEVELS
+from hazardlake.jobs.raw_layer import WARNING_HISTORY
 from hazardlake.runs import RunRange
 from tests.support import assert_matches_sql, at, day, rows, text_body, values
 
@@ -108,5 +108,5 @@ def test_random_bulletins_of_busy_and_quiet_regions_match_the_plain_statement(la
         for _ in range(1500)
     ]
     lake.add("warning_history", *bulletins, wrn_id="호우")
-    for job in (jobs.warning_episodes, jobs.warnings_in_force_daily):
+    for job in (jobs.warning_episodes, examples.warnings_in_force_daily):
         assert_matches_sql(lake.query(job), lake.source_dir, job.__name__)
