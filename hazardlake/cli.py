@@ -100,7 +100,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s - %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session().newSession()
-    # A temporary view would end with this process, so marts of a lasting warehouse go to the catalog.
+    # A temporary view would end with this process, so a lasting warehouse gets catalog views.
     if "warehouse_dir" in given and spark.conf.get(DATABASE_SETTING, None) is None:
         spark.conf.set(DATABASE_SETTING, spark.catalog.currentDatabase())
     try:

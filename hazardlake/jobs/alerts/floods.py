@@ -38,7 +38,7 @@ COLLECTED_DAYS = Table("state/flood_collected_days")
 def _pending_runs(
     warehouse: Warehouse, progress: Table, source: Source, until: datetime | None
 ) -> RunRange:
-    """From the last day on record, or an earlier one that has received a poll since; now recorded."""
+    """Record the polls, and resume from the last day taken or an earlier one with a new poll."""
     polls = source.responses(RunRange(until=until)).rows.where(F.col("feed") == FEED)
     polled_days, day = polls.groupBy(day_of("run_at").alias("day")).count(), None
     if warehouse.exists(progress):
@@ -163,7 +163,7 @@ def flood_collection_run(
 def flood_notice_check(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Check each flood notice against its gauge's stored or landed level, to find gaps in either."""
+    """Check each flood notice against its gauge's stored or landed level, to find gaps in both."""
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     notices = json_feeds.flood_notices(raw.source.responses().accepted(FEED))
     levels = freshest_readings(raw, WATER_LEVEL)

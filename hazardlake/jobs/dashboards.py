@@ -77,9 +77,10 @@ def dashboard_publish(
     """Build all dashboard marts, publish them as lasting views, and export the latest messages.
 
     The marts are switched together, and a failed build leaves all as they were. The views go to the
-    database in ``spark.hazardlake.database`` or else the current one, and the messages to the folder
-    ``export/emergency_latest``. ``run_days`` are those of ``same_day_history_mart``. Returns what a
-    reader then finds: per dataset and column, the rows, the nulls and the newest date or time.
+    database in ``spark.hazardlake.database`` or else the current one, and the messages to the
+    folder ``export/emergency_latest``. ``run_days`` are those of ``same_day_history_mart``. Returns
+    what a reader then finds: per dataset and column, the rows, the nulls and the newest date or
+    time.
     """
     raw = RawLayer.open(spark, source_dir, warehouse_dir)
     with raw.warehouse as warehouse:
@@ -103,6 +104,7 @@ def dashboard_publish(
         LATEST_MESSAGES.replace(warehouse, messages)
     database = spark.conf.get(DATABASE_SETTING, None) or spark.catalog.currentDatabase()
     views = in_parallel(spark, *(partial(_published_view, warehouse, database, n) for n in VIEWS))
-    found = [*zip(VIEWS, views), (LATEST_MESSAGES.name, LATEST_MESSAGES.read(warehouse, messages.schema))]
-    profiles = (column_profile(rows).select(F.lit(name).alias("dataset"), "*") for name, rows in found)
+    found = dict(zip(VIEWS, views))
+    found[LATEST_MESSAGES.name] = LATEST_MESSAGES.read(warehouse, messages.schema)
+    profiles = (column_profile(found[n]).select(F.lit(n).alias("dataset"), "*") for n in found)
     return reduce(DataFrame.union, profiles)

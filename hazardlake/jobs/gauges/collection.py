@@ -49,7 +49,7 @@ def collect_gauges(
 
 @dataclass(frozen=True)
 class Months:
-    """Some ``names`` (``yyyyMM``) of a warehouse's monthly partitions, or ``all`` that there are."""
+    """The ``names`` (``yyyyMM``) of some monthly partitions, and whether they are ``all``."""
 
     warehouse: Warehouse
     names: list[str]
@@ -61,7 +61,7 @@ class Months:
         return rows.where(F.col("month").isin(self.names)).drop("month")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace these months of a table, also those without ``rows``, and return them as written."""
+        """Replace these months of a table, also those without ``rows``; return them as written."""
         partitions = (f"month={name}" for name in self.names)
         return self.warehouse.replace_folders(table, rows, also=partitions).read()
 

@@ -122,7 +122,9 @@ class RawLayer:
         else:
             return self.current_of(self.source.table("gauge_readings"), series)
         later = self.deliveries_missing_from(table)
-        return kept if later is None else with_later_deliveries(kept, self.current_of(later, series))
+        if later is None:
+            return kept
+        return with_later_deliveries(kept, self.current_of(later, series))
 
     def registered_readings(self, series: Series) -> DataFrame:
         """The ``readings`` of the gauges in the newest register."""

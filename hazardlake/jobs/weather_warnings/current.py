@@ -115,7 +115,8 @@ def _last_changed_since(stored: DataFrame, source: Source, runs: RunRange) -> Da
     late polls and retries count. Earlier polls matter only if that one no longer differs.
     """
     run_at, stored_at, compared_with = map(F.col, ("run_at", "stored_at", "compared_with"))
-    known = checkpointed(stored.select(*OFFICE, run_at.alias("stored_at"), compared_with).distinct())
+    known = stored.select(*OFFICE, run_at.alias("stored_at"), compared_with)
+    known = checkpointed(known.distinct())
     horizon = known.select(F.min(F.coalesce(compared_with, stored_at))).first()[0]
 
     def polls(scanned: RunRange) -> DataFrame:

@@ -21,7 +21,8 @@ _STEPS_AROUND = [row * _TILES_PER_ROW + column for row in (-1, 0, 1) for column
 
 def _tiles(gauges: DataFrame) -> DataFrame:
     row, column = (F.floor(F.col(name) / TILE_DEGREES) for name in ("lat", "lon"))
-    return gauges.select("obs_id", F.when(has_position(), row * _TILES_PER_ROW + column).alias("tile"))
+    tile = F.when(has_position(), row * _TILES_PER_ROW + column)
+    return gauges.select("obs_id", tile.alias("tile"))
 
 
 def _tile_rain(rainfall: DataFrame, rain_gauges: DataFrame) -> DataFrame:

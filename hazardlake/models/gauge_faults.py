@@ -32,7 +32,8 @@ def _with_residual(days: DataFrame) -> DataFrame:
     """Add the part of each rise that the gauge's own fit to rain and neighbours leaves over."""
     gauge = Window.partitionBy("obs_id")
     rise = F.col("rise")
-    rain, neighbours = (F.when(rise.isNotNull(), F.col(x)) for x in ("rain_before", "neighbour_rise"))
+    causes = (F.col("rain_before"), F.col("neighbour_rise"))
+    rain, neighbours = (F.when(rise.isNotNull(), cause) for cause in causes)
     rr, rn, nn, ry, ny = map(F.col, ("rr", "rn", "nn", "ry", "ny"))
     fitted = F.try_divide(
         (ry * nn - ny * rn) * rain + (ny * rr - ry * rn) * neighbours, rr * nn - rn * rn
@@ -52,7 +53,8 @@ def _with_stretches(days: DataFrame) -> DataFrame:
     """Add ``fault_score``, and number the stretches between a gauge's jumps and their undoings.
 
     After a gap there is no daily rise to explain, so the whole ``change`` counts as left over. A
-    gauge's first reading is a change from its median. A jump ``departs`` if it leads away from that.
+    gauge's first reading is a change from its median. A jump ``departs`` if it leads away from
+    that.
     """
     gauge = Window.partitionBy("obs_id")
     history = gauge.orderBy("obs_date")
@@ -77,7 +79,7 @@ def _with_stretches(days: DataFrame) -> DataFrame:
 
 
 def _with_outcomes(days: DataFrame) -> DataFrame:
-    """Tell for each stretch that begins with a departure whether it is ``faulty`` or ``doubtful``."""
+    """Tell whether each stretch that begins with a departure is ``faulty`` or ``doubtful``."""
     history = Window.partitionBy("obs_id").orderBy("obs_date")
     stretch = Window.partitionBy("obs_id", "stretch").orderBy("obs_date")
     stretch = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

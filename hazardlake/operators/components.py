@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def _local_contraction(seed: int) -> Callable[[Batches], Batches]:
-    """A function that names each node after the one of least scrambled id that its chunk joins it to.
+    """A function that names each node after the least, by scrambled id, that its chunk joins it to.
 
     Scrambling is one-to-one and differs with the seed, so that even a chain of rising ids loses a
     fixed share of its nodes in each pass. Being a closure, it is shipped to executors whole.

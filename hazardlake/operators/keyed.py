@@ -71,11 +71,13 @@ def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return _filter_by_keys(rows, other, keys, "left_semi")
 
 
-def unsent(due: DataFrame, sent: DataFrame, content: Sequence[str], origin: Sequence[str]) -> DataFrame:
+def unsent(
+    due: DataFrame, sent: DataFrame, content: Sequence[str], origin: Sequence[str]
+) -> DataFrame:
     """The ``due`` alerts that have not been ``sent``, by their content and where they came from.
 
-    A late delivery can move an alert to another ``origin``. So each sent alert that is no longer due
-    stands in for one of the same ``content``, the earliest first.
+    A late delivery can move an alert to another ``origin``. So each sent alert that is no longer
+    due stands in for one of the same ``content``, the earliest first.
     """
 
     def only_in(rows: DataFrame, other: DataFrame) -> DataFrame:

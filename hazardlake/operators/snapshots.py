@@ -58,7 +58,8 @@ def to_compare_again(
     """The snapshots that must be read after some were added, replaced or emptied.
 
     Both inputs name snapshots by key and time: the ``changed`` ones, and all that the ``series``
-    has now. The changed ones and their successors are ``affected``; the others precede one of those.
+    has now. The changed ones and their successors are ``affected``; the others precede one of
+    those.
     """
     line = (
         series.select(*keys, time, F.lit(True).alias("_exists"))

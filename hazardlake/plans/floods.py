@@ -54,13 +54,14 @@ def alerts(notices: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame
 
 
 def poll_report(polls: DataFrame, notices: DataFrame, issues: DataFrame) -> DataFrame:
-    """What each poll brought, from its ``notices`` and the ``first_issues`` of those over all polls."""
+    """What each poll brought, from its ``notices`` and their ``first_issues`` over all polls."""
+    outputs = F.count_distinct(*OUTPUT_KEY)
     counts = [
         notices.groupBy("response_id").agg(F.count("*").alias("notice_count")),
         issues.groupBy("response_id").agg(F.count("ancdt").alias("alert_count")),
         archive_rows(issues, "response_id")
         .groupBy("response_id")
-        .agg(F.count("*").alias("archived_count"), F.count_distinct(*OUTPUT_KEY).alias("output_count")),
+        .agg(F.count("*").alias("archived_count"), outputs.alias("output_count")),
     ]
     report = polls.select("response_id", "office_id", "run_at")
     for count in counts:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """For each column, from one pass: the rows, its nulls and, for a date or time, its newest value."""
+    """Each column's rows, nulls and, for a date or time, newest value; all from one pass."""
 
     def figures(name: str, kind: str) -> Column:
         newest = F.max(name) if kind in ("date", "timestamp_ntz") else F.lit(None)

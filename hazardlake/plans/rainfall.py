@@ -73,7 +73,8 @@ def gaps(readings: DataFrame) -> DataFrame:
     following = F.lead("obs_date").over(Window.partitionBy("obs_id").orderBy("obs_date"))
     first = F.date_add("obs_date", F.col("rainfall").isNotNull().cast("int"))
     last = F.coalesce(F.date_sub(following, 1), "obs_date")
-    spans = readings.select("obs_id", first.alias("first"), last.alias("last")).where("first <= last")
+    spans = readings.select("obs_id", first.alias("first"), last.alias("last"))
+    spans = spans.where("first <= last")
     return spans.select("obs_id", F.explode(F.sequence("first", "last")).alias("obs_date"))
 
 

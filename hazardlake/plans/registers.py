@@ -59,7 +59,7 @@ def level_register(responses: Responses) -> DataFrame:
 
 
 def changes(kind: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """The gauges that are 'added', 'dropped' or 'changed', with their ``old`` and ``new`` fields."""
+    """The 'added', 'dropped' and 'changed' gauges, with their ``old`` and ``new`` fields."""
     fields, before, after = DECISIVE_FIELDS[kind], F.col("old"), F.col("new")
     differing = F.concat_ws(",", *(F.when(~before[f].eqNullSafe(after[f]), f) for f in fields))
     change = F.when(before.isNull(), "added").when(after.isNull(), "dropped").otherwise("changed")

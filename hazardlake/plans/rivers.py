@@ -56,7 +56,7 @@ def level_summary(readings: DataFrame, gauges: DataFrame) -> DataFrame:
 
 
 def summary_with_peaks(readings: DataFrame, gauges: DataFrame) -> DataFrame:
-    """The ``level_summary`` with ``max_ratio``, the greatest severity in the day's and basin's detail."""
+    """The ``level_summary`` with ``max_ratio``, the day's and basin's greatest severity."""
     rated = F.array_size(F.array_compact(F.array(*THRESHOLDS))) == len(THRESHOLDS)
     return (
         _levels(readings, gauges)

@@ -49,7 +49,7 @@ ALL_RUNS = RunRange()
 
 
 def newest_day(rows: DataFrame, column: str) -> date:
-    """The day of the latest time in a column. Without rows any day would do, and it is 1970's first."""
+    """The day of the latest time in a column; 1 January 1970 if there is none."""
     return rows.select(F.max(column).cast("date")).first()[0] or date(1970, 1, 1)
 
 

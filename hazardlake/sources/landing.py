@@ -43,7 +43,7 @@ def _body_file() -> Column:
 
 @dataclass(frozen=True)
 class LandingZone:
-    """The landed responses below ``folder``, a fully qualified path that every executor can reach."""
+    """The landed responses below ``folder``, an absolute path that every executor can reach."""
 
     spark: SparkSession
     folder: str
@@ -70,7 +70,7 @@ class LandingZone:
         )
 
     def listed(self, runs: RunRange = ALL_RUNS) -> DataFrame:
-        """Each listed response of some runs, once and without its body; bad lines are passed over."""
+        """Each listed response of some runs, once and without its body; bad lines are skipped."""
         fields = StructType.fromDDL(SCHEMAS["feed_responses"])
         schema = StructType([field for field in fields if field.name != "body"])
         files, root = locate(self.folder)
@@ -109,6 +109,7 @@ class LandingZone:
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         order = ["feed", "run_at", "response_id"]
         named = listed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        found = named.select("*", _body_file()).mapInArrow(read, f"{listed.schema.toDDL()}, body binary")
+        schema = f"{listed.schema.toDDL()}, body binary"
+        found = named.select("*", _body_file()).mapInArrow(read, schema)
         text = F.make_valid_utf8(F.col("body").cast("string"))
         return found.dropna(subset=["body"]).withColumn("body", text)

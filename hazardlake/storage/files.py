@@ -28,7 +28,8 @@ class Files:
         if not found:
             return []
         # Joined in the JVM, since every call from Python costs more than listing a file.
-        paths = self._gateway.jvm.scala.Predef.genericWrapArray(self._hadoop.FileUtil.stat2Paths(found))
+        as_sequence = self._gateway.jvm.scala.Predef.genericWrapArray
+        paths = as_sequence(self._hadoop.FileUtil.stat2Paths(found))
         return sorted(path[len(self.root) + 1 :] for path in paths.mkString("\n").split("\n"))
 
     def read(self, name: str) -> str:

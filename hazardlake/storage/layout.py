@@ -64,7 +64,7 @@ def by_bucket(column: str, count: int = BUCKETS) -> tuple[Folder, ...]:
 
 
 def by_text(name: str, column: str) -> tuple[Folder, ...]:
-    """One folder per text. A long or odd text is shortened, and told apart by a digest of it all."""
+    """One folder per text. A long or odd one is shortened, and told apart by a digest of it all."""
 
     def folder(text: Column) -> Column:
         plain = text.rlike(rf"^[0-9a-z_]{{1,{_READABLE_LETTERS}}}\z")
@@ -92,7 +92,7 @@ def in_folders(rows: DataFrame, folders: Sequence[Folder]) -> DataFrame:
 
 
 def paths_named_by(folders: DataFrame, paths: Sequence[str]) -> list[str]:
-    """Those of the ``paths`` whose folder values occur in ``folders``, which has one column each."""
+    """The ``paths`` whose folder values occur in ``folders``, which has a column for each level."""
     names = folders.columns
 
     def values_of(path: str) -> tuple[str, ...]:

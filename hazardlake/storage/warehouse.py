@@ -162,7 +162,7 @@ class Warehouse:
         return self._keep(table, self._compacted(table), written, rows_written=count)
 
     def replace_folders(self, table: Table, rows: DataFrame, also: Iterable[str] = ()) -> Written:
-        """Replace the partitions that ``rows`` fall in, and ``also`` those like ``month=202408``."""
+        """Replace the partitions that ``rows`` fall in, and ``also`` some like ``month=202408``."""
         written, count = self._write(table, rows)
         touched = {*map(_partition, written.paths), *also}
         others = [path for path in self.paths(table) if _partition(path) not in touched]

@@ -37,7 +37,7 @@ def stream_flood_alerts(
 
 
 def raise_message_alerts(warehouse: Warehouse, polls: DataFrame) -> None:
-    """Alert on the serial numbers that the ledger does not know, and request refreshes for quakes."""
+    """Alert on the serials that the ledger does not know, and request refreshes for earthquakes."""
     unseen = warehouse.unseen(MESSAGE_LEDGER, emergencies.first_arrivals(polls), MESSAGE_KEY)
     sent = warehouse.append(MESSAGE_OUTBOX, unseen).read()
     requested_at = F.col("first_seen_at").alias("requested_at")

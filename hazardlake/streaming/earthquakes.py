@@ -52,7 +52,8 @@ def _step(warehouse: Warehouse, batch: DataFrame) -> None:
     lists = warehouse.read(LISTS, near=requests)
     answers = hazards.with_next_list(requests, lists, first_by="response_id")
     answers = answers.withColumnRenamed("run_at", "requested_at")
-    earthquakes.catalog_answers(warehouse, lists, record_new(warehouse, ANSWERS, answers, MESSAGE_KEY))
+    new_answers = record_new(warehouse, ANSWERS, answers, MESSAGE_KEY)
+    earthquakes.catalog_answers(warehouse, lists, new_answers)
 
 
 def stream_earthquake_refresh(
@@ -69,7 +70,8 @@ def stream_earthquake_refresh(
     def usable(responses: DataFrame) -> DataFrame:
         return Responses(responses).usable(emergencies.FEED, earthquakes.FEED)
 
-    root, stream = Warehouse(spark, warehouse_dir).root, Stream("feed_responses", ANSWERS, _step, usable)
+    root = Warehouse(spark, warehouse_dir).root
+    stream = Stream("feed_responses", ANSWERS, _step, usable)
     answers = stream.run(Source(spark, source_dir), root, pace)
     warehouse = Warehouse(spark, root)
     catalogued = warehouse.read(earthquakes.CATALOGUED_LISTS)

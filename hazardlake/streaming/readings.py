@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,32 @@ from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_day, by_month
 from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
 
-# A delivery may be months late, so the unit that it rewrites is its own day.
 READINGS = Table("live/gauge_readings", by_day("day", "obs_date"))
 COUNTED_LEVELS = Table("state/counted_levels", READINGS.folders)
 LEVEL_COUNTS = Table("live/basin_level_counts", by_month("obs_date"))
+# Up to this many readings, some ten megabytes, a month is cheaper as one file than as thirty.
+MAX_MONTH_ROWS = 1_000_000
+
+
+def _upsert_days(
+    warehouse: Warehouse, table: Table, rows: DataFrame, current: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge ``current`` readings into a table of days, and return the folders that were rewritten.
+
+    A delivery may be months late, and rewrites only its own day. A small table keeps a month's days
+    in one folder, until the first month outgrows that.
+    """
+
+    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return current(stored.unionByName(arrived))
+
+    if any("/day=" in path for path in warehouse.paths(table)):
+        return warehouse.merge(table, rows, combine).read()
+    (month,) = by_month("obs_date")
+    touched = warehouse.merge(Table(table.name, (month,)), rows, combine).read()
+    if not touched.groupBy(month.value()).count().where(F.col("count") > MAX_MONTH_ROWS).isEmpty():
+        warehouse.replace(table, warehouse.read(table))
+    return touched
 
 
 def stream_readings_upsert(
@@ -33,7 +56,7 @@ def stream_readings_upsert(
         return deliveries.withColumn("first_data_key", F.col("data_key"))
 
     def step(warehouse: Warehouse, deliveries: DataFrame) -> None:
-        warehouse.reduce_into(READINGS, deliveries, current)
+        _upsert_days(warehouse, READINGS, current(deliveries), current)
 
     stream = Stream("gauge_readings", READINGS, step, stamped)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)
@@ -53,11 +76,8 @@ def stream_basin_level_counts(
 
     def step(warehouse: Warehouse, deliveries: DataFrame) -> None:
         gauges = RawLayer(Source(warehouse.spark, source_dir), warehouse).gauges(WATER_LEVEL)
-        touched = warehouse.merge(
-            COUNTED_LEVELS,
-            current_readings_of(deliveries, gauges),
-            lambda stored, arrived: current_readings(stored.unionByName(arrived)),
-        ).read()
+        levels = current_readings_of(deliveries, gauges)
+        touched = _upsert_days(warehouse, COUNTED_LEVELS, levels, current_readings)
         recounted = rivers.level_summary(touched, gauges)
         warehouse.replace_keys(LEVEL_COUNTS, recounted, touched.select("obs_date"))
 

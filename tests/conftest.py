@@ -14,6 +14,13 @@ from tests.support import Lake
 
 _OUTCOME = pytest.StashKey[Future]()
 _READ_ONLY_FIXTURES = ("samples", "sample_dir", "rough_dir", "frame", "landed")
+# Thousands of tiny queries never repay the optimising compiler. Without its native library, Hadoop
+# starts a process for every file that it writes, so that has to be quick.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "-Xms2g -XX:+UseParallelGC -XX:ParallelGCThreads=3 -XX:+UseTransparentHugePages",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
 
 
 @pytest.fixture(scope="session")
@@ -22,12 +29,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "8g",
-        # Thousands of tiny queries never repay large memory pages or the optimising compiler.
         "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
-            " -XX:ParallelGCThreads=3 -XX:+UseTransparentHugePages"
-        ),
+        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

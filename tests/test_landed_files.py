@@ -1,4 +1,4 @@
-"""The landing zone and its intake. All responses are made up, and some files are damaged on purpose."""
+"""The landing zone and its intake. All responses are made up, and some files damaged on purpose."""
 
 import hashlib
 from pathlib import Path

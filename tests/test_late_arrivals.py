@@ -51,7 +51,7 @@ def poll_messages(lake, number: int, *texts: str) -> int:
 
 def announced(lake) -> list[tuple]:
     messages = rows(lake.warehouse.read(DIGEST_OUTBOX), "change", "message")
-    return sorted((change, name) for change, text in messages for name in re.findall("특보명 : (.)", text))
+    return sorted((kind, name) for kind, text in messages for name in re.findall("명 : (.)", text))
 
 
 def test_a_late_poll_gets_its_changes_and_corrects_those_of_the_next(lake):
@@ -108,10 +108,13 @@ def test_a_late_poll_and_a_retry_alert_on_new_messages_only(lake):
     retry = poll_messages(lake, 0, "heat")
     alerts = lake.run(jobs.emergency_alerts)
     assert rows(alerts, "sn", "response_id") == [(0, retry), (1, late), (2, late)]
-    assert rows(lake.warehouse.read(OUTBOX), "sn", "is_quake") == [(0, False), (1, False), (2, True)]
+    sent = rows(lake.warehouse.read(OUTBOX), "sn", "is_quake")
+    assert sent == [(0, False), (1, False), (2, True)]
 
 
-@pytest.mark.parametrize("name", ["warning_changes", "current_warnings_on_change", "emergency_alerts"])
+@pytest.mark.parametrize(
+    "name", ["warning_changes", "current_warnings_on_change", "emergency_alerts"]
+)
 def test_random_late_polls_and_retries_give_the_result_of_a_fresh_run(lake, name):
     chance = random.Random(3)
     for _ in range(3):
@@ -236,9 +239,11 @@ def test_a_river_run_rebuilds_one_month_unless_the_thresholds_change(lake):
     record = {"wlobscd": "1", "ymdhm": "20240814", "wl": "8"}
     lake.respond("level_readings", json_body(content=[record]), hour(8))
     written = lake.rewritten_by(jobs.water_level_collection_run)
-    assert written[rivers.LEVEL_SUMMARY.name] == written[rivers.LEVEL_DETAIL.name] == {"month=202408"}
+    for mart in (rivers.LEVEL_SUMMARY, rivers.LEVEL_DETAIL):
+        assert written[mart.name] == {"month=202408"}
     assert values(lake.warehouse.read(rivers.LEVEL_SUMMARY), "max_ratio") == [0.2, 0.5]
 
     register(4, 16)
-    assert values(lake.run(jobs.water_level_collection_run, since=at(hour(16))), "max_ratio") == [0.5]
+    summary = lake.run(jobs.water_level_collection_run, since=at(hour(16)))
+    assert values(summary, "max_ratio") == [0.5]
     assert values(lake.warehouse.read(rivers.LEVEL_DETAIL), "level_ratio") == [0.1, 0.5]

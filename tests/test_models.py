@@ -171,10 +171,10 @@ def test_a_spike_is_found_after_a_gap_and_a_flood_peak_is_none(lake):
 
 
 def test_a_jump_is_a_flood_only_with_support_and_faults_leave_the_counts(lake):
-    # Made-up levels. Gauge 3 has rain just across a tile's edge, and 4 and 5 rise together across one.
+    # Made-up levels. Gauge 3 has rain just across a tile's edge; 4 and 5 rise together across one.
     calm = [1.0] * 15
     two_days = [*calm, 8.0, 8.0, *calm]
-    series = {1: two_days, 2: [9.0, *calm], 3: two_days, 4: two_days, 5: two_days, 6: [*calm, 8.0, 8.0]}
+    series = dict.fromkeys((1, 3, 4, 5), two_days) | {2: [9.0, *calm], 6: [*calm, 8.0, 8.0]}
     latitudes = {1: 10.2, 2: 15.2, 3: 20.49, 4: 25.49, 5: 25.51, 6: 30.2}
     placed = ({"obs_id": n, "lat": lat, "rel_river": str(n)} for n, lat in latitudes.items())
     lake.add("gauges", *placed, kind="level", lon=127.2, attn_level=4.0, danger_level=5.0)
@@ -183,7 +183,8 @@ def test_a_jump_is_a_flood_only_with_support_and_faults_leave_the_counts(lake):
     for obs_id, levels in series.items():
         made = ({"obs_date": first + timedelta(n), "water_level": x} for n, x in enumerate(levels))
         lake.add("gauge_readings", *made, obs_id=obs_id, data_key=loaded)
-    lake.add("gauge_readings", {"obs_id": 9, "obs_date": day("2024-01-15")}, rainfall=150.0, data_key=loaded)
+    downpour = {"obs_id": 9, "obs_date": day("2024-01-15"), "rainfall": 150.0}
+    lake.add("gauge_readings", downpour, data_key=loaded)
 
     assert rows(lake.run(jobs.gauge_fault_detection), "obs_id", "verdict", "false_danger") == [
         *[(1, "fault", True)] * 2,

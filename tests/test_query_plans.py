@@ -101,7 +101,9 @@ def test_filters_on_a_parsed_date_do_not_parse_it_again(raw):
 
 
 LOOKUPS = {
-    "doname": lambda raw: hazards.fire_risk(raw.source.responses().usable("fire_index"), raw.mappings()),
+    "doname": lambda raw: hazards.fire_risk(
+        raw.source.responses().usable("fire_index"), raw.mappings()
+    ),
     "reg_id": lambda raw: short_range.town_forecasts(
         raw.short_forecasts(), raw.short_regions(), raw.mappings()
     ),
@@ -127,7 +129,8 @@ def test_a_salted_join_deals_a_hot_key_over_all_tasks_and_loses_no_row(raw):
     spark = raw.source.spark
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    facts = spark.range(9_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
-    joined = skew.salted_join(facts, spark.range(9_000).toDF("key"), ["key"], ["id"], rows_per_part=50)
+    facts = spark.range(9_000).selectExpr("id", "if(id % 3 > 0, id, 0) AS key")
+    lookup = spark.range(9_000).toDF("key")
+    joined = skew.salted_join(facts, lookup, ["key"], ["id"], rows_per_part=50)
     sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 9_000 and max(sizes) < 1_600

@@ -77,7 +77,8 @@ def test_a_notice_is_confirmed_by_its_gauges_level_on_the_day_of_issue(lake):
     levels = ({"obs_id": 1, "water_level": 2.0}, {"obs_id": 2, "water_level": 1.9})
     lake.add("gauge_readings", *levels, obs_date=day("2024-08-10"), data_key=LOADED)
     notices = [{"no": "1", "sttnm": gauge, "ancdt": "202408102350"} for gauge in "112345x"]
-    lake.respond("level_readings", json_body(content=[{"wlobscd": "5", "ymdhm": "20240810", "wl": "3"}]))
+    landed = {"wlobscd": "5", "ymdhm": "20240810", "wl": "3"}
+    lake.respond("level_readings", json_body(content=[landed]))
     lake.respond("flood_notices", json_body(content=notices))
     assert dict(rows(lake.query(jobs.flood_notice_check), "sttnm", "finding")) == {
         "1": "confirmed",

@@ -1,7 +1,5 @@
 """Validation of landed responses. The malformed bodies are made up for these tests."""
 
-from pathlib import Path
-
 import pytest
 
 from hazardlake import jobs

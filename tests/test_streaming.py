@@ -122,7 +122,7 @@ def test_a_refresh_request_takes_the_first_list_to_arrive_or_waits_for_one(lake)
 
 
 def _unreadable(lake, table, kept: set[str]) -> None:
-    """Deliberately corrupt all files of a table outside some partitions, so that reading them fails."""
+    """Deliberately corrupt a table's files outside some partitions, so that reading them fails."""
     for path in lake.warehouse.paths(table):
         if path.partition("/")[2] not in kept:
             for file in Path(lake.warehouse_dir, table.name, path).glob("*.parquet"):
@@ -136,17 +136,19 @@ def _unreadable(lake, table, kept: set[str]) -> None:
         (streaming.stream_basin_level_counts, readings.COUNTED_LEVELS),
     ],
 )
-def test_a_late_reading_reads_and_rewrites_only_its_own_day(lake, job, state):
+def test_a_late_reading_reads_and_rewrites_only_its_own_day(lake, monkeypatch, job, state):
+    monkeypatch.setattr(readings, "MAX_MONTH_ROWS", 1)
     lake.add("gauges", {"obs_id": 1, "kind": "level", "attn_level": 1.0})
     days = [{"obs_date": day(date)} for date in ("2024-07-30", "2024-07-31", "2024-08-01")]
     lake.add("gauge_readings", *days, obs_id=1, water_level=2.0, data_key=at("2024-08-02"))
     lake.run(job)
     _unreadable(lake, state, kept={"day=2024-07-31"})
     lake.add("gauge_readings", days[1], obs_id=1, water_level=3.0, data_key=at("2024-09-01"))
+    versions = len(list(Path(lake.warehouse_dir, state.name).iterdir()))
     written = lake.rewritten_by(job)
     assert written.pop(state.name) == {"day=2024-07-31"}
     assert written in ({}, {readings.LEVEL_COUNTS.name: {"month=202407"}})
-    assert len(list(Path(lake.warehouse_dir, state.name).iterdir())) == 2
+    assert len(list(Path(lake.warehouse_dir, state.name).iterdir())) == versions + 1
 
 
 @pytest.mark.parametrize(

@@ -51,18 +51,21 @@ def test_forecast_errors_by_region_provider_and_lead_time(lake):
     for issued, valid, ours, theirs in (("01", "05", 31, 32), ("02", "06", 23, 32)):
         agency_forecast(lake, f"2024-08-{issued} 06:00", f"2024-08-{valid}", ours)
         provider_forecast(lake, f"2024-08-{issued} 07:00", {f"2024-08-{valid}": theirs})
-    assert_same_rows(rows(lake.query(jobs.medium_forecast_verification)), [("11B1", 4, 2, -3.0, 4.0, 5.0)])
+    scores = rows(lake.query(jobs.medium_forecast_verification))
+    assert_same_rows(scores, [("11B1", 4, 2, -3.0, 4.0, 5.0)])
     assert_same_rows(rows(lake.query(jobs.provider_accuracy)), [(4, 2, 4.0, 2.0, 1, 1)])
 
 
 def test_revisions_go_by_issue_and_take_each_issues_last_load(lake):
-    loads = [("05", "06", 20), ("11", "12", 30), ("11", "13", 24), ("17", "18", -99), ("23", "23", 24)]
+    loads = [(5, 6, 20), (11, 12, 30), (11, 13, 24), (17, 18, -99), (23, 23, 24)]
+    on_the_fifth = at("2024-08-05").replace
     made = (
-        {"tm_fc": at(f"2024-08-05 {issued}:00"), "data_key": at(f"2024-08-05 {loaded}:00"), "ta": ta}
+        {"tm_fc": on_the_fifth(hour=issued), "data_key": on_the_fifth(hour=loaded), "ta": ta}
         for issued, loaded, ta in loads
     )
     lake.add("short_forecasts", *made, reg_id="11B", tm_ef=at("2024-08-07"))
-    assert rows(lake.query(jobs.short_forecast_revisions)) == [("11B", at("2024-08-07"), 3, 20, 24, 1, 4)]
+    revisions = rows(lake.query(jobs.short_forecast_revisions))
+    assert revisions == [("11B", at("2024-08-07"), 3, 20, 24, 1, 4)]
 
 
 def test_bulletins_are_counted_by_month_and_season_with_their_reloads(lake):
@@ -77,7 +80,8 @@ def test_bulletins_are_counted_by_month_and_season_with_their_reloads(lake):
 
 def test_the_three_worst_gauges_go_by_peak_and_then_by_id(lake):
     thresholds = {"attn_level": 1.0, "warn_level": 2.0, "danger_level": 4.0}
-    lake.add("gauges", *({"obs_id": n} for n in range(4)), kind="level", rel_river="10", **thresholds)
+    gauges = ({"obs_id": n, **thresholds} for n in range(4))
+    lake.add("gauges", *gauges, kind="level", rel_river="10")
     for obs_id, peak in enumerate((1.0, 2.0, 4.0, 2.0)):
         add_levels(lake, obs_id, {1: 0.5, 2: peak})
     worst = lake.query(jobs.basin_worst_gauges)
@@ -96,22 +100,29 @@ def test_the_delivery_audit_tells_copies_from_corrections_and_knows_silent_gauge
 
 
 def test_the_board_and_the_marts_behind_it(lake):
-    sheets = [("iso", "A", "old"), ("iso", "A", "KR-1"), ("iso", "B", None), ("warning", "A", "W-1")]
-    entries = (dict(zip(("sheet", "region_name", "code"), s), entry_no=n) for n, s in enumerate(sheets))
+    sheets = [("iso", "A", "old"), ("iso", "A", "KR-1"), ("iso", "B", None), ("warning", "A", "W1")]
+    fields = ("sheet", "region_name", "code")
+    entries = (dict(zip(fields, line), entry_no=n) for n, line in enumerate(sheets))
     lake.add("region_mappings", *entries)
-    for office, run_at, names in ((1, "08-13", "XY"), (1, "08-14", "Z"), (2, "08-01", "W"), (2, "08-14", "")):
+    polls = [(1, "08-13", "XY"), (1, "08-14", "Z"), (2, "08-01", "W"), (2, "08-14", "")]
+    for office, run_at, names in polls:
         lines = (f"L,A,R,,,,{name},,,,=" for name in names)
-        lake.respond("current_warnings", text_body(*lines, "short,line"), f"2024-{run_at}", office=office)
-    for run_at, about, maxi in (("08-13 23:00", "14", 70), ("08-14 03:00", "14", 60), ("08-14", "13", 99)):
+        body = text_body(*lines, "short,line")
+        lake.respond("current_warnings", body, f"2024-{run_at}", office=office)
+    risks = [("08-13 23:00", "14", 70), ("08-14 03:00", "14", 60), ("08-14", "13", 99)]
+    for run_at, about, maxi in risks:
         risk = {"analdate": f"2024-08-{about} 00", "doname": "A", "maxi": maxi}
         lake.respond("fire_index", items_body(risk), f"2024-{run_at}")
     lake.respond("rain_gauges", json_body(content=[{"rfobscd": "1", "addr": "A hill"}]))
-    lake.respond("rain_gauge_detail", json_body(list=[{"obscd": "1", "bbsnnm": "b", "hrdtstart": "20200101"}]))
-    lake.respond("rain_readings", json_body(content=[{"rfobscd": "1", "ymdhm": "20240814", "rf": 12}]))
+    described = {"obscd": "1", "bbsnnm": "basin", "hrdtstart": "20200101"}
+    lake.respond("rain_gauge_detail", json_body(list=[described]))
+    reading = {"rfobscd": "1", "ymdhm": "20240814", "rf": 12}
+    lake.respond("rain_readings", json_body(content=[reading]))
     areas = [{"SN": n, "RCPTN_RGN_NM": area} for n, area in ((1, "A town"), (1, "A"), (2, "Ab"))]
     lake.respond("emergency_messages", json_body(body=areas))
 
-    assert rows(lake.run(jobs.current_warnings_mart), "wrn_id", "code") == [("W", "W-1"), ("Z", "W-1")]
+    in_force = rows(lake.run(jobs.current_warnings_mart), "wrn_id", "code")
+    assert in_force == [("W", "W1"), ("Z", "W1")]
     assert rows(lake.run(jobs.fire_risk_index_load), "maxi", "iso_3166_code", "created_at") == [
         (60, "KR-1", at("2024-08-14")),
         (70, "KR-1", at("2024-08-14")),
@@ -131,7 +142,8 @@ def test_a_fire_total_that_a_retry_withdrew_does_not_count(lake):
 
 def test_register_changes_with_the_days_that_get_another_stage(lake):
     thresholds = {"attn_level": 1.0, "warn_level": 2.0, "danger_level": 3.0}
-    lake.add("gauges", *({"obs_id": n} for n in (1, 2, 3)), kind="level", rel_river="10", **thresholds)
+    gauges = ({"obs_id": n, **thresholds} for n in (1, 2, 3))
+    lake.add("gauges", *gauges, kind="level", rel_river="10")
     lake.add("gauges", {"obs_id": 4, "kind": "rain"})
     listed = [{"wlobscd": n, "attwl": "1", "wrnwl": w, "almwl": "3"} for n, w in ("12", "24", "42")]
     lake.respond("level_gauges", json_body(content=listed))
