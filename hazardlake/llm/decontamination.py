@@ -164,7 +164,7 @@ def find_matches(
 
 
 def verdicts(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """For each ``doc_id``: whether it is ``contaminated``, and its longest match, quotations first."""
+    """For each ``doc_id``: whether it is ``contaminated``, and its longest match, quotes first."""
     best = F.max(F.struct("verbatim", "matched_tokens", "item_id")).alias("best")
     ids = texts_of(docs).select("doc_id").dropna().distinct()
     return ids.join(matches.groupBy("doc_id").agg(best), "doc_id", "left").select(

@@ -1,8 +1,9 @@
 """The corpus operators applied to a folder of Parquet tables, with production parameters.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Jobs that learn hold out a
-fixed fold of the documents, so that their results can be evaluated.
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id,
+turn, role, text). Jobs that learn hold out a fixed fold of the documents, so that their results can
+be evaluated.
 """
 
 from __future__ import annotations
@@ -106,8 +107,14 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.cleaned_texts(docs, substring_dedup.find_passages(docs))
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as ChatML, with the spans of the text on which a model is trained."""
+    turns = read_table(spark, folder, "conversations")
+    return reply_trees.format_branches(reply_trees.threads(turns))
+
+
 def format_with_checksums(turns: DataFrame) -> DataFrame:
-    """Format each conversation, and digest the turns and the loss text read back from the result."""
+    """Format each conversation, and digest the turns and the loss text as read back from it."""
     found = chat_template.read_back(reply_trees.format_branches(reply_trees.threads(turns)))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     loss = F.array_join("loss_texts", "")

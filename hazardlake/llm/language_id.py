@@ -1,9 +1,9 @@
 """Language identification with hyperdimensional profiles.
 
 After Joshi, Halseth and Kanerva, "Language geometry using random indexing" (2016). Every letter has
-a random vector of +1 and -1. An n-gram *binds* its letters: it is the product of their vectors, each
-rotated by its place. A text or a language *bundles* its n-grams by adding them up, and a text gets
-the language whose prototype has the greatest cosine with its own profile.
+a random vector of +1 and -1. An n-gram *binds* its letters: it is the product of their vectors,
+each rotated by its place. A text or a language *bundles* its n-grams by adding them up, and a text
+gets the language whose prototype has the greatest cosine with its own profile.
 
 An n-gram weighs the square root of its count, rounded up, so that a few frequent ones do not drown
 the others. All sums are whole numbers, so results do not depend on the partitioning.

@@ -61,7 +61,8 @@ def _routed(
     rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], index: HashTables, cells: int
 ) -> DataFrame:
     """Each row once for every cell in which it has buckets, with the list of those."""
-    step = max(1, _NUMBERS_AT_ONCE // max(index.probes, min(index.probes, cells) * index.dimensions))
+    numbers_per_row = max(index.probes, min(index.probes, cells) * index.dimensions)
+    step = max(1, _NUMBERS_AT_ONCE // numbers_per_row)
 
     def route(batches: Batches) -> Output:
         for batch in batches:
@@ -213,7 +214,8 @@ def nearest(
     """
     vectors, queries = _usable(vectors), _usable(queries)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x**2))
-    size, max_norm, longest = vectors.agg(F.count("*"), F.max(norm), F.max(F.size("vector"))).first()
+    extent = vectors.agg(F.count("*"), F.max(norm), F.max(F.size("vector")))
+    size, max_norm, longest = extent.first()
     longest_query = queries.agg(F.max(F.size("vector"))).first()[0]
     if not size or not longest_query:
         schema = "query_id bigint, rank int, vec_id bigint, score double"

@@ -1,9 +1,9 @@
-"""Order MinHash sketches (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019).
+"""Order MinHash (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019).
 
-Each word k-mer is labelled with the number of its occurrence, so repeats count. A band of the sketch
-takes the few labelled k-mers that are least under one random permutation, and hashes them in the
-order of the text. Two texts agree in a band only if they share those k-mers and have them in the
-same order, which makes the sketch sensitive to edits and not just to the bag of k-mers.
+Each word k-mer is labelled with the number of its occurrence, so repeats count. A band of the
+sketch takes the few labelled k-mers that are least under one random permutation, and hashes them in
+the order of the text. Two texts agree in a band only if they share those k-mers and have them in
+the same order, which makes the sketch sensitive to edits and not just to the bag of k-mers.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def labelled(shingles: np.ndarray) -> np.ndarray:
         return shingles
     bounds = run_bounds(ordered)
     occurrence = np.empty(len(shingles), np.int64)
-    occurrence[np.argsort(shingles, kind="stable")] = np.arange(bounds[-1]) - bounds[owners_of(bounds)]
+    numbers = np.arange(len(shingles)) - bounds[owners_of(bounds)]
+    occurrence[np.argsort(shingles, kind="stable")] = numbers
     return shingles + mix(occurrence)
 
 
@@ -70,8 +71,9 @@ class OrderMinHash:
         return [shingles[start:end] for start, end in pairwise(offsets_of(counts).tolist())]
 
     def _picked(self, shingles: np.ndarray) -> np.ndarray:
-        """For each band, its least shingles in the order of the text; zeros if there are too few."""
-        picked, count = np.zeros((self.bands, self.picks), np.uint64), min(self.picks, len(shingles))
+        """For each band, its least shingles in the order of the text; zeros if it has too few."""
+        picked = np.zeros((self.bands, self.picks), np.uint64)
+        count = min(self.picks, len(shingles))
         keys = labelled(shingles).astype(np.uint32)
         step = max(1, _RANKS_AT_ONCE // max(len(keys), 1))
         for first in range(0, self.bands, step):

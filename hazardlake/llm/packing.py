@@ -240,7 +240,7 @@ def sequences(pieces: DataFrame, pad_id: int, window: int = 4096) -> DataFrame:
             for first in range(0, batch.num_rows, step := max(1, _TOKENS_AT_ONCE // window)):
                 some = batch.slice(first, step)
                 ids = [np.frombuffer(b"".join(parts), "<i4") for parts in some["ids"].to_pylist()]
-                padded = [np.pad(row, (0, window - len(row)), constant_values=pad_id) for row in ids]
+                padded = [np.pad(x, (0, window - len(x)), constant_values=pad_id) for x in ids]
                 yield some["sequence_id"], list(map(len, ids)), some["offset"], padded
 
     schema = "sequence_id bigint, n_tokens bigint, piece_offsets array<bigint>, ids array<int>"

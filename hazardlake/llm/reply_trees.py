@@ -57,7 +57,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def _advanced(reach: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
-    """Move each row to the message ``span`` above its own; a row of a path also stays where it is."""
+    """Move each row to the message ``span`` above its own; a path's row also stays where it is."""
     ahead = jumps.select("tree_id", "origin", "message_id").toDF(*_MESSAGE, "above")
     moved = F.struct(F.col("above").alias("message_id"), (F.col("steps") + span).alias("steps"))
     stayed = F.when(F.col("steps").isNotNull(), F.struct("message_id", "steps"))
@@ -130,9 +130,9 @@ def format_branches(
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A
     branch scores the mean of its messages' scores; null scores do not count, unscored branches come
-    last, and ties go to the smaller leaf id. A row has ``tree_id``, ``leaf_id``, ``rank``, ``score``,
-    ``n_turns``, the ``text`` in ChatML, and ``loss_spans``: the code points ``start`` to ``end`` of
-    each text of the ``loss_roles``.
+    last, and ties go to the smaller leaf id. A row has ``tree_id``, ``leaf_id``, ``rank``,
+    ``score``, ``n_turns``, the ``text`` in ChatML, and ``loss_spans``: the code points ``start`` to
+    ``end`` of each text of the ``loss_roles``.
 
     Null roles and texts are empty, and long texts stay whole. Rows without tree or message id take
     no part; of rows that share both, that of the greatest score counts. A message whose parent is

@@ -84,7 +84,8 @@ class HashTables:
             keys, tables = np.hstack([keys, keys - step, keys + step]), np.tile(tables, 3)
             if costs.shape[1] > self.probes:
                 best = np.argpartition(costs, self.probes, axis=1)[:, : self.probes]
-                keys, tables, costs = (np.take_along_axis(x, best, 1) for x in (keys, tables, costs))
+                grown = keys, tables, costs
+                keys, tables, costs = (np.take_along_axis(part, best, 1) for part in grown)
         order = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
         return np.take_along_axis(self._numbered(keys, tables), order, axis=1)
 

@@ -84,4 +84,5 @@ def literal_and_template(texts: pa.Array) -> tuple[Tokens, Tokens]:
     slots, symbols = np.flatnonzero(kinds), values.copy()
     symbols[slots] = _PLACEHOLDERS[kinds[slots]]
     values[slots] = span_hashes(hashes, bounds[slots], bounds[slots + 1])
-    return literal, Tokens(symbols, values, kinds != LITERAL, np.searchsorted(bounds, words.offsets))
+    offsets = np.searchsorted(bounds, words.offsets)
+    return literal, Tokens(symbols, values, kinds != LITERAL, offsets)

@@ -1,8 +1,8 @@
 """Exact token statistics of a corpus, from a histogram of its encoded lengths.
 
 The corpus is encoded once and only (length, count) pairs are shuffled. ``k`` different lengths need
-at least ``k (k - 1) / 2`` tokens, so the histogram grows with the square root of the corpus at most.
-Its suffix sums then answer totals, quantiles and the effect of any context limit.
+at least ``k (k - 1) / 2`` tokens, so the histogram grows with the square root of the corpus at
+most. Its suffix sums then answer totals, quantiles and the effect of any context limit.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def _quantiles_here(shares: Sequence[float]) -> Column:
 
 
 def _limits_here(limits: Sequence[int]) -> Column:
-    """The answers for the limits that this row's length is the first to reach, or the last below."""
+    """The answers for the limits that this length is the first to reach, or the last below."""
     if not all(limit >= 0 for limit in limits):
         raise ValueError("context limits cannot be negative")
 

@@ -8,12 +8,14 @@ from hazardlake.llm.templates import literal_and_template
 from tests.llm.support import ODD_TEXTS, Prose, corpus, with_clashing_columns
 from tests.support import rows, sample_rows, values
 
-QUESTION = "{0} walks {2} {4} to school and {1} walks {3} {4} more than {5} does, so how far is that?"
+QUESTION = (
+    "{0} walks {2} {4} to school and {1} walks {3} {4} more than {5} does, so how far is that?"
+)
 ORIGINAL = QUESTION.format("Ada", "Ben", 3, 5, "miles", "Ada")
 
 
 def benchmark(spark, *records):
-    return with_clashing_columns(spark.createDataFrame(list(records), "item_id bigint, text string"))
+    return with_clashing_columns(spark.createDataFrame(list(records), "item_id long, text string"))
 
 
 def test_numbers_names_and_units_of_any_length_become_one_placeholder_each():
@@ -50,7 +52,8 @@ def test_quotations_and_consistent_substitutions_are_caught_and_nothing_else(spa
 
 def test_odd_rows_short_items_and_the_end_of_a_very_long_text(spark):
     short = "which river floods every spring"
-    items = benchmark(spark, (1, None), (2, ""), (3, "x"), (None, short), (6, ORIGINAL), (5, ORIGINAL))
+    odd = [(1, None), (2, ""), (3, "x"), (None, short)]
+    items = benchmark(spark, *odd, (6, ORIGINAL), (5, ORIGINAL))
     long = f"{Prose(2).text(400_000)} {ORIGINAL}"
     records = [(20, long), (21, f"so {short}?"), (21, f"so {short}?"), (None, ORIGINAL)]
     docs = corpus(spark, [*enumerate(ODD_TEXTS), *records])

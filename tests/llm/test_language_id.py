@@ -41,7 +41,7 @@ def test_odd_rows_ties_and_a_very_long_text_that_begins_in_another_language(spar
     model = language_id.fit(corpus(spark, training, "lang string"))
     assert model.languages == ["aa", "bb", "cc", "dd"]
     long = prose.text(2_000, SYLLABLES["aa"]) + prose.text(300_000, SYLLABLES["bb"])
-    records = [(1, None), (2, ""), (3, "12 😀 …"), (4, long), (5, "ДАНИТО"), (5, "ДАНИТО"), (None, "kalomi")]
+    records = [(1, None), (2, ""), (3, "12 😀 …"), (4, long), *[(5, "ДАНИТО")] * 2, (None, "kalomi")]
     found = rows(model.predict(corpus(spark, records)))
     assert [row[1] for row in found] == ["und", "und", "und", "bb", "cc", "cc", "aa"]
     assert [row[2] for row in found[:3]] == [0.0] * 3

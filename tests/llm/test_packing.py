@@ -40,7 +40,8 @@ def test_any_span_of_a_queue_lands_where_the_round_robin_puts_it(seed):
     for queue in range(1, 6):
         cuts = np.unique([0, totals[queue], *random.integers(totals[queue], size=9)])
         _, begins, lengths, places = schedule.turns(queue, cuts[:-1], cuts[1:]).tolist()
-        found = [n for _, at, size in sorted(zip(begins, places, lengths)) for n in range(at, at + size)]
+        parts = sorted(zip(begins, places, lengths))
+        found = [n for _, at, size in parts for n in range(at, at + size)]
         assert min(lengths) > 0
         assert found == [place for place, owner in enumerate(stream) if owner == queue]
 
@@ -51,14 +52,15 @@ def test_every_id_lies_in_one_piece_and_windows_are_full_and_gapless(spark):
     records = [(n, text, prose.choice([None, "", "a", "b", "c"])) for n, text in enumerate(texts)]
     pieces = packed(spark, records, window=128, max_queues=2).checkpoint()
     documents, windows = defaultdict(list), defaultdict(list)
-    for doc, start, length, tokens, ids in rows(pieces, "doc_id", "start", "length", "doc_tokens", "ids"):
+    columns = ("doc_id", "start", "length", "doc_tokens", "ids")
+    for doc, start, length, tokens, ids in rows(pieces, *columns):
         assert start == len(documents[doc]) < start + length <= tokens and len(ids) == 4 * length
         documents[doc] += np.frombuffer(ids, "<u4").tolist()
     assert list(documents.values()) == [[*ids, END] for ids in plain_ids(texts)]
     for window, offset, ids in rows(pieces, "sequence_id", "offset", "ids"):
         assert offset == len(windows[window])
         windows[window] += np.frombuffer(ids, "<u4").tolist()
-    assert [len(windows[number]) for number in range(len(windows) - 1)] == [128] * (len(windows) - 1)
+    assert {len(windows[number]) for number in range(len(windows) - 1)} == {128}
     assert rows(packing.sequences(pieces, 0, 128), "sequence_id", "n_tokens", "ids") == [
         (number, len(ids), ids + [0] * (128 - len(ids))) for number, ids in windows.items()
     ]
@@ -67,8 +69,9 @@ def test_every_id_lies_in_one_piece_and_windows_are_full_and_gapless(spark):
 def test_windows_keep_the_target_mixture_whatever_the_partitioning(spark):
     prose = Prose(2)
     records = [(n, prose.text(3), "web" if n % 5 else "books") for n in range(6_000)]
-    weights, columns = {"web": 2, "books": 1}, ("sequence_id", "offset", "source", "length", "doc_id")
-    one, many = (rows(packed(spark, records, n, window=100, weights=weights), *columns) for n in (1, 6))
+    options = {"window": 100, "weights": {"web": 2, "books": 1}}
+    columns = ("sequence_id", "offset", "source", "length", "doc_id")
+    one, many = (rows(packed(spark, records, n, **options), *columns) for n in (1, 6))
     assert one == many
     books = Counter()
     for window, _, source, length, _ in one:

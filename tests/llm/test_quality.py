@@ -50,7 +50,8 @@ def test_a_score_is_the_dot_product_with_the_text_s_own_vector(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_held_out_documents_are_classified_well(spark, samples, scale):
     labels = jobs.read_table(spark, str(samples / scale), "labels")
-    scored = jobs.quality_scores(spark, str(samples / scale)).where("held_out").join(labels, "doc_id")
+    held_out = jobs.quality_scores(spark, str(samples / scale)).where("held_out")
+    scored = held_out.join(labels, "doc_id")
     outcomes = rows(scored, "quality", "predicted")
     for label in (0, 1):
         assert np.mean([guess == label for truth, guess in outcomes if truth == label]) >= 0.9
@@ -58,12 +59,14 @@ def test_held_out_documents_are_classified_well(spark, samples, scale):
 
 def test_held_out_null_and_conflicting_labels_teach_nothing(spark):
     prose = Prose(3)
-    docs = corpus(spark, [(n, prose.text(30).upper() if n % 2 else prose.text(30)) for n in range(40)])
+    texts = [prose.text(30).upper() if n % 2 else prose.text(30) for n in range(40)]
+    docs = corpus(spark, enumerate(texts))
     taught = [(n, 1 - n % 2) for n in range(30) if zlib.crc32(str(n).encode()) % 3 != 1]
     wrong = [(n, n % 2) for n in range(30) if n not in dict(taught)]
     noise = [*wrong, *taught, (31, None), (None, 1), (99, 0), (35, 0), (35, 1), (36, 0), (36, 1)]
     plain, noisy = (
-        rows(jobs.classify_quality(docs, label_table(spark, each))) for each in (taught, taught + noise)
+        rows(jobs.classify_quality(docs, label_table(spark, each)))
+        for each in (taught, taught + noise)
     )
     assert_same_rows(plain, noisy)
     assert [row[3] for row in plain] == [1, 0] * 20

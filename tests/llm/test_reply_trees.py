@@ -50,7 +50,7 @@ def test_orphans_start_branches_and_cycles_and_rows_without_ids_give_none(spark)
         (1, 1, 99, None, None, None),
         (1, 2, 1, "user", "worse", 0.1),
         *[(1, 2, 1, "user", "kept", 0.2)] * 2,
-        *((2, number, parent, "user", "", 1.0) for number, parent in [(1, 2), (2, 1), (3, 2), (4, 4)]),
+        *((2, *reply, "user", "", 1.0) for reply in [(1, 2), (2, 1), (3, 2), (4, 4)]),
         (None, 1, None, "user", "", 1.0),
         (3, None, None, "user", "", 1.0),
     ]
@@ -62,7 +62,8 @@ def test_orphans_start_branches_and_cycles_and_rows_without_ids_give_none(spark)
 def test_any_text_and_role_survive_the_round_trip(spark):
     draw = random.Random(2)
     pieces = ["<", "|", "\\", "\n", "<|im_end|>", "<|im_start|>", "assistant", "$1", "😀"]
-    texts = [*ODD_TEXTS, "long " * 400_000, *("".join(draw.choices(pieces, k=5)) for _ in range(54))]
+    tricky = ["".join(draw.choices(pieces, k=5)) for _ in range(54)]
+    texts = [*ODD_TEXTS, "long " * 400_000, *tricky]
     roles = ["assistant", "user", "odd\n<|im_end|>\n+%"] * 21
     turns = [(n // 7, n % 7, role, text) for n, (role, text) in enumerate(zip(roles, texts))]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
@@ -75,7 +76,7 @@ def test_any_text_and_role_survive_the_round_trip(spark):
 
 
 def test_digests_cover_repeated_and_unnumbered_turns(spark):
-    turns = [(5, None, "user", "c"), (5, 1, "assistant", "é"), (5, 1, "assistant", "é"), (5, 0, "user", None)]
+    turns = [(5, None, "user", "c"), *[(5, 1, "assistant", "é")] * 2, (5, 0, "user", None)]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     lines, loss = (
         hashlib.sha256(text.encode()).hexdigest()

@@ -37,4 +37,5 @@ def test_suffix_sums_answer_every_limit_and_quantile(spark):
 
 def test_an_empty_table_has_no_lengths(spark):
     histogram = token_counts.length_histogram(corpus(spark, []), word_encoder())
-    assert token_counts.length_report(token_counts.with_suffix_sums(histogram), [0.5], [8]).isEmpty()
+    sums = token_counts.with_suffix_sums(histogram)
+    assert token_counts.length_report(sums, [0.5], [8]).isEmpty()
