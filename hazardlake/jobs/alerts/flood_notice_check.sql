@@ -22,4 +22,4 @@ SELECT notice_no, sttnm, ancdt, n.kind, reported_level, water_level,
     END AS finding
 FROM notices n
 LEFT JOIN level_gauges g ON g.obs_id = n.obs_id
-LEFT JOIN water_level_readings_upsert r ON r.obs_id = g.obs_id AND obs_date = issue_day
+LEFT JOIN water_level_readings_upsert r ON r.obs_id = n.obs_id AND obs_date = issue_day
