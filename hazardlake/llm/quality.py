@@ -2,8 +2,7 @@
 
 The updates are those of McMahan et al., "Ad click prediction: a view from the trenches" (KDD 2013).
 Shards of the labelled rows are trained side by side and their weights averaged. Scoring is one pass
-without a shuffle: a sparse dot product of each text's n-gram frequencies with a weight vector of
-fixed size.
+without a shuffle: a sparse dot product of each text's features with a weight vector of fixed size.
 """
 
 from __future__ import annotations
@@ -44,7 +43,8 @@ class Features:
     """N-grams of up to ``longest`` words, hashed into ``2 ** bits`` features.
 
     A run of punctuation is a word. Each n-gram counts twice: by its spelling, and by the shapes of
-    its words, through which the model judges words that it never saw.
+    its words, through which the model judges words that it never saw. A feature's value is the
+    square root of its frequency, so that a few telling words can outweigh many common ones.
     """
 
     bits: int = 20
@@ -55,8 +55,8 @@ class Features:
         """The feature, after all hashed ones, that is 1 in every text."""
         return 1 << self.bits
 
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text and the feature of every n-gram, and what one of them is worth in each text."""
+    def matrix(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the feature and the value of each entry that is not zero, sorted by text."""
         words = Words.of(texts, _WORDS_AND_PUNCTUATION)
         spellings = words.hashes()
         found = [
@@ -64,18 +64,20 @@ class Features:
             for view in (spellings, _shapes(words, spellings))
             for size in range(1, self.longest + 1)
         ]
-        rows = np.concatenate([owners_of(offsets) for _, offsets in found])
-        features = np.concatenate([hashes >> (64 - self.bits) for hashes, _ in found])
-        return rows, features.view(np.int64), 1 / (np.diff(words.offsets) + SMOOTHING_WORDS)
+        cells = [
+            owners_of(offsets) << self.bits | (hashes >> (64 - self.bits)).view(np.int64)
+            for hashes, offsets in found
+        ]
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        rows, lengths = cells >> self.bits, np.diff(words.offsets) + SMOOTHING_WORDS
+        return rows, cells & (self.bias - 1), np.sqrt(counts / lengths[rows])
 
     def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's distinct features and their values, the bias included."""
-        rows, features, worth = self.occurrences(texts)
-        cells, counts = np.unique(rows << self.bits | features, return_counts=True)
-        bounds = np.searchsorted(cells >> self.bits, np.arange(len(texts) + 1))
-        for each, (start, end) in zip(worth, pairwise(bounds)):
-            indices = np.append(cells[start:end] % self.bias, self.bias)
-            yield indices, np.append(counts[start:end] * each, 1).astype(np.float32)
+        rows, features, values = self.matrix(texts)
+        for start, end in pairwise(np.searchsorted(rows, np.arange(len(texts) + 1))):
+            own = np.append(values[start:end], 1).astype(np.float32)
+            yield np.append(features[start:end], self.bias), own
 
 
 def _shapes(words: Words, spellings: np.ndarray) -> np.ndarray:
@@ -96,11 +98,11 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
 class Ftrl:
     """Follow-the-regularised-leader with a learning rate for each feature and an elastic net."""
 
-    alpha: float = 2.0
-    beta: float = 0.05
-    l1: float = 0.005
-    l2: float = 0.001
-    epochs: int = 6
+    alpha: float = 5.0
+    beta: float = 0.1
+    l1: float = 0.2
+    l2: float = 0.0
+    epochs: int = 10
 
     def _leader(self, linear: np.ndarray, squares: np.ndarray) -> np.ndarray:
         shrunk = np.clip(linear, -self.l1, self.l1) - linear
@@ -136,9 +138,9 @@ class QualityModel:
         features, shared = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def dot_products(chunk: pa.RecordBatch) -> Sequence:
-            rows, found, worth = features.occurrences(chunk["text"])
-            sums = np.bincount(rows, shared.value[found], chunk.num_rows)
-            return chunk["doc_id"], _logistic(sums * worth + shared.value[features.bias])
+            rows, found, values = features.matrix(chunk["text"])
+            sums = np.bincount(rows, shared.value[found] * values, chunk.num_rows)
+            return chunk["doc_id"], _logistic(sums + shared.value[features.bias])
 
         return map_texts(texts_of(docs), dot_products, "doc_id bigint, score double")
 

@@ -57,6 +57,16 @@ def test_held_out_documents_are_classified_well(spark, samples, scale):
         assert np.mean([guess == label for truth, guess in outcomes if truth == label]) >= 0.9
 
 
+def test_a_label_that_hangs_on_a_few_words_is_learned(spark):
+    prose = Prose(4)
+    words = prose.words(300)
+    texts = [prose.choices(words, k=150) + ["spam"] * 3 * (n % 4 == 0) for n in range(400)]
+    docs = corpus(spark, enumerate(" ".join(prose.sample(text, len(text))) for text in texts))
+    marks = [(n, int(n % 4 > 0)) for n in range(400)]
+    found = jobs.classify_quality(docs, label_table(spark, marks)).where("held_out")
+    assert np.mean([row in marks for row in rows(found, "doc_id", "predicted")]) >= 0.95
+
+
 def test_held_out_null_and_conflicting_labels_teach_nothing(spark):
     prose = Prose(3)
     texts = [prose.text(30).upper() if n % 2 else prose.text(30) for n in range(40)]
