@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +42,14 @@ def emergency_message_archive(
     A dated copy is renewed only by a poll that changes the number of messages, so a reworded
     message reaches the latest copy alone. Returns both copies as read back from the files.
     """
-    responses = Source(spark, source_dir).responses(runs.from_midnight()).accepted(FEED)
-    polls = emergencies.polls(responses)
+    runs = runs.from_midnight()
+    polls = emergencies.polls(Source(spark, source_dir).responses(runs).accepted(FEED))
+    redone = runs.covers("run_at")
 
     def renew(kind: str, export: Export, copies: DataFrame, *keys: str) -> DataFrame:
         table = Table(f"raw/{export.name}", export.folders)
-        touched = warehouse.merge(
-            table, copies, lambda old, new: replace_snapshots(old, new, keys, RESPONSE_ORDER)
-        )
+        newest = partial(replace_snapshots, keys=keys, order=RESPONSE_ORDER, redone=redone)
+        touched = warehouse.merge(table, copies, newest)
         rows = (touched.read() if export.folders else warehouse.read(table)).drop(*RESPONSE_ORDER)
         export.replace(warehouse, rows, near=rows if export.folders else None)
         loaded = export.read(warehouse, rows.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +81,8 @@ def current_warnings_load(
 def replace_in_force(warehouse: Warehouse, source: Source, runs: RunRange = ALL_RUNS) -> None:
     """Keep each office's newest snapshot, and show it with the codes of the warning map."""
     polled = _snapshots(current_warnings.newest_polls(source.responses(runs).accepted(FEED)))
-    warehouse.merge(
-        IN_FORCE, polled, lambda stored, new: replace_snapshots(stored, new, OFFICE, ["run_at"])
-    )
+    newest = partial(replace_snapshots, keys=OFFICE, order=["run_at"], redone=runs.covers("run_at"))
+    warehouse.merge(IN_FORCE, polled, newest)
     shown = warehouse.read(IN_FORCE).drop("run_at", "wrn_cmd", "ed_tm")
     coded = current_warnings.with_code(shown, source.table("region_mappings"), WARNING_SHEET)
     warehouse.replace(IN_FORCE_MART, coded)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.operators.keyed import leading_rows
@@ -17,13 +17,21 @@ def newest_snapshots(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def replace_snapshots(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    redone: Column | None = None,
 ) -> DataFrame:
-    """Each source's newest snapshot of either side; the same snapshot again replaces itself."""
-    both = stored.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.withColumn("_incoming", F.lit(True))
+    """Each source's newest snapshot of either side; the same snapshot again replaces itself.
+
+    A stored snapshot whose choice has been ``redone`` also gives way to an older incoming one.
+    """
+    stands = F.lit(True) if redone is None else ~redone
+    both = stored.withColumns({"_stands": stands, "_incoming": F.lit(False)}).unionByName(
+        incoming.withColumns({"_stands": F.lit(True), "_incoming": F.lit(True)})
     )
-    return newest_snapshots(both, keys, [*order, "_incoming"]).drop("_incoming")
+    return newest_snapshots(both, keys, ["_stands", *order, "_incoming"]).select(*stored.columns)
 
 
 def newer_than(

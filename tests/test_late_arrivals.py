@@ -113,7 +113,14 @@ def test_a_late_poll_and_a_retry_alert_on_new_messages_only(lake):
 
 
 @pytest.mark.parametrize(
-    "name", ["warning_changes", "current_warnings_on_change", "emergency_alerts"]
+    "name",
+    [
+        "current_warnings_mart",
+        "current_warnings_on_change",
+        "emergency_alerts",
+        "emergency_message_archive",
+        "warning_changes",
+    ],
 )
 def test_random_late_polls_and_retries_give_the_result_of_a_fresh_run(lake, name):
     chance = random.Random(3)
