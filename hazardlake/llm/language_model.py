@@ -19,17 +19,26 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazardlake.llm.arrays import owners_of, piece_sums, ranges, row_hashes, run_bounds
 from hazardlake.llm.blocks import BLOCKS, from_blocks, shard_of, to_blocks
-from hazardlake.llm.frames import Batches, Output, map_groups, map_texts, shards_for, texts_of
+from hazardlake.llm.frames import (
+    Batches,
+    Output,
+    map_groups,
+    map_partitions,
+    map_texts,
+    shards_for,
+    text_chunks,
+    texts_of,
+)
 from hazardlake.llm.hash_arrays import HashArrays
 from hazardlake.llm.words import Words
 from hazardlake.session import shared_folder
@@ -42,11 +51,13 @@ TEXT_BYTES_PER_VOCABULARY_SHARD = 32 << 20
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _CHUNK_BYTES = 6 << 20
+# The words of this many smaller chunks are added up before they are shuffled.
+_CHUNKS_PER_WORD_COUNT = 32
 # Word number 0 is any unseen word.
 _START, _FIRST_WORD = 1, 2
 _END_HASH = np.uint64(0)
-# An n-gram's tally is its own count and, as a context, the sum of its followers' counts and how
-# many of them count 1, 2, and 3 or more.
+# An n-gram's tally is its own count and, as a context: the sum of its followers' counts, that sum
+# for the followers that count more than 1, and how many of them count 2, and 3 or more.
 _TALLY = 5
 # Each written shard sends one row along in this shard: its order and number, and how many of its
 # n-grams count 1 to 4.
@@ -81,11 +92,15 @@ def _count_vocabulary(texts: DataFrame, folder: str) -> tuple[HashArrays, int, i
     """Store each word's number and count; also return the numbers of tokens and of words."""
     table = HashArrays(folder, shards_for(texts, TEXT_BYTES_PER_VOCABULARY_SHARD), 2, kept_bits=64)
 
-    def count(chunk: pa.RecordBatch) -> Sequence:
-        hashes, counts = np.unique(_tokens(chunk["text"])[0], return_counts=True)
-        shards = shard_of(hashes, table.shards)
-        order = np.argsort(shards, kind="stable")
-        return to_blocks(shards[order], [hashes[order], counts[order]])
+    def count(batches: Batches) -> Output:
+        tokens = (_tokens(chunk["text"])[0] for chunk in text_chunks(batches))
+        counted = (np.unique(hashes, return_counts=True) for hashes in tokens)
+        while some := list(islice(counted, _CHUNKS_PER_WORD_COUNT)):
+            hashes, counts = map(np.concatenate, zip(*some))
+            hashes, _, (counts,) = _summed(hashes, [], [counts])
+            shards = shard_of(hashes, table.shards)
+            order = np.argsort(shards, kind="stable")
+            yield to_blocks(shards[order], [hashes[order], counts[order]])
 
     def store(shard: int, batches: Batches) -> Output:
         hashes, counts = from_blocks(batches)
@@ -95,7 +110,7 @@ def _count_vocabulary(texts: DataFrame, folder: str) -> tuple[HashArrays, int, i
         table.write(shard, keys, np.stack([_FIRST_WORD + ranks * table.shards + shard, counts]))
         yield [shard], [counts.sum()], [len(keys)]
 
-    blocks = map_texts(texts, count, BLOCKS, _CHUNK_BYTES)
+    blocks = map_partitions(texts, count, BLOCKS)
     stored = map_groups(blocks, "shard", store, "shard bigint, tokens bigint, words bigint")
     shards, tokens, words = (column.to_pylist() for column in stored.toArrow().columns)
     return _with_only(table, shards), sum(tokens), sum(words)
@@ -132,31 +147,42 @@ def _summary(*row: int) -> Sequence:
     return to_blocks(np.array([_SUMMARIES]), np.array(row, np.int64)[:, None])
 
 
-def _store_order(tables: Sequence[HashArrays], shard: int, batches: Batches) -> Output:
-    """Write a shard of the last of ``tables``, and send its part of the next lower order.
+def _for_lower_order(
+    words: Sequence[np.ndarray], counts: np.ndarray, highest: bool
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The shorter n-grams and their tallies: each n-gram's suffix, which gains 1, and its context.
 
-    An n-gram adds 1 to the continuation count of its suffix, and its count to its context's tally.
+    In the highest order, counts are occurrences. A context is then followed as often as it occurs
+    as a suffix, so the suffixes bring the totals, and the many n-grams that occur once need no
+    second row. Only a context of start marks is never a suffix.
     """
+    repeated, totalled = counts > 1, highest & (words[-2] != _START)
+    nothing, sent = np.zeros(len(counts), bool), np.flatnonzero(repeated | ~totalled)
+    suffix = [*words[1:], ~nothing, counts * highest, nothing, nothing, nothing]
+    followers = [counts * ~totalled, counts * repeated, counts == 2, counts >= 3]
+    context = [*words[:-1], nothing, *followers]
+    columns = [np.concatenate([first, second[sent]]) for first, second in zip(suffix, context)]
+    return columns[:-_TALLY], columns[-_TALLY:]
+
+
+def _store_order(tables: Sequence[HashArrays], order: int, shard: int, batches: Batches) -> Output:
+    """Write a shard of the table of one order, and send its part of the next lower order."""
     if shard == _SUMMARIES:
         yield from (batch.columns for batch in batches)
         return
-    order = len(tables)
     words, tally = np.split(from_blocks(batches), [order])
     keys, words, tally = _summed(row_hashes(*words), words, tally)
-    tables[-1].write(shard, keys, np.stack(tally))
+    tables[order - 1].write(shard, keys, np.stack(tally))
     # Start marks are only ever a context.
     seen = tally[0] > 0
     words, counts = [word[seen] for word in words], tally[0][seen]
     del keys, tally
     yield _summary(order, shard, *np.bincount(np.minimum(counts, 5), minlength=5)[1:5])
-    as_context = [counts, counts == 1, counts == 2, counts >= 3]
     if order == 1:
-        yield _summary(0, shard, *(amount.sum() for amount in as_context))
-        return
-    nothing = np.zeros(len(counts), bool)
-    shorter = [np.concatenate(pair) for pair in zip(words[1:], words[:-1])]
-    amounts = [(~nothing, nothing), *((nothing, amount) for amount in as_context)]
-    yield _send(shorter, [np.concatenate(pair) for pair in amounts], tables[-2].shards)
+        yield _summary(0, shard, counts.sum(), *np.bincount(np.minimum(counts, 3), minlength=4)[1:])
+    else:
+        shorter, amounts = _for_lower_order(words, counts, highest=order == len(tables))
+        yield _send(shorter, amounts, tables[order - 2].shards)
 
 
 def _discounts(frequencies: Sequence[int]) -> list[float]:
@@ -213,7 +239,8 @@ class KneserNeyModel:
             mixed = (kept + set_aside * probability) / np.maximum(total, 1)
             probability = np.where(total > 0, mixed, probability)
             if order < len(self.tables):
-                weighted = sum(d * amount for d, amount in zip(self.discounts[order], tally[2:]))
+                followers = (tally[1] - tally[2], *tally[3:])
+                weighted = sum(d * amount for d, amount in zip(self.discounts[order], followers))
                 total, set_aside = tally[1][places - 1], weighted[places - 1]
             del tally
         return probability
@@ -232,9 +259,10 @@ class KneserNeyModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row, the log10 probability ``score`` of its whole text and its ``perplexity``.
 
-        ``n_known`` of its ``n_tokens`` occurred in training. ``base_score`` is the log10 probability
-        under add-one unigrams, as a yardstick. A null or empty text is just the end mark. Repeated
-        rows and rows without id are scored like any other, and other columns are ignored.
+        ``n_known`` of its ``n_tokens`` occurred in training. ``base_score`` is the log10
+        probability under add-one unigrams, as a yardstick. A null or empty text is just the end
+        mark. Repeated rows and rows without id are scored like any other, and other columns are
+        ignored.
         """
         return map_texts(texts_of(docs), self._score_chunk, SCORES, _CHUNK_BYTES)
 
@@ -273,7 +301,7 @@ def fit(
 
     blocks = map_texts(texts, count, BLOCKS, _CHUNK_BYTES)
     for size in range(order, 0, -1):
-        blocks = map_groups(blocks, "shard", partial(_store_order, tables[:size]), BLOCKS)
+        blocks = map_groups(blocks, "shard", partial(_store_order, tables, size), BLOCKS)
     summaries = from_blocks(blocks.toArrow().to_batches()) if tokens else np.zeros((6, 0), int)
     root, *orders = (summaries[1:, summaries[0] == size] for size in range(order + 1))
     model = KneserNeyModel(
