@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hazardlake.llm.arrays import offsets_of, piece_sums, ranges
-from hazardlake.llm.words import Words
+from hazardlake.llm.words import PUNCTUATION, Words
 
 # How many words a worker remembers the ids of: about 60 MB. Other words are encoded again.
 REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 2_000
 
+_LETTERS = string.ascii_letters.encode()
+# A bar may close a special token such as <|endoftext|>, which has to stay whole.
+_TRAILING_PUNCTUATION = PUNCTUATION.replace(b"|", b"")
 
-class _LoadedTokenizer:
-    """A worker's tokenizer, with the ids of the first words that it met."""
+
+class _WordIds(dict[str, bytes]):
+    """A worker's tokenizer, as a mapping from words to ids that remembers the first it meets."""
 
     def __init__(self, path: str) -> None:
         # Spark already runs one task on each core.
@@ -27,39 +33,29 @@ class _LoadedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered: dict[str, bytes] = {}
-
-    def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
-        return np.concatenate(ids), offsets_of([len(each) for each in ids])
+        self._merge_letters = self.tokenizer.model.tokenize
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = list(map(self.remembered.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            numbers = missing[first : first + _WORDS_PER_CALL]
-            fresh = [words[number] for number in numbers]
-            found = self.tokenizer.encode(fresh, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(found.ids, np.uint32).tobytes()
-            cuts = (4 * np.searchsorted(found.word_ids, np.arange(len(fresh) + 1))).tolist()
-            for number, start, end in zip(numbers, cuts, cuts[1:]):
-                encoded[number] = data[start:end]
-            if len(self.remembered) < REMEMBERED_WORDS:
-                self.remembered.update((words[number], encoded[number]) for number in numbers)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        return np.frombuffer(b"".join(encoded), np.uint32), offsets_of(sizes // 4)
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            ids = [token.id for token in self._merge_letters(word)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = packed
+        return packed
 
 
-_load = lru_cache(maxsize=1)(_LoadedTokenizer)
+_load = lru_cache(maxsize=1)(_WordIds)
 
 
 @dataclass(frozen=True)
 class Encoder:
     """Encodes texts with the vocabulary file at ``path``, which every worker must be able to read.
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. Each distinct
-    word is then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that lower-cases, drops white space, and merges neither across
+    that nor from letters into the punctuation after them. Each distinct word is then encoded once,
+    which gives the same ids many times faster.
     """
 
     path: str
@@ -67,11 +63,20 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without added special tokens, and each text's offset."""
-        if not self.by_word:
-            return _load(self.path).encode_texts(texts.to_pylist())
-        words = Words.of(texts)
+        return self._encode_words(texts) if self.by_word else self._encode_texts(texts)
+
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokenizer = _load(self.path).tokenizer
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return np.concatenate(ids), offsets_of([len(each) for each in ids])
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts).cut_between(_LETTERS, _TRAILING_PUNCTUATION)
         distinct, numbers = words.distinct()
-        ids, offsets = _load(self.path).encode_words(distinct.to_numpy(False).tolist())
-        lengths = np.diff(offsets)[numbers]
-        totals = piece_sums(lengths, words.offsets)
-        return ids[ranges(offsets[numbers], lengths)], offsets_of(totals)
+        folded = pc.if_else(pc.utf8_is_alpha(distinct), pc.ascii_lower(distinct), distinct)
+        encoded = list(map(_load(self.path).__getitem__, folded.to_numpy(zero_copy_only=False)))
+        ids = np.frombuffer(b"".join(encoded), np.uint32)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
+        starts, lengths = offsets_of(sizes)[numbers], sizes[numbers]
+        return ids[ranges(starts, lengths)], offsets_of(piece_sums(lengths, words.offsets))

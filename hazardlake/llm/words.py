@@ -51,6 +51,15 @@ class Words:
         starts = bounds[runs]
         return cls(data, origins, starts, bounds[runs + 1], np.searchsorted(starts, origins))
 
+    def cut_between(self, before: bytes, after: bytes) -> Words:
+        """Also end a word wherever one of the bytes ``before`` is followed by one of ``after``."""
+        sides = bytes((byte in before) + 2 * (byte in after) for byte in range(256))
+        side = np.frombuffer(self.data.translate(sides), np.uint8)
+        cuts = np.flatnonzero((side[:-1] == 1) & (side[1:] == 2)) + 1
+        edges = (np.append(edge, cuts) for edge in (self.starts, self.ends))
+        starts, ends = (np.sort(edge, kind="stable") for edge in edges)
+        return Words(self.data, self.origins, starts, ends, np.searchsorted(starts, self.origins))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return span_hashes(np.frombuffer(self.data, np.uint8), self.starts, self.ends)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from hazardlake.llm.encoding import Encoder
 # Names that the operators use for columns of their own.
 CLASHING = """
     bands block bucket chain class class_id count digest draw end hash held_out ids label length
-    original position queue rank row score shard size spans start unwanted_id vector _part""".split()
+    named_id original position queue rank row score shard size spans start vector _part""".split()
 
 ODD_TEXTS = [
     None,
@@ -37,9 +38,13 @@ def word_encoder() -> Encoder:
     return Encoder(vocabulary_path(), by_word=True)
 
 
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(name))
+
+
 def plain_ids(texts: Iterable[str | None], name: str = "word_bpe_49k.json") -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    return [_tokenizer(name).encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 class Prose(random.Random):
