@@ -1,21 +1,27 @@
 """Shuffling very many rows of integers as compressed blocks.
 
 A corpus has about as many n-grams as words. As Spark rows they would take several times the space
-of the text, so a task sends all that it has for one shard as a single binary value.
+of the text, so a task sends all that it has for one shard as a single binary value. With very many
+shards those values would be tiny, so rows then travel through relays: each shuffle narrows their
+destination by a bounded factor, and blocks stay as large at any size of the corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import zstandard
+from pyspark.sql import DataFrame
 
-from hazardlake.llm.arrays import offsets_of, run_bounds
-from hazardlake.llm.frames import Batches
+from hazardlake.llm.arrays import offsets_of, row_hashes, run_bounds
+from hazardlake.llm.frames import Batches, Output, map_groups
 
 BLOCKS = "shard bigint, block binary"
+# The most blocks into which one batch of rows is cut.
+MAX_FAN_OUT = 2048
 
 
 def to_blocks(shards: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, list[bytes]]:
@@ -70,3 +76,42 @@ def from_blocks(batches: Batches) -> np.ndarray:
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash, in the narrowest type, which numpy sorts fastest."""
     return (hashes.view(np.uint64) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+
+
+def _addressed(shard: np.ndarray, columns: Sequence[np.ndarray], span: int) -> Sequence:
+    """Rows for a ``span`` of shards go to a random one of them: each relays about what it keeps."""
+    address = shard
+    if span > 1:
+        shard = shard.astype(np.int64)
+        address = shard // span * span + int(row_hashes(shard, *columns).sum()) % span
+        columns = [*columns, shard]
+    order = np.argsort(address, kind="stable")
+    return to_blocks(address[order], [column[order] for column in columns])
+
+
+def _relay(span: int, _: int, batches: Batches) -> Output:
+    *columns, shard = from_blocks(batches)
+    yield _addressed(shard, columns, span)
+
+
+class Route:
+    """The way of rows to so many ``shards``. As many negative shards may carry other columns."""
+
+    def __init__(self, shards: int) -> None:
+        self.shards = shards
+        # For each shuffle on the way, how many shards a block is still meant for.
+        self._spans = [1]
+        while shards > self._spans[0] * MAX_FAN_OUT:
+            self._spans.insert(0, self._spans[0] * MAX_FAN_OUT)
+
+    def send(self, shard: np.ndarray, columns: Sequence[np.ndarray]) -> Sequence:
+        """The ``BLOCKS`` that start each row of 64-bit columns on its way to its ``shard``."""
+        return _addressed(shard, columns, self._spans[0])
+
+    def receive(
+        self, blocks: DataFrame, function: Callable[[int, np.ndarray], Output], schema: str
+    ) -> DataFrame:
+        """Apply ``function`` to each shard's number and to all columns that were sent to it."""
+        for span in self._spans[1:]:
+            blocks = map_groups(blocks, "shard", partial(_relay, span), BLOCKS)
+        return map_groups(blocks, "shard", lambda n, sent: function(n, from_blocks(sent)), schema)

@@ -28,11 +28,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hazardlake.llm.arrays import owners_of, piece_sums, ranges, row_hashes, run_bounds
-from hazardlake.llm.blocks import BLOCKS, from_blocks, shard_of, to_blocks
+from hazardlake.llm.blocks import BLOCKS, Route, from_blocks, shard_of
 from hazardlake.llm.frames import (
     Batches,
     Output,
-    map_groups,
     map_partitions,
     map_texts,
     shards_for,
@@ -91,6 +90,7 @@ def _padded(numbers: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.nd
 def _count_vocabulary(texts: DataFrame, folder: str) -> tuple[HashArrays, int, int]:
     """Store each word's number and count; also return the numbers of tokens and of words."""
     table = HashArrays(folder, shards_for(texts, TEXT_BYTES_PER_VOCABULARY_SHARD), 2, kept_bits=64)
+    route = Route(table.shards)
 
     def count(batches: Batches) -> Output:
         tokens = (_tokens(chunk["text"])[0] for chunk in text_chunks(batches))
@@ -98,12 +98,10 @@ def _count_vocabulary(texts: DataFrame, folder: str) -> tuple[HashArrays, int, i
         while some := list(islice(counted, _CHUNKS_PER_WORD_COUNT)):
             hashes, counts = map(np.concatenate, zip(*some))
             hashes, _, (counts,) = _summed(hashes, [], [counts])
-            shards = shard_of(hashes, table.shards)
-            order = np.argsort(shards, kind="stable")
-            yield to_blocks(shards[order], [hashes[order], counts[order]])
+            yield route.send(shard_of(hashes, route.shards), [hashes, counts])
 
-    def store(shard: int, batches: Batches) -> Output:
-        hashes, counts = from_blocks(batches)
+    def store(shard: int, received: np.ndarray) -> Output:
+        hashes, counts = received
         keys, _, (counts,) = _summed(hashes.view(np.uint64), [], [counts])
         # Frequent words get small numbers, which take few bytes in the shuffles of the n-grams.
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
@@ -111,7 +109,7 @@ def _count_vocabulary(texts: DataFrame, folder: str) -> tuple[HashArrays, int, i
         yield [shard], [counts.sum()], [len(keys)]
 
     blocks = map_partitions(texts, count, BLOCKS)
-    stored = map_groups(blocks, "shard", store, "shard bigint, tokens bigint, words bigint")
+    stored = route.receive(blocks, store, "shard bigint, tokens bigint, words bigint")
     shards, tokens, words = (column.to_pylist() for column in stored.toArrow().columns)
     return _with_only(table, shards), sum(tokens), sum(words)
 
@@ -131,20 +129,17 @@ def _summed(
     return keys[firsts], [word[firsts] for word in words], sums
 
 
-def _send(words: Sequence[np.ndarray], tally: Sequence[np.ndarray], shards: int) -> Sequence:
+def _send(words: Sequence[np.ndarray], tally: Sequence[np.ndarray], route: Route) -> Sequence:
     """Add up the tallies of equal n-grams and address them to their shards."""
     hashes = row_hashes(*words)
     # Sorting by the first word, and only then by hash, lets that column compress to very little.
     _, words, tally = _summed(words[0].view(np.uint64) << 28 | hashes >> 36, words, tally)
-    shard = shard_of(row_hashes(*words), shards)
-    order = np.argsort(shard, kind="stable")
-    for column in (*words, *tally):
-        column[:] = column[order]
-    return to_blocks(shard[order], [*words, *tally])
+    return route.send(shard_of(row_hashes(*words), route.shards), [*words, *tally])
 
 
-def _summary(*row: int) -> Sequence:
-    return to_blocks(np.array([_SUMMARIES]), np.array(row, np.int64)[:, None])
+def _send_summaries(columns: Sequence, route: Route) -> Sequence:
+    columns = np.array(columns, np.int64).reshape(len(columns), -1)
+    return route.send(np.full(columns.shape[1], _SUMMARIES), columns)
 
 
 def _for_lower_order(
@@ -165,24 +160,27 @@ def _for_lower_order(
     return columns[:-_TALLY], columns[-_TALLY:]
 
 
-def _store_order(tables: Sequence[HashArrays], order: int, shard: int, batches: Batches) -> Output:
+def _store_order(
+    tables: Sequence[HashArrays], order: int, onward: Route, shard: int, received: np.ndarray
+) -> Output:
     """Write a shard of the table of one order, and send its part of the next lower order."""
     if shard == _SUMMARIES:
-        yield from (batch.columns for batch in batches)
+        yield _send_summaries(received, onward)
         return
-    words, tally = np.split(from_blocks(batches), [order])
+    words, tally = np.split(received, [order])
     keys, words, tally = _summed(row_hashes(*words), words, tally)
     tables[order - 1].write(shard, keys, np.stack(tally))
     # Start marks are only ever a context.
     seen = tally[0] > 0
     words, counts = [word[seen] for word in words], tally[0][seen]
-    del keys, tally
-    yield _summary(order, shard, *np.bincount(np.minimum(counts, 5), minlength=5)[1:5])
+    del received, keys, tally
+    frequencies = np.bincount(np.minimum(counts, 5), minlength=5)
+    yield _send_summaries([order, shard, *frequencies[1:5]], onward)
     if order == 1:
-        yield _summary(0, shard, counts.sum(), *np.bincount(np.minimum(counts, 3), minlength=4)[1:])
+        followers = [*frequencies[1:3], frequencies[3:].sum()]
+        yield _send_summaries([0, shard, counts.sum(), *followers], onward)
     else:
-        shorter, amounts = _for_lower_order(words, counts, highest=order == len(tables))
-        yield _send(shorter, amounts, tables[order - 2].shards)
+        yield _send(*_for_lower_order(words, counts, highest=order == len(tables)), onward)
 
 
 def _discounts(frequencies: Sequence[int]) -> list[float]:
@@ -292,16 +290,19 @@ def fit(
         return HashArrays(f"{arrays}/order-{size}", shards, 1 if size == order else _TALLY)
 
     tables = [table(size) for size in range(1, order + 1)]
+    # The route to each order. Only the summaries reach order 0.
+    routes = [Route(1), *(Route(each.shards) for each in tables)]
 
     def count(chunk: pa.RecordBatch) -> Sequence:
         hashes, offsets = _tokens(chunk["text"])
         line, places = _padded(_numbered(vocabulary, hashes)[0], offsets, order)
         grams = [line[places - back] for back in reversed(range(order))]
-        return _send(grams, [np.ones(len(places), bool)], tables[-1].shards)
+        return _send(grams, [np.ones(len(places), bool)], routes[order])
 
     blocks = map_texts(texts, count, BLOCKS, _CHUNK_BYTES)
     for size in range(order, 0, -1):
-        blocks = map_groups(blocks, "shard", partial(_store_order, tables, size), BLOCKS)
+        store = partial(_store_order, tables, size, routes[size - 1])
+        blocks = routes[size].receive(blocks, store, BLOCKS)
     summaries = from_blocks(blocks.toArrow().to_batches()) if tokens else np.zeros((6, 0), int)
     root, *orders = (summaries[1:, summaries[0] == size] for size in range(order + 1))
     model = KneserNeyModel(

@@ -2,8 +2,8 @@
 
 Only minimizers are seeds: of any ``window`` consecutive k-mers, that of least hash. Two texts that
 share ``size + window - 1`` words therefore share a seed. A seed that ``n`` documents hold gives
-``n - 1`` anchors, not all pairs. Its occurrences never meet in one task: each is first linked to the
-earliest one in its own chunk of text, and only those are shuffled by seed.
+``n - 1`` anchors, not all pairs. Its occurrences never meet in one task: each is first linked to
+the earliest one in its own chunk of text, and only those are shuffled by seed.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.llm.arrays import mix, owners_of, ranges, run_bounds
-from hazardlake.llm.blocks import BLOCKS, from_blocks, shard_of, to_blocks
-from hazardlake.llm.frames import Batches, Output, map_groups, map_partitions, text_chunks
+from hazardlake.llm.blocks import BLOCKS, Route, shard_of
+from hazardlake.llm.frames import Batches, Output, map_partitions, text_chunks
 from hazardlake.llm.words import folded_words, ngrams
 
 _LINKS = "doc_id bigint, position bigint, size bigint, first_id bigint, first_position bigint"
@@ -82,26 +82,22 @@ def anchors(texts: DataFrame, shapes: Sequence[SeedShape], shards: int) -> DataF
 
     ``source_id`` and ``source_position`` are its first occurrence. Positions count words.
     """
-
-    def addressed(shard: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        order = np.argsort(shard, kind="stable")
-        return to_blocks(shard[order], columns.take(order, axis=1))
+    route = Route(shards)
 
     def within_chunks(batches: Batches) -> Output:
-        for chunk in text_chunks(batches, chunk_bytes=4 << 20):
+        for chunk in text_chunks(batches):
             seeds = _seeds(chunk, shapes)
             firsts, links = _link_to_first(seeds)
-            yield addressed(shard_of(seeds[_HASH, firsts], shards), seeds.take(firsts, axis=1))
+            yield route.send(shard_of(seeds[_HASH, firsts], shards), seeds.take(firsts, axis=1))
             # Finished links ride along under negative numbers, which spares a second pass.
-            numbers, blocks = addressed(shard_of(mix(links[0]), shards), links)
-            yield ~numbers, blocks
+            yield route.send(~shard_of(mix(links[0]), shards).astype(np.int64), links)
 
-    def across_chunks(shard: int, batches: Batches) -> Output:
-        links = from_blocks(batches) if shard < 0 else _link_to_first(from_blocks(batches))[1]
+    def across_chunks(shard: int, received: np.ndarray) -> Output:
+        links = received if shard < 0 else _link_to_first(received)[1]
         yield *links, *(links[3:] if shard < 0 else links[:2])
 
     blocks = map_partitions(texts, within_chunks, BLOCKS)
-    links = map_groups(blocks, "shard", across_chunks, f"{_LINKS}, via_id bigint, via bigint")
+    links = route.receive(blocks, across_chunks, f"{_LINKS}, via_id bigint, via bigint")
     # A chunk's links meet the one that leads on from their common target, if there is one.
     same_target = Window.partitionBy("via_id", "via", "size").orderBy("first_id", "first_position")
     return links.select(

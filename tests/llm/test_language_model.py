@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hazardlake.llm import jobs, language_model
+from hazardlake.llm import blocks, jobs, language_model
 from tests.llm.support import ODD_TEXTS, Prose, corpus
 from tests.support import assert_same_rows, rows
 
@@ -66,7 +66,8 @@ def skewed_texts(seed, count):
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_scores_equal_those_of_the_textbook_model(spark, order):
     training = [*skewed_texts(1, 120), *ODD_TEXTS, "Twice THE row", "Twice THE row"]
-    scored = [*enumerate([*skewed_texts(2, 20), *training[-15:], "new words"]), (None, "x"), (0, "")]
+    texts = [*skewed_texts(2, 20), *training[-15:], "new words"]
+    scored = [*enumerate(texts), (None, "x"), (0, "")]
     model = language_model.fit(corpus(spark, enumerate(training)), order, tokens_per_shard=200)
     plain = PlainModel(training, order)
     found = rows(model.score(corpus(spark, scored)).drop("perplexity"))
@@ -74,6 +75,15 @@ def test_scores_equal_those_of_the_textbook_model(spark, order):
     assert order == 1 or any(d != list(language_model.FALLBACK_DISCOUNTS) for d in model.discounts)
 
 
+def test_counts_that_travel_through_relays_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 3)
+    records = list(enumerate(skewed_texts(4, 100)))
+    model = language_model.fit(corpus(spark, records), tokens_per_shard=100)
+    plain = PlainModel([text for _, text in records], 3)
+    found = rows(model.score(corpus(spark, records)).drop("perplexity"))
+    assert_same_rows(found, [plain.row(*record) for record in records])
+
+
 def test_a_reloaded_model_is_a_distribution_after_any_context(spark, tmp_path):
     texts = skewed_texts(3, 60)
     fitted = language_model.fit(corpus(spark, enumerate(texts)), folder=str(tmp_path))
@@ -88,8 +98,11 @@ def test_a_reloaded_model_is_a_distribution_after_any_context(spark, tmp_path):
 
 
 def test_a_very_long_text_counts_whole_and_word_order_matters(spark):
-    model = language_model.fit(corpus(spark, [(1, "one two three four " * 400_000)]))
-    found = model.score(corpus(spark, enumerate(["one two three four", "four three two one"])))
+    long = "one two three four " * 400_000
+    scored = list(enumerate(["one two three four " * 5, "four three two one " * 5]))
+    model, plain = language_model.fit(corpus(spark, [(1, long)])), PlainModel([long], 3)
+    found = model.score(corpus(spark, scored)).drop("perplexity")
+    assert_same_rows(rows(found), [plain.row(*record) for record in scored])
     (base, ordered), (same_base, shuffled) = (row[3:5] for row in rows(found))
     assert model.train_tokens == 1_600_001
     assert np.isclose(base, same_base) and ordered > shuffled + 1

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyarrow import fs
 
 from hazardlake.llm import hash_arrays
-from hazardlake.llm.blocks import from_block, shard_of, to_blocks
+from hazardlake.llm.blocks import MAX_FAN_OUT, Route, from_block, shard_of, to_blocks
 from hazardlake.llm.words import Words, folded_words, ngrams
 from tests.llm.support import ODD_TEXTS, Prose, plain_ids, word_encoder
 
@@ -44,6 +44,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(texts)
 
 
+@quick
+@given(st.lists(st.sampled_from([*"aJs'.|<=1 …éΣ\u030c\u0338", "<|endoftext|>", "<|ENDOFTEXT|>"])))
+def test_capitals_marks_and_punctuation_encode_alike_word_by_word(parts):
+    text = "".join(parts)
+    assert [word_encoder().encode(pa.array([text]))[0].tolist()] == plain_ids([text])
+
+
 @quick
 @given(st.lists(st.tuples(st.integers(0, 3), *[st.integers(-(2**63), 2**63 - 1)] * 2), min_size=1))
 def test_blocks_give_back_their_rows(records):
@@ -53,6 +60,12 @@ def test_blocks_give_back_their_rows(records):
     assert found == sorted(records)
 
 
+def test_a_batch_is_cut_into_a_bounded_number_of_blocks_however_many_shards_there_are():
+    hashes = np.random.default_rng(4).integers(2**64, size=100_000, dtype=np.uint64)
+    addresses, _ = Route(10**6).send(shard_of(hashes, 10**6), [hashes])
+    assert 100 < len(addresses) <= MAX_FAN_OUT
+
+
 @pytest.mark.parametrize("kept_bits", [32, 64])
 @pytest.mark.parametrize("mounted", [True, False])
 def test_hash_arrays_find_their_keys_and_no_others(tmp_path, monkeypatch, kept_bits, mounted):
