@@ -42,6 +42,8 @@ def replace_catalogs(warehouse: Warehouse, latest: DataFrame) -> None:
 
 def catalog_answers(warehouse: Warehouse, lists: DataFrame, answered: DataFrame) -> None:
     """Refresh the catalogues from those of the ``lists`` that have ``answered`` a request."""
+    if warehouse.exists(CATALOG) and answered.isEmpty():
+        return
     answers = answered.select(F.col("catalog_response_id").alias("response_id"))
     used = lists.join(answers.distinct(), "response_id", "left_semi")
     replace_catalogs(warehouse, latest_responses(used, OFFICE_YEAR))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import zip_longest
 
@@ -13,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from hazardlake.sources.csv_files import read_csv, write_options
 from hazardlake.storage.files import Files
-from hazardlake.storage.layout import Folder, in_folders, paths_named_by
-from hazardlake.storage.warehouse import Warehouse
+from hazardlake.storage.layout import Folder, folder_values, in_folders
+from hazardlake.storage.warehouse import DRAFTS, Warehouse
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,7 @@ class Export:
     and then take the names of the earlier ones, each in one step; an earlier file that is left over
     keeps only its header. So no path ever vanishes, and other files in the folder are not touched.
     An export does not wait for its job's release: after a stop, the restarted job writes it again.
+    Its ``folders`` must have plain values, as those of ``by_time`` and ``by_text`` are.
     """
 
     name: str
@@ -50,28 +52,35 @@ class Export:
 
     def replace(self, warehouse: Warehouse, rows: DataFrame, near: DataFrame | None = None) -> None:
         """Replace the whole export or, with ``near``, the folders of its rows and of ``rows``."""
-        files, draft = warehouse.files, f"_drafts/{uuid.uuid4().hex}"
+        files, draft = warehouse.files, f"{DRAFTS}/{uuid.uuid4().hex}"
         writer = in_folders(rows, self.folders).write.partitionBy(*self._levels)
         writer.options(**write_options(self.separator)).csv(f"{files.root}/{draft}")
         if not files.exists(self._folder):
             files.replace(draft, self._folder)
             return
-        new, old = self._parts(files, draft), self._parts(files, self._folder)
-        replaced = list(old)
+        anywhere = self._leaf(["*"] * len(self.folders))
+        new = self._parts(files, draft, [anywhere])
+        replaced = {anywhere}
         if near is not None:
-            replaced = paths_named_by(near.select(*map(Folder.value, self.folders)), replaced)
+            named = folder_values(near.select(*map(Folder.value, self.folders)))
+            replaced = {*new, *map(self._leaf, named)}
+        old = self._parts(files, self._folder, replaced)
         header = self.separator.join(f'"{c}"' for c in rows.columns if c not in self._levels)
-        for leaf in {*new, *replaced}:
+        for leaf in {*new, *old}:
             for part, earlier in zip_longest(new[leaf], old[leaf]):
                 if part is None:
                     files.write(f"{draft}/{earlier}", f"{header}\n")
                 files.replace(f"{draft}/{part or earlier}", f"{self._folder}/{earlier or part}")
 
-    def _parts(self, files: Files, folder: str) -> dict[str, list[str]]:
-        """The CSV files that Spark wrote below ``folder``, for each innermost folder."""
-        pattern = "/".join([folder, *(f"{name}=*" for name in self._levels), "part-*.csv"])
+    def _leaf(self, values: Iterable[str]) -> str:
+        return "/".join(f"{name}={value}" for name, value in zip(self._levels, values))
+
+    @staticmethod
+    def _parts(files: Files, folder: str, leaves: Iterable[str]) -> dict[str, list[str]]:
+        """The CSV files that Spark wrote to some innermost folders below ``folder``, for each."""
         parts = defaultdict(list)
-        for name in files.matching(pattern):
-            part = name.removeprefix(f"{folder}/")
-            parts[posixpath.dirname(part)].append(part)
+        for leaf in leaves:
+            for name in files.matching(posixpath.join(folder, leaf, "part-*.csv")):
+                part = name.removeprefix(f"{folder}/")
+                parts[posixpath.dirname(part)].append(part)
         return parts

@@ -91,14 +91,18 @@ def in_folders(rows: DataFrame, folders: Sequence[Folder]) -> DataFrame:
     return rows.withColumns(values).hint("rebalance", *values)
 
 
+def folder_values(folders: DataFrame) -> set[tuple[str, ...]]:
+    """The different rows of ``folders`` as paths spell them. One row per folder is collected."""
+    found = folders.select(*(F.col(name).cast("string") for name in folders.columns)).distinct()
+    return {tuple(value or _NO_VALUE for value in row) for row in found.collect()}
+
+
 def paths_named_by(folders: DataFrame, paths: Sequence[str]) -> list[str]:
     """The ``paths`` whose folder values occur in ``folders``, which has a column for each level."""
-    names = folders.columns
+    wanted = folder_values(folders)
 
     def values_of(path: str) -> tuple[str, ...]:
         levels = dict(level.partition("=")[::2] for level in path.split("/"))
-        return tuple(unquote(levels[name]) for name in names)
+        return tuple(unquote(levels[name]) for name in folders.columns)
 
-    found = folders.select(*(F.col(name).cast("string") for name in names)).distinct().collect()
-    wanted = {tuple(value or _NO_VALUE for value in row) for row in found}
     return [path for path in paths if values_of(path) in wanted]

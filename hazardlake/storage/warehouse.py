@@ -26,6 +26,8 @@ DATABASE_SETTING = "spark.hazardlake.database"
 SERVED_LAYERS = ("mart/", "live/")
 # A partition that appends have cut into this many folders is rewritten as one.
 MAX_PIECES = 32
+# Where the files of an export are completed.
+DRAFTS = "_drafts"
 
 # Every write goes to a new folder of this name below its table.
 _WRITE = "write_id"
@@ -143,7 +145,7 @@ class Warehouse:
         """
         tables = self.release.tables.items()
         used = {f"{name}/{path.split('/')[0]}" for name, table in tables for path in table.paths}
-        written = self.files.matching(f"*/*/{_WRITE}=*")
+        written = self.files.matching(f"*/*/{_WRITE}=*") + self.files.matching(f"{DRAFTS}/*")
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
     def report(self, subject: str, **figures: int) -> None:
