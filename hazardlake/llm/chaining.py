@@ -87,23 +87,18 @@ def _bridged(before: Match, after: Match) -> Match | None:
     return Match(before.start, after.end, before.source_start, after.source_end, edits)
 
 
-def align_chain(
-    text: memoryview, source: memoryview, seeds: Iterable[tuple[int, int]]
-) -> list[Match]:
-    """The passages along a chain, given by where each of its matches starts in both texts.
-
-    A seed that no earlier stretch has passed is extended in both directions.
-    """
+def align_chain(text: memoryview, source: memoryview, chain: Iterable[Match]) -> list[Match]:
+    """The passages along a chain. A match that no earlier stretch holds is extended both ways."""
     found: list[Match] = []
-    for here, there in seeds:
+    for start, end, source_start, source_end, _ in chain:
         last = found[-1] if found else None
-        if last and here < last.end:
+        if last and end <= last.end:
             continue
-        back, source_back, edits_before = extend(text[:here][::-1], source[:there][::-1])
-        on, source_on, edits_after = extend(text[here:], source[there:])
-        edits = edits_before + edits_after
-        stretch = Match(here - back, here + on, there - source_back, there + source_on, edits)
-        in_order = last and there >= last.source_end and stretch.start > last.start
+        back, source_back, edits_before = extend(text[:start][::-1], source[:source_start][::-1])
+        on, source_on, edits_after = extend(text[end:], source[source_end:])
+        in_source = source_start - source_back, source_end + source_on
+        stretch = Match(start - back, end + on, *in_source, edits_before + edits_after)
+        in_order = last and source_start >= last.source_end and stretch.start > last.start
         overlaps = last and stretch.start < last.end and stretch.source_start < last.source_end
         if in_order and not overlaps and (whole := _bridged(last, stretch)):
             found[-1] = whole

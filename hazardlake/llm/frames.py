@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from hazardlake.llm.arrays import run_bounds
 from hazardlake.operators.skew import broadcast_if_small
-from hazardlake.session import checkpointed
+from hazardlake.session import compacted
 
 # The arrays that are derived from a chunk of text take some twenty times its size.
 CHUNK_BYTES = 2 << 20
@@ -58,11 +58,20 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return kept.select("kept.*")
 
 
+def _by_ids(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """While the ids are few, no text is shuffled."""
+    ids = broadcast_if_small(compacted(named.select(F.col("doc_id").alias("named_id")).distinct()))
+    return docs.join(ids, docs["doc_id"] == ids["named_id"], how)
+
+
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``wanted``."""
+    return _by_ids(docs, wanted, "semi")
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not in ``unwanted``; while those are few, no text is shuffled."""
-    ids = unwanted.select(F.col("doc_id").alias("unwanted_id")).distinct()
-    ids = broadcast_if_small(checkpointed(ids))
-    return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "anti")
+    """The rows whose ``doc_id`` is not in ``unwanted``."""
+    return _by_ids(docs, unwanted, "anti")
 
 
 def _offer_package_to_workers(spark: SparkSession) -> None:
@@ -88,6 +97,8 @@ def map_partitions(
         for columns in function(batch for batch in batches if batch.num_rows):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(columns), schema=typed)
+        # The worker lives on, and its next task may need this memory for numpy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

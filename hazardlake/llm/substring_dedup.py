@@ -3,24 +3,24 @@
 1. Shared word k-mers anchor a document to the first document that holds them (``seeds``).
 2. The anchors between two documents are chained, with gap costs, through a Fenwick tree.
 3. Only the words around promising chains are fetched and aligned.
+4. Where a long seed led to a mere fragment, a later holder of it may share more. The documents
+   concerned are searched again with every k-mer of a least passage as a seed, so no passage that
+   two documents have word for word stays whole in both.
 
 Words lie between white space and compare without case. "Earlier" means of smaller ``doc_id``, so
-the first occurrence of a passage stays. Texts are read where they lie; only if the corpus has too
-many repeats to broadcast their positions are they shuffled to meet them.
+the first occurrence of a passage stays.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.llm.arrays import owners_of, piece_sums, run_bounds
+from hazardlake.llm.arrays import owners_of, run_bounds
 from hazardlake.llm.chaining import Match, align_chain, chains
 from hazardlake.llm.frames import (
     Batches,
@@ -31,31 +31,29 @@ from hazardlake.llm.frames import (
     one_row_per_id,
     shards_for,
     texts_of,
+    with_ids,
 )
 from hazardlake.llm.seeds import SeedShape, anchors
 from hazardlake.llm.words import Words, folded_words
-from hazardlake.operators.skew import fits_broadcast
-from hazardlake.session import checkpointed
+from hazardlake.operators.skew import PART, fits_broadcast, split_hot_keys
+from hazardlake.session import checkpointed, compacted
 
 # Short seeds survive between edits. Long ones, derived from the least passage, find a passage
 # whose short seeds all occur in unrelated earlier documents.
 SHORT_SEEDS = SeedShape(size=6, window=8)
-TEXT_BYTES_PER_SHARD = 12 << 20
-# A document that many others repeat serves their chains in batches of about this many.
-CHAINS_PER_BATCH = 10_000
+# A task holds one shard of seeds at a time. It stands for this much text if every word starts one.
+TEXT_BYTES_PER_SHARD = 4 << 20
+# A document that many others repeat is sent to one task for about this many of their chains.
+CHAINS_PER_PART = 10_000
 
 _CHAINS = """doc_id bigint, source_id bigint, start bigint, end bigint, source_start bigint,
-    source_end bigint, seeds array<bigint>, source_seeds array<bigint>"""
+    source_end bigint, matches binary"""
 PASSAGES = """doc_id bigint, source_id bigint, start bigint, end bigint, source_start bigint,
     source_end bigint, edits bigint"""
 
 
-def _exact_matches(anchored: pa.Table, min_words: int) -> tuple[np.ndarray, ...]:
-    """Merge sorted anchors that touch on one diagonal.
-
-    Returns the document, source, start, end and shift of each match, and whether it is so near a
-    long seed of any source that both could lie in one least passage.
-    """
+def _exact_matches(anchored: pa.Table) -> tuple[np.ndarray, ...]:
+    """Merge sorted anchors that touch on one diagonal: document, source, start, end and shift."""
     doc, source, shift, start, size = (
         anchored[name].to_numpy() for name in ("doc_id", "source_id", "shift", "position", "size")
     )
@@ -63,39 +61,33 @@ def _exact_matches(anchored: pa.Table, min_words: int) -> tuple[np.ndarray, ...]
     reach = np.maximum.accumulate(diagonal + start + size)
     firsts = np.flatnonzero(diagonal + start > np.append(-1, reach[:-1]))
     end = (reach - diagonal)[np.append(firsts[1:], len(reach)) - 1]
-    document = owners_of(run_bounds(doc)) << 32
-    long = size > SHORT_SEEDS.size
-    long_starts, long_ends = (np.sort((document + edge)[long]) for edge in (start, start + size))
-    not_too_late = np.searchsorted(long_ends, document[firsts] + end + min_words)
-    too_early = np.searchsorted(long_starts, (document + start)[firsts] - min_words)
-    return doc[firsts], source[firsts], start[firsts], end, shift[firsts], not_too_late > too_early
+    return doc[firsts], source[firsts], start[firsts], end, shift[firsts]
 
 
 def _promising_chains(anchored: pa.Table, min_words: int) -> list[tuple]:
-    """The chains that span two fifths of a least passage or lie near a long seed, with margins."""
-    doc, source, start, end, shift, near_long = _exact_matches(anchored, min_words)
+    """The chains that span two fifths of a least passage: their extent with margins and matches."""
+    doc, source, start, end, shift = _exact_matches(anchored)
     least_span, margin = 0.4 * min_words, 2 * min_words
     bounds = run_bounds(doc, source)
     spans = np.maximum.reduceat(end, bounds[:-1]) - np.minimum.reduceat(start, bounds[:-1])
     table, rows = np.column_stack([start, end, start + shift, end + shift]), []
-    for pair in np.flatnonzero((spans >= least_span) | (piece_sums(near_long, bounds) > 0)):
+    for pair in np.flatnonzero(spans >= least_span):
         own = slice(bounds[pair], bounds[pair + 1])
-        near = {Match(*row): flag for row, flag in zip(table[own].tolist(), near_long[own])}
-        for chain in chains(near):
+        for chain in chains(Match(*row) for row in table[own].tolist()):
             first, last = chain[0], chain[-1]
-            if last.end - first.start >= least_span or any(map(near.get, chain)):
+            if last.end - first.start >= least_span:
                 low, source_low = max(first.start - margin, 0), max(first.source_start - margin, 0)
                 extent = low, last.end + margin, source_low, last.source_end + margin
-                seeds = [match.start - low for match in chain]
-                source_seeds = [match.source_start - source_low for match in chain]
-                rows.append((doc[own.start], source[own.start], *extent, seeds, source_seeds))
+                origins = np.int32([low, low, source_low, source_low, 0])
+                matches = np.array(chain, np.int32) - origins
+                rows.append((doc[own.start], source[own.start], *extent, matches.tobytes()))
     return rows
 
 
-def _find_chains(texts: DataFrame, min_words: int) -> DataFrame:
-    size = 2 * min_words // 3
-    shards = shards_for(texts, TEXT_BYTES_PER_SHARD)
-    anchored = anchors(texts, [SHORT_SEEDS, SeedShape(size, min_words - size + 1)], shards).select(
+def _find_chains(texts: DataFrame, shapes: Sequence[SeedShape], min_words: int) -> DataFrame:
+    density = sum(2 / (shape.window + 1) for shape in shapes)
+    shards = shards_for(texts, int(TEXT_BYTES_PER_SHARD / density))
+    anchored = anchors(texts, shapes, shards).select(
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
         "doc_id",
         "source_id",
@@ -109,19 +101,18 @@ def _find_chains(texts: DataFrame, min_words: int) -> DataFrame:
 
     order = ["doc_id", "source_id", "shift", "position"]
     found = map_groups(anchored, "shard", chain, _CHAINS, order)
-    return checkpointed(found.withColumn("chain", F.monotonically_increasing_id()))
+    return compacted(found.withColumn("chain", F.monotonically_increasing_id()))
 
 
 def _words_around(texts: DataFrame, found: DataFrame) -> DataFrame:
     """For each ``chain``, the 32-bit hashes of its ``words`` and its ``source_words``."""
-    batches = max(1, math.ceil(found.count() / CHAINS_PER_BATCH))
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
-    requests = found.select("doc_id", batch, "chain", F.lit(False).alias("source"), "start", "end")
-    requests = requests.union(
-        found.select("source_id", batch, "chain", F.lit(True), "source_start", "source_end")
+    requests = found.select("doc_id", "chain", F.lit(False).alias("source"), "start", "end").union(
+        found.select("source_id", "chain", F.lit(True), "source_start", "source_end")
     )
+    texts = with_ids(texts, requests)
+    requests, texts = split_hot_keys(requests, texts, ["doc_id"], ["chain"], CHAINS_PER_PART)
     wanted = F.collect_list(F.struct("chain", "source", "start", "end")).alias("wanted")
-    grouped = requests.groupBy("doc_id", "batch").agg(wanted).drop("batch")
+    asked = texts.join(requests.groupBy("doc_id", PART).agg(wanted), ["doc_id", PART])
 
     def cut(chunk: pa.RecordBatch) -> Sequence:
         hashes, offsets = folded_words(chunk["text"])
@@ -130,7 +121,6 @@ def _words_around(texts: DataFrame, found: DataFrame) -> DataFrame:
         edges = (np.minimum(offsets[row] + edge.to_numpy(), offsets[row + 1]) for edge in edges)
         return chain, source, [hashes[start:end].tobytes() for start, end in zip(*edges)]
 
-    asked = texts.join(F.broadcast(grouped) if fits_broadcast(requests) else grouped, "doc_id")
     sides = {"words": ~F.col("source"), "source_words": F.col("source")}
     return (
         map_texts(asked, cut, "chain bigint, source boolean, hashes binary")
@@ -139,37 +129,50 @@ def _words_around(texts: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def find_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """The passages of ``min_words`` or more that align with an earlier document, 80 % identical.
-
-    A row has the words ``start`` to ``end`` of ``doc_id``, those of ``source_id`` that they repeat,
-    and the ``edits`` between them. Passages of a document may overlap. Each seed is followed to its
-    first holder only, so a passage is missed if all its seeds first occur in shorter fragments.
-
-    Texts count whole, and null or empty ones repeat nothing. A document is not compared with itself.
-    Rows without id take no part; of rows that share one, the greatest text counts. Other columns are
-    ignored, and an empty table gives no rows.
-    """
-    if min_words < 2 * SHORT_SEEDS.size:
-        raise ValueError(f"a passage has at least {2 * SHORT_SEEDS.size} words")
-    texts = one_row_per_id(texts_of(docs))
-    found = _find_chains(texts, min_words)
+def _aligned(texts: DataFrame, shapes: Sequence[SeedShape], min_words: int) -> DataFrame:
+    """The stretches that align around these seeds, from the longest seed's size on."""
+    found, shortest = _find_chains(texts, shapes, min_words), max(shape.size for shape in shapes)
 
-    def passages_of(row: dict) -> list[tuple]:
+    def stretches_of(row: dict) -> list[tuple]:
         text, source = (memoryview(row[name]).cast("I") for name in ("words", "source_words"))
+        matches = np.frombuffer(row["matches"], np.int32).reshape(-1, len(Match._fields)).tolist()
         origins = (row["start"], row["start"], row["source_start"], row["source_start"], 0)
         return [
-            (row["doc_id"], row["source_id"], *map(sum, zip(match, origins)))
-            for match in align_chain(text, source, zip(row["seeds"], row["source_seeds"]))
-            if match.end - match.start >= min_words
+            (row["doc_id"], row["source_id"], *map(sum, zip(stretch, origins)))
+            for stretch in align_chain(text, source, map(Match._make, matches))
+            if stretch.end - stretch.start >= shortest
         ]
 
     def align(batches: Batches) -> Output:
         for batch in batches:
-            yield list(zip(*(each for row in batch.to_pylist() for each in passages_of(row))))
+            yield list(zip(*(each for row in batch.to_pylist() for each in stretches_of(row))))
 
     pairs = found.join(_words_around(texts, found), "chain")
-    return checkpointed(map_partitions(pairs, align, PASSAGES).distinct())
+    return compacted(map_partitions(pairs, align, PASSAGES))
+
+
+def find_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """The passages of ``min_words`` or more that align with an earlier document, 80 % identical.
+
+    A row has the words ``start`` to ``end`` of ``doc_id``, those of ``source_id`` that they repeat,
+    and the ``edits`` between them. Passages of a document may overlap. A passage with edits is
+    found if the seeds that survive them span two fifths of ``min_words``.
+
+    Texts count whole, and null or empty ones repeat nothing. A document is not compared with
+    itself. Rows without id take no part; of rows that share one, the greatest text counts. Other
+    columns are ignored, and an empty table gives no rows.
+    """
+    if min_words < 2 * SHORT_SEEDS.size:
+        raise ValueError(f"a passage has at least {2 * SHORT_SEEDS.size} words")
+    texts, size = one_row_per_id(texts_of(docs)), 2 * min_words // 3
+    long_enough = F.col("end") - F.col("start") >= min_words
+    found = _aligned(texts, [SHORT_SEEDS, SeedShape(size, min_words - size + 1)], min_words)
+    fragments = found.where(~long_enough)
+    if not fragments.isEmpty():
+        holders = fragments.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+        doubtful = checkpointed(with_ids(texts, holders))
+        found = found.union(_aligned(doubtful, [SeedShape(min_words, 1)], min_words))
+    return compacted(found.where(long_enough).distinct())
 
 
 def _united(spans: list[dict]) -> list[dict]:
@@ -196,17 +199,16 @@ def _cut_out(chunk: pa.RecordBatch) -> Sequence:
 
 
 def _with_passages_cut(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``doc_id``, the new ``text``, the removed ``spans``, and the ``original`` row without text."""
-    docs = one_row_per_id(docs)
+    """``doc_id``, the new ``text``, the removed ``spans``, and the rest of the ``original`` row."""
     original = F.struct("*").withField("text", F.lit(None).cast("string")).alias("original")
+    docs = one_row_per_id(docs).select("doc_id", "text", original)
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     spans = passages.groupBy("doc_id").agg(spans)
     spans = F.broadcast(spans) if fits_broadcast(passages) else spans
-    touched = texts_of(docs, original).join(spans, "doc_id")
-    touched = touched.select("doc_id", "text", "spans", "original")
-    untouched = docs.select("doc_id", "text", F.array().alias("spans"), original)
-    cut = map_texts(touched, _cut_out, touched.schema.toNullable().toDDL())
-    return cut.unionByName(untouched.join(spans, "doc_id", "anti"))
+    # Both joins take the same columns, so that where texts are shuffled, one shuffle serves both.
+    touched = texts_of(docs.join(spans, "doc_id"), "spans", "original")
+    untouched = docs.join(spans, "doc_id", "anti").withColumn("spans", F.array())
+    return map_texts(touched, _cut_out, touched.schema.toNullable().toDDL()).unionByName(untouched)
 
 
 def cleaned_texts(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -221,4 +223,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with all their columns and the passages cut; those cut to nothing go."""
     cut = _with_passages_cut(docs, passages)
     kept = cut.where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
-    return kept.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("original").withField("text", F.col("text"))
+    return kept.select(row.alias("row")).select("row.*")
