@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazardlake.llm.arrays import mix, owners_of, ranges, run_bounds
+from hazardlake.llm.arrays import mix, owners_of, ranges, row_hashes, run_bounds
 from hazardlake.llm.blocks import BLOCKS, Route, shard_of
 from hazardlake.llm.frames import Batches, Output, map_partitions, text_chunks
 from hazardlake.llm.words import folded_words, ngrams
@@ -58,8 +59,9 @@ def _seeds(chunk: pa.RecordBatch, shapes: Sequence[SeedShape]) -> np.ndarray:
         places = minimizers(hashes, offsets, window)
         row = owners_of(np.searchsorted(places, offsets))
         hashes, position = hashes[places].view(np.int64), places - offsets[row]
-        # Where text stutters, every position ties for least. A few of them cover it as well.
-        kept = run_bounds(hashes, row, position // longest)[:-1]
+        # Where text stutters, a few seeds recur all along it. One of each per stretch covers it.
+        in_stretch = pd.Index(row_hashes(hashes, row, position // longest))
+        kept = np.flatnonzero(~in_stretch.duplicated())
         found.append([hashes[kept], ids[row[kept]], position[kept], np.full(len(kept), size)])
     return np.hstack(found)
 

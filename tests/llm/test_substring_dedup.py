@@ -3,12 +3,14 @@
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hazardlake.llm import seeds, substring_dedup
 from hazardlake.llm.alignment import extend
-from hazardlake.llm.chaining import GAP_COST, Match, chains
+from hazardlake.llm.chaining import GAP_COST, Match, align_chain, chains
 from hazardlake.llm.frames import texts_of
+from hazardlake.llm.seeds import SeedShape
 from tests.llm.support import ODD_TEXTS, Prose, corpus
 from tests.support import rows
 
@@ -38,13 +40,18 @@ def test_anchors_lead_to_the_first_holder_however_the_rows_are_partitioned(spark
     passage = prose.text(30)
     records = [(-n, f"{prose.text(n % 7)} {passage}") for n in range(40)]
     one, many = (
-        rows(seeds.anchors(texts_of(corpus(spark, records, partitions=n)), [seeds.SeedShape(6, 1)], n))
+        rows(seeds.anchors(texts_of(corpus(spark, records, partitions=n)), [SeedShape(6, 1)], n))
         for n in (1, 7)
     )
     assert one == many
     assert one == sorted((-n, n % 7 + k, 6, -39, 39 % 7 + k) for n in range(39) for k in range(25))
 
 
+def test_a_repeated_word_pair_gives_few_seeds():
+    chunk = pa.record_batch({"doc_id": [1], "text": ["tick tock " * 500]})
+    assert seeds._seeds(chunk, [SeedShape(50, 1)]).shape[1] <= 2 * 1000 // 50
+
+
 def chain_score(chain):
     gaps = [(b.start - a.end, b.source_start - a.source_end) for a, b in pairwise(chain)]
     if any(min(gap) < 0 for gap in gaps):
@@ -84,7 +91,8 @@ def test_exact_and_fuzzy_passages_go_and_their_first_occurrence_and_shorter_ones
     }
     kept = {**parts, 2: own[3:5], 4: own[7:9], 5: [own[9]], 6: own[10:]}
     found = cleaned(spark, [(n, " ".join(sum(each, []))) for n, each in parts.items()])
-    assert {n: text.split() for n, text in found.items()} == {n: sum(k, []) for n, k in kept.items()}
+    expected = {n: sum(each, []) for n, each in kept.items()}
+    assert {n: text.split() for n, text in found.items()} == expected
 
 
 def test_a_passage_of_lines_that_earlier_documents_hold_singly_is_found(spark):
@@ -95,7 +103,23 @@ def test_a_passage_of_lines_that_earlier_documents_hold_singly_is_found(spark):
     assert list(found.values()) == [*earlier, " ".join(["a", *lines]), "b "]
 
 
-def test_a_passage_in_every_document_links_each_to_the_first_only(spark):
+def test_a_passage_is_found_although_all_its_seeds_first_occur_in_fragments(spark):
+    words = Prose(8).words(60)
+    fragments = [" ".join(words[first : first + 45]) for first in range(0, 16, 5)]
+    found = cleaned(spark, enumerate([*fragments, *(" ".join([own, *words]) for own in "ab")]))
+    assert list(found.values()) == [*fragments, " ".join(["a", *words]), "b "]
+
+
+def test_a_match_is_aligned_although_the_stretch_before_it_reaches_into_it():
+    first, second = [*range(60)], [*range(100, 160)]
+    between = [second[0], *range(200, 260)]
+    text, source = (memoryview(np.uint32(first + gap + second)) for gap in ([], between))
+    chain = [Match(0, 60, 0, 60), Match(60, 120, 121, 181)]
+    assert align_chain(text, source, chain) == [Match(0, 61, 0, 61), chain[1]]
+
+
+def test_a_passage_in_every_document_links_each_to_the_first_only(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CHAINS_PER_PART", 20)
     prose = Prose(5)
     passage = prose.text(70)
     docs = corpus(spark, [(n, f"{prose.text(5)} {passage}") for n in range(300)], partitions=8)
@@ -112,7 +136,8 @@ def test_odd_rows_stutters_and_very_long_texts(spark):
 
 def test_documents_keep_their_columns_and_go_when_nothing_is_left(spark):
     text = Prose(7).text(60)
-    docs = corpus(spark, [(1, text, "a"), (2, text, "b"), (3, f"{text} own", None), (4, "", "d")], "lang string")
+    records = [(1, text, "a"), (2, text, "b"), (3, f"{text} own", None), (4, "", "d")]
+    docs = corpus(spark, records, "lang string")
     kept = substring_dedup.without_passages(docs, substring_dedup.find_passages(docs))
     assert kept.dtypes == docs.dtypes
     assert rows(kept, "doc_id", "text", "lang") == [(1, text, "a"), (3, "own", None), (4, "", "d")]
