@@ -4,17 +4,21 @@ Two texts are linked if their sequences of word shingles align well enough: ``m`
 of ``a`` and ``b`` give the similarity ``m / (a + b - m)``. That is their Jaccard similarity unless
 passages have changed places. A class is a connected component of links.
 
-Exact copies are collapsed first. Texts that agree in a band of their sketch share a bucket, but a
-bucket is never expanded into all its pairs. Its members are aligned with a pivot, which then leaves
-it, and the bucket is done once its remaining members are of one class. Members that have too little
-in common with other classes to link with any leave as well. So no link between candidates is lost,
-and both a large group of near copies and a crowd that shares only boilerplate cost linear work.
+1. Exact copies are collapsed.
+2. Texts that agree in a band of their sketch share a bucket, and are aligned with one of them. That
+   settles every bucket whose members are all near copies, however many they are.
+3. The members of the other buckets are sorted anew by their rarest shingles. Texts that have only
+   boilerplate in common part here, and those that can be linked still meet.
+4. These buckets are worked off with ever more pivots (``buckets``) until none holds two classes.
+
+So no bucket is capped or expanded into all its pairs, and no link between candidates is lost.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +26,20 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazardlake.llm import buckets
 from hazardlake.llm.alignment import aligns
-from hazardlake.llm.frames import map_texts, one_row_per_id, texts_of, without_ids
+from hazardlake.llm.buckets import Threshold
+from hazardlake.llm.frames import map_texts, one_row_per_id, texts_of, with_ids, without_ids
 from hazardlake.llm.order_minhash import OrderMinHash, labelled
 from hazardlake.operators.components import connected_components
 from hazardlake.operators.skew import broadcast_if_small, lookup_join, salted_join
-from hazardlake.session import checkpointed
+from hazardlake.session import checkpointed, compacted
 
-# Each pass takes this many times the pivots of the last, up to what Spark can pick before a shuffle.
-PIVOT_GROWTH, MAX_PIVOTS = 16, 1000
+# Each pass takes this many times the pivots of the last.
+PIVOT_GROWTH = 64
 # A pivot's alignments are split into tasks of about this many.
 PAIRS_PER_PART = 1_000
 LINKS_PER_TASK = 500_000
-# Keeps a similarity of exactly the threshold from being rounded to just below it.
-_TOLERANCE = 1e-6
 
 
 def _sketched(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
@@ -50,121 +54,114 @@ def _sketched(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
 
 def _later_copies(sketched: DataFrame) -> DataFrame:
     """Each ``doc_id`` whose words are those of an earlier document, its ``original``."""
-    originals = checkpointed(
+    originals = compacted(
         sketched.groupBy("digest")
         .agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     copies = lookup_join(sketched.select("doc_id", "digest"), originals, ["digest"], ["doc_id"])
-    return checkpointed(copies.where("doc_id != original").select("doc_id", "original"))
+    return compacted(copies.where("doc_id != original").select("doc_id", "original"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one class."""
-    ends = members.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("mixed"))
-    mixed = checkpointed(ends.where("mixed").select("bucket"))
-    return checkpointed(lookup_join(members, mixed, ["bucket"], ["doc_id"], "semi"))
-
-
-def _texts_of_members(texts: DataFrame, members: DataFrame) -> DataFrame:
-    ids = checkpointed(members.select("doc_id").distinct())
-    return checkpointed(texts.join(broadcast_if_small(ids), "doc_id", "semi"))
+def _by_bands(sketched: DataFrame) -> DataFrame:
+    """The members of the bands in which several texts agree, each text in a class of its own."""
+    members = sketched.select(F.explode("bands").alias("bucket"), "doc_id", "size")
+    agreed = compacted(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = lookup_join(members, agreed, ["bucket"], ["doc_id"], "semi")
+    own, unknown = F.col("doc_id"), F.lit(None).cast("array<bigint>")
+    return compacted(members).withColumns(
+        {"class": own, "shared": F.col("size"), "parities": unknown, "previous": own}
+    )
 
 
-class _Linker:
-    """The steps of one pass over members (``bucket``, ``doc_id``, ``size``, ``shared``, ``class``).
+@dataclass(frozen=True)
+class _Verifier:
+    """The steps that need the candidates' texts."""
 
-    ``shared`` is at least the number of a member's shingles that any member of another class has.
-    """
-
-    def __init__(self, sketcher: OrderMinHash, threshold: float) -> None:
-        self.sketcher, self.threshold = sketcher, threshold
-        # Two texts are linked if they match in this share of their summed sizes.
-        self.share = threshold / (1 + threshold)
-
-    def pivots(self, members: DataFrame, count: int) -> DataFrame:
-        """Of each bucket, the members that are likeliest to link with the others."""
-        order = Window.partitionBy("bucket").orderBy(F.col("size") - F.col("shared"), "doc_id")
-        ranked = members.withColumn("rank", F.row_number().over(order))
-        return checkpointed(ranked.where(F.col("rank") <= count).drop("rank"))
-
-    def pairs(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with each ``pivot_id`` of another class that it could be linked to."""
-        pivots = pivots.select("bucket", F.struct("doc_id", "size", "shared", "class").alias("pivot"))
-        needed = self.share * (F.col("size") + F.col("pivot.size")) - _TOLERANCE
-        rank, pivot_rank = (
-            F.array(F.col(f"{side}size") - F.col(f"{side}shared"), f"{side}doc_id")
-            for side in ("", "pivot.")
-        )
-        return checkpointed(
-            lookup_join(members, pivots, ["bucket"], ["doc_id"])
-            .where((rank > pivot_rank) & (F.col("class") != F.col("pivot.class")))
-            .where(F.least("shared", "pivot.shared") >= needed)
-            .select("doc_id", F.col("pivot.doc_id").alias("pivot_id"))
-            .distinct()
-        )
+    sketcher: OrderMinHash
+    threshold: Threshold
 
     def _linked(self, chunk: pa.RecordBatch) -> Sequence:
         linked = [
-            aligns(first, second, math.ceil(self.share * (len(first) + len(second)) - _TOLERANCE))
+            aligns(first, second, math.ceil(self.threshold.needed(len(first), len(second))))
             for first, second in zip(*map(self.sketcher.shingles, (chunk["text"], chunk["other"])))
         ]
         return chunk.select(["doc_id", "pivot_id"]).filter(linked).columns
 
-    def links(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The pairs that align, as ``source`` and ``target``."""
-        own, others = pairs.join(texts, "doc_id"), texts.toDF("pivot_id", "other")
+    def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The pairs of a member and a pivot that align, as ``source`` and ``target``."""
+        pairs = buckets.pairs(members, self.threshold)
+        own = texts.join(broadcast_if_small(pairs), "doc_id")
+        others = with_ids(texts, pairs.select(F.col("pivot_id").alias("doc_id")))
+        others = others.toDF("pivot_id", "other")
         both = salted_join(own, others, ["pivot_id"], ["doc_id"], rows_per_part=PAIRS_PER_PART)
         return checkpointed(map_texts(both, self._linked, "source bigint, target bigint"))
 
+    def _labelled(self, chunk: pa.RecordBatch) -> list[np.ndarray]:
+        return [labelled(each) for each in self.sketcher.shingles(chunk["text"])]
+
     def _occurrences(self, chunk: pa.RecordBatch) -> Sequence:
-        shingles = [labelled(each) for each in self.sketcher.shingles(chunk["text"])]
+        shingles = self._labelled(chunk)
         row = np.repeat(np.arange(len(shingles)), list(map(len, shingles)))
         owners = chunk.select(["doc_id", "class"]).take(row).columns
         return *owners, np.concatenate(shingles).view(np.int64)
 
-    def linkable(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Count ``shared`` afresh, and keep the members for which it leaves room for a link."""
-        classed = texts.join(members.select("doc_id", "class").distinct(), "doc_id")
-        found = map_texts(classed, self._occurrences, "doc_id bigint, class bigint, shingle bigint")
-        ends = found.groupBy("shingle").agg((F.min("class") != F.max("class")).alias("crossing"))
-        crossing = checkpointed(ends.where("crossing").select("shingle"))
-        counts = lookup_join(found, crossing, ["shingle"], ["doc_id"], "semi").groupBy("doc_id")
-        counts = checkpointed(counts.agg(F.count("*").alias("shared")))
-        members = members.drop("shared").join(broadcast_if_small(counts), "doc_id")
-        return members.where(F.col("shared") >= self.threshold * F.col("size") - _TOLERANCE)
+    def _outlines(self, chunk: pa.RecordBatch) -> Sequence:
+        shingles = self._labelled(chunk)
+        return chunk["doc_id"], list(map(len, shingles)), list(map(buckets.parities, shingles))
+
+    def by_rare_shingles(self, texts: DataFrame) -> DataFrame:
+        """Texts with a ``class`` as members of the buckets of their rarest shingles.
+
+        This is prefix and positional filtering (Xiao et al., "Efficient similarity joins for near
+        duplicate detection", 2008). Two texts match in no shingle that is rarer than the rarest one
+        they share, so that one must be among the first few of both.
+        """
+        found = map_texts(texts, self._occurrences, "doc_id bigint, class bigint, bucket bigint")
+        outline = "doc_id bigint, size bigint, parities array<bigint>"
+        outlines = map_texts(texts, self._outlines, outline)
+        spread = found.groupBy("bucket").agg(F.count("*").alias("holders"), buckets.is_mixed())
+        crossing = compacted(spread.where("mixed").drop("mixed"))
+        commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
+        next_rarer = F.coalesce(F.lead("bucket").over(commonest_first), "doc_id")
+        return compacted(
+            lookup_join(found, crossing, ["bucket"], ["doc_id"])
+            .withColumns({"shared": F.row_number().over(commonest_first), "previous": next_rarer})
+            .join(outlines, "doc_id")
+            .where(F.col("shared") >= self.threshold.least_needed(F.col("size")))
+            .drop("holders")
+        )
+
 
+def _components(links: DataFrame) -> DataFrame:
+    """Each linked ``doc_id`` with its ``class``, which is named after any one of its documents."""
+    links = links.coalesce(links.count() // LINKS_PER_TASK + 1)
+    return broadcast_if_small(compacted(connected_components(links).toDF("doc_id", "class")))
 
-def _components(links: DataFrame, count: int) -> DataFrame:
-    """Each ``doc_id`` of ``count`` links with its ``class``, the least id that it is linked to."""
-    labels = checkpointed(connected_components(links.coalesce(math.ceil(count / LINKS_PER_TASK))))
-    least = checkpointed(labels.groupBy("component").agg(F.min("node").alias("class")))
-    named = lookup_join(labels, least, ["component"], ["node"])
-    return checkpointed(named.select(F.col("node").alias("doc_id"), "class"))
 
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    rows = rows.drop("class").join(classes, "doc_id", "left")
+    return rows.withColumn("class", F.coalesce("class", "doc_id"))
 
-def _classes_of_linked(members: DataFrame, texts: DataFrame, linker: _Linker) -> DataFrame:
+
+def _classes_of_linked(members: DataFrame, texts: DataFrame, verifier: _Verifier) -> DataFrame:
     """The ``class`` of every ``doc_id`` that is linked to another member of one of its buckets."""
-    classes = members.select("doc_id", "class").limit(0)
-    links, link_count, pivot_count = classes.toDF("source", "target"), 0, 1
-    while not (members := _in_mixed_buckets(members)).isEmpty():
-        texts = _texts_of_members(texts, members)
-        if pivot_count > 1:
-            members = _in_mixed_buckets(linker.linkable(members, texts))
-            if members.isEmpty():
-                break
-        pivots = linker.pivots(members, pivot_count)
-        found = linker.links(linker.pairs(members, pivots), texts)
-        if new := found.count():
-            links, link_count = links.union(found), link_count + new
-            classes = broadcast_if_small(_components(links, link_count))
-        members = (
-            members.join(broadcast_if_small(pivots), ["bucket", "doc_id"], "anti")
-            .drop("class")
-            .join(classes, "doc_id", "left")
-            .withColumn("class", F.coalesce("class", "doc_id"))
-        )
-        pivot_count = min(pivot_count * PIVOT_GROWTH, MAX_PIVOTS)
+    texts = checkpointed(with_ids(texts, members))
+    members = buckets.with_pivots(members, 1, verifier.threshold)
+    links = verifier.links(members, texts)
+    classes = _components(links)
+
+    unsettled = buckets.unsettled(_with_class(buckets.left_over(members), classes))
+    texts = checkpointed(with_ids(texts, unsettled))
+    if texts.isEmpty():
+        return classes
+    members, pivots = verifier.by_rare_shingles(_with_class(texts, classes)), PIVOT_GROWTH
+    while not members.isEmpty():
+        members = buckets.with_pivots(members, pivots, verifier.threshold)
+        if not members.isEmpty() and (found := verifier.links(members, texts)).count():
+            links = links.union(found)
+            classes = _components(links)
+        members, pivots = _with_class(buckets.left_over(members), classes), pivots * PIVOT_GROWTH
     return classes
 
 
@@ -178,24 +175,19 @@ def find_classes(
     without id take no part; of rows that share one, the greatest text counts. Other columns are
     ignored, and an empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold lies above 0 and is at most 1")
+    verifier = _Verifier(sketcher, Threshold(threshold))
     texts = one_row_per_id(texts_of(docs))
     sketched = _sketched(texts, sketcher)
     copies = broadcast_if_small(_later_copies(sketched))
-    members = sketched.join(copies, "doc_id", "anti").select(
-        F.explode("bands").alias("bucket"),
-        "doc_id",
-        "size",
-        F.col("size").alias("shared"),
-        F.col("doc_id").alias("class"),
-    )
-    classes = _classes_of_linked(members, texts, _Linker(sketcher, threshold))
+    members = _by_bands(sketched.join(copies, "doc_id", "anti"))
+    classes = _classes_of_linked(members, texts, verifier)
+    least = compacted(classes.groupBy("class").agg(F.min("doc_id").alias("least")))
+    named = lookup_join(classes.toDF("original", "class"), least, ["class"], ["original"])
     originals = sketched.join(copies, "doc_id", "left").select(
         "doc_id", F.coalesce("original", "doc_id").alias("original")
     )
-    named = lookup_join(originals, classes.toDF("original", "class"), ["original"], ["doc_id"], "left")
-    return named.select("doc_id", F.coalesce("class", "original").alias("class_id"))
+    found = lookup_join(originals, named, ["original"], ["doc_id"], "left")
+    return found.select("doc_id", F.coalesce("least", "original").alias("class_id"))
 
 
 def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hazardlake.llm import near_duplicates
+from hazardlake.llm import buckets, near_duplicates
 from hazardlake.llm.alignment import aligns
 from hazardlake.llm.order_minhash import OrderMinHash
 from tests.llm.support import ODD_TEXTS, Prose, corpus
@@ -70,19 +70,30 @@ def test_classes_are_the_components_of_all_pairs_at_the_threshold(spark):
     assert rows(near_duplicates.find_classes(corpus(spark, enumerate(texts)))) == expected
 
 
+def test_a_family_at_the_threshold_is_resolved_exactly_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PIVOT_GROWTH", 6)
+    prose = Prose(5)
+    base, core = prose.words(70), prose.text(50)
+    texts = [" ".join(prose.edited(base, prose.randrange(1, 4))) for _ in range(80)]
+    texts += [f"{core} {prose.text(prose.randrange(3, 12))}" for _ in range(40)]
+    expected = brute_force(texts)
+    assert 10 < len({name for _, name in expected}) < 90
+    assert rows(near_duplicates.find_classes(corpus(spark, enumerate(texts)))) == expected
+
+
 def test_large_groups_and_shared_boilerplate_take_few_alignments(spark, monkeypatch):
     prose, aligned = Prose(3), []
     base, boilerplate = prose.words(200), prose.text(80)
     near = [" ".join(prose.edited(base, 1)) for _ in range(300)]
     crowd = [f"{boilerplate} {prose.text(30)}" for _ in range(150)]
     texts = [*[prose.text(50)] * 300, *near, *crowd, *(f"{text} twin" for text in crowd)]
-    choose = near_duplicates._Linker.pairs
+    choose = buckets.pairs
 
     def counted(*arguments):
         aligned.append(choose(*arguments))
         return aligned[-1]
 
-    monkeypatch.setattr(near_duplicates._Linker, "pairs", counted)
+    monkeypatch.setattr(buckets, "pairs", counted)
     found = rows(near_duplicates.find_classes(corpus(spark, enumerate(texts))))
     assert [name for _, name in found] == [0] * 300 + [300] * 300 + [*range(600, 750)] * 2
     assert sum(pairs.count() for pairs in aligned) < 3 * len(texts)
@@ -95,7 +106,7 @@ def test_odd_rows_short_texts_and_very_long_texts(spark):
     records = [*enumerate(map(" ".join, texts), 20), (30, "a b"), (31, "A  b"), (32, "b a")]
     docs = corpus(spark, [*enumerate(ODD_TEXTS), *records, (30, "a b"), (None, "a b")]).checkpoint()
     classes = near_duplicates.find_classes(docs)
-    assert [row for row in rows(classes) if row[0] != row[1]] == [(1, 0), (2, 0), (21, 20), (31, 30)]
+    assert rows(classes.where("doc_id != class_id")) == [(1, 0), (2, 0), (21, 20), (31, 30)]
     kept = near_duplicates.one_per_class(docs, classes)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [0, *range(3, len(ODD_TEXTS)), 20, 22, 30, 32]
