@@ -125,7 +125,7 @@ class _Verifier:
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
         next_rarer = F.coalesce(F.lead("bucket").over(commonest_first), "doc_id")
         return compacted(
-            lookup_join(found, crossing, ["bucket"], ["doc_id"])
+            salted_join(found, crossing, ["bucket"], ["doc_id"])
             .withColumns({"shared": F.row_number().over(commonest_first), "previous": next_rarer})
             .join(outlines, "doc_id")
             .where(F.col("shared") >= self.threshold.least_needed(F.col("size")))
