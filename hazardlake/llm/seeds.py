@@ -80,9 +80,10 @@ def _link_to_first(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchors(texts: DataFrame, shapes: Sequence[SeedShape], shards: int) -> DataFrame:
-    """Each seed (``doc_id``, ``position``, ``size``) that a document of smaller id has too.
+    """Each seed (``doc_id``, ``position``, ``size``) that has occurred before.
 
-    ``source_id`` and ``source_position`` are its first occurrence. Positions count words.
+    ``source_id`` and ``source_position`` are its first occurrence, which may lie in the same
+    document. Positions count words.
     """
     route = Route(shards)
 
@@ -108,4 +109,4 @@ def anchors(texts: DataFrame, shapes: Sequence[SeedShape], shards: int) -> DataF
         "size",
         F.first("first_id").over(same_target).alias("source_id"),
         F.first("first_position").over(same_target).alias("source_position"),
-    ).where(F.col("source_id") != F.col("doc_id"))
+    )

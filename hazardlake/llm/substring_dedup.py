@@ -6,6 +6,8 @@
 4. Where a long seed led to a mere fragment, a later holder of it may share more. The documents
    concerned are searched again with every k-mer of a least passage as a seed, so no passage that
    two documents have word for word stays whole in both.
+5. Where repeated seeds span a least passage and words are still uncut, the other holders of those
+   seeds are aligned too (``later_holders``), so fragments do not hide a passage with edits either.
 
 Words lie between white space and compare without case. "Earlier" means of smaller ``doc_id``, so
 the first occurrence of a passage stays.
@@ -17,9 +19,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazardlake.llm import later_holders
 from hazardlake.llm.arrays import owners_of, run_bounds
 from hazardlake.llm.chaining import Match, align_chain, chains
 from hazardlake.llm.frames import (
@@ -64,14 +67,14 @@ def _exact_matches(anchored: pa.Table) -> tuple[np.ndarray, ...]:
     return doc[firsts], source[firsts], start[firsts], end, shift[firsts]
 
 
-def _promising_chains(anchored: pa.Table, min_words: int) -> list[tuple]:
+def _promising_chains(exact: Sequence[np.ndarray], min_words: int) -> list[tuple]:
     """The chains that span two fifths of a least passage: their extent with margins and matches."""
-    doc, source, start, end, shift = _exact_matches(anchored)
+    doc, source, start, end, shift = exact
     least_span, margin = 0.4 * min_words, 2 * min_words
     bounds = run_bounds(doc, source)
     spans = np.maximum.reduceat(end, bounds[:-1]) - np.minimum.reduceat(start, bounds[:-1])
     table, rows = np.column_stack([start, end, start + shift, end + shift]), []
-    for pair in np.flatnonzero(spans >= least_span):
+    for pair in np.flatnonzero((spans >= least_span) & (doc != source)[bounds[:-1]]):
         own = slice(bounds[pair], bounds[pair + 1])
         for chain in chains(Match(*row) for row in table[own].tolist()):
             first, last = chain[0], chain[-1]
@@ -85,6 +88,7 @@ def _promising_chains(anchored: pa.Table, min_words: int) -> list[tuple]:
 
 
 def _find_chains(texts: DataFrame, shapes: Sequence[SeedShape], min_words: int) -> DataFrame:
+    """The promising chains, and every exact match as a row without ``matches``."""
     density = sum(2 / (shape.window + 1) for shape in shapes)
     shards = shards_for(texts, int(TEXT_BYTES_PER_SHARD / density))
     anchored = anchors(texts, shapes, shards).select(
@@ -96,19 +100,19 @@ def _find_chains(texts: DataFrame, shapes: Sequence[SeedShape], min_words: int)
         "size",
     )
 
-    def chain(_: int, batches: Batches) -> Output:
-        yield list(zip(*_promising_chains(pa.Table.from_batches(batches), min_words)))
+    def chain(shard: int, batches: Batches) -> Output:
+        matches = doc, source, start, end, shift = _exact_matches(pa.Table.from_batches(batches))
+        yield list(zip(*((shard, *row) for row in _promising_chains(matches, min_words))))
+        extent = start, end, start + shift, end + shift
+        yield np.full(len(doc), shard), doc, source, *extent, [None] * len(doc)
 
     order = ["doc_id", "source_id", "shift", "position"]
-    found = map_groups(anchored, "shard", chain, _CHAINS, order)
+    found = map_groups(anchored, "shard", chain, f"shard bigint, {_CHAINS}", order)
     return compacted(found.withColumn("chain", F.monotonically_increasing_id()))
 
 
-def _words_around(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """For each ``chain``, the 32-bit hashes of its ``words`` and its ``source_words``."""
-    requests = found.select("doc_id", "chain", F.lit(False).alias("source"), "start", "end").union(
-        found.select("source_id", "chain", F.lit(True), "source_start", "source_end")
-    )
+def _fetched(texts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's ``chain`` and ``source``, with the 32-bit ``hashes`` of the words it names."""
     texts = with_ids(texts, requests)
     requests, texts = split_hot_keys(requests, texts, ["doc_id"], ["chain"], CHAINS_PER_PART)
     wanted = F.collect_list(F.struct("chain", "source", "start", "end")).alias("wanted")
@@ -121,17 +125,25 @@ def _words_around(texts: DataFrame, found: DataFrame) -> DataFrame:
         edges = (np.minimum(offsets[row] + edge.to_numpy(), offsets[row + 1]) for edge in edges)
         return chain, source, [hashes[start:end].tobytes() for start, end in zip(*edges)]
 
+    return map_texts(asked, cut, "chain bigint, source boolean, hashes binary")
+
+
+def _words_around(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """For each ``chain``, the 32-bit hashes of its ``words`` and its ``source_words``."""
+    requests = found.select("doc_id", "chain", F.lit(False).alias("source"), "start", "end").union(
+        found.select("source_id", "chain", F.lit(True), "source_start", "source_end")
+    )
     sides = {"words": ~F.col("source"), "source_words": F.col("source")}
     return (
-        map_texts(asked, cut, "chain bigint, source boolean, hashes binary")
+        _fetched(texts, requests)
         .groupBy("chain")
         .agg(*(F.max(F.when(side, F.col("hashes"))).alias(name) for name, side in sides.items()))
     )
 
 
-def _aligned(texts: DataFrame, shapes: Sequence[SeedShape], min_words: int) -> DataFrame:
-    """The stretches that align around these seeds, from the longest seed's size on."""
-    found, shortest = _find_chains(texts, shapes, min_words), max(shape.size for shape in shapes)
+def _aligned(texts: DataFrame, chained: DataFrame, shortest: int) -> DataFrame:
+    """The stretches of ``shortest`` words or more that align around the chains."""
+    found = chained.where(F.col("matches").isNotNull())
 
     def stretches_of(row: dict) -> list[tuple]:
         text, source = (memoryview(row[name]).cast("I") for name in ("words", "source_words"))
@@ -151,12 +163,43 @@ def _aligned(texts: DataFrame, shapes: Sequence[SeedShape], min_words: int) -> D
     return compacted(map_partitions(pairs, align, PASSAGES))
 
 
+def _from_later_holders(
+    texts: DataFrame, chained: DataFrame, found: DataFrame, min_words: int
+) -> DataFrame:
+    """The passages that cut more than those ``found``, with any earlier holder of their seeds."""
+    columns = ["shard", "doc_id", "source_id", "start", "end", "source_start"]
+    matches = chained.where(F.col("matches").isNull()).select(*columns, F.lit(False).alias("cut"))
+    cut = found.join(matches.select("doc_id", "shard").distinct(), "doc_id")
+    spans = matches.union(cut.select(*columns, F.lit(True)))
+
+    def pair(_: int, batches: Batches) -> Output:
+        return later_holders.windows(pa.Table.from_batches(batches), SHORT_SEEDS, min_words)
+
+    def align(_: int, batches: Batches) -> Output:
+        held = pa.Table.from_batches(batches)
+        yield list(zip(*later_holders.passages(held, SHORT_SEEDS, min_words)))
+
+    by_key = Window.partitionBy("key")
+    last_open = F.max(F.when(F.col("open_start") < F.col("open_end"), F.col("doc_id")))
+    windows = compacted(
+        map_groups(spans, "shard", pair, later_holders.WINDOWS)
+        .withColumns({"first_id": F.min("doc_id").over(by_key), "last_id": last_open.over(by_key)})
+        .where((F.col("first_id") < F.col("last_id")) & (F.col("doc_id") <= F.col("last_id")))
+        .drop("first_id", "last_id")
+        .distinct()
+        .withColumns({"chain": F.monotonically_increasing_id(), "source": F.lit(False)})
+    )
+    held = windows.join(_fetched(texts, windows), ["chain", "source"])
+    return map_groups(held, "key", align, PASSAGES, ["doc_id", "start", "end"])
+
+
 def find_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The passages of ``min_words`` or more that align with an earlier document, 80 % identical.
 
     A row has the words ``start`` to ``end`` of ``doc_id``, those of ``source_id`` that they repeat,
     and the ``edits`` between them. Passages of a document may overlap. A passage with edits is
-    found if the seeds that survive them span two fifths of ``min_words``.
+    found if the seeds that survive them span two fifths of ``min_words``, also where still earlier
+    documents hold its parts.
 
     Texts count whole, and null or empty ones repeat nothing. A document is not compared with
     itself. Rows without id take no part; of rows that share one, the greatest text counts. Other
@@ -166,13 +209,16 @@ def find_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError(f"a passage has at least {2 * SHORT_SEEDS.size} words")
     texts, size = one_row_per_id(texts_of(docs)), 2 * min_words // 3
     long_enough = F.col("end") - F.col("start") >= min_words
-    found = _aligned(texts, [SHORT_SEEDS, SeedShape(size, min_words - size + 1)], min_words)
+    chained = _find_chains(texts, [SHORT_SEEDS, SeedShape(size, min_words - size + 1)], min_words)
+    found = _aligned(texts, chained, size)
     fragments = found.where(~long_enough)
     if not fragments.isEmpty():
         holders = fragments.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
         doubtful = checkpointed(with_ids(texts, holders))
-        found = found.union(_aligned(doubtful, [SeedShape(min_words, 1)], min_words))
-    return compacted(found.where(long_enough).distinct())
+        exact = _find_chains(doubtful, [SeedShape(min_words, 1)], min_words)
+        found = found.union(_aligned(doubtful, exact, min_words))
+    found = found.where(long_enough)
+    return compacted(found.union(_from_later_holders(texts, chained, found, min_words)).distinct())
 
 
 def _united(spans: list[dict]) -> list[dict]:

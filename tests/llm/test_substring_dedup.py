@@ -110,6 +110,31 @@ def test_a_passage_is_found_although_all_its_seeds_first_occur_in_fragments(spar
     assert list(found.values()) == [*fragments, " ".join(["a", *words]), "b "]
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [[(0, 40), (20, 60)], [(0, 45), (5, 50), (10, 55), (15, 60)], [(0, 40), (20, 48)]],
+    ids=["lines", "fragments", "all but the end"],
+)
+def test_an_edited_passage_is_found_although_earlier_documents_hold_its_parts(spark, parts):
+    words = Prose(4).words(60)
+    # The changed word is made up for the test.
+    edited = [*words[:30], "changed", *words[31:]]
+    earlier = [*(" ".join(words[start:end]) for start, end in parts), " ".join(["a", *words])]
+    found = cleaned(spark, enumerate([*earlier, " ".join(["b", *edited])]))
+    assert list(found.values()) == [*earlier, "b "]
+
+
+def test_an_edited_passage_is_found_behind_many_holders_of_both_its_ends(spark):
+    prose = Prose(9)
+    head, tail, middle = prose.text(20), prose.text(20), prose.words(30)
+    forms = [f"{head} {prose.text(30)} {tail}" for _ in range(200)]
+    earlier = [" ".join(middle), *forms, " ".join([head, *middle, tail])]
+    # The changed words are made up for the test.
+    edited = " ".join(["b", head, "changed", *middle[1:-1], "changed", tail])
+    found = cleaned(spark, enumerate([*earlier, edited]))
+    assert list(found.values()) == [*earlier, "b "]
+
+
 def test_a_match_is_aligned_although_the_stretch_before_it_reaches_into_it():
     first, second = [*range(60)], [*range(100, 160)]
     between = [second[0], *range(200, 260)]
