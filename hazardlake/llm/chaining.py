@@ -48,6 +48,11 @@ class PrefixMaxima:
         return found
 
 
+def gap_cost_for(seed_size: int, gap: int) -> float:
+    """A gap cost at which a single seed pays for skipping ``gap`` words in both texts."""
+    return min(GAP_COST, seed_size / (2 * gap + 1))
+
+
 def chains(matches: Iterable[Match], gap_cost: float = GAP_COST) -> Iterator[list[Match]]:
     """Split matches into chains that advance in both texts, the best chain first.
 

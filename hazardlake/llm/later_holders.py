@@ -17,7 +17,7 @@ import pyarrow as pa
 
 from hazardlake.llm.alignment import EDIT_COST, MAX_DROP
 from hazardlake.llm.arrays import offsets_of, owners_of, ranges, row_hashes, run_bounds
-from hazardlake.llm.chaining import MAX_GAP_WORDS, Match, align_chain, chains
+from hazardlake.llm.chaining import MAX_GAP_WORDS, Match, align_chain, chains, gap_cost_for
 from hazardlake.llm.frames import Output
 from hazardlake.llm.seeds import SeedShape
 from hazardlake.llm.words import ngrams
@@ -177,7 +177,7 @@ def passages(held: pa.Table, shape: SeedShape, min_words: int) -> Iterator[tuple
         earlier = np.searchsorted(doc, doc[own])
         for other in holders.candidates(own, earlier, gap_start[own], gap_end[own]):
             origins = (origin[own], origin[own], origin[other], origin[other], 0)
-            for chain in chains(holders.matches(own, other)):
+            for chain in chains(holders.matches(own, other), gap_cost_for(shape.size, min_words)):
                 spanned = is_open[chain[0].start : chain[-1].end]
                 if len(spanned) < 0.4 * min_words or not spanned.any():
                     continue

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardlake.llm import later_holders
+from hazardlake.llm.alignment import EDIT_COST
 from hazardlake.llm.arrays import owners_of, run_bounds
-from hazardlake.llm.chaining import Match, align_chain, chains
+from hazardlake.llm.chaining import Match, align_chain, chains, gap_cost_for
 from hazardlake.llm.frames import (
     Batches,
     Output,
@@ -41,9 +42,10 @@ from hazardlake.llm.words import Words, folded_words
 from hazardlake.operators.skew import PART, fits_broadcast, split_hot_keys
 from hazardlake.session import checkpointed, compacted
 
-# Short seeds survive between edits. Long ones, derived from the least passage, find a passage
-# whose short seeds all occur in unrelated earlier documents.
-SHORT_SEEDS = SeedShape(size=6, window=8)
+# Short seeds are all runs of words that outweigh one edit, so every alignment starts and ends with
+# one. Long ones, derived from the least passage, find a passage whose short seeds all occur in
+# unrelated earlier documents.
+SHORT_SEEDS = SeedShape(size=EDIT_COST + 1, window=1)
 # A task holds one shard of seeds at a time. It stands for this much text if every word starts one.
 TEXT_BYTES_PER_SHARD = 4 << 20
 # A document that many others repeat is sent to one task for about this many of their chains.
@@ -71,12 +73,12 @@ def _promising_chains(exact: Sequence[np.ndarray], min_words: int) -> list[tuple
     """The chains that span two fifths of a least passage: their extent with margins and matches."""
     doc, source, start, end, shift = exact
     least_span, margin = 0.4 * min_words, 2 * min_words
-    bounds = run_bounds(doc, source)
+    bounds, gap_cost = run_bounds(doc, source), gap_cost_for(SHORT_SEEDS.size, min_words)
     spans = np.maximum.reduceat(end, bounds[:-1]) - np.minimum.reduceat(start, bounds[:-1])
     table, rows = np.column_stack([start, end, start + shift, end + shift]), []
     for pair in np.flatnonzero((spans >= least_span) & (doc != source)[bounds[:-1]]):
         own = slice(bounds[pair], bounds[pair + 1])
-        for chain in chains(Match(*row) for row in table[own].tolist()):
+        for chain in chains((Match(*row) for row in table[own].tolist()), gap_cost):
             first, last = chain[0], chain[-1]
             if last.end - first.start >= least_span:
                 low, source_low = max(first.start - margin, 0), max(first.source_start - margin, 0)
@@ -197,9 +199,9 @@ def find_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The passages of ``min_words`` or more that align with an earlier document, 80 % identical.
 
     A row has the words ``start`` to ``end`` of ``doc_id``, those of ``source_id`` that they repeat,
-    and the ``edits`` between them. Passages of a document may overlap. A passage with edits is
-    found if the seeds that survive them span two fifths of ``min_words``, also where still earlier
-    documents hold its parts.
+    and the ``edits`` between them. Passages of a document may overlap. A passage starts and ends
+    with five unchanged words, and has no ``min_words`` in a row without five unchanged ones. It is
+    found also where still earlier documents hold its parts.
 
     Texts count whole, and null or empty ones repeat nothing. A document is not compared with
     itself. Rows without id take no part; of rows that share one, the greatest text counts. Other

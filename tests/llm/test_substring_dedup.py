@@ -1,6 +1,6 @@
 """Seeds, chains and alignments against brute force, and planted passages end to end."""
 
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +135,30 @@ def test_an_edited_passage_is_found_behind_many_holders_of_both_its_ends(spark):
     assert list(found.values()) == [*earlier, "b "]
 
 
+def test_densely_edited_passages_are_found_wherever_brute_force_aligns_them(spark):
+    prose, records, expected = Prose(10), [], set()
+    for case in range(120):
+        words, step = prose.words(60), 6 + case % 3
+        # The edits are made up for the test.
+        evenly = [f"x{word}" if n % step == step - 1 else word for n, word in enumerate(words)]
+        edited = evenly if case < 30 else prose.edited(words, 12)
+        records += [(2 * case, " ".join(words)), (2 * case + 1, " ".join(edited))]
+        for at, source_at in product(range(len(edited) - 4), range(len(words) - 4)):
+            if edited[at : at + 5] == words[source_at : source_at + 5]:
+                back = extend(edited[:at][::-1], words[:source_at][::-1])[0]
+                if back + extend(edited[at:], words[source_at:])[0] >= 50:
+                    expected.add((2 * case + 1,))
+    assert len(expected) > 60
+    assert expected <= set(rows(substring_dedup.find_passages(corpus(spark, records)), "doc_id"))
+
+
+def test_a_passage_with_a_seed_at_either_end_only_is_found(spark):
+    words = Prose(11).words(51)
+    # The edits are made up for the test.
+    edited = [f"x{word}" if n in range(5, 46, 5) else word for n, word in enumerate(words)]
+    assert cleaned(spark, enumerate(map(" ".join, [words, edited]))) == {0: " ".join(words), 1: ""}
+
+
 def test_a_match_is_aligned_although_the_stretch_before_it_reaches_into_it():
     first, second = [*range(60)], [*range(100, 160)]
     between = [second[0], *range(200, 260)]
