@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hazardlake.llm.arrays import offsets_of, owners_of, ranges, run_bounds
 from hazardlake.llm.encoding import Encoder
 from hazardlake.llm.frames import Batches, Output, map_partitions, map_texts, texts_of
-from hazardlake.operators.skew import broadcast_if_small
+from hazardlake.operators.skew import broadcast_if_small, lookup_join
 from hazardlake.session import checkpointed
 
 # Quanta and deficits are whole multiples of one token over 2 to this power.
@@ -140,37 +140,88 @@ def _largest_sources(sizes: DataFrame, count: int) -> list[str]:
     return [row.source for row in totals.orderBy(F.desc("size"), "source").take(count)]
 
 
+def _positioned(rows: DataFrame, line: str, order: Sequence[str], size: str) -> DataFrame:
+    """Add the ``position`` of each row in its ``line``: the ``size`` of all rows before it.
+
+    Rows follow their ``block``, and within it the ``order``.
+    """
+
+    def tokens_before(ordered: Window) -> Column:
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(size).over(so_far) - F.col(size)
+
+    earlier_blocks = tokens_before(Window.partitionBy(line).orderBy("block"))
+    in_block = tokens_before(Window.partitionBy(line, "block").orderBy(*order))
+    carried = (
+        rows.groupBy(line, "block")
+        .agg(F.sum(size).alias(size))
+        .select(line, "block", earlier_blocks.alias("carried"))
+    )
+    return rows.join(carried, [line, "block"]).withColumn("position", F.col("carried") + in_block)
+
+
 def _queue_positions(sizes: DataFrame, documents: Sequence[int]) -> DataFrame:
-    """For each ``row``, its ``queue`` and the ``position`` of its first token there."""
+    """For each ``row``, its ``queue`` and its ``parts`` there: the whole document as one."""
     blocks = F.lit([max(1, math.ceil(count / DOCUMENTS_PER_BLOCK)) for count in documents])
     rows = sizes.withColumn("block", F.pmod("draw", F.get(blocks, F.col("queue").cast("int"))))
+    start, length = F.lit(0).cast("bigint").alias("start"), F.col("doc_tokens").alias("length")
+    whole = F.array(F.struct(start, length, "position")).alias("parts")
+    return _positioned(rows, "queue", ["draw", "row"], "doc_tokens").select("row", "queue", whole)
 
-    def tokens_before(order: Window) -> Column:
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
 
-    earlier_blocks = tokens_before(Window.partitionBy("queue").orderBy("block"))
-    in_block = tokens_before(Window.partitionBy("queue", "block").orderBy("draw", "row"))
-    carried = (
-        rows.groupBy("queue", "block")
-        .agg(F.sum("doc_tokens").alias("doc_tokens"))
-        .select("queue", "block", earlier_blocks.alias("carried"))
+def _shared_positions(sizes: DataFrame, rounds: float) -> DataFrame:
+    """The same for the rows of one queue whose sources take turns for so many ``rounds``.
+
+    Each source has a quantum and a deficit of its own. They are columns, so the sources may be of
+    any number. The first deficits are drawn, lest equally small sources all send in one round.
+    """
+    named = sizes.withColumn("source", F.to_json(F.struct("source")))
+    sources = named.groupBy("source").agg(
+        F.ceil(F.count("*") / DOCUMENTS_PER_BLOCK).alias("blocks"),
+        (F.sum("doc_tokens") / rounds).alias("quantum"),
+        (F.pmod(F.min("draw"), F.lit(1 << FRACTION_BITS)) / (1 << FRACTION_BITS)).alias("deficit"),
+    )
+    rows = lookup_join(named, sources, ["source"], ["row"])
+    rows = rows.withColumn("block", F.pmod("draw", "blocks"))
+    rows = _positioned(rows, "source", ["draw", "row"], "doc_tokens")
+    first, quantum, deficit, step = map(F.col, ("position", "quantum", "deficit", "step"))
+    end = first + F.col("doc_tokens")
+
+    def round_of(position: Column) -> Column:
+        return F.ceil((position + 1 - deficit) / quantum) - 1
+
+    def sent_before(step: Column) -> Column:
+        sent = F.when(quantum < 1, step).otherwise(F.floor(step * quantum + deficit))
+        return F.least(F.greatest(sent, first), end) - first
+
+    # A source that sits out most rounds goes token by token, and any other round by round.
+    own_rounds = F.sequence(round_of(first) - 1, round_of(end) + 1)
+    steps = F.when(quantum < 1, F.sequence(first, end - 1)).otherwise(own_rounds)
+    turns = rows.withColumn("step", F.explode(steps)).select(
+        "row",
+        "queue",
+        "source",
+        first.alias("first"),
+        F.when(quantum < 1, round_of(step)).otherwise(step).alias("block"),
+        sent_before(step).alias("start"),
+        (sent_before(step + 1) - sent_before(step)).alias("length"),
     )
-    position = (F.col("carried") + in_block).alias("position")
-    return rows.join(carried, ["queue", "block"]).select("row", "queue", position)
+    placed = _positioned(turns.where("length > 0"), "queue", ["source", "first", "start"], "length")
+    parts = F.collect_list(F.struct("start", "length", "position")).alias("parts")
+    return placed.groupBy("row", "queue").agg(parts)
 
 
 def _pieces(docs: pa.RecordBatch, schedule: Schedule, window: int) -> Sequence:
     """Cut documents of one queue at the ends of its turns, and those at the ends of windows."""
-    positions, sizes = docs["position"].to_numpy(), docs["doc_tokens"].to_numpy()
-    queue = docs["queue"][0].as_py()
-    doc, begin, length, place = schedule.turns(queue, positions, positions + sizes)
+    queue, sizes = docs["queue"][0].as_py(), docs["doc_tokens"].to_numpy()
+    starts, lengths, positions = (each.to_numpy() for each in docs["parts"].flatten().flatten())
+    part, begin, length, place = schedule.turns(queue, positions, positions + lengths)
     counts = (place + length - 1) // window - place // window + 1
     turn, sequence = owners_of(offsets_of(counts)), ranges(place // window, counts)
     first = np.maximum(place[turn], sequence * window)
     length = np.minimum((place + length)[turn], (sequence + 1) * window) - first
-    doc = doc[turn]
-    start = (begin - place)[turn] + first - positions[doc]
+    doc = docs["parts"].value_parent_indices().to_numpy()[part[turn]]
+    start = (begin - place + (starts - positions)[part])[turn] + first
     wide = [
         np.frombuffer(ids, f"<u{len(ids) // size}").astype("<u4").tobytes()
         for ids, size in zip(docs["ids"].to_pylist(), sizes)
@@ -198,7 +249,8 @@ def pack(
 
     ``weights`` are the target proportions; sources that it does not name share one queue of
     ``other_weight``. Without it each source gets its share of the corpus, so that the mixture holds
-    to the end: the ``max_queues`` largest have their own queue, and the rest share one. A queue's
+    to the end: the ``max_queues`` largest have their own queue, and the rest share one. Within the
+    shared queue a second round-robin gives each source its share of that queue's tokens. A source's
     documents are shuffled by ``seed``, whatever the partitioning of the input.
 
     Null and empty texts are just ``end_id``, long ones span many windows, and a null source is one
@@ -226,7 +278,13 @@ def pack(
             for start, end in pairwise(run_bounds(queues[order], amounts)):
                 yield _pieces(batch.take(order[start:end]), schedule, window)
 
-    positions = broadcast_if_small(_queue_positions(sizes, documents))
+    shared = sizes.where("queue = 0")
+    if documents[0] and len(shared.select("source").distinct().take(2)) > 1:
+        rounds = totals[0] * (1 << FRACTION_BITS) / int(schedule.quanta[0, 0])
+        own = _queue_positions(sizes.where("queue > 0"), documents)
+        positions = own.union(_shared_positions(shared, rounds)).hint("merge")
+    else:
+        positions = broadcast_if_small(_queue_positions(sizes, documents))
     return map_partitions(encoded.join(positions, "row"), cut, PIECES)
 
 

@@ -81,6 +81,24 @@ def test_windows_keep_the_target_mixture_whatever_the_partitioning(spark):
     assert all(abs(sent - n * 100 / 3) < 2 for n, sent in enumerate(accumulate(while_they_last), 1))
 
 
+@pytest.mark.parametrize("tiny_sources", [0, 20])
+def test_sources_in_the_shared_queue_keep_their_shares(spark, tiny_sources):
+    names = [None, "", *(f"site{n}" for n in range(138))]
+    records = [(n, "a " * 39, names[n % 140]) for n in range(280)]
+    records += [(-n - 1, "a a a", f"tiny{n}") for n in range(tiny_sources)]
+    columns = ("sequence_id", "offset", "source", "length", "doc_id")
+    window = 560 + tiny_sources // 5
+    one, many = (rows(packed(spark, records, n, window=window), *columns) for n in (1, 6))
+    assert one == many
+    sent = defaultdict(lambda: np.zeros(one[-1][0] + 1))
+    for number, _, source, length, _ in one:
+        sent[source][number] += length
+    progress = sum(sent.values()).cumsum()
+    for counts in sent.values():
+        due, quantum = counts.sum() * progress / progress[-1], counts.sum() * window / progress[-1]
+        assert np.abs(counts.cumsum() - due).max() <= quantum + 1
+
+
 def test_repeated_rows_and_rows_without_id_are_packed_too(spark):
     found = packed(spark, [(1, "a", "s"), (1, "a", "s"), (None, None, "s")])
     assert rows(found, "doc_id", "length", "sequence_id") == [(1, 2, 0), (1, 2, 0), (None, 1, 0)]
