@@ -3,7 +3,12 @@
 from contextlib import suppress
 from pathlib import Path
 
-from hazardlake.llm import substring_dedup
+import numpy as np
+import pyarrow as pa
+
+from hazardlake.llm import later_holders, seeds, substring_dedup
+from hazardlake.llm.alignment import Extensions, extend
+from hazardlake.llm.frames import settled, texts_of
 from tests.llm.support import Prose, corpus
 from tests.support import rows
 
@@ -27,3 +32,69 @@ def test_the_shuffles_of_finished_steps_give_their_disk_back(spark, tmp_path):
     left = [size for file, size in shuffle_files(spark).items() if file not in before]
     assert sum(left) < 50_000
     assert rows(found) == [(n, 0, 0, 60, 0, 60, 0) for n in (1, 2)]
+
+
+def test_a_large_corpus_is_searched_by_shares_with_the_same_matches(spark, monkeypatch):
+    prose, shares = Prose(2), []
+    words = prose.words(200)
+    texts = texts_of(corpus(spark, [(n, " ".join(prose.edited(words, 9))) for n in range(30)]))
+    monkeypatch.setattr(seeds, "settled", lambda found: shares.append(found) or settled(found))
+
+    def matches(found):
+        return seeds.merged(np.array(rows(found)).T).tolist()
+
+    shapes = [seeds.SeedShape(5, 1), seeds.SeedShape(33, 18)]
+    assert matches(seeds.anchors_by_shares(texts, shapes, 40)) == matches(
+        seeds.anchors(texts, shapes, 1)
+    )
+    assert len(shares) == 2
+    chunk = pa.record_batch({"doc_id": [1], "text": [prose.text(2_000)]})
+    halves = [seeds._seeds(chunk, shapes, seeds.Share(n, 2)).shape[1] for n in range(2)]
+    assert sum(halves) == seeds._seeds(chunk, shapes).shape[1]
+    assert max(halves) < 0.55 * sum(halves)
+
+
+def passages_among(windows):
+    places = {"start": 0, "gap_start": 0, "gap_end": 0, "open_start": 20, "open_end": 60}
+    held = [
+        {"doc_id": number, "hashes": np.uint32(words).tobytes(), **places}
+        for number, words in enumerate(windows)
+    ]
+    return list(later_holders.passages(pa.Table.from_pylist(held), substring_dedup.SHORT_SEEDS, 50))
+
+
+def edited_copies(seed, count):
+    random = np.random.default_rng(seed)
+    original = np.resize(random.integers(1, 99, random.choice([3, 13, 90])), 90).tolist()
+    for _ in range(count):
+        words = list(original)
+        for place in random.integers(90, size=random.integers(10, 25)):
+            words[place : place + random.integers(2)] = random.integers(1, 300, random.integers(2))
+        yield words
+
+
+def test_holders_that_lack_too_many_words_are_not_aligned(monkeypatch):
+    aligned = []
+    monkeypatch.setattr(later_holders, "align_chain", lambda *pair: aligned.append(pair) or [])
+    forms = [[*range(1, 21), *range(100 * n, 100 * n + 30), *range(21, 41)] for n in range(1, 40)]
+    assert passages_among(forms) == aligned == []
+
+
+def test_skipping_holders_loses_no_passage(monkeypatch):
+    found = [passages_among(edited_copies(seed, 8)) for seed in range(20)]
+    assert sum(map(len, found)) > 20
+
+    def with_any_seed(holders, number, others, _):
+        return [other for other in others if holders.matches(number, other)]
+
+    monkeypatch.setattr(later_holders._Holders, "_may_cut", with_any_seed)
+    assert [passages_among(edited_copies(seed, 8)) for seed in range(20)] == found
+
+
+def test_remembered_extensions_equal_new_ones():
+    remembered = Extensions()
+    for seed in range(6):
+        text, source = (memoryview(np.uint32(words[:30] * 4)) for words in edited_copies(seed, 2))
+        for start in range(121):
+            pair = text[start:], source[start % 30 :]
+            assert remembered(*pair) == extend(*pair)
