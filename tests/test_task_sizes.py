@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from hazardlake import jobs
+from hazardlake import jobs, streaming
 from hazardlake.operators import keyed
+from hazardlake.storage import Warehouse
 from tests.support import at, day, rows
 from tests.test_query_plans import first_stage, plan_of
 
@@ -25,12 +26,31 @@ def crowded(lake, monkeypatch):
     return lake
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of the first write to each table."""
+    plans, write = {}, Warehouse._write
+
+    def recording(warehouse, table, frame):
+        plans.setdefault(table.name, frame._jdf.queryExecution().simpleString())
+        return write(warehouse, table, frame)
+
+    monkeypatch.setattr(Warehouse, "_write", recording)
+    return plans
+
+
 def assert_dealt_before_grouped(plan: str) -> None:
     stage = first_stage(plan, "gauge_readings")
     assert "Aggregate" not in stage
     assert int(re.match(r"\(obs_id#\d+L, obs_date#\d+, (\d+)\)", stage)[1]) >= 40
 
 
+def assert_grouped_after_dealing(plan: str) -> None:
+    below_aggregate = plan[plan.rindex("partial_max_by") :].splitlines()[1]
+    dealt = re.search(r"obs_date#\d+, (\d+)\), REPARTITION_BY_NUM", below_aggregate)
+    assert dealt and int(dealt[1]) >= 40
+
+
 def test_tasks_stay_bounded_however_many_rows_there_are(crowded):
     for count in (10, 100, 1_000, 10_000):
         plan = plan_of(keyed.dealt_by_key(crowded.spark.range(count), ["id"], count))
@@ -44,3 +64,9 @@ def test_the_delivery_audit_groups_and_sorts_in_bounded_tasks(crowded):
     assert re.search(r"hashpartitioning\(obs_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
     assert plan.count("Exchange hashpartitioning") == 3
     assert rows(audit) == [(gauge, "rain", 4, 2, 3, 3, 2, 1) for gauge in GAUGES]
+
+
+def test_a_stream_picks_current_readings_in_bounded_tasks(crowded, written_plans):
+    live = crowded.run(streaming.stream_readings_upsert)
+    assert_grouped_after_dealing(written_plans["live/gauge_readings"])
+    assert rows(live) == [(n, date, 2.0, None, None, LAST, FIRST) for n in GAUGES for date in DAYS]
