@@ -5,9 +5,10 @@ import re
 import pytest
 
 from hazardlake import jobs, streaming
+from hazardlake.jobs.raw_layer import RAINFALL
 from hazardlake.operators import keyed
 from hazardlake.storage import Warehouse
-from tests.support import at, day, rows
+from tests.support import at, day, json_body, rows
 from tests.test_query_plans import first_stage, plan_of
 
 GAUGES = range(20)
@@ -70,3 +71,11 @@ def test_a_stream_picks_current_readings_in_bounded_tasks(crowded, written_plans
     live = crowded.run(streaming.stream_readings_upsert)
     assert_grouped_after_dealing(written_plans["live/gauge_readings"])
     assert rows(live) == [(n, date, 2.0, None, None, LAST, FIRST) for n in GAUGES for date in DAYS]
+
+
+def test_a_collection_run_carries_readings_over_in_bounded_tasks(crowded, written_plans):
+    crowded.respond("rain_gauges", json_body(content=[{"rfobscd": "1"}]))
+    crowded.run(jobs.rainfall_collection_run)
+    assert_grouped_after_dealing(written_plans[RAINFALL.table.name])
+    kept = rows(crowded.warehouse.read(RAINFALL.table), *RAINFALL.columns)
+    assert kept == [(gauge, date, 2.0, LAST) for gauge in GAUGES for date in DAYS]
