@@ -79,3 +79,12 @@ def test_a_collection_run_carries_readings_over_in_bounded_tasks(crowded, writte
     assert_grouped_after_dealing(written_plans[RAINFALL.table.name])
     kept = rows(crowded.warehouse.read(RAINFALL.table), *RAINFALL.columns)
     assert kept == [(gauge, date, 2.0, LAST) for gauge in GAUGES for date in DAYS]
+
+
+def test_landed_rainfall_meets_the_stored_readings_in_bounded_tasks(crowded, written_plans):
+    record = {"rfobscd": "19", "ymdhm": "20240814", "rf": "7.5"}
+    crowded.respond("rain_readings", json_body(content=[record]))
+    kept = rows(crowded.run(jobs.rainfall_readings_upsert), *RAINFALL.columns)
+    assert_grouped_after_dealing(written_plans[RAINFALL.table.name])
+    stored = [(gauge, date, 2.0, LAST) for gauge in GAUGES for date in DAYS]
+    assert kept == [*stored[:-1], (19, DAYS[1], 7.5, at("2024-08-14 06:00"))]
