@@ -1,13 +1,16 @@
 """Readings are grouped in tasks of bounded size. All rows here are made up for the tests."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hazardlake import jobs, streaming
 from hazardlake.jobs.raw_layer import RAINFALL
 from hazardlake.operators import keyed
-from hazardlake.storage import Warehouse
+from hazardlake.storage import Table, Warehouse, by_month
 from tests.support import at, day, json_body, rows
 from tests.test_query_plans import first_stage, plan_of
 
@@ -52,6 +55,15 @@ def assert_grouped_after_dealing(plan: str) -> None:
     assert dealt and int(dealt[1]) >= 40
 
 
+def most_written_by_a_task(lake, table: Table) -> int:
+    """A file's name begins with the number of the task that wrote it."""
+    written = Counter()
+    for folder in lake.warehouse.paths(table):
+        for file in Path(lake.warehouse_dir, table.name, folder).glob("part-*"):
+            written[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return max(written.values())
+
+
 def test_tasks_stay_bounded_however_many_rows_there_are(crowded):
     for count in (10, 100, 1_000, 10_000):
         plan = plan_of(keyed.dealt_by_key(crowded.spark.range(count), ["id"], count))
@@ -88,3 +100,26 @@ def test_landed_rainfall_meets_the_stored_readings_in_bounded_tasks(crowded, wri
     assert_grouped_after_dealing(written_plans[RAINFALL.table.name])
     stored = [(gauge, date, 2.0, LAST) for gauge in GAUGES for date in DAYS]
     assert kept == [*stored[:-1], (19, DAYS[1], 7.5, at("2024-08-14 06:00"))]
+
+
+def test_a_collection_run_writes_a_month_in_bounded_tasks(crowded):
+    crowded.respond("rain_gauges", json_body(content=[{"rfobscd": "1"}]))
+    crowded.run(jobs.rainfall_collection_run)
+    assert most_written_by_a_task(crowded, RAINFALL.table) <= 8
+    kept = rows(crowded.warehouse.read(RAINFALL.table), *RAINFALL.columns)
+    assert kept == [(gauge, date, 2.0, LAST) for gauge in GAUGES for date in DAYS]
+
+
+@pytest.mark.parametrize("counted", ["true", "day < '2024-08-01'"])
+def test_uneven_null_and_uncounted_folders_are_written_whole_in_bounded_tasks(
+    lake, monkeypatch, counted
+):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    days = [day("2024-07-01")] * 1_500 + [day("2024-06-01")] * 5 + [None, day("2024-08-01")] * 250
+    made = list(enumerate(days))
+    frame = lake.spark.createDataFrame(made, "id long, day date")
+    table = Table("raw/days", by_month("day"), ("id",))
+    with lake.warehouse as warehouse:
+        warehouse.replace(table.drawn_from(frame.where(counted)), frame)
+    assert most_written_by_a_task(lake, table) <= 200
+    assert rows(lake.warehouse.read(table)) == made
