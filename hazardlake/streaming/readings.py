@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from hazardlake.sources.tables import Source
 from hazardlake.storage import Table, Warehouse, by_day, by_month
 from hazardlake.streaming.runner import CATCH_UP, Pace, Stream
 
-READINGS = Table("live/gauge_readings", by_day("day", "obs_date"))
-COUNTED_LEVELS = Table("state/counted_levels", READINGS.folders)
+READINGS = Table("live/gauge_readings", by_day("day", "obs_date"), READING_KEY)
+COUNTED_LEVELS = Table("state/counted_levels", READINGS.folders, READING_KEY)
 LEVEL_COUNTS = Table("live/basin_level_counts", by_month("obs_date"))
 # Up to this many readings, some ten megabytes, a month is cheaper as one file than as thirty.
 MAX_MONTH_ROWS = 1_000_000
@@ -38,9 +39,10 @@ def _upsert_days(
     if any("/day=" in path for path in warehouse.paths(table)):
         return warehouse.merge(table, rows, combine).read()
     (month,) = by_month("obs_date")
-    touched = warehouse.merge(Table(table.name, (month,)), rows, combine).read()
+    touched = warehouse.merge(replace(table, folders=(month,)), rows, combine).read()
     if not touched.groupBy(month.value()).count().where(F.col("count") > MAX_MONTH_ROWS).isEmpty():
-        warehouse.replace(table, warehouse.read(table))
+        kept = warehouse.read(table)
+        warehouse.replace(table.drawn_from(kept), kept)
     return touched
 
 
@@ -56,7 +58,7 @@ def stream_readings_upsert(
         return deliveries.withColumn("first_data_key", F.col("data_key"))
 
     def step(warehouse: Warehouse, deliveries: DataFrame) -> None:
-        _upsert_days(warehouse, READINGS, current(deliveries), current)
+        _upsert_days(warehouse, READINGS.drawn_from(deliveries), current(deliveries), current)
 
     stream = Stream("gauge_readings", READINGS, step, stamped)
     return stream.run(Source(spark, source_dir), warehouse_dir, pace)
@@ -77,7 +79,8 @@ def stream_basin_level_counts(
     def step(warehouse: Warehouse, deliveries: DataFrame) -> None:
         gauges = RawLayer(Source(warehouse.spark, source_dir), warehouse).gauges(WATER_LEVEL)
         levels = current_readings_of(deliveries, gauges)
-        touched = _upsert_days(warehouse, COUNTED_LEVELS, levels, current_readings)
+        table = COUNTED_LEVELS.drawn_from(deliveries)
+        touched = _upsert_days(warehouse, table, levels, current_readings)
         recounted = rivers.level_summary(touched, gauges)
         warehouse.replace_keys(LEVEL_COUNTS, recounted, touched.select("obs_date"))
 

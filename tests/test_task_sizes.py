@@ -11,7 +11,7 @@ from hazardlake import jobs, streaming
 from hazardlake.jobs.raw_layer import RAINFALL
 from hazardlake.operators import keyed
 from hazardlake.storage import Table, Warehouse, by_month
-from tests.support import at, day, json_body, rows
+from tests.support import at, day, json_body, rows, values
 from tests.test_query_plans import first_stage, plan_of
 
 GAUGES = range(20)
@@ -123,3 +123,38 @@ def test_uneven_null_and_uncounted_folders_are_written_whole_in_bounded_tasks(
         warehouse.replace(table.drawn_from(frame.where(counted)), frame)
     assert most_written_by_a_task(lake, table) <= 200
     assert rows(lake.warehouse.read(table)) == made
+
+
+def test_first_and_later_upserts_land_and_write_a_month_in_bounded_tasks(crowded):
+    for hour, rainfall in (("06", 7.5), ("07", 8.5)):
+        records = [{"rfobscd": str(n), "ymdhm": "20240814", "rf": rainfall} for n in GAUGES]
+        crowded.respond("rain_readings", json_body(content=records), f"2024-08-14 {hour}:00")
+        kept = crowded.run(jobs.rainfall_readings_upsert)
+        assert values(kept, "rainfall") == [2.0] * 20 + [rainfall] * 20
+        assert most_written_by_a_task(crowded, RAINFALL.landing) <= 8
+        assert most_written_by_a_task(crowded, RAINFALL.table) <= 8
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.readings_year_backfill, "raw/gauge_readings"),
+        (jobs.water_level_detail, "mart/water_level_detail"),
+        (streaming.stream_readings_upsert, "live/gauge_readings"),
+        (streaming.stream_basin_level_counts, "state/counted_levels"),
+    ],
+)
+def test_other_tables_of_readings_are_written_in_bounded_tasks(crowded, job, table):
+    rivers = [{"obs_id": 100 + gauge} for gauge in GAUGES]
+    crowded.add("gauges", *rivers, kind="level", attn_level=1.0, warn_level=2.0, danger_level=3.0)
+    crowded.add("gauge_readings", *rivers, obs_date=DAYS[0], water_level=1.5, data_key=LAST)
+    crowded.respond("level_readings", json_body(content=[]))
+    crowded.run(job)
+    assert most_written_by_a_task(crowded, Table(table)) <= 8
+
+
+def test_a_month_is_exported_whole_in_bounded_files(crowded):
+    crowded.run(jobs.readings_monthly_files, month=DAYS[0])
+    files = Path(crowded.warehouse_dir, "export", RAINFALL.name).rglob("*.csv")
+    sizes = [len(file.read_text().splitlines()) - 1 for file in files]
+    assert sum(sizes) == 40 and max(sizes) <= 8
