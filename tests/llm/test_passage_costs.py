@@ -5,10 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from hazardlake.llm import later_holders, seeds, substring_dedup
 from hazardlake.llm.alignment import Extensions, extend
-from hazardlake.llm.frames import settled, texts_of
+from hazardlake.llm.arrays import sliding_hashes, sort_order
+from hazardlake.llm.frames import map_groups, settled, texts_of
+from hazardlake.llm.words import Words, ngrams
 from tests.llm.support import Prose, corpus
 from tests.support import rows
 
@@ -98,3 +101,82 @@ def test_remembered_extensions_equal_new_ones():
         for start in range(121):
             pair = text[start:], source[start % 30 :]
             assert remembered(*pair) == extend(*pair)
+
+
+def test_windows_that_no_open_one_needs_never_become_rows(spark, monkeypatch):
+    text, windows = Prose(3).text(1_000), []
+
+    def noting_windows(grouped, key, function, schema, *options):
+        found = map_groups(grouped, key, function, schema, *options)
+        if schema == later_holders.WINDOWS:
+            windows.append(found.count())
+        return found
+
+    monkeypatch.setattr(substring_dedup, "map_groups", noting_windows)
+    found = substring_dedup.find_passages(corpus(spark, [(n, text) for n in range(10)]))
+    assert rows(found) == [(n, 0, 0, 1_000, 0, 1_000, 0) for n in range(1, 10)]
+    assert windows == [0]
+
+
+@pytest.mark.parametrize("batch_size", [1, 3, 100])
+def test_bundles_give_back_every_window_with_the_key_of_an_open_one(batch_size):
+    windows = np.random.default_rng(4).integers(-60, 60, (8, 300))
+    windows[4:] = np.outer([1, 2, 3, 4], np.arange(300) % 9 == 0)
+    bundles = [
+        pa.table(list(columns), names=["bucket", "closed", "windows"])
+        for some in np.hsplit(windows, 5)
+        for columns in later_holders.bundled(some, 4)
+    ]
+    table, found = pa.concat_tables(bundles).sort_by("closed"), []
+    for bucket in range(4):
+        batches = table.filter(table["bucket"].to_numpy() == bucket).to_batches(batch_size)
+        found += np.hstack(list(later_holders.with_open_keys(batches))).T.tolist()
+    assert sorted(found) == sorted(windows.T[np.isin(windows[0], windows[0, ::9])].tolist())
+
+
+def test_an_extension_tries_no_edits_where_no_two_words_in_a_row_are_left():
+    looked_up = []
+
+    class Watched(list):
+        def __getitem__(self, place):
+            looked_up.append(place)
+            return super().__getitem__(place)
+
+    text, source = [1, 2, 3, *range(10, 90)], [1, 2, 3, *range(11, 90, 2)]
+    assert extend(Watched(text), source) == (3, 3, 0)
+    assert len(looked_up) < 10
+
+
+def test_an_extension_crosses_as_many_single_matches_as_its_drop_allows():
+    text = [*range(1, 100)]
+    for edits, expected in {11: (99, 99, 11), 12: (0, 0, 0)}.items():
+        assert extend(text, [-n if n % 2 and n < 2 * edits else n for n in text]) == expected
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 500])
+def test_rows_are_sorted_stably_whatever_the_range_of_their_columns(count):
+    random = np.random.default_rng(count)
+    values = [[-(2**63), -1, 0, 2**63 - 1], [7], [-3, 0, 5], [0, 2**40, 2**40 + 1]]
+    columns = [random.choice(each, count) for each in values]
+    assert sort_order(*columns).tolist() == np.lexsort(columns[::-1]).tolist()
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 33, 50])
+def test_sliding_hashes_are_those_of_the_ngrams(size):
+    for count in (0, size - 1, size, 200):
+        words = np.random.default_rng(count).integers(2**64, size=count, dtype=np.uint64)
+        expected, _ = ngrams(words, np.array([0, count]), size)
+        assert sliding_hashes(words, size).tolist() == expected.tolist()
+
+
+def test_seeds_that_differ_in_their_last_bits_only_are_not_linked():
+    hashes, docs = [-7, 9, 8, 9, -8, 8], [1, 6, 3, 2, 5, 4]
+    firsts, links = seeds._link_to_first(np.array([hashes, docs, [0] * 6, [5] * 6]))
+    assert firsts.tolist() == [2, 3, 4, 0]
+    assert links.T.tolist() == [[4, 0, 5, 3, 0], [6, 0, 5, 2, 0]]
+
+
+def test_only_ascii_white_space_parts_words():
+    text = "".join(f"a{chr(code)}" for code in range(256))
+    words = Words.of(pa.array(["", text, " "]))
+    assert [words.data[a:b] for a, b in zip(words.starts, words.ends)] == text.encode().split()
